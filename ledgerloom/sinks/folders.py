@@ -1,0 +1,39 @@
+"""Listing folders and keeping small text files on any file system that Spark can write to."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder that need not exist yet."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._hadoop_path(location)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        """Names of the entries directly inside."""
+        if not self._files.exists(self._path):
+            return []
+        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+
+    def read_text(self, name: str) -> str:
+        stream = self._files.open(self._hadoop_path(self._path, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a file that readers see whole or not at all. An existing file is never replaced."""
+        draft = self._hadoop_path(self._path, f"_draft-{uuid.uuid4().hex}")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        final = self._hadoop_path(self._path, name)
+        if self._files.exists(final) or not self._files.rename(draft, final):
+            raise FileExistsError(f"another writer has created {final.toString()}")
