@@ -23,13 +23,13 @@ def with_customer_regions(lines: DataFrame, rules: RuleBook, cards: DataFrame) -
     """Add `customer_regions`: those regions named by the rules in which any card puts the customer."""
     if not rules.regions:
         return lines
-    known_as = F.expr("coalesce(customer, '') AS known_as")
     regions = (
         cards.where(sql_in("region", rules.regions))
-        .groupBy(known_as)
+        .groupBy(F.col("customer").alias("known_as"))
         .agg(F.collect_set("region").alias("customer_regions"))
     )
-    return lookup(lines.select("*", known_as), regions, ["known_as"]).drop("known_as")
+    named = lines.withColumn("known_as", F.expr("coalesce(customer, '')"))
+    return lookup(named, regions, ["known_as"]).drop("known_as")
 
 
 def classify(lines: DataFrame, rules: RuleBook, cards: DataFrame) -> DataFrame:

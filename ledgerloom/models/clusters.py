@@ -36,10 +36,10 @@ def cluster(profiles: DataFrame, count: int = 5, seed: int = 1) -> DataFrame:
     profiles = materialize(profiles)
     logs = [F.log1p(trait) for trait in TRAITS]
     moments = profiles.select(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    if moments[0][0] is None:
+    # A constant trait tells no customers apart. Rounding can leave its spread just above 0.
+    point = [(log - mean) / spread for log, (mean, spread) in zip(logs, moments) if (spread or 0) > 1e-12]
+    if not point:
         return profiles.withColumn("cluster_id", F.lit(0))
-    # Rounding can leave a constant trait with a spread just above 0.
-    point = [(log - mean) / spread if spread > 1e-12 else F.lit(0.0) for log, (mean, spread) in zip(logs, moments)]
     points = profiles.withColumn("features", array_to_vector(F.array(*point)))
     model = KMeans(k=count, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster_id").fit(points)
     return model.transform(points).drop("features")

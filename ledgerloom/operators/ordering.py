@@ -40,7 +40,7 @@ def running_sums(
     return (
         join_null_safe(ranged, offsets, ["_range", *keys])
         .withColumns(running)
-        .drop("_range", *(f"_before_{name}" for name in sums))
+        .select(*rows.columns, *sums, *(f"{name}_total" for name in sums))
     )
 
 

@@ -34,6 +34,13 @@ class Settings:
     personnel_month: date = date(2023, 7, 1)
     currency_factors: Mapping[str, int] = field(default_factory=lambda: {"USD": 10})
 
+    def __post_init__(self) -> None:
+        for name in ("history_start", "personnel_month"):
+            if getattr(self, name).day != 1:
+                raise ValueError(f"{name} must be the first day of a month")
+        if self.run_date < self.history_start:
+            raise ValueError("run_date lies before history_start")
+
     @property
     def lookback_start(self) -> date:
         """First day that a reload asks the source for again."""

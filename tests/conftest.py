@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from ledgerloom import Inputs, Warehouse, build_session
+from tests.odd_tables import odd_tables
 from tests.support import write_inputs
 
 
@@ -33,6 +34,18 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    """A folder of small tables full of nulls, repeats and boundary values."""
+    return write_inputs(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session", params=["sample", "odd"])
+def any_dir(request, samples, odd_dir) -> str:
+    """Runs a test on the sample tables and on the odd ones."""
+    return odd_dir if request.param == "odd" else str(samples / "sf0.01")
+
+
 @pytest.fixture
 def data_dir(tmp_path):
     """Writes the given rows as input tables, leaves all others empty, and returns their folder."""

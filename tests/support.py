@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from ledgerloom.sinks.table import Table
 from ledgerloom.sources.inputs import SCHEMAS
 
 day = date.fromisoformat
@@ -115,3 +117,23 @@ def configured(spark: SparkSession, conf: Mapping[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_at(table: str, committed: bool = False):
+    """Stop any load of the named table just before it takes effect, or with `committed` just after."""
+    commit = Table._commit
+
+    def commit_or_stop(self, *arguments, **options):
+        stops = self.location.endswith(f"/{table}")
+        if committed or not stops:
+            commit(self, *arguments, **options)
+        if stops:
+            raise Stopped(table)
+
+    with mock.patch.object(Table, "_commit", commit_or_stop):
+        yield

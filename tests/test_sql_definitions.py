@@ -9,14 +9,10 @@ QUERIES = catalog.queries()
 DEFINITIONS = catalog.sql_definitions()
 
 
-def check(spark, folder, name):
-    result = QUERIES[name](spark, str(folder))
-    columns, expected = sql_result(folder, DEFINITIONS[name])
+@pytest.mark.parametrize("name", DEFINITIONS)
+def test_query_equals_its_definition(spark, any_dir, name):
+    result = QUERIES[name](spark, any_dir)
+    columns, expected = sql_result(any_dir, DEFINITIONS[name])
+    assert expected, "an empty result proves nothing"
     assert result.columns == columns
     assert_same_rows(result.collect(), expected)
-    return expected
-
-
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_the_sample_tables(spark, samples, name):
-    assert check(spark, samples / "sf0.01", name), "an empty result proves nothing"
