@@ -16,11 +16,22 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine, loads are small and listing a folder costs less than the job that would distribute it.
+LOCAL_TUNING = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "2000",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without `master`, the one given to `spark-submit` applies."""
     builder = SparkSession.builder.appName("ledgerloom").config(map={**TUNING, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if runs_on_one_machine(spark):
+        cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        for key, value in {**LOCAL_TUNING, **cores}.items():
+            spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
