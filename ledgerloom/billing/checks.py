@@ -27,7 +27,8 @@ def revenue_bridge(classified: DataFrame, first: date) -> DataFrame:
     """All lines per own company, month and `outcome`: the first revenue test they fail, or `revenue`."""
     failures = (F.when(~test.eqNullSafe(True), name) for name, test in revenue_tests(first).items())
     outcome = F.coalesce(*failures, F.lit("revenue")).alias("outcome")
-    return classified.groupBy("company", month_of("billing_date").alias("month_start"), outcome).agg(*lines_and_amount())
+    month = month_of("billing_date").alias("month_start")
+    return classified.groupBy("company", month, outcome).agg(*lines_and_amount())
 
 
 def duplicate_keys(cards: DataFrame, materials: DataFrame) -> DataFrame:
@@ -57,7 +58,9 @@ def unmatched_keys(revenue: DataFrame, cards: DataFrame, materials: DataFrame) -
     """
     used = revenue.selectExpr(both_keys, "amount_payable").groupBy(*MASTER_KEY).agg(*lines_and_amount())
     known = union_batches(
-        cards.where(present(*CARD_KEY)).selectExpr("'customer_master' AS table_name", *CARD_KEY[:-1], "customer AS code"),
+        cards.where(present(*CARD_KEY)).selectExpr(
+            "'customer_master' AS table_name", "bu", "division", "channel", "customer AS code"
+        ),
         materials.where(present("material")).selectExpr("'materials' AS table_name", "material AS code"),
     )
     return join_null_safe(used, known.distinct(), MASTER_KEY, "anti")

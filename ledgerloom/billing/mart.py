@@ -60,7 +60,8 @@ def revenue_lines(
 
 def with_cards(lines: DataFrame, cards: DataFrame) -> DataFrame:
     """Add the sales hierarchy from the customer's card in the line's unit, division and channel."""
-    return lines.join(cards.selectExpr(*CARD_KEY, *CARD_COLUMNS, "sales_district AS customer_district"), CARD_KEY, "left")
+    hierarchy = cards.selectExpr(*CARD_KEY, *CARD_COLUMNS, "sales_district AS customer_district")
+    return lines.join(hierarchy, CARD_KEY, "left")
 
 
 def with_descriptions(lines: DataFrame, materials: DataFrame) -> DataFrame:
@@ -86,4 +87,5 @@ def missing_placeholders(mart: DataFrame, first: date, last: date) -> DataFrame:
     padded = F.collect_set(F.when(is_placeholder(), F.col("billing_date"))).alias("padded")
     months = F.explode(F.array_except(month_spine(first, last), "padded")).alias("billing_date")
     zeros = (F.lit(0).alias(name) for name in ZERO_MEASURES)
-    return align_by_name(mart.groupBy(*SALES_LINE).agg(padded).select(*SALES_LINE, months, *zeros), schemas.BILLING_MART)
+    placeholders = mart.groupBy(*SALES_LINE).agg(padded).select(*SALES_LINE, months, *zeros)
+    return align_by_name(placeholders, schemas.BILLING_MART)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom import schemas
 from ledgerloom.functions.amounts import debit_side, total
 from ledgerloom.functions.codes import sql_in, sql_text
 from ledgerloom.functions.parsing import ZERO_DATES
@@ -16,28 +17,24 @@ from ledgerloom.operators.execution import spread
 from ledgerloom.sources import payloads
 from ledgerloom.sources.payloads import Feed
 
+# The JSON numbers that may be too large for a column: those with twelve digits or with an exponent.
+LARGE_NUMBER = r":\s*+(-?(?:\d{12}|[\d.]++[eE])[\d.eE+-]*+)"
+
 
 def field_rejects(pages: DataFrame, feed: Feed) -> DataFrame:
     """One row per date or decimal on the feed's unbroken pages that is filled but does not read."""
     checked = [field for field in feed.schema if not isinstance(field.dataType, T.StringType)]
-    records = payloads.sent_records(spread(payloads.pages_of(pages, feed), "page_id"), feed, checked)
-    findings = F.array(*(_finding(feed, field) for field in checked))
-    # Parsing normalises JSON numbers. The rare one that is too large is looked up again in its page.
-    as_written = r"""
-        get(filter(regexp_extract_all(payload, concat('"', field_name, r'"\s*:\s*(-?\d[\d.eE+-]*)')),
-                   number -> CAST(try_parse_json(number) AS STRING) = text), 0)
-    """
+    # Parsing normalises JSON numbers, so the spelling of the few that may be rejected is noted first.
+    pages = spread(payloads.pages_of(pages, feed), "page_id")
+    pages = pages.withColumn("large_numbers", F.array_distinct(F.regexp_extract_all("payload", F.lit(LARGE_NUMBER))))
+    as_written = "get(filter(large_numbers, number -> string(try_parse_json(number)) = text), 0)"
+    findings = F.inline(F.array(*(_finding(feed, field) for field in checked)))
     return (
-        records.select("page_id", "record_number", "feed", "payload", F.inline(findings))
+        payloads.sent_records(pages, feed, checked)
+        .select("page_id", "record_number", "feed", "large_numbers", findings)
         .where("field_name IS NOT NULL")
-        .selectExpr(
-            "page_id",
-            "record_number",
-            "field_name",
-            "feed",
-            f"coalesce(IF(quoted, text, {as_written}), text) AS raw_text",
-            "reject_reason",
-        )
+        .withColumn("raw_text", F.expr(f"IF(quoted, text, coalesce({as_written}, text))"))
+        .select(*schemas.FIELD_REJECTS.names)
     )
 
 

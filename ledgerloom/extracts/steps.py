@@ -49,7 +49,8 @@ def strip_leading_zeros(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates of every ledger record, as sent and as read. Zero and impossible dates become null."""
-    return _sent_and_typed(spark, data_dir, GL, [field for field in GL.schema if isinstance(field.dataType, T.DateType)])
+    dates = [field for field in GL.schema if isinstance(field.dataType, T.DateType)]
+    return _sent_and_typed(spark, data_dir, GL, dates)
 
 
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,33 +59,35 @@ def consolidate(
     - `eliminated_sales`: takes out their sales to each other, against cost of sales.
     - `eliminated_margins`: takes the seller's profit out of goods that the buyer still holds.
     """
+    seed_month = month_start(first, -1)
     in_group = F.col("company").isin(*group.companies)
-    per_party = has_prefix("gl_account", settings.RECEIVABLE_ACCOUNTS, settings.PAYABLE_ACCOUNTS)
+    booked = in_group & present("gl_account")
     postings = (
-        lines.where(in_group & present("gl_account") & in_months("posting_date", first, last))
-        .where("reversed_with IS NULL")
+        lines.where(booked & in_months("posting_date", first, last) & F.col("reversed_with").isNull())
         .withColumn("month_start", month_of("posting_date"))
     )
-    seed_month = month_start(first, -1)
-    opening = {"month_start": F.lit(seed_month), "amount": F.col("net")}
-    stored = closing_nets(stored_trial.where(in_group & present("gl_account")), trial.KEYS, seed_month)
-    stored_claims = customer_closings(stored_receivables.where(in_group & group.trades_with("customer")), seed_month)
-
-    internal = group.trades_with("customer") | group.trades_with("vendor")
-    books = postings.groupBy("gl_account", "month_start", internal.alias("internal")).agg(total("amount").alias("amount"))
-    claims = union_batches(books.where(F.col("internal") & per_party), stored_claims.withColumns(opening))
-    sales = books.where(F.col("internal") & has_prefix("gl_account", *SALES_ACCOUNTS))
-    margins = unrealised_margins(postings, billing.where(in_group & in_months("billing_date", first, last)), group)
-    stock = margins.withColumn("gl_account", F.lit(group.inventory_account))
-
-    entries = union_batches(
-        books.selectExpr("gl_account", "month_start", "amount AS combined"),
-        stored.withColumns(opening).selectExpr("gl_account", "month_start", "amount AS combined"),
-        _reversal(claims, group.difference_account, "eliminated_balances"),
-        _reversal(sales, group.cost_of_sales_account, "eliminated_sales"),
-        _reversal(stock, group.cost_of_sales_account, "eliminated_margins"),
+    per_party = has_prefix("gl_account", settings.RECEIVABLE_ACCOUNTS, settings.PAYABLE_ACCOUNTS)
+    eliminated_in = F.when(
+        group.trades_with("customer") | group.trades_with("vendor"),
+        F.when(per_party, "eliminated_balances").when(has_prefix("gl_account", *SALES_ACCOUNTS), "eliminated_sales"),
+    )
+    movements = postings.groupBy("gl_account", "month_start", eliminated_in.alias("layer")).agg(
+        total("amount").alias("combined"), total("amount").alias("internal")
     )
-    return _closing_balances(entries, chart, seed_month, last).where(F.col("month_start") >= first)
+
+    stored = closing_nets(stored_trial.where(booked), trial.KEYS, seed_month)
+    stored_claims = customer_closings(stored_receivables.where(booked & group.trades_with("customer")), seed_month)
+    openings = union_batches(
+        stored.selectExpr("gl_account", "net AS combined"),
+        stored_claims.selectExpr("gl_account", "net AS internal", "'eliminated_balances' AS layer"),
+    ).withColumn("month_start", F.lit(seed_month))
+
+    shipments = billing.where(in_group & in_months("billing_date", first, last))
+    in_stock = {"gl_account": F.lit(group.inventory_account), "layer": F.lit("eliminated_margins")}
+    margins = unrealised_margins(postings, shipments, group).withColumnRenamed("amount", "internal")
+
+    journal = _with_eliminations(union_batches(movements, openings, margins.withColumns(in_stock)), group)
+    return _closing_balances(journal, chart, seed_month, last).where(F.col("month_start") >= first)
 
 
 def unrealised_margins(postings: DataFrame, billing: DataFrame, group: Group) -> DataFrame:
@@ -117,10 +119,21 @@ def unrealised_margins(postings: DataFrame, billing: DataFrame, group: Group) ->
     )
 
 
-def _reversal(amounts: DataFrame, counter_account: str, layer: str) -> DataFrame:
-    """Journal lines that move each `amount` from its `gl_account` to the counter account."""
-    sides = F.stack(F.lit(2), F.col("gl_account"), -F.col("amount"), F.lit(counter_account), F.col("amount"))
-    return amounts.select("month_start", sides.alias("gl_account", layer))
+def _with_eliminations(entries: DataFrame, group: Group) -> DataFrame:
+    """Journal lines by layer. Each `internal` amount leaves its account for its `layer`'s counter account."""
+    is_balance = F.col("layer") == "eliminated_balances"
+    counter_account = F.when(is_balance, group.difference_account).otherwise(group.cost_of_sales_account)
+    own_side = F.struct("gl_account", "combined", (-F.col("internal")).alias("moved"))
+    counter_side = F.struct(
+        F.when(present("layer"), counter_account).alias("gl_account"),
+        F.lit(None).alias("combined"),
+        F.col("internal").alias("moved"),
+    )
+    return (
+        entries.select("month_start", "layer", F.inline(F.array(own_side, counter_side)))
+        .where(present("gl_account"))
+        .withColumns({layer: F.expr(f"IF(layer = '{layer}', moved, 0)") for layer in LAYERS[1:]})
+    )
 
 
 def _closing_balances(entries: DataFrame, chart: DataFrame, first: date, last: date) -> DataFrame:

@@ -109,7 +109,7 @@ def limit_breaches(lines: DataFrame, billing: DataFrame) -> DataFrame:
         union_batches(postings, notices)
         .where("customer != '' AND posting_date IS NOT NULL")
         .groupBy("customer", "posting_date")
-        .agg(total("amount").alias("change"), F.max("noted_limit").alias("noted_limit"), F.max("posted").alias("posted"))
+        .agg(total("amount").alias("change"), *(F.max(name).alias(name) for name in ("noted_limit", "posted")))
         .withColumn("balance", F.sum("change").over(so_far))
         .withColumn("credit_limit", as_total(F.last("noted_limit", ignorenulls=True).over(so_far)))
         .where("posted AND balance > credit_limit")

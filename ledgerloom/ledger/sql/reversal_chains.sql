@@ -1,5 +1,6 @@
 WITH RECURSIVE links AS (
-    SELECT DISTINCT company, unnest([document_number, reversed_with]) AS a, unnest([reversed_with, document_number]) AS b
+    SELECT DISTINCT company,
+           unnest([document_number, reversed_with]) AS a, unnest([reversed_with, document_number]) AS b
     FROM gl_lines
     WHERE company IS NOT NULL AND document_number <> '' AND reversed_with <> ''
 ),

@@ -4,7 +4,6 @@ They show what the job does to the data at one point, which helps when tracing a
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerloom.functions import codes
 from ledgerloom.functions.predicates import in_years

@@ -48,7 +48,7 @@ def posting_quantiles(lines: DataFrame) -> DataFrame:
     summary = postings.groupBy(*keys).agg(
         F.count("*").alias("line_count"),
         F.max(F.abs("amount")).alias("largest"),
-        F.percentile_approx(F.abs("amount").cast("double"), list(QUANTILES.values()), RANK_ACCURACY).alias("near"),
+        F.percentile_approx(F.abs("amount").cast("double"), list(QUANTILES.values()), RANK_ACCURACY).alias("sizes"),
     )
     # The sketch works in doubles. For the rare huge amounts, look up a real one that rounds the same.
     huge = (
@@ -56,12 +56,13 @@ def posting_quantiles(lines: DataFrame) -> DataFrame:
         .groupBy(*keys, F.expr("double(abs(amount)) AS near"))
         .agg(F.min(F.abs("amount")).alias("exact"))
     )
-    estimates = summary.selectExpr(*keys, "line_count", "largest", "posexplode(near) AS (quantile, near)")
-    size = f"coalesce(exact, try_cast(near AS {MONEY.simpleString()}))"
+    names = F.lit(list(QUANTILES))
+    estimates = summary.select("*", F.explode(F.map_from_arrays(names, "sizes")).alias("quantile", "near"))
     return (
         join_null_safe(estimates, huge, [*keys, "near"], "left")
         .groupBy(*keys, "line_count", "largest")
-        .agg(*(F.expr(f"max({size}) FILTER (WHERE quantile = {place}) AS {name}") for place, name in enumerate(QUANTILES)))
+        .pivot("quantile", list(QUANTILES))
+        .agg(F.max(F.coalesce("exact", F.col("near").try_cast(MONEY))))
     )
 
 

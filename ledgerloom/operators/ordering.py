@@ -1,4 +1,4 @@
-"""Running sums and previous rows for groups that may be too large for one task.
+"""Running sums, ranks and previous rows for groups that may be too large for one task.
 
 A plain window sorts each group in a single task. Here the rows are cut into consecutive ranges of
 about equal size, each range gets its own window, and the little that crosses a border is added after.
@@ -38,12 +38,22 @@ def running_sums(
     so_far = Window.partitionBy("_range", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = {name: F.col(f"_before_{name}") + F.sum(value).over(so_far) for name, value in sums.items()}
     return (
-        join_null_safe(ranged, offsets, ["_range", *keys])
+        join_null_safe(ranged, offsets, ["_range", *keys], "left")
         .withColumns(running)
         .select(*rows.columns, *sums, *(f"{name}_total" for name in sums))
     )
 
 
+def with_rank(rows: DataFrame, keys: Sequence[str], score: str, identity: str, name: str) -> DataFrame:
+    """Add `name`: 1 plus the number of the group's rows with a higher `score`; null without a score.
+
+    `identity` is unique within a group, which lets even a large tie be cut into ranges.
+    """
+    numbered = running_sums(rows, keys, [F.desc_nulls_last(score), identity], {name: F.lit(1)})
+    ties = numbered.where(F.col(score).isNotNull()).groupBy(*keys, score).agg(F.min(name).alias(name))
+    return join_null_safe(numbered.select(*rows.columns), ties, [*keys, score], "left")
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The `keys` and `order` columns, plus the struct `previous`: `order` of the group's row before.
 

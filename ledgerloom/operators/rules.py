@@ -8,6 +8,7 @@ several times slower. So each rule is a bit instead: every code of a line is loo
 the rules that accept it, those sets are intersected, and the highest bit left is the deciding rule.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -58,16 +59,13 @@ class RuleSet:
 
     def decide(self, *results: str) -> Column:
         """Struct with the named text results of the deciding rule; all null if no rule fits."""
-
-        def outcome(rule: Mapping[str, str | None]) -> str:
-            return f"struct({', '.join(f'{sql_text(rule[name])} AS {name}' for name in results)})"
-
-        # The length of a number in binary tells its highest bit; `get` gives null where none is set.
-        per_word = [
-            f"get(array({', '.join(map(outcome, word))}), {RULES_PER_WORD + 1} - octet_length(bin({self._bits(word)})))"
-            for word in self._words()
-        ]
-        return F.expr(f"coalesce({', '.join([*per_word, outcome(dict.fromkeys(results))])})")
+        outcome = f"struct<{', '.join(f'{name}: string' for name in results)}>"
+        decisions = []
+        for word in self._words():
+            outcomes = _literal([{name: rule[name] for name in results} for rule in word], f"array<{outcome}>")
+            # The length of a number in binary tells its highest bit; `get` gives null where none is set.
+            decisions.append(f"get({outcomes}, {RULES_PER_WORD + 1} - octet_length(bin({self._bits(word)})))")
+        return F.expr(f"coalesce({', '.join([*decisions, _literal({}, outcome)])})")
 
     def fitting(self) -> Column:
         """The set of all rules that fit the line, in a compact form that is cheap to group by."""
@@ -75,9 +73,9 @@ class RuleSet:
 
     def ids_of(self, fitting: str) -> Column:
         """Array with the ids of the rules in a column made by `fitting`, in deciding order."""
-        ids = ", ".join(f"{rule.rule_id}L" for rule in self.rules)
+        ids = _literal([rule.rule_id for rule in self.rules], "array<bigint>")
         bit = f"getbit({fitting}[int(place / {RULES_PER_WORD})], {RULES_PER_WORD} - place % {RULES_PER_WORD})"
-        return F.expr(f"filter(CAST(array({ids}) AS ARRAY<BIGINT>), (id, place) -> {bit} = 1)")
+        return F.expr(f"filter({ids}, (id, place) -> {bit} = 1)")
 
     def _words(self) -> list[Sequence[Row]]:
         return [self.rules[start : start + RULES_PER_WORD] for start in range(0, len(self.rules), RULES_PER_WORD)]
@@ -93,8 +91,8 @@ class RuleSet:
             for bit, rule in rules.items():
                 for value in set(rule[condition] or ()) - {None}:
                     by_value[value] = by_value.get(value, any_value) | bit
-            entries = ", ".join(f"{sql_text(value)}, {bits}L" for value, bits in sorted(by_value.items()))
-            accepted.append(f"coalesce(map({entries})[{codes[code]}], {any_value}L)" if entries else f"{any_value}L")
+            if any(rule[condition] is not None for rule in word):
+                accepted.append(f"coalesce({_literal(by_value, 'map<string, bigint>')}[{codes[code]}], {any_value}L)")
         for condition, test in TESTS.items():
             for value in sorted({rule[condition] for rule in word} - {None}):
                 others = sum(bit for bit, rule in rules.items() if rule[condition] != value)
@@ -124,3 +122,8 @@ class RuleBook:
     def regions(self) -> list[str]:
         """The customer regions that any rule asks about."""
         return sorted({rule.customer_region for rule in [*self.unit.rules, *self.segment.rules]} - {None})
+
+
+def _literal(value: object, kind: str) -> str:
+    """SQL for a nested constant. As one JSON text it is far quicker to plan than a tree of literals."""
+    return f"from_json({sql_text(json.dumps(value, sort_keys=True))}, '{kind}')"

@@ -33,8 +33,8 @@ def sum_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_full_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last month's plan joined to its actuals and then its headcount, keeping whatever has no partner."""
     inputs = Inputs(spark, data_dir)
-    report = cost.month_report(inputs["staff_lines"], inputs["gl_lines"], inputs["cost_accounts"], DEFAULTS.previous_month)
-    return report.drop("cost_per_head")
+    tables = inputs["staff_lines"], inputs["gl_lines"], inputs["cost_accounts"]
+    return cost.month_report(*tables, DEFAULTS.previous_month).drop("cost_per_head")
 
 
 def per_head_ratio(spark: SparkSession, data_dir: str) -> DataFrame:

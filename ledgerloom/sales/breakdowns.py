@@ -57,7 +57,8 @@ def hierarchy_totals(facts: DataFrame) -> DataFrame:
 
 def product_revenue(facts: DataFrame, material_levels: DataFrame) -> DataFrame:
     """Yearly revenue per node of the material hierarchy. `material_levels` has one row per material."""
-    materials = facts.groupBy(F.year("billing_date").alias("sales_year"), "material").agg(total("revenue").alias("revenue"))
+    sales_year = F.year("billing_date").alias("sales_year")
+    materials = facts.groupBy(sales_year, "material").agg(total("revenue").alias("revenue"))
     nodes = (
         materials.join(material_levels, "material", "left")
         .groupBy("sales_year", *PRODUCT_LEVELS)

@@ -11,6 +11,7 @@ from ledgerloom.functions.predicates import in_years, present
 from ledgerloom.operators.aggregates import fill_months
 from ledgerloom.operators.joins import join_null_safe
 from ledgerloom.operators.ordering import running_sums
+from ledgerloom.periods import month_start
 
 
 def top_customers(facts: DataFrame, count: int = 10) -> DataFrame:
@@ -66,8 +67,10 @@ def retention(facts: DataFrame, first: date, last: date) -> DataFrame:
             F.expr("count(customer) FILTER (WHERE last_active = add_months(month_start, -1)) AS kept_count"),
         )
     )
-    return fill_months(monthly, ["bu"], ["active_count", "new_count", "kept_count"], first, last).selectExpr(
-        "*",
-        "active_count - new_count - kept_count AS returning_count",
-        "lag(active_count, 1, 0) OVER (PARTITION BY bu ORDER BY month_start) - kept_count AS lapsed_count",
+    last_months_count = F.lag("active_count").over(Window.partitionBy("bu").orderBy("month_start"))
+    return (
+        fill_months(monthly, ["bu"], ["active_count", "new_count", "kept_count"], month_start(first, -1), last)
+        .withColumn("returning_count", F.expr("active_count - new_count - kept_count"))
+        .withColumn("lapsed_count", last_months_count - F.col("kept_count"))
+        .where(F.col("month_start") >= first)
     )

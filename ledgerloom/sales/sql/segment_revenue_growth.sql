@@ -3,7 +3,8 @@ SELECT segment, month_start, revenue, prior_year_revenue,
        trailing_revenue
 FROM (
     SELECT segment, report_month AS month_start, coalesce(sum(revenue) FILTER (age = 0), 0) AS revenue,
-           CASE WHEN year(report_month) > 2022 THEN coalesce(sum(revenue) FILTER (age = 12), 0) END AS prior_year_revenue,
+           CASE WHEN year(report_month) > 2022
+                THEN coalesce(sum(revenue) FILTER (age = 12), 0) END AS prior_year_revenue,
            coalesce(sum(revenue) FILTER (age BETWEEN 0 AND 11), 0) AS trailing_revenue
     FROM (
         SELECT *, datediff('month', month_start, report_month) AS age

@@ -11,6 +11,7 @@ from ledgerloom.functions.dates import month_of, month_spine
 from ledgerloom.functions.predicates import in_years
 from ledgerloom.operators.aggregates import year_to_date
 from ledgerloom.operators.conform import union_batches
+from ledgerloom.operators.ordering import with_rank
 
 SALES_AREA = ["company", "channel", "division"]
 
@@ -50,12 +51,11 @@ def manager_attainment(facts: DataFrame, targets: DataFrame, year: int) -> DataF
     """Each company's area managers ranked by the share of their yearly target that they reached."""
     sold = facts.where(in_years("billing_date", [year])).select("company", "area_manager", "revenue")
     planned = targets.where(in_years("period_date", [year])).select("company", "area_manager", "target_amount")
-    place = "rank() OVER (PARTITION BY company ORDER BY attainment DESC NULLS LAST)"
-    return (
+    managers = (
         union_batches(sold, planned)
         .where("company IS NOT NULL AND area_manager != ''")
         .groupBy("company", "area_manager")
         .agg(*_totals())
         .withColumn("attainment", ratio_to_positive("revenue", "target_amount"))
-        .withColumn("place", F.expr(f"IF(attainment IS NULL, NULL, bigint({place}))"))
     )
+    return with_rank(managers, ["company"], score="attainment", identity="area_manager", name="place")

@@ -12,7 +12,9 @@ TUNING = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column triples the time it takes to build a plan.
+    # The JVM does not optimise longer methods, which rows of some fifty typed columns would produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python call site of every column nearly doubles the calls that build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerloom.folders import Folder, escape_glob
 from ledgerloom.operators.conform import align_by_name, no_rows, union_batches
 from ledgerloom.operators.execution import cached
 from ledgerloom.operators.joins import join_null_safe
 from ledgerloom.periods import month_start
-from ledgerloom.sinks.folders import Folder
 
 # Spark's folder name for the partition of null values.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -175,6 +175,12 @@ class Table:
         """Add `rows` in place of the stored rows with their keys. The keys must decide the partition."""
         self.merge(rows, lambda stored, new: join_null_safe(stored, new, keys, "anti").unionByName(new))
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have scattered over several loads. No row changes."""
+        scattered = [name for name, loads in self._current().loads.items() if len(loads) > 1]
+        if scattered:
+            self.replace_partitions(self.read_partitions(scattered), scattered)
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced partitions and failed loads, for the site's retention policy to expire.
 
@@ -194,7 +200,7 @@ class Table:
         self._commit(self._write(rows), touched)
 
     def _rows(self, version: Version, partitions: Iterable[str]) -> DataFrame:
-        folders = self._folders(version, partitions)
+        folders = [escape_glob(folder) for folder in self._folders(version, partitions)]
         loaded = self.spark.read.schema(self.schema).parquet(*folders) if folders else None
         if self.history is None or not version.uses_history:
             return no_rows(self.spark, self.schema) if loaded is None else loaded
@@ -231,8 +237,8 @@ class Table:
         self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
 
     def _current(self) -> Version:
-        names = [name for name in self._versions.names() if name.endswith(".json")]
-        return Version(**json.loads(self._versions.read_text(max(names)))) if names else Version()
+        name = self._versions.last_name("*.json")
+        return Version(**json.loads(self._versions.read_text(name))) if name else Version()
 
     def _is_new(self) -> bool:
         return self.history is None and not self._current().loads

@@ -1,11 +1,11 @@
 """The input tables: one Parquet file or folder per table, named `<table>.parquet`."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import schemas
+from ledgerloom.folders import escape_glob
 
 SCHEMAS = {
     "gl_lines": schemas.GL_LINES,
@@ -50,4 +50,4 @@ class Inputs:
 
     @property
     def _escaped_folder(self) -> str:
-        return re.sub(r"([\[\]{}*?])", r"\\\1", str(self.folder).rstrip("/"))
+        return escape_glob(str(self.folder).rstrip("/"))

@@ -71,19 +71,19 @@ def _parsed(pages: DataFrame) -> DataFrame:
 
 
 def _record_array(feeds: Sequence[Feed], record_type: str) -> Column:
-    """The records of a parsed page, or null if it is broken. Elements that are no objects are skipped."""
+    """The records of a parsed page, or null if it is broken. An element that is no object is null."""
     by_feed = " ".join(
         f"WHEN {sql_text(feed.name)} THEN try_variant_get(_json, '$[0].{feed.envelope}', 'array<{record_type}>')"
         for feed in feeds
     )
     is_whole = "try_variant_get(_json, '$[1]', 'string') = 'end of page'"
-    return F.expr(f"array_compact(IF({is_whole}, CASE feed {by_feed} END, NULL))")
+    return F.expr(f"IF({is_whole}, CASE feed {by_feed} END, NULL)")
 
 
 def count_records(pages: DataFrame, *feeds: Feed) -> DataFrame:
     """The pages with a `record_count` in place of their payload. It is null for a broken page."""
-    counted = _parsed(pages).withColumn("record_count", F.array_size(_record_array(feeds, "struct<>")))
-    return counted.drop("_json", "payload")
+    count = F.array_size(F.array_compact(_record_array(feeds, "struct<>")))
+    return _parsed(pages).withColumn("record_count", count).drop("_json", "payload")
 
 
 def pull_outcomes(counted_pages: DataFrame, request: Sequence[str]) -> DataFrame:
@@ -103,9 +103,9 @@ def latest_pulls(pulls: DataFrame, request: Sequence[str]) -> DataFrame:
 
 
 def unwrap(pages: DataFrame, feeds: Sequence[Feed], record_type: str) -> DataFrame:
-    """One row per record of the unbroken pages: the page's columns, `record_number` and `record`."""
+    """One row per record of the unbroken pages: the page's other columns, `record_number` and `record`."""
     records = F.posexplode(_record_array(feeds, record_type)).alias("record_number", "record")
-    numbered = _parsed(pages).select("*", records).drop("_json")
+    numbered = _parsed(pages).select("*", records).drop("_json", "payload").where("record IS NOT NULL")
     return numbered.withColumn("record_number", F.expr("record_number + 1L"))
 
 

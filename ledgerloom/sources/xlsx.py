@@ -109,11 +109,11 @@ def _date_styles(styles: Element) -> set[str]:
     return {str(position) for position, style in enumerate(cell_styles) if is_date.get(style.get("numFmtId"))}
 
 
-def _column_number(reference: str) -> int:
-    """1 for `A7`, 27 for `AA7`, and 0 for a cell that gives no reference."""
-    letters = reference.rstrip("0123456789")
+def _column_number(address: str) -> int:
+    """1 for `A7`, 27 for `AA7`, and 0 for a cell that gives no address."""
+    letters = address.rstrip("0123456789")
     if len(letters) > 3:
-        raise ValueError(f"impossible cell {reference}")
+        raise ValueError(f"impossible cell {address}")
     number = 0
     for letter in letters:
         number = number * 26 + int(letter, 36) - 9

@@ -39,7 +39,8 @@ def raise_reject_alerts(warehouse: Warehouse, settings: Settings, pace: Pace = C
 
     def handle(lines: DataFrame, batch: Batch) -> None:
         rejected = build.classify(lines).where("reject_reason IS NOT NULL")
-        entries = rejected.selectExpr(*keys, "1L AS line_count", "billing_date AS first_billed", "billing_date AS last_billed")
+        dates = "billing_date AS first_billed", "billing_date AS last_billed"
+        entries = rejected.selectExpr(*keys, "1L AS line_count", *dates)
         accumulate(warehouse["reject_alerts"], entries, keys, folds, batch)
 
     # A batch is read before `handle` sees it, so unused columns have to be dropped from the stream.

@@ -26,4 +26,5 @@ def land_targets(warehouse: Warehouse, settings: Settings, pace: Pace = CATCH_UP
             )
 
     files = with_last_mark(warehouse.inputs.stream("workbook_files", pace.files_per_batch))
-    return start(warehouse, "landed_targets", files.where((F.col("feed_kind") == TARGETS.kind) & is_changed()), handle, pace)
+    changed_targets = files.where((F.col("feed_kind") == TARGETS.kind) & is_changed())
+    return start(warehouse, "landed_targets", changed_targets, handle, pace)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -98,6 +99,6 @@ class Warehouse:
         history = spec.history(self.inputs) if spec.history else None
         return Table(self.spark, f"{self.location}/{name}", spec.schema, spec.partitioning, history)
 
-    def pages(self, feed: Feed) -> DataFrame:
-        """The input pages, and those of `feed` that the extraction job has landed since."""
-        return union_batches(self.inputs["erp_pages"], self[f"{feed.name}_pages"].read())
+    def pages(self, feed: Feed, first: date, last: date) -> DataFrame:
+        """The input pages, and those that the extraction job has landed for `feed` and the given days."""
+        return union_batches(self.inputs["erp_pages"], self[f"{feed.name}_pages"].read_between(first, last))

@@ -4,7 +4,8 @@ Values come from tiny pools, so keys collide all the time. Payloads and files ar
 """
 
 import json
-from datetime import date, timedelta
+from datetime import date
+from functools import partial
 from random import Random
 
 from pyspark.sql import types as T
@@ -16,14 +17,17 @@ from tests.support import page
 
 ACCOUNTS = ["1311", "1311", "1312", "3311", "5111", "5111", "5111", "6321", "6421", "7111", "1111", "131", " 5111", ""]
 COMPANIES = ["1000", "1000", "1000", "1100", "1100", "4000", "9999", ""]
-PARTIES = ["A", "A", "A", "a", "B", "C ", "7é", "\U0001d11e", "Ａ", "1000", "1100", ""]
+PARTIES = ["A", "A", "A", "a", "B", "C ", "7é", "\U0001d11e", "\uff21", "1000", "1100", ""]
 DOCUMENTS = [f"D{number}" for number in range(25)] + [""]
 DAYS = [
     "2021-12-31", "2022-01-01", "2022-02-28", "2022-12-31", "2023-01-01", "2023-02-28", "2023-07-01", "2023-07-08",
     "2023-07-09", "2023-07-31", "2023-11-02", "2023-12-11", "2023-12-12", "2024-01-01", "2024-01-02", "2024-01-31",
     "2024-02-10", "2024-02-11", "2024-02-29", "2024-03-01", "2024-04-01",
 ]
-PULLED_DAYS = ["2022-12-31", "2023-07-01", "2023-12-11", "2023-12-12", "2024-01-01", "2024-01-02", "2024-02-10", "2024-02-11"]
+PULLED_DAYS = [
+    "2022-12-31", "2023-07-01", "2023-12-11", "2023-12-12", "2024-01-01", "2024-01-02", "2024-02-10", "2024-02-11"
+]
+STORED_MONTHS = ["2021-11-01", *["2021-12-01", "2024-01-01"] * 2, "2023-12-01", "2024-02-01", "2024-04-01"]
 AMOUNTS = ["100.00", "100.00", "-100.00", "-100.00", "0.00", "0.01", "-0.05", "250.75", "-37.10", "1500.00"]
 HUGE = "98765432109876543.21"
 
@@ -48,20 +52,25 @@ POOLS = {
     "order_type": ["ZOR"] * 8 + ["ZRE1", "ZKO", "zre", ""],
     "currency": ["USD", "usd", "VND"],
     "uom": ["M", "m", "KG"],
-    "credit_limit": ["0", "50", "0150", "50\n", "-5", "1e2", "1" * 19, "٥"],
+    "credit_limit": ["0", "50", "0150", "50\n", "-5", "1e2", "1" * 19, "\u0665"],
     "tax_id": [None] * 150 + ["", "", "x", "y", "z"],
     "group_code": [None] * 15 + ["", "x", "y"],
     "cost_center": ["C1", "C1", "C2", "C3", "c1", ""],
     "commitment": ["10", "101", "20"],
-    "line_text": ["a\tb", "two\r\nlines\n", "\\N", "\\\\n", '"', " ", "é", ""],
+    "line_text": ["a\tb", "two\r\nlines\n", "\\N", "\\\\n", '"', " ", "e\u0301", ""],
     "heads": [0, 0, 1, 3],
 }
 KIND_POOLS = {T.StringType: ["x", "y", ""], T.DateType: DAYS, T.DecimalType: AMOUNTS}
+ODDLY_SENT = {
+    T.StringType: [17, "007"],
+    T.DateType: ["20240102", "2023-02-30", "0000-00-00", "2024-1-2", 20231212],
+    T.DecimalType: [1.005, -3, "n/a", "1,5", "1e3", "9" * 19, ""],
+}
 
 
 def odd_tables(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
-    months = ["2021-11-01", "2021-12-01", "2021-12-01", "2023-12-01", "2024-01-01", "2024-01-01", "2024-02-01", "2024-04-01"]
+    books, accounts = ("trial", "receivable"), _rows(random, schemas.GL_ACCOUNTS, 16)
     return {
         "gl_lines": [
             *_rows(random, schemas.GL_LINES, 900, amount=[*AMOUNTS * 4, HUGE, f"-{HUGE}"]),
@@ -71,10 +80,10 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
         "erp_pages": _pages(random),
         "workbook_files": _files(random),
         "stored_balances": [
-            {**row, "balance_id": number, "book": random.choice(["trial", "receivable"]), "month_start": random.choice(months)}
+            dict(row, balance_id=number, book=random.choice(books), month_start=random.choice(STORED_MONTHS))
             for number, row in enumerate(_rows(random, schemas.STORED_BALANCES, 400), start=-5)
         ],
-        "customer_master": _rows(random, schemas.CUSTOMER_MASTER, 50),
+        "customer_master": _rows(random, schemas.CUSTOMER_MASTER, 50, customer=[*PARTIES[:7], ""]),
         "materials": _rows(random, schemas.MATERIALS, 5),
         "sales_targets": _rows(random, schemas.SALES_TARGETS, 120),
         "staff_lines": [
@@ -82,7 +91,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
             for row in _rows(random, schemas.STAFF_LINES, 50, month_start=["2023-07-01", "2023-07-15", "2024-01-01"])
         ],
         "cost_accounts": _rows(random, schemas.COST_ACCOUNTS, 80),
-        "gl_accounts": [{**row, "entry_id": number} for number, row in enumerate(_rows(random, schemas.GL_ACCOUNTS, 16))],
+        "gl_accounts": [{**row, "entry_id": number} for number, row in enumerate(accounts)],
         "billing_rules": _rules(random),
     }
 
@@ -136,9 +145,8 @@ def _pages(random: Random) -> list[dict]:
     def record(schema: T.StructType, **dated: str) -> dict:
         row = {**_row(random, schema), **(dated if random.random() < 0.8 else {}), "extra": 1}
         for field in schema:
-            odd = {T.StringType: [17, "007"], T.DateType: ["20240102", "2023-02-30", "0000-00-00", "2024-1-2", 20231212]}
             if random.random() < 0.08:
-                row[field.name] = random.choice(odd.get(type(field.dataType), [1.005, -3, "n/a", "1,5", "1e3", "9" * 19, ""]))
+                row[field.name] = random.choice(ODDLY_SENT[type(field.dataType)])
         return {name.upper(): value for name, value in row.items() if random.random() < 0.97}
 
     def statement_line() -> dict:
@@ -146,10 +154,10 @@ def _pages(random: Random) -> list[dict]:
         return {"LABEL": label, "VALUE": random.choice([*AMOUNTS, 12.5, "", "n/a", None])}
 
     requests = [
-        *(("gl", asked, {}, lambda asked=asked: record(schemas.GL_LINES, posting_date=asked)) for asked in PULLED_DAYS),
-        *(("billing", asked, {}, lambda asked=asked: record(schemas.BILLING_LINES, billing_date=asked)) for asked in PULLED_DAYS),
+        *(("gl", asked, {}, partial(record, schemas.GL_LINES, posting_date=asked)) for asked in PULLED_DAYS),
+        *(("billing", asked, {}, partial(record, schemas.BILLING_LINES, billing_date=asked)) for asked in PULLED_DAYS),
         *(
-            ("billing_range", "2023-12-12", {"date_to": last}, lambda: record(schemas.BILLING_LINES))
+            ("billing_range", "2023-12-12", {"date_to": last}, partial(record, schemas.BILLING_LINES))
             for last in ("2024-02-09", "2024-02-10")
         ),
         *(
@@ -167,7 +175,8 @@ def _pages(random: Random) -> list[dict]:
                 records = [make_record() for _ in range(random.choice([0, 0, 4, 8]))] + [{}] * (random.random() < 0.1)
                 content = random.choice(damaged) if random.random() < 0.15 else records
                 fetched_at = f"2024-02-10 05:00:00.00000{microsecond}"
-                pages.append(page(next(page_ids), feed, asked, content, fetched_at, **{"company": random.choice(COMPANIES), **more}))
+                request = {"company": random.choice(COMPANIES), **more}
+                pages.append(page(next(page_ids), feed, asked, content, fetched_at, **request))
     return pages
 
 
@@ -184,10 +193,10 @@ def _files(random: Random) -> list[dict]:
         "minutes": lambda: cells(["note"]),
     }
     scopes = {
-        "targets": [("1000", "01", "01"), ("1000", "02", None), ("1000", None, "02"), ("1100", None, None), (None, "01", None)],
-        "customers": [("BU1", "01", "02"), ("BU1", "02", None), ("BU2", None, None), (None, None, None)],
-        "materials": [(None, None, None), ("1000", None, None)],
-        "minutes": [(None, None, None)],
+        "targets": [("1000", "01", "01"), ("1000", "02"), ("1000", None, "02"), ("1100",), (None, "01")],
+        "customers": [("BU1", "01", "02"), ("BU1", "02"), ("BU2",), ()],
+        "materials": [(), ("1000",)],
+        "minutes": [()],
     }
     files = []
     for kind, feeds in scopes.items():
@@ -195,5 +204,6 @@ def _files(random: Random) -> list[dict]:
             content = workbook({"Old": contents[kind](), "Groups": contents[kind](), "New": contents[kind]()})
             if kind != "materials" and random.random() < 0.12:
                 content = content[:-30]
-            files.append(share_file(f"/{kind}/{len(files)}/plan.xlsx", kind, content, *scope, changed=len(files) % 3 == 0))
+            path = f"/{kind}/{len(files)}/plan.xlsx"
+            files.append(share_file(path, kind, content, *scope, changed=len(files) % 3 == 0))
     return files

@@ -23,7 +23,8 @@ def workbook(
     Sheet files are numbered against the order of the tabs, as they are after someone moves a tab.
     """
     parts = [f"worksheets/sheet{len(tabs) - place}.xml" for place in range(len(tabs))]
-    links = [("worksheet", part) for part in parts] + [("styles", "styles.xml"), ("sharedStrings", "/xl/sharedStrings.xml")]
+    links = [("worksheet", part) for part in parts]
+    links += [("styles", "styles.xml"), ("sharedStrings", "/xl/sharedStrings.xml")]
     sheets = "".join(f'<sheet name={quoteattr(name)} r:id="r{place}"/>' for place, name in enumerate(tabs))
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
@@ -38,7 +39,9 @@ def workbook(
     return content.getvalue()
 
 
-def share_file(path: str, kind: str, content: bytes | Sequence[Sequence], *scope: str | None, changed: bool = True) -> dict:
+def share_file(
+    path: str, kind: str, content: bytes | Sequence[Sequence], *scope: str | None, changed: bool = True
+) -> dict:
     """A row of `workbook_files`. `content` is the file, or the rows below the header of its only tab."""
     if not isinstance(content, bytes):
         content = workbook({"Groups": [["header"], *content]})
@@ -99,9 +102,9 @@ def _row(number: int, values: Sequence) -> str:
     return f'<row r="{number}">{"".join(cells)}</row>'
 
 
-def _cell(reference: str, value) -> str:
+def _cell(address: str, value) -> str:
     if isinstance(value, str):
-        return f'<c r="{reference}" t="inlineStr"><is><t xml:space="preserve">{escape(value)}</t></is></c>'
+        return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{escape(value)}</t></is></c>'
     if isinstance(value, date):
-        return f'<c r="{reference}" s="1"><v>{(value - DAY_ZERO).days}</v></c>'
-    return f'<c r="{reference}"><v>{value}</v></c>'
+        return f'<c r="{address}" s="1"><v>{(value - DAY_ZERO).days}</v></c>'
+    return f'<c r="{address}"><v>{value}</v></c>'

@@ -61,7 +61,9 @@ def read_input(folder: Path | str, table: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()
 
 
-def page(page_id: int, feed: str, asked: str, content: list[dict] | str, fetched_at: str = "2024-02-10", **more) -> dict:
+def page(
+    page_id: int, feed: str, asked: str, content: list[dict] | str, fetched_at: str = "2024-02-10", **more
+) -> dict:
     """A landed page. `content` is its records, or its payload exactly as given."""
     if not isinstance(content, str):
         content = json.dumps({"ERP_DATA": {"DATA": content}} if feed == "gl" else {"DATA": content})

@@ -16,7 +16,7 @@ JANUARY = (day("2024-01-01"), day("2024-01-31"))
 
 
 def test_delimited_files_return_any_text_unchanged(spark, tmp_path):
-    pieces = ["", "\\", "N", "n", "t", "\t", "\n", "\r", '"', " ", "é", " ", "\0", "﻿"]
+    pieces = ["", "\\", "N", "n", "t", "\t", "\n", "\r", '"', " ", "é", "\u2028", "\0", "\ufeff"]
     texts = ["".join(parts) for parts in product(pieces, repeat=3)] + [None]
     rows = frame(spark, SCHEMA, *({"note": text} for text in texts))
     delimited.write_slots(rows, ["day", "note", None, "note"], str(tmp_path / "out"))
@@ -26,8 +26,9 @@ def test_delimited_files_return_any_text_unchanged(spark, tmp_path):
 
 def test_delimited_amounts_are_plain_with_two_decimals(spark, tmp_path):
     amounts = ["0.00", "-0.05", "1000000.00", "999999999999999999.99"]
-    delimited.write_slots(frame(spark, SCHEMA, *({"amount": each} for each in amounts)), ["amount"], str(tmp_path / "out"))
-    assert bag(delimited.read_slots(spark, str(tmp_path / "out"), delimited.slot_schema(1)), "slot_01") == Counter(amounts)
+    folder = str(tmp_path / "out")
+    delimited.write_slots(frame(spark, SCHEMA, *({"amount": each} for each in amounts)), ["amount"], folder)
+    assert bag(delimited.read_slots(spark, folder, delimited.slot_schema(1)), "slot_01") == Counter(amounts)
 
 
 @pytest.fixture

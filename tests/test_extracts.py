@@ -34,7 +34,8 @@ def test_a_page_is_broken_unless_it_is_wholly_valid(spark):
         '{"DATA":[]}': 0,
         ' {"OTHER":1,"DATA":[{},{"A":[1]}]}\n': 2,
         '{"DATA":[{},null,5,[{}]]}': 1,
-        **dict.fromkeys(["", "null", "[]", '{"DATA":null}', '{"DATA":{}}', '{"DATA":"[]"}', '{"data":[]}', '[{"DATA":[]}]']),
+        **dict.fromkeys(["", "null", "[]", '[{"DATA":[]}]']),
+        **dict.fromkeys(['{"DATA":null}', '{"DATA":{}}', '{"DATA":"[]"}', '{"data":[]}']),
         **dict.fromkeys(['{"DATA":[{}]', '{"DATA":[]}x', '{"DATA":[]}]', '{"DATA":[]},{"DATA":[]}', "{'DATA':[]}"]),
         **dict.fromkeys(['{"DATA":[{"A":NaN}]}', '{"DATA":[{"A":01}]}', '{"DATA":[{},]}', '{"ERP_DATA":{"DATA":[]}}']),
     }
@@ -52,7 +53,10 @@ def test_json_numbers_stay_exact_and_only_numbers_may_have_exponents(spark):
 
 
 def test_rejected_values_are_reported_as_they_were_sent(spark):
-    record = '{"WEIGHT": 1000000000000.500,"TOTAL":1E+30,"VAT":"n/a","DISCOUNT":"","DUE_DATE":20230230,"ORDER_DATE":"00000000"}'
+    record = (
+        '{"WEIGHT": 1000000000000.500,"TOTAL":1E+30,"VAT":"n/a","DISCOUNT":"",'
+        '"DUE_DATE":20230230,"ORDER_DATE":"00000000"}'
+    )
     rejects = quality.field_rejects(billing_pages(spark, f'{{"DATA":[{{"WEIGHT":1}},{record}]}}'), BILLING)
     assert bag(rejects, "record_number", "field_name", "raw_text", "reject_reason") == Counter(
         [
@@ -88,20 +92,25 @@ def test_a_reload_takes_the_latest_usable_pull_and_quarantines_the_rest(eventful
     assert bag(quarantine, "page_id", "reason") == Counter(
         [(2, "misdated record"), (3, "another page of the pull is broken"), (4, "broken page"), (6, "misdated record")]
     )
-    assert json.loads(quarantine.where("page_id = 6").first().record)["line_text"] == "misdated"
+    assert json.loads(quarantine.where("page_id = 6").first().record) == posting("2024-02-04", "misdated")
 
 
 def test_an_empty_answer_clears_its_day_on_request(eventful):
     table, window = eventful["gl_lines"], (day("2024-02-02"), day("2024-02-02"))
-    reload_days(eventful.pages(GL), GL, table, eventful["gl_quarantine"], *window, clear_empty_days=True)
+    reload_days(eventful.pages(GL, *window), GL, table, eventful["gl_quarantine"], *window, clear_empty_days=True)
     assert bag(table.read(), "line_text") == Counter(["stored 1", "stored 3", "stored 4"])
 
 
 def test_a_range_load_changes_the_chosen_target_and_no_other(spark, warehouse_of, tmp_path):
-    stored = [{"billing_date": billed, "billing_doc": "stored"} for billed in ("2023-12-11", "2024-01-05", "2024-03-01", None)]
-    records = [{"BILLING_DATE": billed, "BILLING_DOC": "pulled"} for billed in ("2023-12-11", "2024-02-10", "2024-02-11")]
-    warehouse = warehouse_of(billing_lines=stored, erp_pages=[page(1, "billing_range", "2023-12-12", records, date_to="2024-02-10")])
-    target = Table(spark, tmp_path / "trial", schemas.BILLING_LINES, by_day("billing_date"), warehouse.inputs["billing_lines"])
+    stored_days = ("2023-12-11", "2024-01-05", "2024-03-01", None)
+    pulled_days = ("2023-12-11", "2024-02-10", "2024-02-11")
+    records = [{"BILLING_DATE": billed, "BILLING_DOC": "pulled"} for billed in pulled_days]
+    warehouse = warehouse_of(
+        billing_lines=[{"billing_date": billed, "billing_doc": "stored"} for billed in stored_days],
+        erp_pages=[page(1, "billing_range", "2023-12-12", records, date_to="2024-02-10")],
+    )
+    stored = warehouse.inputs["billing_lines"]
+    target = Table(spark, tmp_path / "trial", schemas.BILLING_LINES, by_day("billing_date"), stored)
 
     billing.load_range(warehouse, Settings(day("2024-02-09")), target)
     assert bag(target.read(), "billing_doc") == {"stored": 4}

@@ -47,8 +47,9 @@ def test_control_totals_follow_from_the_definitions(spark, any_dir, expected_tot
 
 def test_a_failure_stops_only_its_dependants_and_a_restart_completes_the_run(spark, any_dir, expected_totals):
     warehouse = Warehouse.scratch(spark, any_dir)
-    with stopping_at("load_state"), stopping_at("receivable_balances"), pytest.raises(full_refresh.RefreshError) as failure:
-        full_refresh.refresh(warehouse, DEFAULTS)
+    with pytest.raises(full_refresh.RefreshError) as failure:
+        with stopping_at("load_state"), stopping_at("receivable_balances"):
+            full_refresh.refresh(warehouse, DEFAULTS)
     assert set(failure.value.stages) == {"master data", "billing mart", "balances"}
     assert warehouse["billing_mart"].read().isEmpty()
     assert warehouse["trial_balance"].read_between(DEFAULTS.next_month).isEmpty()

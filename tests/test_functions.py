@@ -58,7 +58,8 @@ def test_any_text_survives_as_a_sql_literal(evaluate):
 
 def test_spines_are_empty_when_their_bounds_are_reversed(evaluate):
     first, last = day("2023-12-30"), day("2024-01-02")
-    spines = [dates.day_spine(first, last, 3), dates.month_spine(first, last), dates.day_spine(last, first), dates.month_spine(last, first)]
+    spines = [dates.day_spine(first, last, 3), dates.month_spine(first, last)]
+    spines += [dates.day_spine(last, first), dates.month_spine(last, first)]
     assert evaluate(spines) == [[first, last], [day("2023-12-01"), day("2024-01-01")], [], []]
 
 
@@ -69,7 +70,10 @@ def test_a_null_code_fails_a_prefix_test_both_ways(evaluate):
 
 def test_weight_replaces_metres_only_in_the_weighed_division(evaluate):
     cases = [(7.5, "m", "02"), (None, "M", "02"), (7.5, "m", "01"), (7.5, "KG", "02"), (7.5, None, "02")]
-    found = evaluate(amounts.normalise_quantity(number(3), number(weight), text(uom), text(division)) for weight, uom, division in cases)
+    found = evaluate(
+        amounts.normalise_quantity(number(3), number(weight), text(uom), text(division))
+        for weight, uom, division in cases
+    )
     assert found == [7.5, None, 3, 3, 3]
 
 
@@ -79,7 +83,8 @@ def test_a_missing_rate_is_one_but_a_zero_rate_is_zero(evaluate):
 
 def test_only_listed_currencies_are_rescaled(evaluate):
     currencies = ["USD", "usd", "EUR", None]
-    assert evaluate(amounts.rescale_currency(number(5), text(each), {"USD": 10}) for each in currencies) == [50, 5, 5, 5]
+    found = evaluate(amounts.rescale_currency(number(5), text(each), {"USD": 10}) for each in currencies)
+    assert found == [50, 5, 5, 5]
 
 
 def test_cost_per_head_is_zero_without_heads_or_cost(evaluate):

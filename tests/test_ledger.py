@@ -28,7 +28,10 @@ def test_trial_balance_carries_a_credit_over_to_the_debit_side(warehouse_of):
     seed = {"book": "trial", "company": "1000", "gl_account": "111", "month_start": "2023-12-01"}
     warehouse = warehouse_of(
         gl_accounts=[{"entry_id": 1, "gl_account": "111"}, {"entry_id": 2, "gl_account": "idle"}],
-        stored_balances=[{**seed, "balance_id": 2, "closing_credit": 100}, {**seed, "balance_id": 1, "closing_debit": 7}],
+        stored_balances=[
+            {**seed, "balance_id": 2, "closing_credit": 100},
+            {**seed, "balance_id": 1, "closing_debit": 7},
+        ],
         gl_lines=[
             line("2024-01-05", "111", 30),
             line("2024-01-31", "111", -10),
@@ -95,14 +98,16 @@ def test_the_last_statement_record_wins_and_other_months_stay(warehouse_of):
     warehouse = warehouse_of(
         erp_pages=[
             page(2, "pnl", "2024-01-01", records(deductions="n/a", net_revenue=9), company="1000"),
-            page(1, "pnl", "2024-01-01", records(deductions=1, net_revenue=2, other_financial_expense=3), company="1000"),
+            page(1, "pnl", "2024-01-01", records(deductions=1, net_revenue=2), company="1000"),
+            page(0, "pnl", "2024-01-01", records(other_financial_expense=3), company="1000"),
             page(3, "pnl", "2024-02-01", records(**{"   - other_financial_expense": 4}), company="1000"),
         ]
     )
     settings = replace(DEFAULTS, statement_companies=("1000",))
     ledger.publish_statements(warehouse, settings, first=day("2023-12-01"))
     ledger.publish_statements(warehouse, settings)
-    found = bag(warehouse["pnl_statement"].read(), F.month("month_start"), "deductions", "net_revenue", "other_financial_expense")
+    statements = warehouse["pnl_statement"].read()
+    found = bag(statements, F.month("month_start"), "deductions", "net_revenue", "other_financial_expense")
     assert found == Counter([(12, None, None, None), (1, None, 9, None), (2, None, None, 4)])
 
 

@@ -133,7 +133,8 @@ def test_clusters_are_tight_and_settled(spark, sample_dir):
 @pytest.mark.parametrize("customers", ["A", "ABC"])
 def test_identical_customers_share_a_cluster(spark, data_dir, customers):
     lines = [{"customer": name, "billing_date": "2024-01-01", "amount_payable": "0.10"} for name in customers]
-    assert list(bag(queries.customer_clusters(spark, data_dir(billing_lines=lines)), "cluster_id").values()) == [len(customers)]
+    sizes = bag(queries.customer_clusters(spark, data_dir(billing_lines=lines)), "cluster_id")
+    assert list(sizes.values()) == [len(customers)]
 
 
 def test_planted_anomalies_rank_first_and_for_the_right_reason(spark, data_dir):
@@ -143,20 +144,25 @@ def test_planted_anomalies_rank_first_and_for_the_right_reason(spark, data_dir):
         monday = day("2023-01-02") + timedelta(weeks=random.randrange(50))
         posted = monday + timedelta(days=shift or random.randrange(5))
         amount = random.randrange(500, 2_000) * factor
-        header = {"company": "1000", "document_number": number, "user_name": user, "posting_date": posted, "document_date": posted}
-        return [{**header, "gl_account": account, "amount": amount}, {**header, "gl_account": "1111", "amount": -amount}]
+        header = dict(company="1000", document_number=number, user_name=user, posting_date=posted, document_date=posted)
+        return [dict(header, gl_account=account, amount=amount), dict(header, gl_account="1111", amount=-amount)]
 
     lines = [line for number in range(500) for line in document(str(number))]
     lines += document("account", account="6999") + document("amount", factor=10_000)
     lines += document("user", user="stranger") + document("timing", shift=6)
-    top = queries.posting_anomaly_scores(spark, data_dir(gl_lines=lines)).orderBy("anomaly_score", ascending=False).take(4)
-    assert {(row.document_number, row.main_reason) for row in top} == {(name, name) for name in ("account", "amount", "user", "timing")}
+    scores = queries.posting_anomaly_scores(spark, data_dir(gl_lines=lines))
+    top = bag(scores.orderBy("anomaly_score", ascending=False).limit(4), "document_number", "main_reason")
+    assert set(top) == {(name, name) for name in ("account", "amount", "user", "timing")}
 
 
 def test_every_odd_document_gets_a_finite_score(spark, odd_dir):
     _, documents = sql_result(
         odd_dir,
-        "SELECT company, document_number, count(*) FROM gl_lines WHERE company || document_number NOT NULL GROUP BY ALL",
+        """
+        SELECT company, document_number, count(*) FROM gl_lines
+        WHERE company IS NOT NULL AND document_number IS NOT NULL
+        GROUP BY ALL
+        """,
     )
     scores = queries.posting_anomaly_scores(spark, odd_dir)
     assert bag(scores, "company", "document_number", "line_count") == Counter(documents)

@@ -39,7 +39,14 @@ def test_running_sums_equal_one_window_per_group(skewed, many_tasks):
 def test_previous_rows_equal_one_window_per_group(skewed, many_tasks, rows):
     some = skewed.where(F.col("id") < rows)
     previous = F.lag(F.struct("value", "id")).over(Window.partitionBy("key").orderBy("value", "id"))
-    assert bag(ordering.with_previous(some, ["key"], ["value", "id"])) == bag(some.select("key", "value", "id", previous))
+    expected = some.select("key", "value", "id", previous)
+    assert bag(ordering.with_previous(some, ["key"], ["value", "id"])) == bag(expected)
+
+
+def test_ranks_equal_one_window_per_group(skewed, many_tasks):
+    scored = skewed.withColumn("value", F.expr("nullif(value % 4, 0)"))
+    rank = F.when(F.col("value").isNotNull(), F.rank().over(Window.partitionBy("key").orderBy(F.desc("value"))))
+    assert bag(ordering.with_rank(scored, ["key"], "value", "id", "place")) == bag(scored.select("*", rank))
 
 
 def test_components_of_a_long_chain_a_hub_and_random_links(spark, many_tasks):
@@ -54,7 +61,8 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark, many_tasks):
         groups.update(dict.fromkeys(merged, merged))
 
     found = defaultdict(list)
-    for node, component in graphs.connected_components(frame(spark, LINKS, *({"a": a, "b": b} for a, b in links))).collect():
+    components = graphs.connected_components(frame(spark, LINKS, *({"a": a, "b": b} for a, b in links)))
+    for node, component in components.collect():
         found[component].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, set(groups.values())))
 
@@ -71,12 +79,13 @@ def test_ancestors_at_any_depth_and_through_cycles(spark):
         ancestor = node
         while ancestor in parents and (node, ancestor) not in expected:
             expected[node, ancestor], ancestor = 1, parents[ancestor]
-    nodes = frame(spark, columns(node=TEXT, parent=TEXT), *({"node": node, "parent": up} for node, up in parents.items()))
+    nodes = frame(spark, LINKS, *({"a": node, "b": up} for node, up in parents.items())).toDF("node", "parent")
     assert bag(graphs.ancestors(nodes)) == expected
 
 
 def test_a_lookup_splits_a_hot_key_when_it_cannot_broadcast(spark):
-    facts = spark.range(0, 200_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 5000) AS key", "sha(string(id))")
+    key = "IF(id % 3 = 0, 0, id % 5000) AS key"
+    facts = spark.range(0, 200_000, numPartitions=8).selectExpr(key, "sha(string(id))")
     summary = spark.range(10_000).groupBy(F.expr("id % 5000 AS key")).count()
     small_limits = {
         "spark.sql.shuffle.partitions": "32",

@@ -44,4 +44,5 @@ def test_a_centre_without_a_plan_gives_two_anonymous_rows_and_a_rerun_adds_none(
 
 def test_a_centre_without_a_plan_can_keep_its_name(warehouse):
     tables = (warehouse.inputs[name] for name in ("staff_lines", "gl_lines", "cost_accounts"))
-    assert bag(month_report(*tables, day(JULY), merge_unplanned=True), *SHOWN) == Counter([*PLANNED, (None, "C", None, 3, 6, 2)])
+    report = month_report(*tables, day(JULY), merge_unplanned=True)
+    assert bag(report, *SHOWN) == Counter([*PLANNED, (None, "C", None, 3, 6, 2)])

@@ -8,7 +8,7 @@ import pytest
 from ledgerloom import schemas
 from ledgerloom.billing import classification
 from ledgerloom.operators import rules as rule_module
-from ledgerloom.operators.rules import LISTS, RULES_PER_WORD, RuleBook
+from ledgerloom.operators.rules import LISTS, RULES_PER_WORD, TESTS, RuleBook
 from tests.support import bag, frame
 
 CODES = ["1", "2", "10", "01", "", "it's"]
@@ -35,7 +35,7 @@ def test_the_first_fitting_rule_decides_however_many_there_are(spark, count):
             "rule_set": "unit",
             "rule_label": str(number),
             **{name: random.choice([None, random.sample([*CODES, None], 2)]) for name in LISTS},
-            **{name: random.choice([None] * 12 + CODES) for name in ("except_company", "customer_prefix", "material_prefix")},
+            **{name: random.choice([None] * 12 + CODES) for name in TESTS},
             "customer_region": random.choice([None, None, None, "MB", "MN"]),
         }
         for number in range(count)
@@ -48,15 +48,18 @@ def test_the_first_fitting_rule_decides_however_many_there_are(spark, count):
 
     rule_table = frame(spark, schemas.BILLING_RULES, *reversed(rules))
     line_table = frame(spark, schemas.BILLING_LINES, *lines)
-    cards = frame(spark, schemas.CUSTOMER_MASTER, *[{"customer": name, "region": region} for name, region in REGIONS] * 2)
+    card_rows = [{"customer": name, "region": region} for name, region in REGIONS]
+    cards = frame(spark, schemas.CUSTOMER_MASTER, *card_rows, *card_rows)
 
     classified = classification.classify(line_table, RuleBook.load(rule_table), cards)
-    assert bag(classified, "billing_doc", "bu_detail") == Counter((doc, str(ids[0]) if ids else None) for doc, ids in fitting.items())
+    deciding = Counter((doc, str(ids[0]) if ids else None) for doc, ids in fitting.items())
+    assert bag(classified, "billing_doc", "bu_detail") == deciding
 
     fitted = Counter(number for ids in fitting.values() for number in ids)
     decided = Counter(ids[0] for ids in fitting.values() if ids)
     coverage = classification.rule_coverage(line_table, rule_table, cards)
-    assert bag(coverage, "rule_id", "fit_count", "decided_count") == Counter((number, fitted[number], decided[number]) for number in range(count))
+    expected = Counter((number, fitted[number], decided[number]) for number in range(count))
+    assert bag(coverage, "rule_id", "fit_count", "decided_count") == expected
 
 
 def test_an_equals_sign_keeps_the_own_code_even_if_null(spark):

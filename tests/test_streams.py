@@ -14,20 +14,26 @@ from tests.odd_tables import odd_tables
 from tests.spreadsheets import share_file
 from tests.support import add_file, assert_same_rows, bag, page, sql_result, stopping_at
 
-# The stream, the inputs that arrive, the table it keeps, the table at which it is stopped, and its definition.
-CASES = [
-    (ledger.restate_ledger, ["erp_pages"], "gl_lines", "gl_lines", "stream_gl_restatement"),
-    (ledger.track_account_movements, ["gl_lines"], "account_movements", "account_movements", "stream_account_movements"),
-    (ledger.track_receivable_positions, ["gl_lines"], "receivable_positions", "receivable_positions", "stream_receivable_positions"),
-    (billing.extend_mart, ["billing_lines"], "billing_mart", "billing_rejects", "stream_billing_mart"),
-    (billing.raise_reject_alerts, ["billing_lines"], "reject_alerts", "reject_alerts", "stream_reject_alerts"),
-    (billing.track_rolling_billing, ["billing_lines"], "rolling_billing", "rolling_billing", "stream_rolling_billing"),
-    (matching.match_invoices, ["billing_lines", "gl_lines"], "invoice_matches", "seen_documents", "stream_invoice_posting_match"),
-]
+# By definition: the stream, its arriving inputs, and the tables it writes, beginning with its result.
+CASES = {
+    "stream_gl_restatement": (ledger.restate_ledger, ["erp_pages"], ["gl_lines"]),
+    "stream_account_movements": (ledger.track_account_movements, ["gl_lines"], ["account_movements"]),
+    "stream_receivable_positions": (ledger.track_receivable_positions, ["gl_lines"], ["receivable_positions"]),
+    "stream_billing_mart": (billing.extend_mart, ["billing_lines"], ["billing_mart", "billing_rejects"]),
+    "stream_reject_alerts": (billing.raise_reject_alerts, ["billing_lines"], ["reject_alerts"]),
+    "stream_rolling_billing": (billing.track_rolling_billing, ["billing_lines"], ["rolling_billing"]),
+    "stream_invoice_posting_match": (
+        matching.match_invoices,
+        ["billing_lines", "gl_lines"],
+        ["invoice_matches", "seen_documents"],
+    ),
+}
 
 
-@pytest.mark.parametrize("stream, arriving, table, stopped_table, definition", CASES, ids=[case[-1] for case in CASES])
-def test_shuffled_arrival_with_stops(warehouse_of, stream, arriving, table, stopped_table, definition):
+@pytest.mark.parametrize("definition", CASES)
+def test_shuffled_arrival_with_stops(warehouse_of, definition):
+    stream, arriving, written = CASES[definition]
+    table, stopped_table = written[0], written[-1]
     tables = odd_tables(seed=2)
     warehouse = warehouse_of(**{name: rows for name, rows in tables.items() if name not in arriving})
     for name in arriving:
@@ -76,5 +82,6 @@ def test_a_damaged_workbook_holds_back_no_other_and_a_replay_lands_nothing_twice
     with stopping_at("unreadable_files"), pytest.raises(StreamingQueryException):
         workbooks.land_targets(warehouse, DEFAULTS).awaitTermination()
     workbooks.land_targets(warehouse, DEFAULTS).awaitTermination()
-    assert bag(warehouse["landed_targets"].read(), "file_path", "sheet_row") == Counter([("/good.xlsx", 2), ("/good.xlsx", 3)])
+    landed = bag(warehouse["landed_targets"].read(), "file_path", "sheet_row")
+    assert landed == Counter([("/good.xlsx", 2), ("/good.xlsx", 3)])
     assert bag(warehouse["unreadable_files"].read(), "file_path") == {"/bad.xlsx": 1}

@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerloom.folders import Folder
 from ledgerloom.schemas import DATE, TEXT, columns
-from ledgerloom.sinks.folders import Folder
 from ledgerloom.sinks.table import UNPARTITIONED, Batch, Table, by_day, by_hash, by_month
 from tests.support import bag, day, frame
 
@@ -35,7 +35,7 @@ def table_by(request, spark, tmp_path, rows):
 
     def make(partitioning):
         in_place = request.param == "in place"
-        table = Table(spark, tmp_path / "my table", SCHEMA, partitioning, rows(*HISTORY) if in_place else None)
+        table = Table(spark, tmp_path / "my table [2024]", SCHEMA, partitioning, rows(*HISTORY) if in_place else None)
         if not in_place:
             table.append(rows(*HISTORY))
         return table
@@ -107,11 +107,22 @@ def test_a_replayed_batch_adds_nothing(table_by, rows):
     assert bag(table.read(), "note")["new"] == 3
 
 
+def test_compacting_merges_appended_files_and_still_recognises_replays(table_by, rows):
+    table = table_by(by_month("day"))
+    for number in range(3):
+        table.append(rows(("2024-01-05", None, "new")), Batch("a", number))
+    table.compact()
+    table.append(rows(("2024-01-05", None, "new")), Batch("a", 2))
+    assert bag(table.read(), "note") == ALL_NOTES + Counter(new=3)
+    assert len(table.read_between(day("2024-01-01")).inputFiles()) == 1
+
+
 def test_a_failed_load_leaves_the_table_as_it_was(table_by, rows):
     table = table_by(by_day("day"))
     batch = rows(("2024-01-01", "01", "good"), ("2024-01-02", "01", "bad")).repartition(2)
+    failing = batch.withColumn("note", F.expr("IF(note = 'bad', raise_error('disk full'), note)"))
     with pytest.raises(Exception, match="disk full"):
-        table.replace_between(batch.withColumn("note", F.expr("IF(note = 'bad', raise_error('disk full'), note)")), day("2023-01-01"))
+        table.replace_between(failing, day("2023-01-01"))
     assert bag(table.read(), "note") == ALL_NOTES
 
 

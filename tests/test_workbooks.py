@@ -42,7 +42,10 @@ def test_every_kind_of_cell_reads_as_text(spark):
         '<c s="3"><v>61</v></c>': "61",
         '<c t="d"><v>2024-05-06T00:00:00</v></c>': "2024-05-06",
     }
-    shared = '<si><t xml:space="preserve"> 01 </t></si><si><r><t>two </t></r><r><t>runs</t></r><rPh><t>no</t></rPh></si>'
+    shared = (
+        '<si><t xml:space="preserve"> 01 </t></si>'
+        "<si><r><t>two </t></r><r><t>runs</t></r><rPh><t>no</t></rPh></si>"
+    )
     styles = (
         '<numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/>'
         '<numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts>'
@@ -95,7 +98,7 @@ def three_feeds(warehouse_of):
     return warehouse_of(
         sales_targets=[dict(zip(schemas.SALES_TARGETS.names, row)) for row in stored],
         workbook_files=[
-            share_file("/a/plan.xlsx", "targets", [target("01", 10), [None, "subtotal"], target("09", 11)], "1000", "01"),
+            share_file("/a/plan.xlsx", "targets", [target("01", 10), [None, "sum"], target("09", 11)], "1000", "01"),
             share_file("/a/old.xlsx", "targets", [target("01", 12)], "1000", "01", changed=False),
             share_file("/b/plan.xlsx", "targets", [target("02", 20)], "1000", "02"),
             share_file("/b/bad.xlsx", "targets", b"damaged", "1000", "02", changed=False),
@@ -142,7 +145,8 @@ def test_a_damaged_materials_file_keeps_the_stored_groups(warehouse_of):
     assert warehouse["load_state"].read().isEmpty()
     master_data.refresh(warehouse, DEFAULTS, [MATERIALS])
 
-    add_file(warehouse.inputs.folder, "workbook_files", [share_file("/m/2.xlsx", "materials", b"damaged", "other scope")])
+    damaged = share_file("/m/2.xlsx", "materials", b"damaged", "other scope")
+    add_file(warehouse.inputs.folder, "workbook_files", [damaged])
     master_data.refresh(warehouse, DEFAULTS, [MATERIALS])
     master_data.force_material_groups(warehouse)
     assert bag(warehouse["material_groups"].read(), "material") == {"007": 1}
@@ -154,7 +158,8 @@ def test_a_file_edited_on_a_real_share_is_loaded_again(spark, warehouse_of, tmp_
     file.with_name("~$cards.xlsx").write_bytes(b"lock file of an open workbook")
 
     def save_and_refresh(name: str, saved_at: int) -> Counter:
-        file.write_bytes(workbook({"Cards": [["header"], ["BU1", 1000, "01", "02", 4711, name, "long name", "province"]]}))
+        card = ["BU1", 1000, "01", "02", 4711, name, "long name", "province"]
+        file.write_bytes(workbook({"Cards": [["header"], card]}))
         os.utime(file, (saved_at, saved_at))
         files = workbooks.scan_share(spark, [workbooks.FeedFolder(str(tmp_path / "share"), "customers", "BU1")])
         return bag(master_data.refresh(warehouse, DEFAULTS, [CUSTOMERS], files), "load_status", "new_mark")
