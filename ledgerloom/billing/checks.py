@@ -12,7 +12,7 @@ from ledgerloom.functions.codes import sql_in
 from ledgerloom.functions.dates import month_of
 from ledgerloom.functions.predicates import present
 from ledgerloom.operators.conform import union_batches
-from ledgerloom.operators.joins import join_null_safe
+from ledgerloom.operators.joins import join_null_safe, lookup
 
 # Keys of both master tables in one layout.
 MASTER_KEY = ["table_name", "bu", "division", "channel", "code"]
@@ -66,6 +66,43 @@ def unmatched_keys(revenue: DataFrame, cards: DataFrame, materials: DataFrame) -
     return join_null_safe(used, known.distinct(), MASTER_KEY, "anti")
 
 
+def near_misses(revenue: DataFrame, cards: DataFrame) -> DataFrame:
+    """The customer keys that miss a card only by case, outer spaces or leading zeros, with its spelling.
+
+    Where several spellings come close, the first in text order is shown.
+    """
+    loose = {f"loose_{name}": F.expr(f"upper(trim(LEADING '0' FROM trim({name})))") for name in CARD_KEY}
+    spellings = cards.withColumns(loose).groupBy(*loose).agg(F.min(F.struct(*CARD_KEY)).alias("card"))
+    used = revenue.groupBy(*CARD_KEY).agg(*lines_and_amount())
+    unmatched = used.join(cards.select(*CARD_KEY).distinct(), CARD_KEY, "anti")
+    return lookup(unmatched.withColumns(loose), spellings, list(loose), "inner").selectExpr(
+        *used.columns, *(f"card.{name} AS card_{name}" for name in CARD_KEY)
+    )
+
+
+def rate_outliers(lines: DataFrame, tolerance_percent: int = 10) -> DataFrame:
+    """The lines whose exchange rate is far from their currency's most used one of that month.
+
+    The mart takes a missing rate as 1 and a zero rate at face value, so either distorts the unit price.
+    """
+    keys = ["currency", "month_start"]
+    rated = lines.where("cancelled IS NULL").withColumns(
+        {"month_start": month_of("billing_date"), "applied_rate": F.expr("coalesce(exchange_rate, 1)")}
+    )
+    usual = (
+        rated.where("applied_rate > 0")
+        .groupBy(*keys, "applied_rate")
+        .count()
+        .groupBy(*keys)
+        .agg(F.expr("max(struct(count, applied_rate)).applied_rate AS usual_rate"))
+    )
+    # Written to be false without a usual rate, which keeps the join a left one that streams the lines.
+    is_far = F.expr(f"abs(applied_rate - usual_rate) * 100 > usual_rate * {tolerance_percent}").eqNullSafe(True)
+    return lookup(rated, usual, keys).where(is_far).select(
+        "company", "billing_doc", "billing_date", "material", "currency", "unit_price", "exchange_rate", "usual_rate"
+    )
+
+
 def undeclared_key_accounts(
     lines: DataFrame,
     cards: DataFrame,

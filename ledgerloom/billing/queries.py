@@ -114,6 +114,17 @@ def unmatched_master_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.unmatched_keys(revenue_lines(inputs), inputs["customer_master"], inputs["materials"])
 
 
+def master_key_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose revenue misses their card only through a slip in spelling."""
+    inputs = Inputs(spark, data_dir)
+    return checks.near_misses(revenue_lines(inputs), inputs["customer_master"])
+
+
+def exchange_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoice lines with a zero, missing or implausible exchange rate."""
+    return checks.rate_outliers(Inputs(spark, data_dir)["billing_lines"])
+
+
 def undeclared_key_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key accounts that are declared in no region."""
     inputs = Inputs(spark, data_dir)

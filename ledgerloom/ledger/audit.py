@@ -33,6 +33,34 @@ def unbalanced_documents(lines: DataFrame) -> DataFrame:
     )
 
 
+def number_gaps(lines: DataFrame, range_digits: int = 2) -> DataFrame:
+    """The runs of document numbers that the ledger lacks, with the posting dates on either side.
+
+    The source numbers documents consecutively within a range, which their length and first digits
+    name. The dates tell which days to pull again.
+    """
+    documents = (
+        lines.where(F.col("document_number").rlike(r"\A[0-9]{1,18}\z"))
+        .groupBy(
+            F.rpad(F.substring("document_number", 1, range_digits), F.length("document_number"), "#").alias("range"),
+            F.col("document_number").try_cast("bigint").alias("number"),
+        )
+        .agg(F.min("posting_date").alias("posting_date"))
+    )
+    return (
+        with_previous(documents, ["range"], ["number", "posting_date"])
+        .where("number > previous.number + 1")
+        .selectExpr(
+            "range AS number_range",
+            "previous.number + 1 AS first_missing",
+            "number - 1 AS last_missing",
+            "number - previous.number - 1 AS missing_count",
+            "previous.posting_date AS posted_before",
+            "posting_date AS posted_after",
+        )
+    )
+
+
 def billing_reconciliation(lines: DataFrame, billing: DataFrame) -> DataFrame:
     """Per document, the revenue that was billed against the revenue that reached the ledger."""
     is_revenue = has_prefix("gl_account", REVENUE_ACCOUNTS)

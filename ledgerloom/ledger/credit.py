@@ -28,14 +28,13 @@ AGE_BANDS = {
 }
 
 
-def aging(lines: DataFrame, key_date: date) -> DataFrame:
-    """Each customer's items that were open on `key_date`, summed by age. Credits reduce their own band."""
+def aging(postings: DataFrame, party: str, key_date: date) -> DataFrame:
+    """The items of each `party` that were open on `key_date`, summed with their sign in bands of age."""
     was_open = F.col("clearing_date").isNull() | (F.col("clearing_date") > key_date)
     return (
-        receivable_postings(lines)
-        .where(present("amount") & (F.col("posting_date") <= key_date) & was_open)
+        postings.where(present("amount") & (F.col("posting_date") <= key_date) & was_open)
         .withColumn("age", F.datediff(F.lit(key_date), "posting_date"))
-        .groupBy("company", "customer")
+        .groupBy("company", party)
         .agg(
             F.count("*").alias("item_count"),
             *(total(F.expr(f"IF({ages}, amount, NULL)")).alias(band) for band, ages in AGE_BANDS.items()),

@@ -11,7 +11,9 @@ from ledgerloom.plans import ledger as plan
 from ledgerloom.session import scratch_folder
 from ledgerloom.settings import DEFAULTS
 from ledgerloom.sinks.database import Database, DatabaseTable
+from ledgerloom.sources.extraction import ArchiveSource, requests_by_month
 from ledgerloom.sources.inputs import Inputs
+from ledgerloom.sources.payloads import STATEMENT
 from ledgerloom.warehouse import Warehouse
 
 
@@ -107,6 +109,13 @@ def payable_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return subledgers.payable_balances(lines, DEFAULTS.history_start, DEFAULTS.current_month)
 
 
+def payables_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored trial balance with its flat payable rows replaced by sums over the suppliers."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    plan.merge_payables(warehouse, DEFAULTS)
+    return warehouse["trial_balance"].read().drop("balance_id")
+
+
 def receivable_balance_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose stored balance of the open month disagrees with the ledger."""
     inputs = Inputs(spark, data_dir)
@@ -125,7 +134,14 @@ def receivables_rollup_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's open items at the end of last month, by age."""
-    return credit.aging(Inputs(spark, data_dir)["gl_lines"], month_end(DEFAULTS.previous_month))
+    postings = subledgers.receivable_postings(Inputs(spark, data_dir)["gl_lines"])
+    return credit.aging(postings, "customer", month_end(DEFAULTS.previous_month))
+
+
+def payables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each supplier's open items at the end of last month, by age. What the company owes is negative."""
+    postings = subledgers.payable_postings(Inputs(spark, data_dir)["gl_lines"])
+    return credit.aging(postings, "vendor", month_end(DEFAULTS.previous_month))
 
 
 def receivables_fifo_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +167,15 @@ def related_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return credit.related_parties(inputs["gl_lines"], inputs["billing_lines"], inputs["customer_master"])
 
 
+def statement_subtotal_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subtotals of all profit-and-loss statements in the history that do not add up."""
+    requests = requests_by_month(
+        spark, STATEMENT, DEFAULTS.statement_companies, DEFAULTS.history_start, DEFAULTS.current_month
+    )
+    answers = ArchiveSource(Inputs(spark, data_dir)["erp_pages"], skip_broken=True).answer(STATEMENT, requests, {})
+    return statement.subtotal_breaks(statement.statements(requests, answers))
+
+
 def profit_center_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and year-to-date results per profit centre, next to its billed sales."""
     inputs = Inputs(spark, data_dir)
@@ -177,6 +202,11 @@ def unbalanced_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.unbalanced_documents(Inputs(spark, data_dir)["gl_lines"])
 
 
+def document_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of document numbers that are missing from the ledger, as after a lost extract."""
+    return audit.number_gaps(Inputs(spark, data_dir)["gl_lines"])
+
+
 def billing_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed against posted revenue, document by document."""
     inputs = Inputs(spark, data_dir)

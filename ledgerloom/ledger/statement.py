@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
-from ledgerloom.functions.amounts import total
+from ledgerloom.functions.amounts import or_zero, total
 from ledgerloom.functions.codes import strip_leading_zeros
 from ledgerloom.functions.dates import month_of
 from ledgerloom.functions.predicates import has_prefix
@@ -18,6 +18,17 @@ from ledgerloom.sources.payloads import STATEMENT, typed_records
 INDENTED_LABELS = {"other_financial_expense": "   - other_financial_expense"}
 LABEL_COLUMNS = {INDENTED_LABELS.get(name, name): name for name in schemas.STATEMENT_AMOUNTS.names}
 
+# What each subtotal should equal.
+SUBTOTALS = {
+    "net_revenue": "gross_revenue - deductions",
+    "gross_profit": "net_revenue - cost_of_sales",
+    "financial_expense": "interest_expense + other_financial_expense",
+    "operating_profit": "gross_profit + financial_income - financial_expense - selling_expense - admin_expense",
+    "other_profit": "other_income - other_expense",
+    "profit_before_tax": "operating_profit + other_profit",
+    "profit_after_tax": "profit_before_tax - current_tax - deferred_tax",
+}
+
 KEYS = ["company", "month_start"]
 
 
@@ -47,6 +58,17 @@ def statements(requests: DataFrame, answers: DataFrame) -> DataFrame:
     return align_by_name(asked.join(wide, KEYS, "left"), schemas.PNL_STATEMENT)
 
 
+def subtotal_breaks(wide: DataFrame) -> DataFrame:
+    """The subtotals that differ from their parts. A missing amount counts as 0, as it does for a reader."""
+    both = ", ".join(f"'{name}', {name}, CAST({parts} AS DECIMAL(38,2))" for name, parts in SUBTOTALS.items())
+    return (
+        wide.withColumns({name: or_zero(name) for name in schemas.STATEMENT_AMOUNTS.names})
+        .selectExpr(*KEYS, f"stack({len(SUBTOTALS)}, {both}) AS (subtotal, reported, recomputed)")
+        .withColumn("difference", F.expr("reported - recomputed"))
+        .where("difference != 0")
+    )
+
+
 def profit_center_results(lines: DataFrame, billing: DataFrame) -> DataFrame:
     """Monthly income, expense, profit and billed sales per company and profit centre.
 

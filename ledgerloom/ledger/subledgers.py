@@ -28,6 +28,11 @@ def receivable_postings(lines: DataFrame) -> DataFrame:
     return lines.where(has_prefix("gl_account", RECEIVABLE_ACCOUNTS) & is_other_party("customer"))
 
 
+def payable_postings(lines: DataFrame) -> DataFrame:
+    """The lines on payable accounts whose vendor is known and is not the company itself."""
+    return lines.where(has_prefix("gl_account", PAYABLE_ACCOUNTS) & is_other_party("vendor"))
+
+
 def customer_movements(lines: DataFrame, first: date, last: date) -> DataFrame:
     """Debit and credit per company, customer, account and month."""
     return monthly_movements(receivable_postings(lines).where(in_months("posting_date", first, last)), CUSTOMER_KEYS)
@@ -47,8 +52,7 @@ def receivable_balances(lines: DataFrame, stored: DataFrame, anchor: date, last:
 
 def payable_balances(lines: DataFrame, first: date, last: date) -> DataFrame:
     """Every supplier's monthly balance. Postings before `first` make up the opening balance."""
-    payable = has_prefix("gl_account", PAYABLE_ACCOUNTS) & is_other_party("vendor")
-    postings = lines.where(payable & (F.col("posting_date") <= month_end(last)))
+    postings = payable_postings(lines).where(F.col("posting_date") <= month_end(last))
     return roll_forward(monthly_movements(postings, VENDOR_KEYS), None, VENDOR_KEYS, first, last)
 
 
@@ -58,14 +62,14 @@ def is_debtor() -> Column:
 
 
 def sum_balances(balances: DataFrame) -> DataFrame:
-    """The six measures summed from customers up to accounts. Debits and credits are not netted."""
+    """The six measures summed from parties up to accounts. Debits and credits are not netted."""
     return balances.groupBy(*ACCOUNT_MONTH).agg(*(total(name).alias(name) for name in schemas.BALANCE_MEASURES))
 
 
-def trial_rows(balances: DataFrame, chart: DataFrame, debtors_only: bool = True) -> DataFrame:
-    """Customer balances as trial balance rows. By default, only customers who owe money count."""
-    sums = sum_balances(balances.where(is_debtor()) if debtors_only else balances)
-    return align_by_name(sums.join(listed_accounts(chart), "gl_account", "left"), schemas.TRIAL_BALANCE)
+def trial_rows(balances: DataFrame, chart: DataFrame) -> DataFrame:
+    """Customer or supplier balances as rows of the trial balance. An unlisted account has no name."""
+    named = sum_balances(balances).join(listed_accounts(chart), "gl_account", "left")
+    return align_by_name(named, schemas.TRIAL_BALANCE)
 
 
 def rollup_gap(balances: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tests.support import page
 ACCOUNTS = ["1311", "1311", "1312", "3311", "5111", "5111", "5111", "6321", "6421", "7111", "1111", "131", " 5111", ""]
 COMPANIES = ["1000", "1000", "1000", "1100", "1100", "4000", "9999", ""]
 PARTIES = ["A", "A", "A", "a", "B", "C ", "7é", "\U0001d11e", "\uff21", "1000", "1100", ""]
-DOCUMENTS = [f"D{number}" for number in range(25)] + [""]
+DOCUMENTS = [f"D{number}" for number in range(17)] + ["", "7", "0100", "0103", "1100", "1101", "1105", "1200", "1110 "]
 DAYS = [
     "2021-12-31", "2022-01-01", "2022-02-28", "2022-12-31", "2023-01-01", "2023-02-28", "2023-07-01", "2023-07-08",
     "2023-07-09", "2023-07-31", "2023-11-02", "2023-12-11", "2023-12-12", "2024-01-01", "2024-01-02", "2024-01-31",
