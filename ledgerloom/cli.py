@@ -1,17 +1,18 @@
-"""The command line: run a job or a stream, evaluate a query, or look at a published table."""
+"""The command line: extract, run a job or a stream, evaluate a query, or look at a published table."""
 
 import argparse
 import tomllib
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from ledgerloom import catalog
-from ledgerloom.plans import billing, full_refresh, ledger, master_data, personnel
+from ledgerloom.plans import billing, extraction, full_refresh, ledger, master_data, personnel
 from ledgerloom.session import build_session
 from ledgerloom.settings import Settings
+from ledgerloom.sources.extraction import LiveSource, url_transport
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.streaming import billing as billing_streams
 from ledgerloom.streaming import ledger as ledger_streams
@@ -58,6 +59,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerloom", description="Finance and sales warehouse jobs.")
     commands = parser.add_subparsers(required=True)
 
+    extract = commands.add_parser("extract", parents=[run], help="land recent lines from the source system")
+    extract.add_argument("--url", required=True, help="template with the fields {feed}, {date_from} and {date_to}")
+    extract.add_argument("--headers", type=Path, help="TOML file with request headers, such as credentials")
+    extract.add_argument("--fetched-at", required=True, type=datetime.fromisoformat, help="the same one restarts a run")
+    extract.add_argument("--concurrency", type=int, default=8, help="open requests per feed")
+    extract.set_defaults(command=_extract)
+
     refresh = commands.add_parser("refresh", parents=[run], help="run a batch job")
     refresh.add_argument("job", choices=JOBS)
     refresh.set_defaults(command=_refresh)
@@ -80,6 +88,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _extract(options: argparse.Namespace) -> None:
+    source = LiveSource(url_transport(options.url), options.fetched_at, options.concurrency)
+    headers, run = _read_toml(options.headers), options.fetched_at.isoformat()
+    outcomes = extraction.extract_days(_warehouse(options), _settings(options), source, headers, run)
+    outcomes.groupBy("feed", "outcome").count().orderBy("feed", "outcome").show()
+
+
 def _refresh(options: argparse.Namespace) -> None:
     summary = JOBS[options.job](_warehouse(options), _settings(options))
     if summary is not None:
@@ -109,8 +124,11 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    fields = tomllib.loads(options.settings.read_text(encoding="utf-8")) if options.settings else {}
-    return Settings(options.run_date, **fields)
+    return Settings(options.run_date, **_read_toml(options.settings))
+
+
+def _read_toml(file: Path | None) -> dict:
+    return tomllib.loads(file.read_text(encoding="utf-8")) if file else {}
 
 
 def _deliver(rows: DataFrame, folder: str | None) -> None:

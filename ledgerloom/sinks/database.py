@@ -75,7 +75,7 @@ class DatabaseTable:
         """Replace the whole table."""
         self._publish(rows, delete_where="1 = 1")
 
-    def replace_partitions(self, rows: DataFrame, days: Collection[date]) -> None:
+    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Delete the rows of `days`, then add `rows`."""
         listed = ", ".join(map(_date_literal, days))
         self._publish(rows, delete_where=f"{self._quoted_date} IN ({listed})" if days else None)

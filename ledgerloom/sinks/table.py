@@ -137,6 +137,14 @@ class Table:
         written = self._write(rows)
         self._commit(written, replaced=written if partitions is None else set(map(str, partitions)))
 
+    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Remove the stored rows of `days`, then add `rows`. A table partitioned by day reads nothing for it."""
+        date_column = self.partitioning.date_column
+        if self.partitioning.sql == date_column:
+            self.replace_partitions(rows, days)
+        else:
+            self.replace_where(rows, F.col(date_column).isin(list(days)))
+
     def replace_where(self, rows: DataFrame, scope: Column) -> None:
         """Remove the stored rows in `scope`, then add `rows`. A row for which `scope` is null stays."""
         self._replace(rows, self.read().where(scope), lambda stored: stored.where(~scope.eqNullSafe(True)))

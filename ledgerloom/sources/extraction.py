@@ -8,6 +8,7 @@ import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from http.client import HTTPException
 from typing import Protocol
 
 import pandas as pd
@@ -42,7 +43,7 @@ def requests_by_month(
     grid = (
         spark.range(1, numPartitions=1)
         .select(F.explode(month_spine(first, last)).alias("date_from"))
-        .withColumn("company", F.explode(F.lit(list(companies))))
+        .withColumn("company", F.explode(F.lit(list(companies)).cast("array<string>")))
     )
     return align_by_name(grid.withColumns({"feed": F.lit(feed.name), "date_to": F.last_day("date_from")}), REQUESTS)
 
@@ -80,6 +81,9 @@ class LiveSource:
 
     At most `concurrency` requests are open at once. Spark repeats a task that fails, so the transport
     must be safe to call twice. Land the answers before using them, or every use asks again.
+
+    If a connection fails, the error becomes a last, broken page. No load then takes the pages before
+    it for the whole answer, and the other requests go on.
     """
 
     transport: Transport
@@ -89,10 +93,16 @@ class LiveSource:
     def answer(self, feed: Feed, requests: DataFrame, headers: Headers) -> DataFrame:
         transport, headers = self.transport, dict(headers)
 
+        def pages_for(request: Mapping[str, object]) -> Iterator[str]:
+            try:
+                yield from transport(request, headers)
+            except (OSError, HTTPException) as error:
+                yield f"request failed: {error!r}"
+
         def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for request in batch.to_dict("records"):
-                    for number, payload in enumerate(transport(request, headers)):
+                    for number, payload in enumerate(pages_for(request)):
                         yield pd.DataFrame([{**request, "page_number": number, "payload": payload}])
 
         fetched = schemas.columns(REQUESTS, page_number=schemas.LONG, payload=schemas.TEXT)

@@ -1,11 +1,13 @@
 """The shared Spark session and the sample tables."""
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
 
-from ledgerloom import Inputs, Warehouse, build_session
+from ledgerloom import Inputs, Warehouse, build_session, catalog
 from tests.odd_tables import odd_tables
 from tests.support import write_inputs
 
@@ -46,6 +48,28 @@ def any_dir(request, samples, odd_dir) -> str:
     return odd_dir if request.param == "odd" else str(samples / "sf0.01")
 
 
+@pytest.fixture(scope="module")
+def query_result(request, spark):
+    """The columns and rows of the query `name` on a folder.
+
+    Small queries mostly wait for Spark to schedule them, so all that the module's selected tests name
+    are evaluated side by side when the first is asked for.
+    """
+    queries = catalog.queries()
+    names = {test.callspec.params["name"] for test in request.session.items if test.module is request.module}
+
+    def evaluate(name: str, folder: str) -> tuple[list[str], list]:
+        rows = queries[name](spark, folder)
+        return rows.columns, rows.collect()
+
+    @cache
+    def evaluate_all(folder: str) -> dict[str, Future]:
+        with ThreadPoolExecutor(6) as pool:
+            return {name: pool.submit(evaluate, name, folder) for name in sorted(names)}
+
+    return lambda name, folder: evaluate_all(folder)[name].result()
+
+
 @pytest.fixture
 def data_dir(tmp_path):
     """Writes the given rows as input tables, leaves all others empty, and returns their folder."""

@@ -5,7 +5,6 @@ import pytest
 from ledgerloom import catalog
 from tests.support import assert_same_rows, sql_result, write_inputs
 
-QUERIES = {name: query for name, query in catalog.queries().items() if not query.__module__.endswith(".steps")}
 DEFINITIONS = catalog.sql_definitions()
 
 
@@ -14,9 +13,9 @@ def empty_dir(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_on_empty_tables(spark, empty_dir, name):
-    rows = QUERIES[name](spark, empty_dir).collect()
+@pytest.mark.parametrize("name", catalog.queries())
+def test_query_on_empty_tables(query_result, empty_dir, name):
+    _, rows = query_result(name, empty_dir)
     if name in DEFINITIONS:
         assert_same_rows(rows, sql_result(empty_dir, DEFINITIONS[name])[1])
     elif name == "warehouse_refresh":

@@ -47,7 +47,7 @@ def test_database_round_trip_is_exact(spark, table):
 
 def test_database_replaces_only_the_given_days(spark, table):
     for _ in range(2):
-        table.replace_partitions(frame(spark, SCHEMA, {"day": "2024-01-02", "note": "new"}), [day("2024-01-02")])
+        table.replace_days(frame(spark, SCHEMA, {"day": "2024-01-02", "note": "new"}), [day("2024-01-02")])
     assert bag(table.read(*JANUARY), "note") == Counter(["old 2024-01-01", "new", "old 2024-01-03", "old None"])
     table.replace_between(frame(spark, SCHEMA), day("2024-01-02"))
     assert bag(table.read(*JANUARY), "note") == Counter(["old 2024-01-01", "old None"])

@@ -6,14 +6,14 @@ from decimal import Decimal
 
 import pytest
 
-from ledgerloom import Settings, schemas
+from ledgerloom import Settings, cli, schemas
 from ledgerloom.extracts import quality
 from ledgerloom.extracts.reload import reload_days
 from ledgerloom.plans import billing, extraction, ledger
 from ledgerloom.settings import DEFAULTS
 from ledgerloom.sinks.table import Table, by_day
 from ledgerloom.sources import payloads
-from ledgerloom.sources.extraction import ArchiveSource, LiveSource, requests_by_day, url_transport
+from ledgerloom.sources.extraction import ArchiveSource, LiveSource, requests_by_day
 from ledgerloom.sources.payloads import BILLING, GL
 from tests.support import bag, day, frame, moment, page
 
@@ -156,7 +156,22 @@ def test_an_answer_landed_by_two_runs_is_loaded_once(warehouse_of):
     assert bag(warehouse["gl_lines"].read(), "line_text") == {"once": 1}
 
 
-def test_the_url_transport_fills_in_the_request(tmp_path):
-    (tmp_path / "gl-20240209.json").write_text("{}")
-    transport = url_transport(tmp_path.as_uri() + "/{feed}-{date_from:%Y%m%d}.json")
-    assert transport({"feed": "gl", "date_from": day("2024-02-09")}, {}) == ["{}"]
+def test_a_dropped_connection_breaks_only_its_own_day(warehouse_of):
+    def transport(request, headers):
+        yield json.dumps({"DATA": [{}], "ERP_DATA": {"DATA": [{}]}})
+        if request["date_from"].day == 9:
+            raise ConnectionResetError
+
+    outcomes = extraction.extract_days(warehouse_of(), THREE_DAYS, LiveSource(transport, moment("2024-02-10")))
+    assert bag(outcomes, "outcome") == {"usable": 4, "broken": 2}
+
+
+def test_the_command_line_extracts_from_a_url(warehouse_of, tmp_path):
+    (tmp_path / "gl-20240209.json").write_text(json.dumps({"ERP_DATA": {"DATA": [posting("2024-02-09", "fetched")]}}))
+    warehouse, url = warehouse_of(), tmp_path.as_uri() + "/{feed}-{date_from:%Y%m%d}.json"
+    (tmp_path / "settings.toml").write_text("billing_start = 2024-02-08\nlookback_days = 2\n")
+    folders = ["--inputs", warehouse.inputs.folder, "--warehouse", warehouse.location]
+    run = ["--run-date", "2024-02-10", "--settings", str(tmp_path / "settings.toml")]
+    cli.main(["extract", *folders, *run, "--url", url, "--fetched-at", "2024-02-10T05:00"])
+    ledger.load_lines(warehouse, THREE_DAYS)
+    assert bag(warehouse["gl_lines"].read(), "line_text") == {"fetched": 1}

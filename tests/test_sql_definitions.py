@@ -5,14 +5,13 @@ import pytest
 from ledgerloom import catalog
 from tests.support import assert_same_rows, sql_result
 
-QUERIES = catalog.queries()
 DEFINITIONS = catalog.sql_definitions()
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_equals_its_definition(spark, any_dir, name):
-    result = QUERIES[name](spark, any_dir)
-    columns, expected = sql_result(any_dir, DEFINITIONS[name])
-    assert expected, "an empty result proves nothing"
-    assert result.columns == columns
-    assert_same_rows(result.collect(), expected)
+def test_query_equals_its_definition(query_result, any_dir, name):
+    columns, rows = query_result(name, any_dir)
+    expected_columns, expected_rows = sql_result(any_dir, DEFINITIONS[name])
+    assert expected_rows, "an empty result proves nothing"
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)

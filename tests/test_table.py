@@ -50,9 +50,10 @@ def test_replacing_days_leaves_days_that_the_batch_lacks(table_by, rows):
     assert bag(table.read(), "note") == Counter(["december", "first", "new", "new", "third", "undated"])
 
 
-def test_a_named_day_can_be_emptied(table_by, rows):
-    table = table_by(by_day("day"))
-    table.replace_partitions(rows(), [day("2024-01-01")])
+@pytest.mark.parametrize("partitioning", BY_DATE)
+def test_a_named_day_can_be_emptied(table_by, rows, partitioning):
+    table = table_by(partitioning)
+    table.replace_days(rows(), [day("2024-01-01")])
     assert bag(table.read(), "note") == ALL_NOTES - Counter(["first"])
 
 
