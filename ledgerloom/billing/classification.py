@@ -51,7 +51,7 @@ def segment(rules: RuleBook) -> Column:
 
 
 def rejects(classified: DataFrame) -> DataFrame:
-    """The own codes of each rejected line, with the reason."""
+    """Each rejected line with its own codes, the reason, and enough to find the invoice."""
     return align_by_name(classified.where("reject_reason IS NOT NULL"), schemas.BILLING_REJECTS)
 
 

@@ -51,7 +51,7 @@ def classification_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, data_dir)
     build = plan.MartBuild(warehouse, DEFAULTS)
     build.publish_rejects(build.classify_stored(DEFAULTS.billing_start))
-    return warehouse["billing_rejects"].read()
+    return align_by_name(warehouse["billing_rejects"].read(), schemas.REJECT_CASE)
 
 
 def billing_mart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ def receivable_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def receivable_balances_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's balance for every month of the history, through next month."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    return plan.publish_receivables(warehouse, DEFAULTS, anchor=DEFAULTS.seed_month)
+    return plan.publish_receivables(warehouse, DEFAULTS, anchor=DEFAULTS.seed_month, clear_later=True)
 
 
 def receivables_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.codes import map_lookup, path_basename, sql_in
 from ledgerloom.masterdata.layouts import Layout
 from ledgerloom.operators.aggregates import compare_multisets
-from ledgerloom.operators.execution import concurrently, materialize, spread
+from ledgerloom.operators.execution import materialize, spread
 from ledgerloom.operators.joins import flag_members
 from ledgerloom.sources.workbooks import data_rows, read_sheets
 
@@ -77,16 +77,14 @@ class Poll:
 
     @classmethod
     def take(cls, files: DataFrame, layouts: Sequence[Layout], load_state: DataFrame | None = None) -> "Poll":
-        """Open the due feeds. Times are those of `files`, so a file saved meanwhile counts as changed next time."""
-        listing = with_last_mark(feed_files(files, layouts).drop("file_bytes"), load_state)
+        """Note the file times and only then open files, so one saved in between is still changed next time."""
+        listing = materialize(with_last_mark(feed_files(files, layouts).drop("file_bytes"), load_state))
         scope = (F.max(name).alias(name) for name in FEED_COLUMNS)
         # Once stored, the due feeds are known to be few, so choosing their files shuffles no contents.
         due = materialize(listing.where(is_changed()).groupBy("feed").agg(*scope))
-        stored_listing, sheet_rows = concurrently(
-            files.sparkSession, lambda: materialize(listing), lambda: materialize(read_feeds(files, layouts, only=due))
-        )
+        sheet_rows = materialize(read_feeds(files, layouts, only=due))
         feeds = flag_members(due, sheet_rows.where("damage IS NOT NULL"), ["feed"], "failed")
-        return cls(stored_listing, sheet_rows, materialize(feeds))
+        return cls(listing, sheet_rows, materialize(feeds))
 
     def loading(self, layout: Layout) -> DataFrame:
         """The feeds of one kind that load."""

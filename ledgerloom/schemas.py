@@ -130,7 +130,9 @@ BILLING_STAGING = columns(
     BILLING_LINES, bu=TEXT, bu_detail=TEXT, new_company=TEXT, new_channel=TEXT, new_division=TEXT
 )
 
-BILLING_REJECTS = columns(customer=TEXT, company=TEXT, channel=TEXT, division=TEXT, reject_reason=TEXT)
+REJECT_CASE = columns(customer=TEXT, company=TEXT, channel=TEXT, division=TEXT, reject_reason=TEXT)
+
+BILLING_REJECTS = columns(REJECT_CASE, billing_doc=TEXT, billing_date=DATE, material=TEXT, amount_payable=MONEY)
 
 BILLING_MART = columns(
     company=TEXT, channel=TEXT, division=TEXT, billing_date=DATE, billing_doc=TEXT, profit_center=TEXT,
@@ -155,7 +157,7 @@ LOAD_STATE = columns(file_path=TEXT, mark=TIME)
 # What the loads set aside
 
 EXTRACT_QUARANTINE = columns(
-    feed=TEXT, date_from=DATE, fetched_at=TIME, page_id=LONG, record_number=LONG, reason=TEXT, record=TEXT
+    feed=TEXT, date_from=DATE, fetched_at=TIME, page_id=LONG, record_number=LONG, reason=TEXT, content=TEXT
 )
 
 FIELD_REJECTS = columns(
@@ -177,7 +179,7 @@ RECEIVABLE_POSITIONS = columns(
     last_credit_date=DATE,
 )
 
-REJECT_ALERTS = columns(BILLING_REJECTS, line_count=LONG, first_billed=DATE, last_billed=DATE)
+REJECT_ALERTS = columns(REJECT_CASE, line_count=LONG, first_billed=DATE, last_billed=DATE)
 
 ROLLING_BILLING = columns(company=TEXT, last_day=DATE, line_count=LONG, amount_payable=TOTAL)
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from ledgerloom import schemas
 from ledgerloom.functions.codes import sql_in, sql_text, strip_leading_zeros
 from ledgerloom.functions.parsing import read_as, read_json_decimal
+from ledgerloom.operators.execution import spread
 
 
 @dataclass(frozen=True)
@@ -60,8 +61,8 @@ def pages_of(pages: DataFrame, *feeds: Feed) -> DataFrame:
 
 
 def pages_in(pages: DataFrame, pulls: Iterable[str]) -> DataFrame:
-    """The pages of the named pulls."""
-    return pages.where(sql_in("pull", pulls))
+    """The pages of the named pulls, spread over the cores for parsing."""
+    return spread(pages, "page_id").where(sql_in("pull", pulls))
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
@@ -81,9 +82,10 @@ def _record_array(feeds: Sequence[Feed], record_type: str) -> Column:
 
 
 def count_records(pages: DataFrame, *feeds: Feed) -> DataFrame:
-    """The pages with a `record_count` in place of their payload. It is null for a broken page."""
+    """Add `record_count`, which is null for a broken page. Only broken pages keep their payload."""
     count = F.array_size(F.array_compact(_record_array(feeds, "struct<>")))
-    return _parsed(pages).withColumn("record_count", count).drop("_json", "payload")
+    counted = _parsed(pages).withColumn("record_count", count).drop("_json")
+    return counted.withColumn("payload", F.expr("IF(record_count IS NULL, payload, NULL)"))
 
 
 def pull_outcomes(counted_pages: DataFrame, request: Sequence[str]) -> DataFrame:

@@ -34,7 +34,7 @@ def extend_mart(warehouse: Warehouse, settings: Settings, pace: Pace = CATCH_UP)
 
 def raise_reject_alerts(warehouse: Warehouse, settings: Settings, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep one row in `reject_alerts` per customer, code combination and reason, however often it recurs."""
-    build, keys = MartBuild(warehouse, settings), schemas.BILLING_REJECTS.names
+    build, keys = MartBuild(warehouse, settings), schemas.REJECT_CASE.names
     folds = {"line_count": "sum", "first_billed": "min", "last_billed": "max"}
 
     def handle(lines: DataFrame, batch: Batch) -> None:

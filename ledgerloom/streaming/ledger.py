@@ -1,5 +1,7 @@
 """Streams that keep the ledger and its totals current."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,10 +25,12 @@ def restate_ledger(warehouse: Warehouse, settings: Settings, pace: Pace = CATCH_
     landed, ledger, quarantine = warehouse["streamed_gl_pages"], warehouse["gl_lines"], warehouse["gl_quarantine"]
 
     def handle(pages: DataFrame, batch: Batch) -> None:
-        landed.append(pages, batch)
         affected = landed.partitions_of(pages)
+        if not affected:
+            return
+        landed.append(pages, batch)
 
-        def publish(lines: DataFrame, pulled_days: list) -> None:
+        def publish(lines: DataFrame, pulled_days: list[date]) -> None:
             without_pull = set(affected) - set(map(str, pulled_days))
             restored = ledger.history.where(ledger.partitioning.holds(without_pull))
             ledger.replace_partitions(lines.unionByName(restored), affected)

@@ -8,7 +8,7 @@ import pytest
 
 from ledgerloom import Settings, cli, schemas
 from ledgerloom.extracts import quality
-from ledgerloom.extracts.reload import reload_days
+from ledgerloom.extracts.reload import RECENT_PULLS, reload_days
 from ledgerloom.plans import billing, extraction, ledger
 from ledgerloom.settings import DEFAULTS
 from ledgerloom.sinks.table import Table, by_day
@@ -92,7 +92,24 @@ def test_a_reload_takes_the_latest_usable_pull_and_quarantines_the_rest(eventful
     assert bag(quarantine, "page_id", "reason") == Counter(
         [(2, "misdated record"), (3, "another page of the pull is broken"), (4, "broken page"), (6, "misdated record")]
     )
-    assert json.loads(quarantine.where("page_id = 6").first().record) == posting("2024-02-04", "misdated")
+    assert json.loads(quarantine.where("page_id = 6").first().content) == posting("2024-02-04", "misdated")
+    assert quarantine.where("page_id = 4").first().content == "<html>timeout</html>"
+
+
+def test_old_pulls_are_opened_only_where_all_recent_ones_fail(warehouse_of):
+    def pulls(first_id: int, asked: str, *contents) -> list[dict]:
+        hourly = enumerate(contents)
+        return [page(first_id + hour, "gl", asked, sent, f"2024-02-10 {hour:02d}:00") for hour, sent in hourly]
+
+    warehouse = warehouse_of(
+        erp_pages=[
+            *pulls(100, "2024-02-01", "{", *[[posting("2024-02-01", "recent")]] * RECENT_PULLS),
+            *pulls(200, "2024-02-02", [posting("2024-02-02", "old")], "{", *[[]] * (RECENT_PULLS - 1), "{"),
+        ]
+    )
+    ledger.load_lines(warehouse, DEFAULTS)
+    assert bag(warehouse["gl_lines"].read(), "line_text") == Counter(["recent", "old"])
+    assert bag(warehouse["gl_quarantine"].read(), "page_id") == Counter([201, 201 + RECENT_PULLS])
 
 
 def test_an_empty_answer_clears_its_day_on_request(eventful):

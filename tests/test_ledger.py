@@ -80,6 +80,13 @@ def test_receivables_roll_forward_and_only_debtors_reach_the_trial_balance(wareh
     assert warehouse["trial_balance"].read().count() == 3
 
 
+def test_stale_future_balances_stay_unless_cleared(warehouse_of):
+    warehouse = warehouse_of(stored_balances=[{"balance_id": 1, "book": "receivable", "month_start": "2024-04-01"}])
+    for clear_later, rows_left in [(False, 1), (True, 0)]:
+        ledger.publish_receivables(warehouse, DEFAULTS, DEFAULTS.seed_month, clear_later)
+        assert warehouse["receivable_balances"].read().count() == rows_left
+
+
 def test_resuming_from_published_closings_equals_a_full_rebuild(spark, samples):
     warehouse = Warehouse.scratch(spark, str(samples / "sf0.001"))
     ledger.publish_trial_balance(warehouse, DEFAULTS, first=DEFAULTS.history_start)
