@@ -5,8 +5,6 @@ likelihood. Scores of different aspects can therefore be compared and added, as
 outlier score of Goldstein and Dengel (2012).
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ ASPECTS = ("account", "amount", "user", "timing")
 
 # The habits that are counted: the aspect each belongs to, where it applies, and what the line chose.
 HABITS = (
-    ("account", "'side'", "concat_ws(' ', gl_account, IF(amount < 0, 'credit', 'debit'))"),
+    ("account", "'side'", "concat_ws(' ', gl_account, int(sign(amount)))"),
     ("user", "left(gl_account, 1)", "user_name"),
     ("timing", "'weekday'", "string(weekday(posting_date))"),
     ("timing", "'delay'", "string(int(asinh(datediff(posting_date, document_date))))"),
@@ -29,13 +27,17 @@ HABITS = (
 # The least spread assumed for an account's log amounts, so that a change to a fixed fee stays finite.
 MIN_SPREAD = 0.5
 
+# Log amounts are taken to follow Student's t with five degrees of freedom. Under a normal curve, one
+# odd amount would outweigh everything else about a document.
+AMOUNT_SURPRISE = "3 * log2(1 + pow((log_size - usual_size) / spread, 2) / 5)"
+
 
 def document_scores(lines: DataFrame) -> DataFrame:
     """One row per document with a score for each aspect, their sum, and the aspect that weighs most.
 
     A document scores as its most unusual line does in that aspect.
     """
-    lines = lines.where(present(*DOCUMENT)).withColumn("log_size", F.expr("log1p(abs(amount))"))
+    lines = lines.where(present(*DOCUMENT)).withColumn("log_size", F.expr("ln(nullif(abs(amount), 0))"))
     habits, sizes = concurrently(
         lines.sparkSession, lambda: materialize(_habit_surprises(lines)), lambda: materialize(_usual_sizes(lines))
     )
@@ -46,7 +48,7 @@ def document_scores(lines: DataFrame) -> DataFrame:
         chosen = scored.withColumns({"context": F.expr(context), "choice": F.expr(choice)})
         scored = join_null_safe(chosen, known, ["company", "context", "choice"], "left")
         surprises[aspect].append(f"habit_{number}")
-    surprises["amount"].append(f"pow((log_size - usual_size) / spread, 2) / {2 * math.log(2)}D")
+    surprises["amount"].append(AMOUNT_SURPRISE)
 
     weights = ", ".join(f"struct({aspect}_score AS score, '{aspect}' AS aspect)" for aspect in ASPECTS)
     return (
