@@ -5,13 +5,13 @@ a table half replaced if they fail while committing. So each load writes the par
 a new folder and then adds one small version file, which lists the folders that make up the table.
 Until that file exists, readers see the table as it was. Nothing is ever changed in place or deleted.
 
-A table has one writer at a time.
+A table has one writer at a time. A load that another has overtaken fails instead of undoing it.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from functools import reduce
 
@@ -69,9 +69,9 @@ class Batch:
     number: int
 
 
-@dataclass
+@dataclass(frozen=True)
 class Version:
-    """The content of a version file."""
+    """The content of a version file: each partition's `loads`, and the partitions `replaced` in the history."""
 
     number: int = 0
     loads: dict[str, list[str]] = field(default_factory=dict)
@@ -79,6 +79,9 @@ class Version:
     uses_history: bool = True
     last_batches: dict[str, int] = field(default_factory=dict)
 
+    def has(self, batch: Batch | None) -> bool:
+        return batch is not None and self.last_batches.get(batch.stream, -1) >= batch.number
+
 
 class Table:
     """A partitioned Parquet table at `location`.
@@ -125,17 +128,18 @@ class Table:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. A `batch` that the table already holds is not added again."""
-        if not self._holds(batch):
-            self._commit(self._write(rows), batch=batch)
+        version = self._current()
+        if not version.has(batch):
+            self._commit(version, self._write(rows), batch=batch)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._commit(self._write(rows), everything=True)
+        self._commit(replace(self._current(), loads={}, uses_history=False), self._write(rows))
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[date | str] | None = None) -> None:
         """Empty the named partitions, by default those that `rows` fall in, then add `rows`."""
-        written = self._write(rows)
-        self._commit(written, replaced=written if partitions is None else set(map(str, partitions)))
+        version, written = self._current(), self._write(rows)
+        self._commit(version, written, replaced=written if partitions is None else set(map(str, partitions)))
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Remove the stored rows of `days`, then add `rows`. A table partitioned by day reads nothing for it."""
@@ -147,12 +151,13 @@ class Table:
 
     def replace_where(self, rows: DataFrame, scope: Column) -> None:
         """Remove the stored rows in `scope`, then add `rows`. A row for which `scope` is null stays."""
-        self._replace(rows, self.read().where(scope), lambda stored: stored.where(~scope.eqNullSafe(True)))
+        outside = ~scope.eqNullSafe(True)
+        self._replace(self._current(), rows, self.read().where(scope), lambda stored: stored.where(outside))
 
     def replace_between(self, rows: DataFrame, first: date, last: date = date.max) -> None:
         """Remove the stored rows dated `first` through `last`, also on dates that `rows` lacks; add `rows`."""
         outside = ~F.col(self.partitioning.date_column).between(first, last).eqNullSafe(True)
-        self._replace(rows, self.read_between(first, last), lambda stored: stored.where(outside))
+        self._replace(self._current(), rows, self.read_between(first, last), lambda stored: stored.where(outside))
 
     def replace_matching(self, rows: DataFrame, scopes: DataFrame, *conditions: Column) -> None:
         """Remove the stored rows that match a row of `scopes` on any of the conditions, then add `rows`.
@@ -163,21 +168,20 @@ class Table:
         def unmatched(stored: DataFrame) -> DataFrame:
             return reduce(lambda kept, condition: kept.join(scopes, condition, "anti"), conditions, stored)
 
-        current = self.read()
-        self._replace(rows, union_batches(*(current.join(scopes, on, "semi") for on in conditions)), unmatched)
+        version, current = self._current(), self.read()
+        matched = union_batches(*(current.join(scopes, condition, "semi") for condition in conditions))
+        self._replace(version, rows, matched, unmatched)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None = None
     ) -> None:
         """Replace the partitions that `rows` fall in with `combine(their stored rows, rows)`."""
-        if self._holds(batch):
-            return
-        if self._is_new():
-            self._commit(self._write(combine(self.read(), rows)), batch=batch)
+        version = self._current()
+        if version.has(batch):
             return
         with cached(rows):
-            touched = self.partitions_of(rows)
-            self._commit(self._write(combine(self.read_partitions(touched), rows)), touched, batch=batch)
+            touched = [] if self._is_new(version) else self.partitions_of(rows)
+            self._commit(version, self._write(combine(self.read_partitions(touched), rows)), touched, batch)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add `rows` in place of the stored rows with their keys. The keys must decide the partition."""
@@ -185,9 +189,10 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the partitions that appends have scattered over several loads. No row changes."""
-        scattered = [name for name, loads in self._current().loads.items() if len(loads) > 1]
+        version = self._current()
+        scattered = [name for name, loads in version.loads.items() if len(loads) > 1]
         if scattered:
-            self.replace_partitions(self.read_partitions(scattered), scattered)
+            self._commit(version, self._write(self.read_partitions(scattered), gather=True), scattered)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced partitions and failed loads, for the site's retention policy to expire.
@@ -200,12 +205,14 @@ class Table:
         stored = {self._folder(load, name) for load in loads for name in self._partitions_in(load)}
         return sorted(stored - in_use)
 
-    def _replace(self, rows: DataFrame, outgoing: DataFrame, staying: Callable[[DataFrame], DataFrame]) -> None:
+    def _replace(
+        self, version: Version, rows: DataFrame, outgoing: DataFrame, staying: Callable[[DataFrame], DataFrame]
+    ) -> None:
         """Rewrite only the partitions that lose rows. The other partitions are appended to."""
-        touched = [] if self._is_new() else self.partitions_of(outgoing)
+        touched = [] if self._is_new(version) else self.partitions_of(outgoing)
         if touched:
             rows = staying(self.read_partitions(touched)).unionByName(align_by_name(rows, self.schema))
-        self._commit(self._write(rows), touched)
+        self._commit(version, self._write(rows), touched)
 
     def _rows(self, version: Version, partitions: Iterable[str]) -> DataFrame:
         folders = [escape_glob(folder) for folder in self._folders(version, partitions)]
@@ -215,44 +222,36 @@ class Table:
         kept = self.history.where(~self.partitioning.holds(version.replaced))
         return kept if loaded is None else kept.unionByName(loaded)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, gather: bool = False) -> dict[str, str]:
         """Write `rows` as a new load and return that load's name for each partition in it."""
         load = uuid.uuid4().hex
         placed = align_by_name(rows, self.schema).withColumn("part", F.expr(self.partitioning.sql))
-        if self.partitioning is not UNPARTITIONED:
+        if gather or self.partitioning is not UNPARTITIONED:
             # Gathers a small partition into one file and splits a large one over many tasks.
             placed = placed.hint("rebalance", "part")
         placed.write.partitionBy("part").parquet(f"{self.location}/loads/{load}")
         return dict.fromkeys(self._partitions_in(load), load)
 
     def _commit(
-        self,
-        written: dict[str, str],
-        replaced: Collection[str] = (),
-        everything: bool = False,
-        batch: Batch | None = None,
+        self, base: Version, written: dict[str, str], replaced: Collection[str] = (), batch: Batch | None = None
     ) -> None:
-        version = self._current()
-        version.number += 1
-        version.uses_history &= not everything
-        version.replaced = sorted({*version.replaced, *replaced})
-        for name in list(version.loads) if everything else replaced:
-            version.loads.pop(name, None)
-        for name, load in written.items():
-            version.loads.setdefault(name, []).append(load)
-        if batch:
-            version.last_batches[batch.stream] = batch.number
+        """Create the version that follows `base`, the one that the load started from."""
+        loads = {name: kept for name, kept in base.loads.items() if name not in replaced}
+        version = Version(
+            number=base.number + 1,
+            loads=loads | {name: [*loads.get(name, ()), load] for name, load in written.items()},
+            replaced=sorted({*base.replaced, *replaced}),
+            uses_history=base.uses_history,
+            last_batches=base.last_batches | ({batch.stream: batch.number} if batch else {}),
+        )
         self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
 
     def _current(self) -> Version:
         name = self._versions.last_name("*.json")
         return Version(**json.loads(self._versions.read_text(name))) if name else Version()
 
-    def _is_new(self) -> bool:
-        return self.history is None and not self._current().loads
-
-    def _holds(self, batch: Batch | None) -> bool:
-        return batch is not None and self._current().last_batches.get(batch.stream, -1) >= batch.number
+    def _is_new(self, version: Version) -> bool:
+        return self.history is None and not version.loads
 
     def _partitions_in(self, load: str) -> list[str]:
         names = Folder(self.spark, f"{self.location}/loads/{load}").names()

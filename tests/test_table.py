@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.folders import Folder
 from ledgerloom.schemas import DATE, TEXT, columns
 from ledgerloom.sinks.table import UNPARTITIONED, Batch, Table, by_day, by_hash, by_month
 from tests.support import bag, day, frame
@@ -148,9 +147,13 @@ def test_a_new_table_is_empty_but_typed(spark, tmp_path):
     assert stored.dtypes == [("day", "date"), ("channel", "string"), ("note", "string")] and stored.isEmpty()
 
 
-def test_a_second_writer_cannot_replace_a_version(spark, tmp_path):
-    folder = Folder(spark, str(tmp_path))
-    folder.create_text("1.json", "first")
+def test_an_overtaken_load_fails_and_undoes_nothing(table_by, rows):
+    table = table_by(UNPARTITIONED)
+
+    def combine_while_another_writes(stored, new):
+        table.append(rows((None, None, "quicker")))
+        return stored.unionByName(new)
+
     with pytest.raises(FileExistsError):
-        folder.create_text("1.json", "second")
-    assert folder.read_text("1.json") == "first"
+        table.merge(rows((None, None, "slower")), combine_while_another_writes)
+    assert bag(table.read(), "note") == ALL_NOTES + Counter(["quicker"])
