@@ -68,11 +68,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct()
         )
 
-    components = passes.pop().toDF("node", "component")
-    for leaders in reversed(passes):
+    components = passes[-1].toDF("node", "component")
+    for leaders in reversed(passes[:-1]):
         merged = leaders.join(components.toDF("leader", "component"), "leader", "left")
         components = merged.selectExpr("node", "coalesce(component, leader) AS component")
-    return components
+    return materialize(components) if len(passes) > 1 else components
 
 
 def ancestors(nodes: DataFrame) -> DataFrame:

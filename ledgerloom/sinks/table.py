@@ -226,8 +226,8 @@ class Table:
         """Write `rows` as a new load and return that load's name for each partition in it."""
         load = uuid.uuid4().hex
         placed = align_by_name(rows, self.schema).withColumn("part", F.expr(self.partitioning.sql))
-        if gather or self.partitioning is not UNPARTITIONED:
-            # Gathers a small partition into one file and splits a large one over many tasks.
+        if gather or self.partitioning.date_column:
+            # Otherwise each task may write a file for every date. A large partition is still split.
             placed = placed.hint("rebalance", "part")
         placed.write.partitionBy("part").parquet(f"{self.location}/loads/{load}")
         return dict.fromkeys(self._partitions_in(load), load)
