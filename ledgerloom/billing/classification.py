@@ -12,7 +12,7 @@ from ledgerloom import schemas
 from ledgerloom.functions.amounts import as_total, or_zero
 from ledgerloom.functions.codes import sql_in
 from ledgerloom.operators.conform import align_by_name, union_batches
-from ledgerloom.operators.joins import lookup
+from ledgerloom.operators.joins import lookup, will_broadcast
 from ledgerloom.operators.rules import RESTATED_CODES, RuleBook, RuleSet
 
 # A rule gives this in place of a code to keep the line's own.
@@ -20,7 +20,11 @@ KEEP_OWN = "="
 
 
 def with_customer_regions(lines: DataFrame, rules: RuleBook, cards: DataFrame) -> DataFrame:
-    """Add `customer_regions`: those regions named by the rules in which any card puts the customer."""
+    """Add `customer_regions`: those regions named by the rules in which any card puts the customer.
+
+    If the cards are too many to broadcast, only the lines whose rule may depend on it are shuffled
+    to find out. The others get a null.
+    """
     if not rules.regions:
         return lines
     regions = (
@@ -28,8 +32,15 @@ def with_customer_regions(lines: DataFrame, rules: RuleBook, cards: DataFrame) -
         .groupBy(F.col("customer").alias("known_as"))
         .agg(F.collect_set("region").alias("customer_regions"))
     )
-    named = lines.withColumn("known_as", F.expr("coalesce(customer, '')"))
-    return lookup(named, regions, ["known_as"]).drop("known_as")
+
+    def look_up(rows: DataFrame) -> DataFrame:
+        named = rows.withColumn("known_as", F.expr("coalesce(customer, '')"))
+        return lookup(named, regions, ["known_as"]).drop("known_as")
+
+    if will_broadcast(regions):
+        return look_up(lines)
+    concerned = rules.may_depend_on_region()
+    return union_batches(look_up(lines.where(concerned)), lines.where(~concerned))
 
 
 def classify(lines: DataFrame, rules: RuleBook, cards: DataFrame) -> DataFrame:

@@ -123,6 +123,14 @@ class RuleBook:
         """The customer regions that any rule asks about."""
         return sorted({rule.customer_region for rule in [*self.unit.rules, *self.segment.rules]} - {None})
 
+    def may_depend_on_region(self) -> Column:
+        """Whether a rule that names a region could fit the line, going by its other conditions; never null."""
+        if any(rule["customer_region"] is not None for rule in self.segment.rules):
+            return F.lit(True)
+        regional = [rule for rule in self.unit.rules if rule["customer_region"] is not None]
+        otherwise = RuleSet([Row(**{**rule.asDict(), "customer_region": None}) for rule in regional], {})
+        return F.array_max(otherwise.fitting()) > 0
+
 
 def _literal(value: object, kind: str) -> str:
     """SQL for a nested constant. As one JSON text it is far quicker to plan than a tree of literals."""

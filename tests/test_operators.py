@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from random import Random
+from unittest import mock
 
 import pytest
 from pyspark.sql import Window
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import conform, graphs, joins, ordering
 from ledgerloom.operators.execution import concurrently, materialize
 from ledgerloom.schemas import TEXT, columns
+from ledgerloom.session import scratch_folder
+from ledgerloom.sinks.database import Database
 from tests.support import bag, configured, frame
 
 LINKS = columns(a=TEXT, b=TEXT)
@@ -114,6 +117,20 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_gets_no_machine_local_scratch_or_database():
+    cluster = mock.Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "rows")
+    with pytest.raises(RuntimeError, match="embedded database"):
+        Database.embedded(cluster)
+
+
+def test_the_broadcast_check_goes_by_size(spark):
+    assert joins.will_broadcast(spark.range(1_000)) and not joins.will_broadcast(spark.range(10**12))
+
+
 def test_one_failing_action_does_not_stop_the_others(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

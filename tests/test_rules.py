@@ -9,7 +9,7 @@ from ledgerloom import schemas
 from ledgerloom.billing import classification
 from ledgerloom.operators import rules as rule_module
 from ledgerloom.operators.rules import LISTS, RULES_PER_WORD, TESTS, RuleBook
-from tests.support import bag, frame
+from tests.support import bag, configured, frame
 
 CODES = ["1", "2", "10", "01", "", "it's"]
 REGIONS = {("1", "MB"), ("1", "MN"), ("2", "MN"), ("", "MN"), (None, "MB")}
@@ -26,8 +26,14 @@ def fits(rule: dict, line: dict) -> bool:
     )
 
 
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "shuffled"])
+def either_join(request, spark):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield
+
+
 @pytest.mark.parametrize("count", [0, 1, RULES_PER_WORD, RULES_PER_WORD + 1, 3 * RULES_PER_WORD + 5])
-def test_the_first_fitting_rule_decides_however_many_there_are(spark, count):
+def test_the_first_fitting_rule_decides_however_many_there_are(spark, either_join, count):
     random = Random(count)
     rules = [
         {
