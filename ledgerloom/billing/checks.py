@@ -74,7 +74,7 @@ def near_misses(revenue: DataFrame, cards: DataFrame) -> DataFrame:
     loose = {f"loose_{name}": F.expr(f"upper(trim(LEADING '0' FROM trim({name})))") for name in CARD_KEY}
     spellings = cards.withColumns(loose).groupBy(*loose).agg(F.min(F.struct(*CARD_KEY)).alias("card"))
     used = revenue.groupBy(*CARD_KEY).agg(*lines_and_amount())
-    unmatched = used.join(cards.select(*CARD_KEY).distinct(), CARD_KEY, "anti")
+    unmatched = lookup(used, cards.select(*CARD_KEY).distinct(), CARD_KEY, "anti")
     return lookup(unmatched.withColumns(loose), spellings, list(loose), "inner").selectExpr(
         *used.columns, *(f"card.{name} AS card_{name}" for name in CARD_KEY)
     )
@@ -113,9 +113,10 @@ def undeclared_key_accounts(
 ) -> DataFrame:
     """Customers of the key-account channel whom no card puts in a region, so that a default unit gets them."""
     key_account = F.expr(sql_in("company", companies)) & (F.col("channel") == channel) & (F.col("customer") != "")
-    return (
+    billed = (
         lines.where(key_account & (F.col("billing_date") >= first))
         .groupBy("customer", "company", "division")
         .agg(*lines_and_amount(), F.min("billing_date").alias("first_billed"))
-        .join(cards.where(sql_in("region", regions)).select("customer").distinct(), "customer", "anti")
     )
+    declared = cards.where(sql_in("region", regions)).select("customer").distinct()
+    return lookup(billed, declared, ["customer"], "anti")

@@ -4,6 +4,6 @@ FROM (
     SELECT *,
            fetched_at = max(fetched_at) FILTER (outcome = 'usable') OVER asked AS is_latest_usable,
            fetched_at = max(fetched_at) FILTER (outcome <> 'broken') OVER asked AS is_latest_unbroken
-    FROM ${judged_pages}
+    FROM ${pages_with_outcome}
     WINDOW asked AS (PARTITION BY feed, date_from, request)
 )

@@ -149,14 +149,8 @@ def reversal_chains(lines: DataFrame) -> DataFrame:
         .withColumn("key", F.from_json("node", "array<string>"))
         .selectExpr("key[0] AS company", "key[1] AS document_number", "component")
     )
-    account_nets = (
-        lines.join(members, DOCUMENT, "semi")
-        .groupBy(*DOCUMENT, "gl_account")
-        .agg(F.sum("amount").alias("net"))
-        .join(members, DOCUMENT)
-        .groupBy("component", "gl_account")
-        .agg(F.sum("net").alias("net"))
-    )
+    chain_lines = lines.join(members, DOCUMENT)
+    account_nets = chain_lines.groupBy("component", "gl_account").agg(F.sum("amount").alias("net"))
     chains = (
         union_batches(members, account_nets)
         .groupBy("component")

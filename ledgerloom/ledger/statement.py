@@ -54,8 +54,8 @@ def wide_statements(records: DataFrame, keys: list[str]) -> DataFrame:
 def statements(requests: DataFrame, answers: DataFrame) -> DataFrame:
     """One wide row per requested company and month; its amounts are null without an answer."""
     asked = requests.selectExpr("company", "date_from AS month_start")
-    wide = wide_statements(statement_records(answers), KEYS)
-    return align_by_name(asked.join(wide, KEYS, "left"), schemas.PNL_STATEMENT)
+    wide = wide_statements(union_batches(statement_records(answers), asked), KEYS)
+    return align_by_name(wide, schemas.PNL_STATEMENT)
 
 
 def subtotal_breaks(wide: DataFrame) -> DataFrame:
