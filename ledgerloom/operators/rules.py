@@ -129,7 +129,7 @@ class RuleBook:
             return F.lit(True)
         regional = [rule for rule in self.unit.rules if rule["customer_region"] is not None]
         otherwise = RuleSet([Row(**{**rule.asDict(), "customer_region": None}) for rule in regional], {})
-        return F.array_max(otherwise.fitting()) > 0
+        return F.coalesce(F.array_max(otherwise.fitting()), F.lit(0)) > 0
 
 
 def _literal(value: object, kind: str) -> str:
