@@ -50,7 +50,7 @@ def refresh(warehouse: Warehouse, settings: Settings) -> DataFrame:
             stages[name] = pool.submit(inheritable_thread_target(warehouse.spark)(run))
 
         start("master data", master_data.refresh)
-        start("statements", ledger.publish_statements)
+        start("statements", ledger.refresh_statements)
         start("ledger lines", ledger.load_lines)
         start("billing lines", billing.load_lines)
         start("balances", ledger.rebuild_balances, after=("ledger lines",))

@@ -31,6 +31,7 @@ TABLES = {
     "gl_quarantine": TableSpec(schemas.EXTRACT_QUARANTINE, by_month("date_from")),
     "billing_quarantine": TableSpec(schemas.EXTRACT_QUARANTINE, by_month("date_from")),
     "billing_range_quarantine": TableSpec(schemas.EXTRACT_QUARANTINE, by_month("date_from")),
+    "pnl_quarantine": TableSpec(schemas.EXTRACT_QUARANTINE, by_month("date_from")),
     "field_rejects": TableSpec(schemas.FIELD_REJECTS),
     # Ledger
     "gl_lines": TableSpec(schemas.GL_LINES, by_day("posting_date"), lambda inputs: inputs["gl_lines"]),

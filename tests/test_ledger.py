@@ -118,6 +118,20 @@ def test_the_last_statement_record_wins_and_other_months_stay(warehouse_of):
     assert found == Counter([(12, None, None, None), (1, None, 9, None), (2, None, None, 4)])
 
 
+def test_a_broken_statement_pull_is_passed_over_and_quarantined(warehouse_of):
+    # The second payload is cut off on purpose.
+    warehouse = warehouse_of(
+        erp_pages=[
+            page(1, "pnl", "2024-02-01", [{"LABEL": "deductions", "VALUE": 5}], "2024-02-08", company="1000"),
+            page(2, "pnl", "2024-02-01", '{"DATA":[', "2024-02-09", company="1000"),
+        ]
+    )
+    for _ in range(2):
+        ledger.refresh_statements(warehouse, DEFAULTS)
+    assert bag(warehouse["pnl_statement"].read(), "deductions")[5] == 1
+    assert bag(warehouse["pnl_quarantine"].read(), "page_id", "reason") == {(2, "broken page"): 1}
+
+
 def test_consolidation_leaves_only_business_with_outsiders(spark, data_dir):
     """1000 sells ten pieces that cost 60 to 1100 for 100. 1100 books 90 of that, and sells four on for 70."""
     inside, outside = {"customer": "1100", "material": "M"}, {"customer": "X", "material": "M"}
