@@ -17,8 +17,10 @@ ZERO_DATES = ("0000-00-00", "00000000")
 
 def read_date(text: ColumnOrName) -> Column:
     """A real day written `yyyy-MM-dd` or `yyyyMMdd`."""
-    dashed = F.regexp_replace(text, r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3")
-    return F.when(as_column(text).rlike(DATE_SHAPE), dashed.try_cast("date"))
+    text = as_column(text)
+    parts = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    dashed = F.when(F.octet_length(text) == 8, parts).otherwise(text)
+    return F.when(text.rlike(DATE_SHAPE), dashed.try_cast("date"))
 
 
 def read_decimal(text: ColumnOrName, kind: T.DecimalType) -> Column:

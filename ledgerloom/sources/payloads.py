@@ -8,8 +8,10 @@ Pages are parsed as variants because that keeps JSON numbers exact; `from_json`
 that is read as text through a double, and would accept `1.250,00` for one read as a decimal.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +19,10 @@ from pyspark.sql import types as T
 
 from ledgerloom import schemas
 from ledgerloom.functions.codes import sql_in, sql_text, strip_leading_zeros
-from ledgerloom.functions.parsing import read_as, read_json_decimal
-from ledgerloom.operators.execution import spread
+from ledgerloom.functions.parsing import read_as, read_date, read_json_decimal
+
+# A page holds up to about a megabyte, so a task parses at most about a gigabyte.
+PAGES_PER_TASK = 1_000
 
 
 @dataclass(frozen=True)
@@ -47,6 +51,15 @@ BILLING_RANGE = Feed(
 STATEMENT = Feed("pnl", schemas.STATEMENT_RECORDS, request=("company", "date_from"))
 
 
+class Pull(NamedTuple):
+    """One answer: the `pull` text of its pages, the first day asked for, its time and its size."""
+
+    name: str
+    day: date
+    fetched_at: datetime
+    page_count: int
+
+
 def pages_of(pages: DataFrame, *feeds: Feed) -> DataFrame:
     """The pages of `feeds`, each with a `pull` text that it shares with the other pages of its pull.
 
@@ -60,9 +73,24 @@ def pages_of(pages: DataFrame, *feeds: Feed) -> DataFrame:
     return wanted.withColumn("pull", F.expr(f"CASE feed {pull} END"))
 
 
-def pages_in(pages: DataFrame, pulls: Iterable[str]) -> DataFrame:
-    """The pages of the named pulls, spread over the cores for parsing."""
-    return spread(pages, "page_id").where(sql_in("pull", pulls))
+def pages_in(pages: DataFrame, pulls: Collection[Pull]) -> DataFrame:
+    """The pages of `pulls`, dealt evenly to the tasks that will parse them.
+
+    The pulls of one run lie in a few of the files, so without the shuffle a few tasks would parse them all.
+    """
+    # Unlike the names, the times are a filter that Parquet can use to skip the files of other runs.
+    times = ", ".join(f"TIMESTAMP_NTZ '{time}'" for time in sorted({pull.fetched_at for pull in pulls}))
+    named = sql_in("pull", (pull.name for pull in pulls))
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, sum(pull.page_count for pull in pulls) // PAGES_PER_TASK)
+    return pages.where(f"fetched_at IN ({times}) AND {named}" if pulls else "false").repartition(tasks, "page_id")
+
+
+def was_asked_for(day: Column, feed: Feed) -> Column:
+    """Whether a record's date lies in the days that its page was requested for; never null."""
+    if "date_to" not in feed.request:
+        return day.eqNullSafe(F.col("date_from"))
+    return day.between(F.col("date_from"), F.col("date_to")).eqNullSafe(True)
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
@@ -81,11 +109,37 @@ def _record_array(feeds: Sequence[Feed], record_type: str) -> Column:
     return F.expr(f"IF({is_whole}, CASE feed {by_feed} END, NULL)")
 
 
-def count_records(pages: DataFrame, *feeds: Feed) -> DataFrame:
-    """Add `record_count`, which is null for a broken page. Only broken pages keep their payload."""
-    count = F.array_size(F.array_compact(_record_array(feeds, "struct<>")))
-    counted = _parsed(pages).withColumn("record_count", count).drop("_json")
-    return counted.withColumn("payload", F.expr("IF(record_count IS NULL, payload, NULL)"))
+def count_records(pages: DataFrame, feed: Feed) -> DataFrame:
+    """Add `record_count`, which is null for a broken page. Only broken pages keep their payload.
+
+    For a feed of dated records, the same parse also adds the array `misdated`: the `record_number` and
+    JSON `content` of each record that was not asked for.
+    """
+    date_field = f"{feed.date_column.upper()}:string" if feed.date_column else ""
+    parsed = _parsed(pages).withColumn("_dates", _record_array([feed], f"struct<{date_field}>"))
+    findings = {
+        "record_count": F.array_size(F.array_compact("_dates")),
+        "payload": F.expr("IF(_dates IS NULL, payload, NULL)"),
+    }
+    if feed.date_column:
+        findings["misdated"] = _misdated(feed)
+    return parsed.withColumns(findings).drop("_json", "_dates")
+
+
+def _misdated(feed: Feed) -> Column:
+    """A page has few distinct dates, so those are tested first, and its records only if one of them fails."""
+    stray_dates = F.filter(
+        F.array_distinct(F.array_compact("_dates")[feed.date_column.upper()]),
+        lambda sent: ~was_asked_for(read_date(sent), feed),
+    )
+
+    def described(record: Column, position: Column) -> Column:
+        path = F.format_string(f"$[0].{feed.envelope}[%d]", position)
+        content = F.to_json(F.try_variant_get("_json", path, "variant"))
+        is_misdated = record.isNotNull() & ~was_asked_for(read_date(record[feed.date_column.upper()]), feed)
+        return F.when(is_misdated, F.struct((position + 1).alias("record_number"), content.alias("content")))
+
+    return F.when(F.array_size(stray_dates) > 0, F.array_compact(F.transform("_dates", described)))
 
 
 def pull_outcomes(counted_pages: DataFrame, request: Sequence[str]) -> DataFrame:
@@ -99,9 +153,10 @@ def pull_outcomes(counted_pages: DataFrame, request: Sequence[str]) -> DataFrame
     )
 
 
-def latest_pulls(pulls: DataFrame, request: Sequence[str]) -> DataFrame:
-    """The `pull` that was fetched last for each request."""
-    return pulls.groupBy(*request).agg(F.expr("max(struct(fetched_at, pull)).pull AS pull"))
+def latest_pulls(pulls: DataFrame, request: Sequence[str], *details: str) -> DataFrame:
+    """The `pull` that was fetched last for each request, with its `fetched_at` and any `details`."""
+    last = F.max(F.struct("fetched_at", "pull", *details)).alias("last")
+    return pulls.groupBy(*request).agg(last).select(*request, "last.*")
 
 
 def unwrap(pages: DataFrame, feeds: Sequence[Feed], record_type: str) -> DataFrame:

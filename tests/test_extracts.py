@@ -8,7 +8,7 @@ import pytest
 
 from ledgerloom import Settings, cli, schemas
 from ledgerloom.extracts import quality
-from ledgerloom.extracts.reload import RECENT_PULLS, reload_days
+from ledgerloom.extracts.reload import RECENT_PULLS, chosen_pulls, reload_days
 from ledgerloom.plans import billing, extraction, ledger
 from ledgerloom.settings import DEFAULTS
 from ledgerloom.sinks.table import Table, by_day
@@ -43,6 +43,14 @@ def test_a_page_is_broken_unless_it_is_wholly_valid(spark):
     assert dict(zip(counts, (row.record_count for row in found))) == counts
 
 
+def test_counting_finds_misdated_records_at_their_position(spark):
+    on_time, late, undated = {"BILLING_DATE": "20240101"}, {"BILLING_DATE": "2024-01-02", "VAT": 5}, {"VAT": 6}
+    pages = billing_pages(spark, [on_time, None, late, 7, undated], [on_time, {"BILLING_DATE": 20240101}], [], "{")
+    mixed, *others = payloads.count_records(pages, BILLING).orderBy("page_id").collect()
+    assert [(number, json.loads(content)) for number, content in mixed.misdated] == [(3, late), (5, undated)]
+    assert not any(row.misdated for row in others)
+
+
 def test_json_numbers_stay_exact_and_only_numbers_may_have_exponents(spark):
     cases = {"987654321098765432.105": "987654321098765432.11", "1.25E3": "1250", '"-1250.5"': "-1250.5", "1e-9": "0"}
     unreadable = ['"1.25E3"', '"1.250,00"', "1e30", "true", "[1]", "null"]
@@ -112,6 +120,16 @@ def test_old_pulls_are_opened_only_where_all_recent_ones_fail(warehouse_of):
     assert bag(warehouse["gl_quarantine"].read(), "page_id") == Counter([201, 201 + RECENT_PULLS])
 
 
+@pytest.mark.parametrize("failures, opened", [(0, 1), (1, RECENT_PULLS), (RECENT_PULLS, 9)])
+def test_the_search_for_a_usable_pull_widens_step_by_step_and_opens_none_twice(spark, failures, opened):
+    contents = [*["{"] * failures, *[[{}]] * (9 - failures)]
+    pulls = (page(age, "billing", "2024-01-01", sent, f"2024-02-0{9 - age}") for age, sent in enumerate(contents))
+    pages = payloads.pages_of(frame(spark, schemas.ERP_PAGES, *pulls), BILLING)
+    with chosen_pulls(pages, BILLING) as (chosen, counted):
+        assert bag(payloads.pages_in(pages, chosen), "page_id") == {failures: 1}
+        assert bag(counted, "page_id") == Counter(range(opened))
+
+
 def test_an_empty_answer_clears_its_day_on_request(eventful):
     table, window = eventful["gl_lines"], (day("2024-02-02"), day("2024-02-02"))
     reload_days(eventful.pages(GL, *window), GL, table, eventful["gl_quarantine"], *window, clear_empty_days=True)

@@ -9,8 +9,8 @@ from ledgerloom.extracts.reload import well_dated_lines
 from ledgerloom.ledger import subledgers, trial
 from ledgerloom.plans.billing import MartBuild
 from ledgerloom.settings import DEFAULTS
-from ledgerloom.sources.payloads import GL, pages_of
-from tests.support import configured
+from ledgerloom.sources.payloads import GL, Pull, count_records, pages_in, pages_of
+from tests.support import configured, day, moment
 
 QUERIES = catalog.queries()
 
@@ -54,6 +54,12 @@ def test_extracts_are_typed_in_the_jvm_without_a_shuffle(inputs, plan_of):
     assert "EqualTo(feed,gl)" in plan and not re.findall("Exchange|Python", plan)
 
 
+def test_checking_a_pull_skips_other_runs_at_the_scan_and_parses_each_page_once(inputs, plan_of):
+    pull = Pull("latest", day("2024-02-01"), moment("2024-02-10 05:00"), page_count=1)
+    plan = plan_of(count_records(pages_in(pages_of(inputs["erp_pages"], GL), [pull]), GL))
+    assert "EqualTo(fetched_at,2024-02-10T05:00)" in plan and plan.count("parseJson") == 1
+
+
 def test_the_trial_balance_reads_five_ledger_columns_once_with_its_filters_pushed(inputs, plan_of):
     months = DEFAULTS.history_start, DEFAULTS.current_month
     rows = trial.trial_balance(inputs["gl_lines"], inputs["gl_accounts"], inputs.balances("trial"), ["1000"], *months)
