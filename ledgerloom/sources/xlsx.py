@@ -1,6 +1,7 @@
 """The cell texts of one xlsx file. This runs inside tasks and needs only the standard library."""
 
 import io
+import lzma
 import math
 import posixpath
 import re
@@ -9,18 +10,22 @@ import zlib
 from collections.abc import Iterator
 from datetime import date, timedelta
 from decimal import Decimal
+from functools import cache
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
 # Everything that the zip, XML and number readers raise on bytes that are no sound workbook.
 DAMAGE = (
-    zipfile.BadZipFile, zlib.error, ElementTree.ParseError, ArithmeticError, EOFError, LookupError,
-    OSError, RuntimeError, ValueError,
+    zipfile.BadZipFile, zlib.error, lzma.LZMAError, ElementTree.ParseError, ArithmeticError, EOFError,
+    LookupError, OSError, RuntimeError, ValueError,
 )
 
 # Ids of the built-in number formats that show a date (ECMA-376, part 1, 18.8.30).
 BUILT_IN_DATE_FORMATS = {*range(14, 18), 22, *range(27, 32), *range(34, 37), *range(50, 59)}
 
+# Parsing a sheet in one go is quicker. A larger one is parsed row by row, which bounds the memory for its XML.
+SMALL_SHEET_BYTES = 256 * 1024
+
 
 class Workbook:
     """An opened file: its tabs in order, and what is needed to read their cells."""
@@ -38,31 +43,35 @@ class Workbook:
         ]
         self._from_1904 = any(item.get("date1904") in ("1", "true") for item in root.iterfind("{*}workbookPr"))
         shared = self._xml(parts["sharedStrings"]).iterfind("{*}si") if "sharedStrings" in parts else ()
-        self._shared = [self._rich_text(item) for item in shared]
+        self._shared = dict(enumerate(map(self._rich_text, shared)))
         self._date_styles = _date_styles(self._xml(parts["styles"])) if "styles" in parts else set()
 
     def rows(self, part: str) -> Iterator[tuple[int, list[str | None]]]:
         """Number and cells of each row that has any text. Absent, empty and error cells are None."""
         number, row_tag, cell_tag = 0, self._ns + "row", self._ns + "c"
+        column_number = cache(_column_number)
         with self._archive.open(part) as sheet:
-            for _, row in ElementTree.iterparse(sheet):
-                if row.tag != row_tag:
-                    continue
+            if self._archive.getinfo(part).file_size <= SMALL_SHEET_BYTES:
+                rows = ElementTree.fromstring(sheet.read()).iter(row_tag)
+            else:
+                rows = (element for _, element in ElementTree.iterparse(sheet) if element.tag == row_tag)
+            for row in rows:
                 number, column, texts = int(row.get("r", number + 1)), 0, {}
                 if not 0 < number < 2**31:
                     raise ValueError(f"impossible row number {number}")
-                for cell in row.iter(cell_tag):
-                    column = _column_number(cell.get("r", "")) or column + 1
+                for cell in row.findall(cell_tag):
+                    column = column_number(cell.get("r", "").rstrip("0123456789")) or column + 1
                     if text := self._cell_text(cell):
                         texts[column] = text
                 row.clear()
                 if texts:
-                    yield number, [texts.get(column) for column in range(1, max(texts) + 1)]
+                    yield number, list(map(texts.get, range(1, max(texts) + 1)))
 
     def _cell_text(self, cell: Element) -> str | None:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
-            return "".join(map(self._rich_text, cell.findall(self._ns + "is")))
+            item = cell.find(self._ns + "is")
+            return None if item is None else self._rich_text(item)
         value = cell.findtext(self._ns + "v")
         if not value or kind == "e":
             return None
@@ -77,8 +86,10 @@ class Workbook:
 
     def _rich_text(self, item: Element) -> str:
         """Plain text followed by formatted runs. Phonetic guides are not part of the value."""
-        holders = [item, *item.findall(self._ns + "r")]
-        return _unescape("".join([holder.findtext(self._ns + "t", "") for holder in holders]))
+        text = item.findtext(self._ns + "t", "")
+        for run in item.findall(self._ns + "r"):
+            text += run.findtext(self._ns + "t", "")
+        return _unescape(text)
 
     def _relations(self, part: str) -> dict[str, tuple[str, str]]:
         """Kind and path of each part that `part` refers to, by relation id."""
@@ -109,11 +120,10 @@ def _date_styles(styles: Element) -> set[str]:
     return {str(position) for position, style in enumerate(cell_styles) if is_date.get(style.get("numFmtId"))}
 
 
-def _column_number(address: str) -> int:
-    """1 for `A7`, 27 for `AA7`, and 0 for a cell that gives no address."""
-    letters = address.rstrip("0123456789")
-    if len(letters) > 3:
-        raise ValueError(f"impossible cell {address}")
+def _column_number(letters: str) -> int:
+    """1 for `A`, 27 for `AA`, and 0 for a cell that gives no address."""
+    if not re.fullmatch("[A-Za-z]{0,3}", letters):
+        raise ValueError(f"impossible column {letters}")
     number = 0
     for letter in letters:
         number = number * 26 + int(letter, 36) - 9
@@ -129,6 +139,8 @@ def _date_text(serial: float, from_1904: bool) -> str | None:
 
 def _number_text(value: str) -> str:
     """The plain decimal form, without exponent or trailing fraction zeros."""
+    if len(value) < 20 and value.isdecimal() and value[0] != "0":
+        return value
     if not math.isfinite(float(value)):
         raise ValueError(f"impossible number {value}")
     text = format(Decimal(value), "f") if float(value) else "0"

@@ -11,7 +11,7 @@ from ledgerloom import schemas
 from ledgerloom.masterdata.layouts import CUSTOMERS, MATERIALS, TARGETS
 from ledgerloom.plans import master_data
 from ledgerloom.settings import DEFAULTS
-from ledgerloom.sources import workbooks
+from ledgerloom.sources import workbooks, xlsx
 from tests.spreadsheets import share_file, workbook
 from tests.support import Stopped, add_file, bag, frame, moment, stopping_at
 
@@ -55,6 +55,15 @@ def test_every_kind_of_cell_reads_as_text(spark):
     assert (row.sheet_row, row.cells) == (1, list(cells.values()))
 
 
+def test_a_large_sheet_reads_like_a_small_one():
+    def read(count: int) -> list:
+        book = xlsx.Workbook(workbook({"Data": [[f"row {number}", None, number] for number in range(count)]}))
+        return list(book.rows(book.tabs[0][1]))
+
+    for count in (3, xlsx.SMALL_SHEET_BYTES // 20):
+        assert read(count) == [(number + 1, [f"row {number}", None, str(number)]) for number in range(count)]
+
+
 def test_gaps_shift_nothing_and_the_1904_calendar_is_honoured(spark):
     rows = '<row r="3"><c r="AB3" s="1"><v>1</v></c></row><row r="9"/>'
     (row,) = decode(spark, workbook({"Data": rows}, properties='<workbookPr date1904="1"/>'))
@@ -79,8 +88,9 @@ def test_tabs_are_chosen_by_their_order_or_name(spark, tab, expected):
         workbook({"Groups": "<row><c><v>1</v></c></row><row><c>"}),
         workbook({"Groups": '<row><c><v>1</v></c></row><row><c t="s"><v>7</v></c></row>'}),
         workbook({"Groups": "<row><c><v>1E999999999</v></c></row>"}),
+        workbook({"Groups": '<row><c t="s"><v>-1</v></c></row>'}, "<si><t>last</t></si>"),
     ],
-    ids=["empty", "no zip", "cut off", "tab missing", "unclosed tag", "unknown string", "endless number"],
+    ids=["empty", "no zip", "cut off", "tab missing", "unclosed tag", "unknown string", "endless number", "string -1"],
 )
 def test_a_damaged_file_gives_a_reason_and_no_rows(spark, content):
     (row,) = decode(spark, content, "Groups")
