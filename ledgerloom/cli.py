@@ -1,4 +1,4 @@
-"""The command line: extract, run a job or a stream, evaluate a query, or look at a published table."""
+"""The command line: extract, run a job or a stream, evaluate a query, and read, export or compact tables."""
 
 import argparse
 import tomllib
@@ -9,9 +9,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from ledgerloom import catalog
-from ledgerloom.plans import billing, extraction, full_refresh, ledger, master_data, personnel
+from ledgerloom.plans import billing, export, extraction, full_refresh, ledger, master_data, personnel
 from ledgerloom.session import build_session
 from ledgerloom.settings import Settings
+from ledgerloom.sinks.database import CONF_PREFIX, Database
 from ledgerloom.sources.extraction import LiveSource, url_transport
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.streaming import billing as billing_streams
@@ -20,11 +21,19 @@ from ledgerloom.streaming import matching, workbooks
 from ledgerloom.streaming.runner import Pace
 from ledgerloom.warehouse import TABLES, Warehouse
 
+EXTRACTS = {
+    "days": extraction.extract_days,
+    "range": extraction.extract_range,
+    "statements": extraction.extract_statements,
+}
+
 JOBS = {
     "all": full_refresh.refresh,
     "master-data": master_data.refresh,
     "ledger": ledger.refresh,
     "billing": billing.refresh,
+    "billing-range": billing.refresh_from_range,
+    "billing-recent": billing.refresh_recent,
     "personnel": personnel.refresh,
 }
 
@@ -59,8 +68,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerloom", description="Finance and sales warehouse jobs.")
     commands = parser.add_subparsers(required=True)
 
-    extract = commands.add_parser("extract", parents=[run], help="land recent lines from the source system")
-    extract.add_argument("--url", required=True, help="template with the fields {feed}, {date_from} and {date_to}")
+    extract = commands.add_parser("extract", parents=[run], help="land recent data from the source system")
+    extract.add_argument("extract", choices=EXTRACTS, nargs="?", default="days")
+    extract.add_argument("--url", required=True, help="template with any of {feed}, {company}, {date_from}, {date_to}")
     extract.add_argument("--headers", type=Path, help="TOML file with request headers, such as credentials")
     extract.add_argument("--fetched-at", required=True, type=datetime.fromisoformat, help="the same one restarts a run")
     extract.add_argument("--concurrency", type=int, default=8, help="open requests per feed")
@@ -84,6 +94,18 @@ def _parser() -> argparse.ArgumentParser:
     table.add_argument("table", choices=TABLES, metavar="table")
     table.set_defaults(command=_table)
 
+    send = commands.add_parser("export", parents=[published], help="hand a published table to a database")
+    send.add_argument("table", choices=TABLES, metavar="table")
+    send.add_argument("--since", type=date.fromisoformat, help="send only the rows from this date on")
+    target = send.add_mutually_exclusive_group(required=True)
+    target.add_argument("--to-table", help=f"table to replace in the database at {CONF_PREFIX}url")
+    target.add_argument("--to-files", help="new folder for tab-separated files that a bulk loader reads")
+    send.set_defaults(command=_export)
+
+    compact = commands.add_parser("compact", parents=[published], help="merge small files and list unused folders")
+    compact.add_argument("--drop-superseded-pulls", action="store_true", help="let go of pages that no load would use")
+    compact.set_defaults(command=_compact)
+
     commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
     return parser
 
@@ -91,7 +113,7 @@ def _parser() -> argparse.ArgumentParser:
 def _extract(options: argparse.Namespace) -> None:
     source = LiveSource(url_transport(options.url), options.fetched_at, options.concurrency)
     headers, run = _read_toml(options.headers), options.fetched_at.isoformat()
-    outcomes = extraction.extract_days(_warehouse(options), _settings(options), source, headers, run)
+    outcomes = EXTRACTS[options.extract](_warehouse(options), _settings(options), source, headers, run)
     outcomes.groupBy("feed", "outcome").count().orderBy("feed", "outcome").show()
 
 
@@ -114,6 +136,27 @@ def _table(options: argparse.Namespace) -> None:
     _deliver(_warehouse(options)[options.table].read(), options.output)
 
 
+def _export(options: argparse.Namespace) -> None:
+    warehouse = _warehouse(options)
+    if options.to_files:
+        export.to_files(warehouse, options.table, options.to_files, options.since)
+    elif database := Database.configured(warehouse.spark):
+        export.to_database(warehouse, options.table, database, options.to_table, options.since)
+    else:
+        raise SystemExit(f"set {CONF_PREFIX}url to the database")
+
+
+def _compact(options: argparse.Namespace) -> None:
+    warehouse = _warehouse(options)
+    if options.drop_superseded_pulls:
+        extraction.drop_superseded_pulls(warehouse)
+    for name in TABLES:
+        table = warehouse[name]
+        table.compact()
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, query in sorted(catalog.queries().items()):
         print(f"{name}: {query.__doc__.splitlines()[0]}")
@@ -124,7 +167,7 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    return Settings(options.run_date, **_read_toml(options.settings))
+    return Settings.from_mapping(options.run_date, _read_toml(options.settings))
 
 
 def _read_toml(file: Path | None) -> dict:

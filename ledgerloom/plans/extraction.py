@@ -1,14 +1,16 @@
-"""The extraction job: ask the source for recent ledger and billing lines, and land its answers."""
+"""The extraction job: ask the source for recent lines and statements, and land its answers."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgerloom.operators.conform import union_batches
+from ledgerloom.extracts.reload import chosen_pulls
+from ledgerloom.operators.conform import no_rows, union_batches
 from ledgerloom.operators.execution import concurrently
 from ledgerloom.settings import Settings
-from ledgerloom.sources.extraction import Headers, Source, land, request_outcomes, requests_by_day
-from ledgerloom.sources.payloads import BILLING, BILLING_RANGE, GL, Feed
+from ledgerloom.sources.extraction import Headers, Source, land, request_outcomes, requests_by_day, requests_by_month
+from ledgerloom.sources.payloads import BILLING, BILLING_RANGE, GL, STATEMENT, Feed, pages_of
 from ledgerloom.warehouse import Warehouse
 
 
@@ -38,6 +40,31 @@ def extract_range(
     return _extract(warehouse, f"{last}-{run}", source, headers, BILLING_RANGE, requests)
 
 
+def extract_statements(
+    warehouse: Warehouse, settings: Settings, source: Source, headers: Headers | None = None, run: str = "1"
+) -> DataFrame:
+    """Request each company's statements for the months that may still change, and return how the requests ended."""
+    first, last = settings.statement_month, settings.run_date
+    requests = requests_by_month(warehouse.spark, STATEMENT, settings.statement_companies, first, last)
+    return _extract(warehouse, f"{last}-{run}", source, headers, STATEMENT, requests)
+
+
+def drop_superseded_pulls(warehouse: Warehouse) -> None:
+    """Take out of the daily page tables what was fetched before a day's latest usable pull.
+
+    Every run lands its whole window again, so these tables otherwise grow with the number of runs. No
+    reload would choose the pages that go. Their files stay, as `Table.unused_folders`.
+    """
+    for feed in (GL, BILLING):
+        landing = warehouse[f"{feed.name}_pages"]
+        with chosen_pulls(pages_of(landing.read(), feed), feed) as (pulls, _):
+            in_use = [(pull.day, pull.fetched_at) for pull in pulls]
+        if in_use:
+            current = warehouse.spark.createDataFrame(in_use, "day date, since timestamp_ntz")
+            superseded = F.expr("date_from = day AND fetched_at < since")
+            landing.replace_matching(no_rows(warehouse.spark, landing.schema), current, superseded)
+
+
 def _extract(
     warehouse: Warehouse, run: str, source: Source, headers: Headers | None, feed: Feed, requests: DataFrame
 ) -> DataFrame:

@@ -1,8 +1,9 @@
-"""What a run needs to know about the business: its dates, companies and account conventions."""
+"""What a run needs to know about the business: its dates, companies, accounts and workbook folders."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from typing import Any
 
 from ledgerloom.periods import month_start
 
@@ -16,6 +17,27 @@ OTHER_INCOME_ACCOUNTS = "711"
 INCOME_ACCOUNTS = ("5", "7")
 EXPENSE_ACCOUNTS = ("6", "8")
 
+FEED_KINDS = ("targets", "customers", "materials")
+
+
+@dataclass(frozen=True)
+class FeedFolder:
+    """Where a team keeps its workbooks, and which rows of the master data they stand for."""
+
+    path: str
+    feed_kind: str
+    scope_owner: str | None = None
+    scope_channel: str | None = None
+    scope_division: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.feed_kind not in FEED_KINDS:
+            raise ValueError(f"feed_kind of {self.path} must be one of {', '.join(FEED_KINDS)}")
+        # As a number, channel 01 would lose its zero and match no stored row.
+        scope = self.scope_owner, self.scope_channel, self.scope_division
+        if not all(isinstance(code, str | None) for code in scope):
+            raise ValueError(f"the scope codes of {self.path} must be text")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -33,6 +55,7 @@ class Settings:
     target_years: tuple[int, ...] = (2023, 2024)
     personnel_month: date = date(2023, 7, 1)
     currency_factors: Mapping[str, int] = field(default_factory=lambda: {"USD": 10})
+    workbook_folders: tuple[FeedFolder, ...] = ()
 
     def __post_init__(self) -> None:
         for name in ("history_start", "personnel_month"):
@@ -41,6 +64,13 @@ class Settings:
         if self.run_date < self.history_start:
             raise ValueError("run_date lies before history_start")
 
+    @classmethod
+    def from_mapping(cls, run_date: date, values: Mapping[str, Any]) -> "Settings":
+        """Settings from plain values, such as those of a TOML file."""
+        given = {name: tuple(value) if isinstance(value, list) else value for name, value in values.items()}
+        given["workbook_folders"] = tuple(FeedFolder(**folder) for folder in given.get("workbook_folders", ()))
+        return cls(run_date, **given)
+
     @property
     def lookback_start(self) -> date:
         """First day that a reload asks the source for again."""

@@ -50,9 +50,14 @@ class Database:
 
 
 class DatabaseTable:
-    """A table of dated rows in `database`. The first load creates it if it does not exist."""
+    """A table in `database`. The first load creates it if it does not exist; columns are matched by name.
 
-    def __init__(self, spark: SparkSession, database: Database, name: str, schema: T.StructType, date_column: str):
+    Without a `date_column` it can only be appended to or overwritten.
+    """
+
+    def __init__(
+        self, spark: SparkSession, database: Database, name: str, schema: T.StructType, date_column: str | None = None
+    ):
         self.spark = spark
         self.database = database
         self.name = name
@@ -60,7 +65,7 @@ class DatabaseTable:
         self.date_column = date_column
         self._options = {**database.properties, "url": database.url, "numPartitions": database.connections}
         dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
-        self._quoted_date = dialect.quoteIdentifier(date_column)
+        self._quoted = {column: dialect.quoteIdentifier(column) for column in schema.names}
 
     def read(self, first: date, last: date) -> DataFrame:
         """All rows, read in parallel. The dates only guide how the work is split; they drop nothing."""
@@ -78,24 +83,25 @@ class DatabaseTable:
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Delete the rows of `days`, then add `rows`."""
         listed = ", ".join(map(_date_literal, days))
-        self._publish(rows, delete_where=f"{self._quoted_date} IN ({listed})" if days else None)
+        self._publish(rows, delete_where=f"{self._quoted[self.date_column]} IN ({listed})" if days else None)
 
     def replace_between(self, rows: DataFrame, first: date, last: date = date.max) -> None:
         """Delete the rows dated `first` through `last`, then add `rows`."""
-        self._publish(rows, f"{self._quoted_date} BETWEEN {_date_literal(first)} AND {_date_literal(last)}")
+        dated = self._quoted[self.date_column]
+        self._publish(rows, delete_where=f"{dated} BETWEEN {_date_literal(first)} AND {_date_literal(last)}")
 
     def _publish(self, rows: DataFrame, delete_where: str | None = None) -> None:
         rows = align_by_name(rows, self.schema)
         self._write(no_rows(self.spark, self.schema), self.name)
         delete = [f"DELETE FROM {self.name} WHERE {delete_where}"] if delete_where else []
-        expected = rows.count()
+        columns, expected = ", ".join(self._quoted.values()), rows.count()
         for _ in range(STAGING_ATTEMPTS):
             staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
             self._write(no_rows(self.spark, self.schema), staging)
             try:
                 self._write(rows, staging)
                 if self._count(staging) == expected:
-                    self._transact(*delete, f"INSERT INTO {self.name} SELECT * FROM {staging}")
+                    self._transact(*delete, f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}")
                     return
             finally:
                 self._transact(f"DROP TABLE {staging}")

@@ -82,8 +82,8 @@ class LiveSource:
     At most `concurrency` requests are open at once. Spark repeats a task that fails, so the transport
     must be safe to call twice. Land the answers before using them, or every use asks again.
 
-    If a connection fails, the error becomes a last, broken page. No load then takes the pages before
-    it for the whole answer, and the other requests go on.
+    If a connection fails or an answer is no text, the error becomes a last, broken page. No load then
+    takes the pages before it for the whole answer, and the other requests go on.
     """
 
     transport: Transport
@@ -96,8 +96,8 @@ class LiveSource:
         def pages_for(request: Mapping[str, object]) -> Iterator[str]:
             try:
                 yield from transport(request, headers)
-            except (OSError, HTTPException) as error:
-                yield f"request failed: {error!r}"
+            except (OSError, HTTPException, UnicodeError) as error:
+                yield f"request failed: {type(error).__name__}: {error}"
 
         def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
@@ -123,7 +123,8 @@ def url_transport(template: str, timeout: float = 300) -> Transport:
     def get(request: Mapping[str, object], headers: Headers) -> list[str]:
         call = urllib.request.Request(template.format(**request), headers=dict(headers))
         with urllib.request.urlopen(call, timeout=timeout) as response:
-            return [response.read().decode()]
+            text = response.read().decode(response.headers.get_content_charset("utf-8"))
+        return [text.removeprefix("\N{BYTE ORDER MARK}")]
 
     return get
 
@@ -132,10 +133,10 @@ def land(
     source: Source, feed: Feed, requests: DataFrame, landing: Table, run: str, headers: Headers | None = None
 ) -> DataFrame:
     """Store the answers unchanged and return them. What `run` has landed before is not asked for again."""
-    of_run = F.col("run") == run
-    pending = requests.join(landing.read().where(of_run), ["feed", *feed.request], "anti")
+    days, of_run = landing.partitions_of(requests), F.col("run") == run
+    pending = requests.join(landing.read_partitions(days).where(of_run), ["feed", *feed.request], "anti")
     landing.append(source.answer(feed, pending, headers or {}).withColumn("run", F.lit(run)))
-    return landing.read().where(of_run)
+    return landing.read_partitions(days).where(of_run)
 
 
 def request_outcomes(requests: DataFrame, answers: DataFrame, feed: Feed) -> DataFrame:

@@ -1,7 +1,6 @@
 """Reading any number of workbooks in parallel. Each file is decoded once, by one task."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -11,7 +10,9 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerloom import schemas
+from ledgerloom.folders import escape_glob
 from ledgerloom.operators.conform import align_by_name, union_batches
+from ledgerloom.settings import FeedFolder
 from ledgerloom.sources import xlsx
 
 # The decoder travels with the task, so executors need not have this package installed.
@@ -31,22 +32,11 @@ SHEET_ROWS = schemas.columns(
 )
 
 
-@dataclass(frozen=True)
-class FeedFolder:
-    """Where a team keeps its workbooks, and which rows of the master data they stand for."""
-
-    path: str
-    feed_kind: str
-    scope_owner: str | None = None
-    scope_channel: str | None = None
-    scope_division: str | None = None
-
-
 def scan_share(spark: SparkSession, folders: Sequence[FeedFolder]) -> DataFrame:
     """The xlsx files below `folders` as a `workbook_files` table. Contents are read only when used."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter="[!~]*.xlsx", recursiveFileLookup=True)
     listings = [
-        reader.load(folder.path).select(
+        reader.load(escape_glob(folder.path)).select(
             F.col("path").alias("file_path"),
             *(F.lit(getattr(folder, name)).alias(name) for name in schemas.WORKBOOK_FILES.names[1:5]),
             F.expr("convert_timezone('UTC', CAST(modificationTime AS TIMESTAMP_NTZ)) AS modified_at"),

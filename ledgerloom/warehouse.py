@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom import schemas
@@ -28,6 +29,7 @@ TABLES = {
     "gl_pages": TableSpec(schemas.LANDED_PAGES, by_day("date_from")),
     "billing_pages": TableSpec(schemas.LANDED_PAGES, by_day("date_from")),
     "billing_range_pages": TableSpec(schemas.LANDED_PAGES, by_day("date_from")),
+    "pnl_pages": TableSpec(schemas.LANDED_PAGES, by_day("date_from")),
     "gl_quarantine": TableSpec(schemas.EXTRACT_QUARANTINE, by_month("date_from")),
     "billing_quarantine": TableSpec(schemas.EXTRACT_QUARANTINE, by_month("date_from")),
     "billing_range_quarantine": TableSpec(schemas.EXTRACT_QUARANTINE, by_month("date_from")),
@@ -101,5 +103,7 @@ class Warehouse:
         return Table(self.spark, f"{self.location}/{name}", spec.schema, spec.partitioning, history)
 
     def pages(self, feed: Feed, first: date, last: date) -> DataFrame:
-        """The input pages, and those that the extraction job has landed for `feed` and the given days."""
-        return union_batches(self.inputs["erp_pages"], self[f"{feed.name}_pages"].read_between(first, last))
+        """The pages of `feed` for the given days: those among the inputs, and those that extraction has landed."""
+        wanted = (F.col("feed") == feed.name) & F.col("date_from").between(first, last)
+        landed = self[f"{feed.name}_pages"].read_between(first, last)
+        return union_batches(self.inputs["erp_pages"].where(wanted), landed)

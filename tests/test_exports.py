@@ -53,6 +53,13 @@ def test_database_replaces_only_the_given_days(spark, table):
     assert bag(table.read(*JANUARY), "note") == Counter(["old 2024-01-01", "old None"])
 
 
+def test_an_existing_database_table_is_filled_by_column_name(spark):
+    database, row = Database.embedded(spark), {"debit": 1, "credit": 2}
+    for schema in (columns(debit=MONEY, credit=MONEY), columns(credit=MONEY, debit=MONEY)):
+        DatabaseTable(spark, database, "balances", schema).append(frame(spark, schema, row))
+    assert bag(spark.read.jdbc(database.url, "balances"), "debit", "credit") == {(1, 2): 2}
+
+
 def test_a_failed_database_load_deletes_nothing(spark, table):
     failing = frame(spark, SCHEMA, {"day": "2024-01-02"}).repartition(2).withColumn("note", F.raise_error("lost link"))
     with pytest.raises(Exception, match="lost link"):
