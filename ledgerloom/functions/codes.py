@@ -1,5 +1,6 @@
 """Expressions on codes and labels."""
 
+import json
 import re
 from collections.abc import Iterable, Mapping
 
@@ -47,6 +48,11 @@ def sql_text(value: str | None) -> str:
     return f"CAST(X'{value.encode().hex()}' AS STRING)"
 
 
+def sql_constant(value: object, kind: str) -> str:
+    """SQL for a nested constant. As one JSON text it is far quicker to plan than a tree of literals."""
+    return f"from_json({sql_text(json.dumps(value, sort_keys=True))}, '{kind}')"
+
+
 def sql_in(expression: str, values: Iterable[str | None]) -> str:
     """SQL that tests whether a text expression is one of `values`; nulls among them match nothing."""
     listed = ", ".join(sql_text(value) for value in values if value is not None)

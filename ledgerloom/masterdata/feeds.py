@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.codes import map_lookup, path_basename, sql_in
 from ledgerloom.masterdata.layouts import Layout
 from ledgerloom.operators.aggregates import compare_multisets
-from ledgerloom.operators.execution import materialize, spread
+from ledgerloom.operators.execution import materialize, spread, task_count
 from ledgerloom.operators.joins import flag_members
 from ledgerloom.sources.workbooks import data_rows, read_sheets
 
@@ -56,11 +56,15 @@ def feed_files(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
 
 def read_feeds(files: DataFrame, layouts: Sequence[Layout], only: DataFrame | None = None) -> DataFrame:
-    """The sheet rows of the data tab of each file, or just of those whose `feed` is in `only`."""
-    wanted = spread(feed_files(files, layouts), "file_path")
-    if only is not None:
-        wanted = wanted.join(only, "feed", "semi")
-    return read_sheets(wanted.select("file_path", "feed", *FEED_COLUMNS, "tab", "file_bytes"))
+    """The sheet rows of the data tab of each file, or just of those whose `feed` is in `only`.
+
+    A feed's files lie together and one feed may hold most of them. Moving a file costs far less than
+    decoding it, so the chosen ones are dealt out to all tasks again.
+    """
+    wanted = feed_files(files, layouts).select("file_path", "feed", *FEED_COLUMNS, "tab", "file_bytes")
+    if only is None:
+        return read_sheets(spread(wanted, "file_path"))
+    return read_sheets(wanted.join(only, "feed", "semi").repartition(task_count(wanted), "file_path"))
 
 
 @dataclass(frozen=True)

@@ -35,13 +35,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def task_count(scan: DataFrame) -> int:
+    """One task for each file split of a scan, and at least one for each core."""
+    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread(scan: DataFrame, unique_column: str) -> DataFrame:
     """Give every core a share of a scan whose rows are costly to decode.
 
     Compressed payloads fill few file splits. A scan that already has enough is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, unique_column)
+    return scan if task_count(scan) > cores else scan.repartition(cores, unique_column)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -8,14 +8,13 @@ several times slower. So each rule is a bit instead: every code of a line is loo
 the rules that accept it, those sets are intersected, and the highest bit left is the deciding rule.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.codes import sql_text
+from ledgerloom.functions.codes import sql_constant, sql_text
 
 # Rules are hand-written configuration and become part of the plan, so their number is checked.
 MAX_RULES = 5_000
@@ -62,10 +61,10 @@ class RuleSet:
         outcome = f"struct<{', '.join(f'{name}: string' for name in results)}>"
         decisions = []
         for word in self._words():
-            outcomes = _literal([{name: rule[name] for name in results} for rule in word], f"array<{outcome}>")
+            outcomes = sql_constant([{name: rule[name] for name in results} for rule in word], f"array<{outcome}>")
             # The length of a number in binary tells its highest bit; `get` gives null where none is set.
             decisions.append(f"get({outcomes}, {RULES_PER_WORD + 1} - octet_length(bin({self._bits(word)})))")
-        return F.expr(f"coalesce({', '.join([*decisions, _literal({}, outcome)])})")
+        return F.expr(f"coalesce({', '.join([*decisions, sql_constant({}, outcome)])})")
 
     def fitting(self) -> Column:
         """The set of all rules that fit the line, in a compact form that is cheap to group by."""
@@ -73,7 +72,7 @@ class RuleSet:
 
     def ids_of(self, fitting: str) -> Column:
         """Array with the ids of the rules in a column made by `fitting`, in deciding order."""
-        ids = _literal([rule.rule_id for rule in self.rules], "array<bigint>")
+        ids = sql_constant([rule.rule_id for rule in self.rules], "array<bigint>")
         bit = f"getbit({fitting}[int(place / {RULES_PER_WORD})], {RULES_PER_WORD} - place % {RULES_PER_WORD})"
         return F.expr(f"filter({ids}, (id, place) -> {bit} = 1)")
 
@@ -92,7 +91,8 @@ class RuleSet:
                 for value in set(rule[condition] or ()) - {None}:
                     by_value[value] = by_value.get(value, any_value) | bit
             if any(rule[condition] is not None for rule in word):
-                accepted.append(f"coalesce({_literal(by_value, 'map<string, bigint>')}[{codes[code]}], {any_value}L)")
+                accepting = sql_constant(by_value, "map<string, bigint>")
+                accepted.append(f"coalesce({accepting}[{codes[code]}], {any_value}L)")
         for condition, test in TESTS.items():
             for value in sorted({rule[condition] for rule in word} - {None}):
                 others = sum(bit for bit, rule in rules.items() if rule[condition] != value)
@@ -130,8 +130,3 @@ class RuleBook:
         regional = [rule for rule in self.unit.rules if rule["customer_region"] is not None]
         otherwise = RuleSet([Row(**{**rule.asDict(), "customer_region": None}) for rule in regional], {})
         return F.coalesce(F.array_max(otherwise.fitting()), F.lit(0)) > 0
-
-
-def _literal(value: object, kind: str) -> str:
-    """SQL for a nested constant. As one JSON text it is far quicker to plan than a tree of literals."""
-    return f"from_json({sql_text(json.dumps(value, sort_keys=True))}, '{kind}')"

@@ -142,10 +142,13 @@ class Table:
         self._commit(version, written, replaced=written if partitions is None else set(map(str, partitions)))
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Remove the stored rows of `days`, then add `rows`. A table partitioned by day reads nothing for it."""
+        """Remove the stored rows of `days`, then add `rows`.
+
+        A table partitioned by day reads and shuffles nothing for it, so each task should hold few days.
+        """
         date_column = self.partitioning.date_column
         if self.partitioning.sql == date_column:
-            self.replace_partitions(rows, days)
+            self._commit(self._current(), self._write(rows, gather=False), set(map(str, days)))
         else:
             self.replace_where(rows, F.col(date_column).isin(list(days)))
 
@@ -222,12 +225,15 @@ class Table:
         kept = self.history.where(~self.partitioning.holds(version.replaced))
         return kept if loaded is None else kept.unionByName(loaded)
 
-    def _write(self, rows: DataFrame, gather: bool = False) -> dict[str, str]:
-        """Write `rows` as a new load and return that load's name for each partition in it."""
+    def _write(self, rows: DataFrame, gather: bool | None = None) -> dict[str, str]:
+        """Write `rows` as a new load and return that load's name for each partition in it.
+
+        `gather` first brings each partition's rows together, though a large one is still split. That is
+        the default for dates, since each task might otherwise write a file for every date.
+        """
         load = uuid.uuid4().hex
         placed = align_by_name(rows, self.schema).withColumn("part", F.expr(self.partitioning.sql))
-        if gather or self.partitioning.date_column:
-            # Otherwise each task may write a file for every date. A large partition is still split.
+        if gather or (gather is None and self.partitioning.date_column):
             placed = placed.hint("rebalance", "part")
         placed.write.partitionBy("part").parquet(f"{self.location}/loads/{load}")
         return dict.fromkeys(self._partitions_in(load), load)

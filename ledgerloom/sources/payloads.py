@@ -8,9 +8,10 @@ Pages are parsed as variants because that keeps JSON numbers exact; `from_json`
 that is read as text through a double, and would accept `1.250,00` for one read as a decimal.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom import schemas
-from ledgerloom.functions.codes import sql_in, sql_text, strip_leading_zeros
+from ledgerloom.functions.codes import sql_constant, sql_in, sql_text, strip_leading_zeros
 from ledgerloom.functions.parsing import read_as, read_date, read_json_decimal
 
 # A page holds up to about a megabyte, so a task parses at most about a gigabyte.
@@ -52,11 +53,12 @@ STATEMENT = Feed("pnl", schemas.STATEMENT_RECORDS, request=("company", "date_fro
 
 
 class Pull(NamedTuple):
-    """One answer: the `pull` text of its pages, the first day asked for, its time and its size."""
+    """One answer. `name` is the `pull` text of its pages, and `run` the extraction that landed it, if any."""
 
     name: str
     day: date
     fetched_at: datetime
+    run: str | None
     page_count: int
 
 
@@ -73,17 +75,27 @@ def pages_of(pages: DataFrame, *feeds: Feed) -> DataFrame:
     return wanted.withColumn("pull", F.expr(f"CASE feed {pull} END"))
 
 
-def pages_in(pages: DataFrame, pulls: Collection[Pull]) -> DataFrame:
-    """The pages of `pulls`, dealt evenly to the tasks that will parse them.
+def pages_in(pages: DataFrame, pulls: Iterable[Pull]) -> DataFrame:
+    """The pages of `pulls`, dealt in order of their days to tasks of about equal size.
 
-    The pulls of one run lie in a few of the files, so without the shuffle a few tasks would parse them all.
+    The pulls of one run lie in a few of the files, so without the shuffle a few tasks would parse them
+    all. A large day is split over many tasks, and each task holds few days, ready to be written by day.
     """
-    # Unlike the names, the times are a filter that Parquet can use to skip the files of other runs.
-    times = ", ".join(f"TIMESTAMP_NTZ '{time}'" for time in sorted({pull.fetched_at for pull in pulls}))
-    named = sql_in("pull", (pull.name for pull in pulls))
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, sum(pull.page_count for pull in pulls) // PAGES_PER_TASK)
-    return pages.where(f"fetched_at IN ({times}) AND {named}" if pulls else "false").repartition(tasks, "page_id")
+    pulls = sorted(pulls, key=lambda pull: pull.day)
+    if not pulls:
+        return pages.limit(0)
+    # Unlike the names, days and runs are filters by which Parquet skips the files of other pulls.
+    days = ", ".join(f"DATE '{day}'" for day in sorted({pull.day for pull in pulls}))
+    wanted = pages.where(f"date_from IN ({days}) AND {sql_in('pull', (pull.name for pull in pulls))}")
+    if runs := sorted({pull.run for pull in pulls} - {None}):
+        wanted = wanted.where(f"run IS NULL OR {sql_in('run', runs)}")
+
+    *starts, total = accumulate((pull.page_count for pull in pulls), initial=0)
+    spans = {pull.name: {"start": start, "pages": pull.page_count} for pull, start in zip(pulls, starts)}
+    span = f"{sql_constant(spans, 'map<string, struct<start: bigint, pages: bigint>>')}[pull]"
+    tasks = max(pages.sparkSession.sparkContext.defaultParallelism, total // PAGES_PER_TASK)
+    task = F.expr(f"int(({span}.start + pmod(hash(page_id), {span}.pages)) * {tasks} DIV {total})")
+    return wanted.repartitionById(tasks, task)
 
 
 def was_asked_for(day: Column, feed: Feed) -> Column:

@@ -130,6 +130,19 @@ def test_the_search_for_a_usable_pull_widens_step_by_step_and_opens_none_twice(s
         assert bag(counted, "page_id") == Counter(range(opened))
 
 
+def test_a_large_day_is_split_evenly_and_tasks_hold_few_days(spark):
+    sizes = {f"2024-01-{number:02d}": 1_500 if number == 5 else 100 for number in range(1, 31)}
+    days = [asked for asked, size in sizes.items() for _ in range(size)]
+    landed = frame(spark, schemas.ERP_PAGES, *(page(number, "gl", asked, [{}]) for number, asked in enumerate(days)))
+    pages = payloads.pages_of(landed, GL)
+    with chosen_pulls(pages, GL) as (pulls, _):
+        dealt = payloads.pages_in(pages, pulls).selectExpr("spark_partition_id() AS task", "date_from").collect()
+    loads = Counter(row.task for row in dealt)
+    assert len(dealt) == len(days) and len(loads) >= spark.sparkContext.defaultParallelism
+    assert max(loads.values()) < 1.5 * len(days) / len(loads)
+    assert len(set(dealt)) < len(sizes) + len(loads)
+
+
 def test_an_empty_answer_clears_its_day_on_request(eventful):
     table, window = eventful["gl_lines"], (day("2024-02-02"), day("2024-02-02"))
     reload_days(eventful.pages(GL, *window), GL, table, eventful["gl_quarantine"], *window, clear_empty_days=True)

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from ledgerloom import Inputs, Warehouse, catalog
+from ledgerloom import Inputs, Warehouse, catalog, schemas
 from ledgerloom.extracts.reload import well_dated_lines
 from ledgerloom.ledger import subledgers, trial
+from ledgerloom.masterdata.feeds import read_feeds
+from ledgerloom.masterdata.layouts import MATERIALS
 from ledgerloom.plans.billing import MartBuild
 from ledgerloom.settings import DEFAULTS
 from ledgerloom.sources.payloads import GL, Pull, count_records, pages_in, pages_of
@@ -54,10 +56,12 @@ def test_extracts_are_typed_in_the_jvm_without_a_shuffle(inputs, plan_of):
     assert "EqualTo(feed,gl)" in plan and not re.findall("Exchange|Python", plan)
 
 
-def test_checking_a_pull_skips_other_runs_at_the_scan_and_parses_each_page_once(inputs, plan_of):
-    pull = Pull("latest", day("2024-02-01"), moment("2024-02-10 05:00"), page_count=1)
-    plan = plan_of(count_records(pages_in(pages_of(inputs["erp_pages"], GL), [pull]), GL))
-    assert "EqualTo(fetched_at,2024-02-10T05:00)" in plan and plan.count("parseJson") == 1
+def test_checking_a_pull_skips_other_days_and_runs_at_the_scan_and_parses_each_page_once(inputs, plan_of):
+    landed = inputs.spark.read.schema(schemas.LANDED_PAGES).parquet(f"{inputs.folder}/erp_pages.parquet")
+    pull = Pull("latest", day("2024-02-01"), moment("2024-02-10 05:00"), run="noon", page_count=1)
+    plan = plan_of(count_records(pages_in(pages_of(landed, GL), [pull]), GL))
+    assert "EqualTo(date_from,2024-02-01)" in plan and "EqualTo(run,noon)" in plan
+    assert plan.count("parseJson") == 1
 
 
 def test_the_trial_balance_reads_five_ledger_columns_once_with_its_filters_pushed(inputs, plan_of):
@@ -85,5 +89,11 @@ def test_top_customers_are_cut_down_before_they_are_shuffled(inputs, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+def test_the_files_of_one_feed_are_decoded_by_many_tasks(inputs, plan_of):
+    due = inputs.spark.createDataFrame([("materials",)], "feed string")
+    plan = plan_of(read_feeds(inputs["workbook_files"], [MATERIALS], only=due))
+    assert re.search(r"Exchange hashpartitioning\((\w+)", plan)[1] == "file_path"
+
+
 def test_looking_for_changed_files_does_not_read_them(inputs, plan_of):
     assert "file_bytes" not in plan_of(QUERIES["changed_files"](inputs.spark, inputs.folder))
