@@ -1,22 +1,28 @@
 """Keeping tasks busy and their memory bounded."""
 
+import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.execution import spread
 
 
-def read_table(spark, data_dir: str, table: str, spread_by: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, table: str, spread_by: str | None = None) -> DataFrame:
     """The Parquet table `table` of a folder; with `spread_by`, dealt over all cores if it fills too few splits."""
     rows = spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
     return spread(rows, spread_by) if spread_by else rows
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a vocabulary file in `folder`, by default the one that `TOKENIZER_DIR` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -28,6 +34,22 @@ def sample(rows: DataFrame, column: str, size: int, total: int) -> DataFrame:
     return rows.where(draw < 2 * size).orderBy(draw, column).limit(size)
 
 
+def most_used(words: DataFrame, limit: int, max_bytes: int = 32) -> DataFrame:
+    """At most `limit` rows of (`word`, `uses`, ...): the most used of the repeated words of up to `max_bytes` bytes.
+
+    The cut comes from a histogram of the counts, so nothing is sorted and the result has a known size.
+    """
+    short = words.where((F.octet_length("word") <= max_bytes) & (F.col("uses") > 1))
+    level = F.floor(F.log2("uses") * 8)
+    taken, cut = 0, 0
+    for step, count in sorted(short.groupBy(level).count().collect(), reverse=True):
+        taken += count
+        if taken > limit:
+            cut = step
+            break
+    return short.where(level > cut)
+
+
 def slices(values: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Array]:
     """Consecutive slices whose `sizes` add up to about `limit`. No value is cut."""
     starts = np.cumsum(np.concatenate([[0], sizes.to_numpy()[:-1]]), dtype=np.int64) // limit
@@ -45,3 +67,16 @@ def text_slices(batches: Iterable[pa.Array], limit: int = 1 << 20) -> Iterator[p
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where each of consecutive runs starts, followed by the end of the last."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def positions_within(lengths: np.ndarray) -> np.ndarray:
+    """For each element of consecutive runs, its position in its own run."""
+    offsets = offsets_of(lengths)
+    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit values with their bits scrambled, by the finaliser of the SplitMix64 generator."""
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31

@@ -4,12 +4,11 @@ import base64
 import json
 import string
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
-
 
 def text_of(column: str = "text") -> Column:
     """A text column with null read as empty."""
@@ -38,9 +37,12 @@ def row_key() -> Column:
     return F.struct(doc_id.isNull().alias("anonymous"), doc_id, F.xxhash64("text").alias("text_hash"))
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once. Spark would compute it anew for each use inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def bind(body: Callable[..., Column], *values: Column) -> Column:
+    """`body(*values)` with each value computed once. Spark would compute it anew for each use inside a lambda."""
+    if not values:
+        return body()
+    # A fold over nothing hands its start to its last step. Unlike `transform`, it builds no array per call.
+    return F.aggregate(F.array(), values[0], lambda start, _: start, lambda start: bind(partial(body, start), *values[1:]))
 
 
 def constant(value: list | dict, kind: str) -> Column:
@@ -52,9 +54,11 @@ def range_of(value: Column, borders: Sequence, kind: str) -> Column:
     """How many of the sorted `borders` are below `value`, by binary search. 0 for null."""
     table = constant(list(borders), f"array<{kind}>")
     steps = constant([1 << bit for bit in reversed(range(len(borders).bit_length()))], "array<int>")
-    return F.aggregate(
-        steps, F.lit(0), lambda below, step: F.when(F.get(table, below + step - 1) < value, below + step).otherwise(below)
-    )
+
+    def advance(below: Column, step: Column) -> Column:
+        return F.when(F.get(table, below + step - 1) < value, below + step).otherwise(below)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def running_totals(numbers: Column) -> Column:
@@ -63,20 +67,17 @@ def running_totals(numbers: Column) -> Column:
     def total(part: Column) -> Column:
         return F.aggregate(part, F.lit(0), lambda so_far, number: so_far + number)
 
+    def within(block: Column, before: Column) -> Column:
+        return F.transform(block, lambda _, index: before + total(F.slice(block, 1, index + 1)))
+
     def totals(values: Column) -> Column:
         width = F.sqrt(F.size(values)).cast("int") + 1
         starts = F.sequence(F.lit(0), F.size(values), width)
-        return F.flatten(F.transform(starts, lambda start: block_totals(values, start, width)))
-
-    def block_totals(values: Column, start: Column, width: Column) -> Column:
-        return bind(
-            total(F.slice(values, 1, start)),
-            lambda before: F.transform(
-                F.slice(values, start + 1, width), lambda _, index: before + total(F.slice(values, start + 1, index + 1))
-            ),
+        return F.flatten(
+            F.transform(starts, lambda at: bind(within, F.slice(values, at + 1, width), total(F.slice(values, 1, at))))
         )
 
-    return bind(numbers, totals)
+    return bind(totals, numbers)
 
 
 def hex64(value: Column) -> Column:
