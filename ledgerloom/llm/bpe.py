@@ -6,6 +6,7 @@ up, and once per document on the few others. So no text is ever shuffled.
 """
 
 import base64
+import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -16,23 +17,37 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import most_used, offsets_of, slices
-from ledgerloom.llm.expressions import bind, constant, text_of
+from ledgerloom.llm.batches import most_used, offsets_of, text_slices
+from ledgerloom.llm.expressions import bind, constant
 from ledgerloom.operators.execution import materialize
 
 # The pattern that cuts text into words for the 50,000-token vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # From this many parts on, a step merges every occurrence of the best pair. The ids are the same either way.
 MANY_PARTS = 48
+SLICE_BYTES = 6 << 20
+
+SPACE, OTHER_BLANK, MAYBE_BLANK, ALPHANUMERIC, SIGN, OTHER = range(6)
+
+
+def _kind(byte: int) -> int:
+    if byte > 127:
+        # The first bytes of the white space characters beyond ASCII.
+        return MAYBE_BLANK if byte in b"\xc2\xe1\xe2\xe3" else OTHER
+    if bytes([byte]).isspace():
+        return SPACE if byte == 32 else OTHER_BLANK
+    return ALPHANUMERIC if chr(byte).isalnum() else SIGN
+
+
+BYTE_KINDS = bytes(map(_kind, range(256)))
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each id, the id that each pair of ids merges into, and the pattern that finds words."""
+    """The bytes of each id, and the id that each pair of ids merges into."""
 
     pieces: tuple[bytes, ...]
     merges: Mapping[tuple[int, int], int]
-    pattern: str = SPLIT_PATTERN
 
 
 def _halves(piece: bytes, ranks: Mapping[bytes, int]) -> tuple[int, int]:
@@ -49,97 +64,127 @@ def _halves(piece: bytes, ranks: Mapping[bytes, int]) -> tuple[int, int]:
 
 
 @cache
-def load_vocabulary(path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
+def load_vocabulary(path: str) -> Vocabulary:
     """Read a rank file: on each line a token in base64 and its rank, which is also its id."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     by_id = {rank: piece for piece, rank in ranks.items()}
     merges = {_halves(piece, ranks): rank for piece, rank in ranks.items() if len(piece) > 1}
-    return Vocabulary(tuple(by_id.get(rank, b"") for rank in range(max(by_id) + 1)), merges, pattern)
+    return Vocabulary(tuple(by_id.get(rank, b"") for rank in range(max(by_id) + 1)), merges)
 
 
-def _merge_everywhere(ids: Column, ranks: Column, best: Column) -> Column:
-    """Merge the pairs of rank `best`. Where they overlap: every other one of the first run, and the first of others."""
+class _Merges:
+    """The steps of the fold over one word.
 
-    def merged(is_best: Column, first: Column) -> Column:
-        def chosen(run_length: Column) -> Column:
-            def leads(at: Column) -> Column:
-                return F.when(at < first + run_length, (at - first) % 2 == 0).otherwise(~F.get(is_best, at - 1))
+    Its state is a byte string with one cell per part: the rank of the pair that the part opens, the part's
+    own code, and a space. Codes are hexadecimal and of one width, so the least cell is the next merge, and
+    a merge overlays three cells. Spark interprets lambdas, and would copy an array element by element.
+    """
 
-            return F.transform(is_best, lambda wanted, at: wanted & leads(at))
+    def __init__(self, rank_map: Column, bucket_count: int, width: int):
+        self.rank_map, self.bucket_count, self.width = rank_map, bucket_count, width
+        # No rank, and the code of the empty parts that stand before and after a word.
+        self.none = F.lit("~" * width)
 
-        def applied(merges: Column) -> Column:
-            replaced = F.zip_with(ids, merges, lambda part, merge: F.when(merge, best).otherwise(part))
-            return F.filter(replaced, lambda _, at: ~F.get(merges, at - 1).eqNullSafe(True))
+    def _rank(self, pair: Column) -> Column:
+        return F.coalesce(self.rank_map[F.crc32(pair).bitwiseAND(self.bucket_count - 1)][pair], self.none)
 
-        return bind(applied, bind(chosen, F.array_position(F.slice(is_best, first + 1, F.size(ids)), False) - 1))
+    def cells(self, codes: Column) -> Column:
+        """The state for parts whose codes are given one after the other."""
 
-    first = F.array_position(ranks, best).cast("int") - 1
-    return bind(merged, F.transform(ranks, lambda rank: rank.eqNullSafe(best)), first)
+        def pairs(padded: Column) -> Column:
+            starts = F.sequence(F.lit(1), F.length(padded), F.lit(self.width))
+            return F.transform(starts, lambda at: F.substring(padded, at, 2 * self.width).cast("string"))
 
+        opened = bind(pairs, F.concat(self.none, codes, self.none).cast("binary"))
+        return F.array_join(F.transform(opened, lambda pair: F.concat(self._rank(pair), pair.substr(1, self.width))), " ")
 
-def word_ids(words: Column, vocabulary: Vocabulary) -> Column:
-    """The ids of each of an array of non-empty words: its bytes, with the pair of lowest rank merged until none is left."""
-    # Spark searches a map literal from its start, so the rank map is cut into buckets of about three pairs.
-    base, bucket_count = len(vocabulary.pieces), len(vocabulary.merges) // 3 | 1
-    buckets = [{} for _ in range(bucket_count)]
-    for (left, right), rank in vocabulary.merges.items():
-        buckets[(left * base + right) % bucket_count][left * base + right] = rank
-    ids_by_piece = {piece: rank for rank, piece in enumerate(vocabulary.pieces)}
-    byte_ids = constant([ids_by_piece[bytes([byte])] for byte in range(256)], "array<int>")
+    def _first(self, state: Column, at: Column) -> Column:
+        width = self.width
+        merged, before, after = (F.substring(state, at + skip, width) for skip in (0, -width - 1, 5 * width + 2))
+        ranks = bind(self._rank, F.concat(before, merged)), bind(self._rank, F.concat(merged, after))
+        return F.overlay(state, F.concat(ranks[0], before, F.lit(" "), ranks[1], merged), at - (2 * width + 1), 6 * width + 2)
 
-    def encoded(rank_map: Column) -> Column:
-        def rank(left: Column, right: Column) -> Column:
-            pair = left.cast("long") * base + right
-            return rank_map[pair % bucket_count][pair.cast("string")]
+    def _everywhere(self, state: Column, best: Column) -> Column:
+        merged = F.regexp_replace(state, F.concat(best, F.lit(r" \S+")), F.repeat(best.substr(1, self.width), 2))
+        return self.cells(F.regexp_replace(merged, f"(^| ).{{{self.width}}}~*", ""))
 
-        def ranked(ids: Column) -> Column:
-            ranks = F.transform(ids, lambda part, at: rank(part, F.get(ids, at + 1)))
-            return F.struct(ids.alias("ids"), ranks.alias("ranks"))
+    def step(self, state: Column, _: Column) -> Column:
+        """Merge the pair of lowest rank. A state without one is marked with a trailing space."""
 
-        def merge_first(ids: Column, ranks: Column, best: Column, at: Column) -> Column:
-            rest = F.size(ids)
-            new_ids = F.concat(F.slice(ids, 1, at - 1), F.array(best), F.slice(ids, at + 2, rest))
-            before = F.concat(F.slice(ranks, 1, at - 2), F.array(rank(ids[at - 2], best)))
-            after = F.array(rank(best, F.get(ids, at + 1))), F.slice(ranks, at + 2, rest)
-            new_ranks = F.concat(F.when(at > 1, before).otherwise(F.array().cast("array<int>")), *after)
-            return F.struct(new_ids.alias("ids"), new_ranks.alias("ranks"))
+        def merge(best: Column) -> Column:
+            is_short = F.octet_length(state) < MANY_PARTS * (2 * self.width + 1)
+            return (
+                F.when(best.startswith("~"), F.concat(state, F.lit(" ")))
+                .when(is_short, bind(lambda at: self._first(state, at), F.instr(state, best)))
+                .otherwise(self._everywhere(state, best))
+            )
 
-        def step(state: Column, _: Column) -> Column:
-            ids, ranks = state["ids"], state["ranks"]
+        return F.when(state.endswith(" "), state).otherwise(bind(merge, F.array_min(F.split(state, " "))))
 
-            def merge(best: Column) -> Column:
-                first = F.array_position(ranks, best).cast("int")
-                return (
-                    F.when(best.isNull(), F.struct(ids.alias("ids"), F.lit(None).cast("array<int>").alias("ranks")))
-                    .when(F.size(ids) < MANY_PARTS, bind(lambda at: merge_first(ids, ranks, best, at), first))
-                    .otherwise(bind(ranked, _merge_everywhere(ids, ranks, best)))
-                )
 
-            return F.when(ranks.isNull(), state).otherwise(bind(merge, F.array_min(ranks)))
+def word_ids(words: Column, vocabulary: Vocabulary) -> Column:
+    """The ids of each of an array of words: in each match of `SPLIT_PATTERN`, pairs are merged in order of rank."""
+    # A byte is its own code, and the codes of merged pieces follow in the order of their ranks.
+    width, charset = (4, "UTF-16BE") if len(vocabulary.pieces) + 256 <= 1 << 16 else (8, "UTF-32")
+    codes = [f"{piece[0] if len(piece) == 1 else 256 + rank:0{width}X}" for rank, piece in enumerate(vocabulary.pieces)]
+    byte_ids = constant([vocabulary.pieces.index(bytes([byte])) for byte in range(256)], "array<int>")
+    # Spark searches a map literal from its start, so the rank map is cut into buckets of a few pairs.
+    buckets = [{} for _ in range(1 << (len(vocabulary.merges) // 2).bit_length())]
+    for (left, right), rank in vocabulary.merges.items():
+        pair = codes[left] + codes[right]
+        buckets[zlib.crc32(pair.encode()) % len(buckets)][pair] = codes[rank]
 
-        def fold(ids: Column) -> Column:
-            start = ranked(ids).cast("struct<ids: array<int>, ranks: array<int>>")
-            return F.aggregate(ids, start, step, lambda state: state["ids"])
+    def ids(state: Column) -> Column:
+        cell = 2 * width + 1
+        starts = F.sequence(F.lit(cell + width + 1), F.octet_length(state) - cell, F.lit(cell))
+        numbers = F.transform(starts, lambda at: F.conv(F.substring(state, at, width), 16, 10).cast("int"))
+        return F.transform(numbers, lambda code: F.when(code < 256, byte_ids[code]).otherwise(code - 256))
 
-        def byte_array(word: Column) -> Column:
-            characters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
-            return F.transform(characters, lambda character: byte_ids[F.ascii(character)])
+    def encoded(rank_map: Column) -> Column:
+        merges = _Merges(rank_map, len(buckets), width)
 
-        return F.transform(words, lambda word: bind(fold, byte_array(word)))
+        def fold(match: Column) -> Column:
+            data = match.cast("binary")
+            start = merges.cells(F.hex(F.encode(F.decode(data, "ISO-8859-1"), charset)))
+            return F.aggregate(F.sequence(F.lit(1), F.length(data)), start, merges.step, ids)
 
-    return bind(encoded, constant(buckets, "array<map<string, int>>"))
+        def matches(word: Column) -> Column:
+            return F.regexp_extract_all(word, F.lit(f"(?U){SPLIT_PATTERN}"), 0)
 
+        return F.transform(words, lambda word: F.flatten(F.transform(matches(word), fold)))
 
-def _words(vocabulary: Vocabulary) -> Column:
-    return F.regexp_extract_all(text_of(), F.lit(f"(?U){vocabulary.pattern}"), 0)
+    return bind(encoded, constant(buckets, "array<map<string, string>>"))
+
+
+def _words(texts: pa.Array) -> pa.ListArray:
+    """Cut texts wherever ASCII alone shows that a match of `SPLIT_PATTERN` ends, and none looks across.
+
+    That leaves single matches nearly always, at a small part of the cost. `word_ids` finds the others.
+    """
+    texts = texts.cast(pa.binary())
+    bounds = offsets_of(pc.binary_length(texts).to_numpy())
+    joined = b"".join(texts.to_pylist())
+    kinds = np.frombuffer(joined.translate(BYTE_KINDS), np.uint8)
+    cuts = np.zeros(len(joined) + 1, bool)
+    cuts[:-2] = last_blank = (kinds[:-1] <= OTHER_BLANK) & (kinds[1:] > MAYBE_BLANK)
+    cuts[1:-1] |= last_blank & (kinds[:-1] == OTHER_BLANK) | (kinds[:-1] == ALPHANUMERIC) & (kinds[1:] == SIGN)
+    cuts[bounds] = True
+    offsets = np.flatnonzero(cuts).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(joined))
+    return pa.ListArray.from_arrays(np.searchsorted(offsets, bounds), words)
 
 
 def frequent_words(docs: DataFrame, vocabulary: Vocabulary, limit: int = 1 << 20) -> pa.Table:
     """The `word` and `ids` of at most `limit` short words: those that the documents use most."""
-    uses = docs.select(F.explode(_words(vocabulary)).alias("word")).groupBy("word").agg(F.count("*").alias("uses"))
-    chosen = most_used(materialize(uses), limit)
-    return chosen.select("word", word_ids(F.array("word"), vocabulary)[0].alias("ids")).toArrow()
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in text_slices((batch["text"] for batch in batches), SLICE_BYTES):
+            yield pa.record_batch(pc.value_counts(_words(texts).flatten()).flatten(), ["word", "uses"])
+
+    uses = docs.select("text").mapInArrow(counted, "word string, uses long")
+    chosen = most_used(materialize(uses.groupBy("word").agg(F.sum("uses").alias("uses"))), limit)
+    return chosen.select("word", F.flatten(word_ids(F.array("word"), vocabulary)).alias("ids")).toArrow()
 
 
 def _runs_and_gaps(texts: pa.ListArray, found: pa.Array, known_ids: pa.ListArray) -> pa.StructArray:
@@ -177,12 +222,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, frequent: pa.Table | None =
 
     @F.arrow_udf("unknown array<string>, runs array<array<int>>, gaps array<int>")
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            found = pc.index_in(batch.flatten(), known_words)
-            for texts in slices(batch, pc.list_value_length(batch), 1 << 18):
-                count = len(texts.flatten())
-                yield _runs_and_gaps(texts, found[:count], known_ids)
-                found = found[count:]
+        for texts in map(_words, text_slices(batches, SLICE_BYTES)):
+            yield _runs_and_gaps(texts, pc.index_in(texts.flatten(), known_words), known_ids)
 
     parts = F.col("ids")
 
@@ -190,16 +231,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, frequent: pa.Table | None =
         def filled(run: Column, gap: Column) -> Column:
             return F.when(gap.isNull(), F.array(run)).otherwise(F.array(run, merged[gap]))
 
-        return F.flatten(F.flatten(F.zip_with(parts["runs"], parts["gaps"], filled)))
+        return F.zip_with(parts["runs"], parts["gaps"], filled)
 
-    looked_up = docs.withColumn("ids", look_up.asNondeterministic()(_words(vocabulary)))
-    return looked_up.withColumn("ids", bind(spliced, word_ids(parts["unknown"], vocabulary)))
+    looked_up = docs.withColumn("ids", look_up.asNondeterministic()("text"))
+    return looked_up.withColumn("ids", F.flatten(F.flatten(bind(spliced, word_ids(parts["unknown"], vocabulary)))))
 
 
 def _concatenated(ids: Column, pieces: Sequence[bytes]) -> Column:
     # Spark joins arrays of strings only. Casts between binary and string leave the bytes as they are.
-    table = constant(list(pieces), "array<binary>")
-    return F.array_join(F.transform(ids, lambda token: F.get(table, token).cast("string")), "").cast("binary")
+    table = constant(list(pieces), "array<binary>").cast("array<string>")
+    return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
