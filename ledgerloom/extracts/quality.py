@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from ledgerloom import schemas
 from ledgerloom.functions.amounts import debit_side, total
 from ledgerloom.functions.codes import sql_in, sql_text
-from ledgerloom.functions.parsing import ZERO_DATES
+from ledgerloom.functions.parsing import NUMBER_MARK, ZERO_DATES
 from ledgerloom.operators.aggregates import compare_multisets
 from ledgerloom.operators.conform import union_batches
 from ledgerloom.operators.execution import spread
@@ -28,12 +28,13 @@ def field_rejects(pages: DataFrame, feed: Feed) -> DataFrame:
     pages = spread(payloads.pages_of(pages, feed), "page_id")
     pages = pages.withColumn("large_numbers", F.array_distinct(F.regexp_extract_all("payload", F.lit(LARGE_NUMBER))))
     as_written = "get(filter(large_numbers, number -> string(try_parse_json(number)) = text), 0)"
+    unmarked = f"trim(LEADING {sql_text(NUMBER_MARK)} FROM text)"
     findings = F.inline(F.array(*(_finding(feed, field) for field in checked)))
     return (
         payloads.sent_records(pages, feed, checked)
         .select("page_id", "record_number", "feed", "large_numbers", findings)
         .where("field_name IS NOT NULL")
-        .withColumn("raw_text", F.expr(f"IF(quoted, text, coalesce({as_written}, text))"))
+        .withColumn("raw_text", F.expr(f"IF(quoted, {unmarked}, coalesce({as_written}, text))"))
         .select(*schemas.FIELD_REJECTS.names)
     )
 
@@ -84,6 +85,36 @@ def schema_drift(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
+def pull_audit(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Every pull with its state and counts, and whether it is `in_force`: the one that a load would take.
+
+    That is a request's latest usable pull. For statements, which may rightly be empty, it is the latest unbroken one.
+    """
+
+    def checked(feed: Feed) -> DataFrame:
+        counted = payloads.count_records(spread(payloads.pages_of(pages, feed), "page_id"), feed)
+        misdated = "array_size(misdated) AS misdated" if feed.date_column else "0 AS misdated"
+        may_be_empty = f"{feed.date_column is None} AS may_be_empty"
+        return counted.selectExpr("feed", *feed.request, "fetched_at", "record_count AS records", misdated, may_be_empty)
+
+    request = ["feed", "company", "date_from", "date_to"]
+    broken = "count_if(records IS NULL)"
+    acceptable = "IF(pull_state = 'usable' OR (pull_state = 'empty' AND may_be_empty), fetched_at, NULL)"
+    return (
+        union_batches(*map(checked, feeds))
+        .groupBy(*request, "fetched_at", "may_be_empty")
+        .agg(
+            F.expr(f"IF({broken} > 0, 'broken', IF(sum(records) = 0, 'empty', 'usable')) AS pull_state"),
+            F.expr("count(*) AS page_count"),
+            F.expr(f"{broken} AS broken_count"),
+            F.expr(f"IF({broken} > 0, 0, sum(records)) AS record_count"),
+            F.expr(f"IF({broken} > 0, 0, coalesce(sum(misdated), 0)) AS misdated_count"),
+        )
+        .withColumn("in_force", F.expr(f"fetched_at <=> max({acceptable}) OVER (PARTITION BY {', '.join(request)})"))
+        .drop("may_be_empty")
+    )
+
+
 def reload_differences(stored: DataFrame, fresh: DataFrame, days: Sequence[date]) -> DataFrame:
     """For each of `days`, how the ledger lines that the source sends now differ from the stored ones."""
     lines = compare_multisets(stored.where(F.col("posting_date").isin(list(days))), fresh)

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom import schemas
 from ledgerloom.extracts import quality
 from ledgerloom.extracts.reload import fresh_lines
 from ledgerloom.ledger.statement import numbered_records
 from ledgerloom.operators.conform import union_batches
 from ledgerloom.plans import extraction as extraction_plan
 from ledgerloom.settings import DEFAULTS
-from ledgerloom.sources.extraction import ArchiveSource, requests_by_month
+from ledgerloom.sources.extraction import ArchiveSource, SlicingSource, requests_by_month
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.payloads import BILLING, BILLING_RANGE, GL, STATEMENT
 from ledgerloom.warehouse import Warehouse
@@ -22,6 +23,20 @@ def extract_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.selectExpr("feed", "date_from AS request_day", "outcome", "page_count", "record_count")
 
 
+def extract_by_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Request each ledger day in slices of companies and accounts, and report their outcomes and control totals."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    source = SlicingSource(ArchiveSource(warehouse.inputs["erp_pages"]), GL)
+    return extraction_plan.extract_slices(warehouse, DEFAULTS, source).selectExpr(
+        "date_from AS request_day", *schemas.REQUEST_BOUNDS.names, "outcome", "record_count", "debit", "credit"
+    )
+
+
+def extract_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pull ever landed: whether it is broken, empty or usable, what it holds, and whether a load takes it."""
+    return quality.pull_audit(Inputs(spark, data_dir)["erp_pages"], (GL, BILLING, BILLING_RANGE, STATEMENT))
+
+
 def extract_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request the billing lookback in one call, land the answer, and report how the request ended."""
     warehouse = Warehouse.scratch(spark, data_dir)

@@ -56,7 +56,8 @@ def clean_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amounts, quantities and rates of every billing record as exact decimals; null if unreadable."""
     fields = [field for field in BILLING.schema if isinstance(field.dataType, T.DecimalType)]
-    records = payloads.sent_records(_pages(spark, data_dir, BILLING), BILLING, fields)
+    daily, ranged = (payloads.sent_records(_pages(spark, data_dir, feed), feed, fields) for feed in (BILLING, BILLING_RANGE))
+    records = daily.unionByName(ranged)
     return records.select(*RECORD, *(payloads.typed_value(BILLING, field).alias(field.name) for field in fields))
 
 
@@ -78,6 +79,6 @@ def replace_from_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, debit and credit per day of the ledger after a reload of just the months still open."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    table, pages = warehouse["gl_lines"], warehouse.inputs["erp_pages"]
-    reload_days(pages, GL, table, warehouse["gl_quarantine"], DEFAULTS.open_month, DEFAULTS.run_date)
+    table = warehouse["gl_lines"]
+    reload_days(warehouse, GL, table, DEFAULTS.open_month, DEFAULTS.run_date)
     return table.read().groupBy("posting_date").agg(F.count("*").alias("line_count"), *debit_and_credit())

@@ -14,6 +14,9 @@ DECIMAL_SHAPE = r"\A-?\d+(\.\d+)?\z"
 # How the source writes "no date".
 ZERO_DATES = ("0000-00-00", "00000000")
 
+# Starts a JSON string that was sent as a number, and was quoted only to keep all of its digits.
+NUMBER_MARK = "\x01"
+
 
 def read_date(text: ColumnOrName) -> Column:
     """A real day written `yyyy-MM-dd` or `yyyyMMdd`."""
@@ -33,7 +36,8 @@ def read_json_decimal(value: Column, kind: T.DecimalType) -> Column:
     """Like `read_decimal` for a JSON value, where a number, unlike text, may have an exponent."""
     text = value.cast("string")
     is_number = text.rlike(DECIMAL_SHAPE) | (F.schema_of_variant(value) == "DOUBLE")
-    return F.when(is_number, text.try_cast(kind.simpleString()))
+    digits = F.when(is_number, text).when(text.startswith(NUMBER_MARK), F.substr(text, F.lit(2)))
+    return digits.try_cast(kind.simpleString())
 
 
 def read_as(text: ColumnOrName, kind: T.DataType) -> Column:

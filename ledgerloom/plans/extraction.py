@@ -1,16 +1,26 @@
 """The extraction job: ask the source for recent lines and statements, and land its answers."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.extracts.reload import chosen_pulls
+from ledgerloom.extracts.reload import chosen_pulls, page_statuses
+from ledgerloom.operators.balances import debit_and_credit
 from ledgerloom.operators.conform import no_rows, union_batches
-from ledgerloom.operators.execution import concurrently
+from ledgerloom.operators.execution import concurrently, materialize
 from ledgerloom.settings import Settings
-from ledgerloom.sources.extraction import Headers, Source, land, request_outcomes, requests_by_day, requests_by_month
-from ledgerloom.sources.payloads import BILLING, BILLING_RANGE, GL, STATEMENT, Feed, pages_of
+from ledgerloom.sources.extraction import (
+    Headers,
+    Source,
+    land,
+    request_outcomes,
+    requests_by_day,
+    requests_by_month,
+    with_bounds,
+)
+from ledgerloom.sources.payloads import BILLING, BILLING_RANGE, GL, GL_SLICE, STATEMENT, Feed, pages_of, typed_records
 from ledgerloom.warehouse import Warehouse
 
 
@@ -31,6 +41,35 @@ def extract_days(
     return union_batches(*outcomes)
 
 
+def extract_slices(
+    warehouse: Warehouse, settings: Settings, source: Source, headers: Headers | None = None, run: str = "1"
+) -> DataFrame:
+    """Request each ledger day in slices of companies and accounts; return each slice's outcome, debit and credit.
+
+    Once all slices of a day are answered and unbroken, they are handed to the ledger load as one pull.
+    """
+    days = requests_by_day(warehouse.spark, GL_SLICE, settings.lookback_start, settings.run_date)
+    requests, run = with_bounds(days, settings.company_bounds, settings.account_bounds), f"{settings.run_date}-{run}"
+    answers = land(source, GL_SLICE, requests, warehouse["gl_slice_pages"], run, headers)
+    request = list(GL_SLICE.request)
+    totals = typed_records(answers, GL_SLICE, request).groupBy(*request).agg(*debit_and_credit())
+    usable = {side: F.expr(f"IF(outcome = 'usable', {side}, 0)") for side in ("debit", "credit")}
+    outcomes = materialize(request_outcomes(requests, answers, GL_SLICE).join(totals, request, "left").withColumns(usable))
+
+    landing, joined_run = warehouse["gl_pages"], f"{run}-slices"
+    handed = landing.read_between(settings.lookback_start, settings.run_date).where(F.col("run") == joined_run)
+    held_back = outcomes.where("outcome IN ('missing', 'broken')").select("date_from").union(handed.select("date_from"))
+    as_one_pull = {
+        "page_id": F.xxhash64("page_id", *request),
+        "feed": F.lit(GL.name),
+        "fetched_at": F.col("completed_at"),
+        "run": F.lit(joined_run),
+    }
+    complete = answers.groupBy("date_from").agg(F.max("fetched_at").alias("completed_at"))
+    landing.append(answers.join(complete.join(held_back, "date_from", "anti"), "date_from").withColumns(as_one_pull))
+    return outcomes
+
+
 def extract_range(
     warehouse: Warehouse, settings: Settings, source: Source, headers: Headers | None = None, run: str = "1"
 ) -> DataFrame:
@@ -57,9 +96,9 @@ def drop_superseded_pulls(warehouse: Warehouse) -> None:
     """
     for feed in (GL, BILLING):
         landing = warehouse[f"{feed.name}_pages"]
-        with chosen_pulls(pages_of(landing.read(), feed), feed) as (pulls, _):
-            in_use = [(pull.day, pull.fetched_at) for pull in pulls]
-        if in_use:
+        pages = pages_of(landing.read(), feed)
+        statuses = page_statuses(pages, feed, warehouse[f"{feed.name}_page_status"], date.min, date.max)
+        if in_use := [(pull.day, pull.fetched_at) for pull in chosen_pulls(statuses.where("run IS NOT NULL"), feed)]:
             current = warehouse.spark.createDataFrame(in_use, "day date, since timestamp_ntz")
             superseded = F.expr("date_from = day AND fetched_at < since")
             landing.replace_matching(no_rows(warehouse.spark, landing.schema), current, superseded)

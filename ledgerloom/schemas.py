@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 TEXT = T.StringType()
 CODES = T.ArrayType(TEXT)
+FLAG = T.BooleanType()
 INT = T.IntegerType()
 LONG = T.LongType()
 DATE = T.DateType()
@@ -96,7 +97,14 @@ BILLING_RULES = columns(
 
 # Extraction outputs
 
-LANDED_PAGES = columns(ERP_PAGES, run=TEXT)
+LANDED_PAGES = columns(ERP_PAGES, run=TEXT, failed=FLAG)
+
+REQUEST_BOUNDS = columns(company_from=LONG, company_to=LONG, account_from=LONG, account_to=LONG)
+
+# Only a broken page, which has no record count, keeps its payload here.
+PAGE_STATUS = columns(
+    ERP_PAGES, run=TEXT, pull=TEXT, record_count=INT, misdated=T.ArrayType(columns(record_number=INT, content=TEXT))
+)
 
 # Ledger outputs
 

@@ -52,6 +52,8 @@ class Settings:
     statement_days: int = 10
     companies: tuple[str, ...] = ("1000", "1100", "1300", "2000", "3000", "4000", "5000", "6000")
     statement_companies: tuple[str, ...] = ("1000", "1100", "2000", "3000", "4000", "5000", "6000")
+    company_bounds: tuple[tuple[int, int], ...] = ((0, 1000), (1001, 1999), (2000, 7000))
+    account_bounds: tuple[tuple[int, int], ...] = ((0, 49_999_999), (50_000_000, 91_111_040_000))
     target_years: tuple[int, ...] = (2023, 2024)
     personnel_month: date = date(2023, 7, 1)
     currency_factors: Mapping[str, int] = field(default_factory=lambda: {"USD": 10})

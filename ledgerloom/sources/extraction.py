@@ -1,9 +1,11 @@
 """Asking the source system for data and landing its answers.
 
-Requests are rows (`feed`, `company`, `date_from`, `date_to`), so any number of them run in parallel.
+Requests are rows (`feed`, `company`, `date_from`, `date_to`, and any bounds), so they run in parallel.
 A *source* turns requests into pages. The caller supplies it, along with any request headers.
 """
 
+import codecs
+import time
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -12,7 +14,8 @@ from http.client import HTTPException
 from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
@@ -20,13 +23,16 @@ from ledgerloom.functions.dates import day_spine, month_spine
 from ledgerloom.operators.conform import align_by_name
 from ledgerloom.operators.execution import materialize, spread
 from ledgerloom.sinks.table import Table
-from ledgerloom.sources import payloads
+from ledgerloom.sources import paging, payloads
 from ledgerloom.sources.payloads import Feed
 
+cloudpickle.register_pickle_by_value(paging)
+
 REQUESTS = schemas.ERP_PAGES[1:5]
 
 Headers = Mapping[str, str]
-Transport = Callable[[Mapping[str, object], Headers], Iterable[str]]
+Transport = Callable[[Mapping[str, object], Headers], Iterable[str | Iterable[str]]]
+Bounds = Sequence[tuple[int, int]]
 
 
 def requests_by_day(spark: SparkSession, feed: Feed, first: date, last: date, days: int = 1) -> DataFrame:
@@ -48,6 +54,16 @@ def requests_by_month(
     return align_by_name(grid.withColumns({"feed": F.lit(feed.name), "date_to": F.last_day("date_from")}), REQUESTS)
 
 
+def with_bounds(requests: DataFrame, companies: Bounds, accounts: Bounds) -> DataFrame:
+    """Each request once per range of companies and range of accounts, so that a large day is many small answers."""
+    for name, bounds in (("company", sorted(companies)), ("account", sorted(accounts))):
+        if any(following[0] <= before[1] for before, following in zip(bounds, bounds[1:])):
+            raise ValueError(f"the {name} bounds overlap, so records would be sent twice")
+        ranges = ", ".join(f"struct({low}L AS {name}_from, {high}L AS {name}_to)" for low, high in bounds)
+        requests = requests.selectExpr("*", f"inline(array({ranges}))")
+    return requests
+
+
 class Source(Protocol):
     def answer(self, feed: Feed, requests: DataFrame, headers: Headers) -> DataFrame:
         """The pages that answer `requests`. A request without an answer has none."""
@@ -75,68 +91,132 @@ class ArchiveSource:
         return pages.join(latest, "pull", "semi").drop("pull")
 
 
+@dataclass(frozen=True)
+class SlicingSource:
+    """Answers bounded requests from a `source` that knows only the `whole` feed, such as an archive.
+
+    A slice has the records whose company and account, read as whole numbers, lie within its bounds. A code
+    that is not all digits lies within none. A broken page is in every slice of its day.
+    """
+
+    source: Source
+    whole: Feed
+
+    def answer(self, feed: Feed, requests: DataFrame, headers: Headers) -> DataFrame:
+        def within(record: Column, field: str, bound: str) -> Column:
+            code = F.try_variant_get(record, f"$.{field}", "string")
+            number = F.when(code.rlike(r"\A[0-9]+\z"), code.try_cast("bigint"))
+            return number.between(F.col(f"{bound}_from"), F.col(f"{bound}_to"))
+
+        slices = F.collect_list(F.struct(*schemas.REQUEST_BOUNDS.names)).alias("slices")
+        days = materialize(requests.withColumn("feed", F.lit(self.whole.name)).groupBy(*REQUESTS.names).agg(slices))
+        pages = self.source.answer(self.whole, days.drop("slices"), headers)
+        sliced = (
+            payloads.with_records(pages, self.whole)
+            .join(days.select("date_from", "slices"), "date_from")
+            .select("*", F.inline("slices"))
+        )
+        kept = F.filter("records", lambda each: within(each, "COMPANY", "company") & within(each, "GL_ACCOUNT", "account"))
+        for name in reversed(feed.envelope.split(".")):
+            kept = F.struct(kept.alias(name))
+        payload = F.when(F.col("records").isNull(), F.col("payload")).otherwise(F.to_json(kept))
+        return sliced.withColumns({"feed": F.lit(feed.name), "payload": payload}).drop("records", "slices")
+
+
 @dataclass(frozen=True)
 class LiveSource:
-    """Calls `transport(request, headers)` on the executors; it returns the text of each page.
+    """Calls `transport(request, headers)` on the executors. It returns each page as a text or as its chunks.
 
-    At most `concurrency` requests are open at once. Spark repeats a task that fails, so the transport
-    must be safe to call twice. Land the answers before using them, or every use asks again.
+    At most `concurrency` requests are open at once, and a page longer than `page_size` is cut into several.
+    Spark repeats a task that fails, so the transport must be safe to call twice. Land the answers before
+    using them, or every use asks again.
 
-    If a connection fails or an answer is no text, the error becomes a last, broken page. No load then
-    takes the pages before it for the whole answer, and the other requests go on.
+    After a timeout, a lost connection or a server error, a request that has given no page yet is made again
+    after each of `retry_seconds`. An error that remains becomes a last, broken page that is marked `failed`.
+    No load then takes the pages before it for the whole answer, and the other requests go on.
     """
 
     transport: Transport
     fetched_at: datetime
     concurrency: int = 8
+    retry_seconds: Sequence[float] = (1, 5, 25)
+    page_size: int = paging.PAGE_CHARACTERS
 
     def answer(self, feed: Feed, requests: DataFrame, headers: Headers) -> DataFrame:
-        transport, headers = self.transport, dict(headers)
-
-        def pages_for(request: Mapping[str, object]) -> Iterator[str]:
-            try:
-                yield from transport(request, headers)
-            except (OSError, HTTPException, UnicodeError) as error:
-                yield f"request failed: {type(error).__name__}: {error}"
+        transport, headers, envelope = self.transport, dict(headers), feed.envelope
+        retry_seconds, page_size = self.retry_seconds, self.page_size
+
+        def may_pass(error: Exception) -> bool:
+            status, cause = getattr(error, "code", 0), getattr(error, "reason", error)
+            return status == 429 or status >= 500 or isinstance(cause, (TimeoutError, ConnectionError, HTTPException))
+
+        def pages_for(request: Mapping[str, object]) -> Iterator[dict]:
+            waits = list(retry_seconds)
+            while True:
+                try:
+                    for sent in transport(request, headers):
+                        for payload in paging.cut_into_pages([sent] if isinstance(sent, str) else sent, envelope, page_size):
+                            waits.clear()
+                            yield {"payload": payload, "failed": False}
+                    return
+                except (OSError, HTTPException, UnicodeError) as error:
+                    if not waits or not may_pass(error):
+                        yield {"payload": f"request failed: {type(error).__name__}: {error}", "failed": True}
+                        return
+                time.sleep(waits.pop(0))
 
         def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for request in batch.to_dict("records"):
-                    for number, payload in enumerate(pages_for(request)):
-                        yield pd.DataFrame([{**request, "page_number": number, "payload": payload}])
+                    for number, page in enumerate(pages_for(request)):
+                        yield pd.DataFrame([{**request, "page_number": number, **page}])
 
-        fetched = schemas.columns(REQUESTS, page_number=schemas.LONG, payload=schemas.TEXT)
+        fetched = schemas.columns(requests.schema, page_number=schemas.LONG, payload=schemas.TEXT, failed=schemas.FLAG)
         # The high bits of a page id tell pulls apart and the low bits keep a pull's pages in order.
-        page_id = "shiftleft(xxhash64(feed, company, date_from, date_to, fetched_at), 20) + page_number"
-        pages = (
+        page_id = f"shiftleft(xxhash64({', '.join(requests.columns)}, fetched_at), 20) + page_number"
+        return (
             requests.repartition(self.concurrency)
             .mapInPandas(fetch, fetched)
             .withColumn("fetched_at", F.expr(f"TIMESTAMP_NTZ '{self.fetched_at}'"))
             .withColumn("page_id", F.expr(page_id))
+            .drop("page_number")
         )
-        return align_by_name(pages, schemas.ERP_PAGES)
 
 
 def url_transport(template: str, timeout: float = 300) -> Transport:
-    """A transport that reads one page from a URL such as `https://erp.example/gl?day={date_from:%Y%m%d}`."""
+    """A transport that streams the answer from a URL such as `https://erp.example/gl?day={date_from:%Y%m%d}`."""
 
-    def get(request: Mapping[str, object], headers: Headers) -> list[str]:
-        call = urllib.request.Request(template.format(**request), headers=dict(headers))
+    def chunks(call: urllib.request.Request) -> Iterator[str]:
         with urllib.request.urlopen(call, timeout=timeout) as response:
-            text = response.read().decode(response.headers.get_content_charset("utf-8"))
-        return [text.removeprefix("\N{BYTE ORDER MARK}")]
+            charset = codecs.lookup(response.headers.get_content_charset("utf-8")).name
+            received = iter(lambda: response.read(paging.PAGE_CHARACTERS), b"")
+            yield from codecs.iterdecode(received, "utf-8-sig" if charset == "utf-8" else charset)
 
-    return get
+    return lambda request, headers: [chunks(urllib.request.Request(template.format(**request), headers=dict(headers)))]
 
 
 def land(
     source: Source, feed: Feed, requests: DataFrame, landing: Table, run: str, headers: Headers | None = None
 ) -> DataFrame:
-    """Store the answers unchanged and return them. What `run` has landed before is not asked for again."""
-    days, of_run = landing.partitions_of(requests), F.col("run") == run
-    pending = requests.join(landing.read_partitions(days).where(of_run), ["feed", *feed.request], "anti")
-    landing.append(source.answer(feed, pending, headers or {}).withColumn("run", F.lit(run)))
-    return landing.read_partitions(days).where(of_run)
+    """Store the answers and return each request's latest. What `run` has landed before is not asked for again.
+
+    A request that `failed` is still pending. Each restart is an attempt of its own, named `<run>#<number>`,
+    so that its answer does not form one pull with the pages of the failure.
+    """
+    days, of_run, request = landing.partitions_of(requests), F.col("run").startswith(f"{run}#"), list(feed.request)
+
+    def attempts() -> DataFrame:
+        failed = F.expr("bool_or(failed <=> true) AS failed")
+        return landing.read_partitions(days).where(of_run).groupBy(*request, "run").agg(failed)
+
+    earlier = attempts()
+    count = earlier.select("run").distinct().count()
+    pending = requests.join(earlier.where("NOT failed"), request, "anti")
+    landing.append(source.answer(feed, pending, headers or {}).withColumn("run", F.lit(f"{run}#{count + 1:05d}")))
+    landed = landing.read_partitions(days).where(of_run)
+    if not count:
+        return landed
+    return landed.join(attempts().groupBy(*request).agg(F.max("run").alias("run")), [*request, "run"], "semi")
 
 
 def request_outcomes(requests: DataFrame, answers: DataFrame, feed: Feed) -> DataFrame:
@@ -144,6 +224,6 @@ def request_outcomes(requests: DataFrame, answers: DataFrame, feed: Feed) -> Dat
     counted = payloads.count_records(payloads.pages_of(answers, feed), feed)
     return (
         requests.join(payloads.pull_outcomes(counted, feed.request), list(feed.request), "left")
-        .select(*REQUESTS.names, "outcome", "page_count", "record_count")
+        .select(*requests.columns, "outcome", "page_count", "record_count")
         .fillna({"outcome": "missing", "page_count": 0, "record_count": 0})
     )

@@ -8,8 +8,9 @@ Pages are parsed as variants because that keeps JSON numbers exact; `from_json`
 that is read as text through a double, and would accept `1.250,00` for one read as a decimal.
 """
 
+import json
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from itertools import accumulate
 from typing import NamedTuple
@@ -20,11 +21,16 @@ from pyspark.sql import types as T
 
 from ledgerloom import schemas
 from ledgerloom.functions.codes import sql_constant, sql_in, sql_text, strip_leading_zeros
-from ledgerloom.functions.parsing import read_as, read_date, read_json_decimal
+from ledgerloom.functions.parsing import NUMBER_MARK, read_as, read_date, read_json_decimal
 
 # A page holds up to about a megabyte, so a task parses at most about a gigabyte.
 PAGES_PER_TASK = 1_000
 
+# From about this size on, valid JSON may be more than a variant can hold.
+LARGE_PAGE_BYTES = 16 << 20
+
+NUMBER_WITH_EXPONENT = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?[eE][+-]?\d{1,3}(?!\d)"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -45,6 +51,7 @@ GL = Feed(
     date_column="posting_date",
     padded_codes=("customer", "profit_center"),
 )
+GL_SLICE = replace(GL, name="gl_slice", request=("date_from", *schemas.REQUEST_BOUNDS.names))
 BILLING = Feed("billing", schemas.BILLING_LINES, date_column="billing_date")
 BILLING_RANGE = Feed(
     "billing_range", schemas.BILLING_LINES, request=("date_from", "date_to"), date_column="billing_date"
@@ -67,7 +74,9 @@ def pages_of(pages: DataFrame, *feeds: Feed) -> DataFrame:
 
     Where pages name the `run` that landed them, an answer that was landed twice makes two pulls.
     """
-    shared = ["feed", "fetched_at", *({"run"} & set(pages.columns))]
+    if "run" not in pages.columns:
+        pages = pages.withColumn("run", F.lit(None).cast("string"))
+    shared = ["feed", "fetched_at", "run"]
     pull = " ".join(
         f"WHEN {sql_text(feed.name)} THEN concat_ws('|', {', '.join([*shared, *feed.request])})" for feed in feeds
     )
@@ -106,9 +115,23 @@ def was_asked_for(day: Column, feed: Feed) -> Column:
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
+    """Add `_json`, which is null unless the payload is valid. A valid one that is too large stops the job."""
+    # JSON may repeat a key, and the last value counts. Spark accepts that only as a setting of the session.
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first complete value. Reaching a marker behind the payload shows that
     # nothing trails it.
-    return pages.withColumn("_json", F.expr("""try_parse_json(concat('[', payload, ',"end of page"]'))"""))
+    marked = """concat('[', payload, ',"end of page"]')"""
+    too_large = f"octet_length(payload) > {LARGE_PAGE_BYTES} AND json_array_length({marked}) = 2"
+    refusal = "raise_error(concat('page ', page_id, ' is too large to parse: land it through cut_into_pages'))"
+    return pages.withColumn("_json", F.expr(f"coalesce(try_parse_json({marked}), IF({too_large}, {refusal}, NULL))"))
+
+
+def _with_exact_exponents(pages: DataFrame, fields: Iterable[T.StructField]) -> DataFrame:
+    """Quote and mark the decimal fields that are numbers with an exponent, which the parser would read as doubles."""
+    names = "|".join(field.name.upper() for field in fields if isinstance(field.dataType, T.DecimalType))
+    quoted = json.dumps(f"{NUMBER_MARK}$2").replace("\\", "\\\\")
+    marked = F.regexp_replace("payload", rf'("(?:{names})"\s*+:\s*+)({NUMBER_WITH_EXPONENT})', f"$1{quoted}")
+    return pages.withColumn("payload", marked) if names else pages
 
 
 def _record_array(feeds: Sequence[Feed], record_type: str) -> Column:
@@ -178,13 +201,20 @@ def unwrap(pages: DataFrame, feeds: Sequence[Feed], record_type: str) -> DataFra
     return numbered.withColumn("record_number", F.expr("record_number + 1L"))
 
 
+def with_records(pages: DataFrame, feed: Feed) -> DataFrame:
+    """Add `records`: those of the page as an array of variants, or null if it is broken."""
+    parsed = _parsed(_with_exact_exponents(pages, feed.schema))
+    return parsed.withColumn("records", _record_array([feed], "variant")).drop("_json")
+
+
 def sent_records(pages: DataFrame, feed: Feed, fields: Sequence[T.StructField] | None = None) -> DataFrame:
     """`unwrap` with the feed's declared fields as sent: decimals as variants, all others as text."""
+    fields = fields or feed.schema
     record_type = ",".join(
         f"{field.name.upper()}:{'variant' if isinstance(field.dataType, T.DecimalType) else 'string'}"
-        for field in fields or feed.schema
+        for field in fields
     )
-    return unwrap(pages, [feed], f"struct<{record_type}>")
+    return unwrap(_with_exact_exponents(pages, fields), [feed], f"struct<{record_type}>")
 
 
 def sent_value(field: T.StructField) -> Column:

@@ -11,7 +11,7 @@ from ledgerloom.ledger import subledgers, trial
 from ledgerloom.ledger.subledgers import CUSTOMER_KEYS
 from ledgerloom.settings import Settings
 from ledgerloom.sinks.table import Batch
-from ledgerloom.sources.payloads import GL, pages_of
+from ledgerloom.sources.payloads import GL, count_records, pages_of
 from ledgerloom.streaming.runner import CATCH_UP, Pace, accumulate, start
 from ledgerloom.warehouse import Warehouse
 
@@ -19,16 +19,19 @@ from ledgerloom.warehouse import Warehouse
 def restate_ledger(warehouse: Warehouse, settings: Settings, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep every day of `gl_lines` at its latest usable pull while pages land in any order.
 
-    Pages are kept by day, and a day that gets one is decided afresh from all of its pages. A late
-    broken page thus withdraws its pull, and the day falls back to an earlier pull or its stored lines.
+    Each page is checked as it arrives, and its day is decided afresh from the statuses of all its pages. A
+    late broken page thus withdraws its pull, and the day falls back to an earlier pull or its stored lines.
     """
     landed, ledger, quarantine = warehouse["streamed_gl_pages"], warehouse["gl_lines"], warehouse["gl_quarantine"]
+    status = warehouse["streamed_gl_page_status"]
 
     def handle(pages: DataFrame, batch: Batch) -> None:
         affected = landed.partitions_of(pages)
         if not affected:
             return
         landed.append(pages, batch)
+        status.append(count_records(pages_of(pages, GL), GL), batch)
+        statuses = status.read_between(*map(date.fromisoformat, (min(affected), max(affected))))
 
         def publish(lines: DataFrame, pulled_days: list[date]) -> None:
             without_pull = set(affected) - set(map(str, pulled_days))
@@ -37,6 +40,7 @@ def restate_ledger(warehouse: Warehouse, settings: Settings, pace: Pace = CATCH_
 
         load_pulls(
             pages_of(landed.read_partitions(affected), GL),
+            statuses.where(landed.partitioning.holds(affected)),
             GL,
             publish,
             set_aside=lambda rejected: quarantine.replace_where(rejected, landed.partitioning.holds(affected)),

@@ -27,9 +27,13 @@ class TableSpec:
 TABLES = {
     # Extracts
     "gl_pages": TableSpec(schemas.LANDED_PAGES, by_day("date_from")),
+    "gl_slice_pages": TableSpec(columns(schemas.LANDED_PAGES, schemas.REQUEST_BOUNDS), by_day("date_from")),
     "billing_pages": TableSpec(schemas.LANDED_PAGES, by_day("date_from")),
     "billing_range_pages": TableSpec(schemas.LANDED_PAGES, by_day("date_from")),
     "pnl_pages": TableSpec(schemas.LANDED_PAGES, by_day("date_from")),
+    "gl_page_status": TableSpec(schemas.PAGE_STATUS, by_month("date_from")),
+    "billing_page_status": TableSpec(schemas.PAGE_STATUS, by_month("date_from")),
+    "billing_range_page_status": TableSpec(schemas.PAGE_STATUS, by_month("date_from")),
     "gl_quarantine": TableSpec(schemas.EXTRACT_QUARANTINE, by_month("date_from")),
     "billing_quarantine": TableSpec(schemas.EXTRACT_QUARANTINE, by_month("date_from")),
     "billing_range_quarantine": TableSpec(schemas.EXTRACT_QUARANTINE, by_month("date_from")),
@@ -71,6 +75,7 @@ TABLES = {
     "scope_violations": TableSpec(schemas.SCOPE_VIOLATIONS),
     # Streams
     "streamed_gl_pages": TableSpec(schemas.ERP_PAGES, by_day("date_from")),
+    "streamed_gl_page_status": TableSpec(schemas.PAGE_STATUS, by_month("date_from")),
     "account_movements": TableSpec(schemas.ACCOUNT_MOVEMENTS),
     "receivable_positions": TableSpec(schemas.RECEIVABLE_POSITIONS, by_hash("customer")),
     "reject_alerts": TableSpec(schemas.REJECT_ALERTS),

@@ -2,20 +2,22 @@
 
 import json
 from collections import Counter
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 
-from ledgerloom import Settings, cli, schemas
+from ledgerloom import Settings, Warehouse, cli, schemas
 from ledgerloom.extracts import quality
-from ledgerloom.extracts.reload import RECENT_PULLS, chosen_pulls, reload_days
+from ledgerloom.extracts.reload import chosen_pulls, reload_days
 from ledgerloom.plans import billing, extraction, ledger
 from ledgerloom.settings import DEFAULTS
 from ledgerloom.sinks.table import Table, by_day
 from ledgerloom.sources import payloads
-from ledgerloom.sources.extraction import ArchiveSource, LiveSource, requests_by_day
+from ledgerloom.sources.extraction import ArchiveSource, LiveSource, requests_by_day, url_transport, with_bounds
+from ledgerloom.sources.paging import cut_into_pages
 from ledgerloom.sources.payloads import BILLING, GL
-from tests.support import bag, day, frame, moment, page
+from tests.support import add_file, bag, configured, day, frame, moment, page
 
 THREE_DAYS = Settings(day("2024-02-10"), billing_start=day("2024-02-08"), lookback_days=2)
 
@@ -34,12 +36,14 @@ def test_a_page_is_broken_unless_it_is_wholly_valid(spark):
         '{"DATA":[]}': 0,
         ' {"OTHER":1,"DATA":[{},{"A":[1]}]}\n': 2,
         '{"DATA":[{},null,5,[{}]]}': 1,
+        '{"DATA":[],"DATA":[{"X":1,"X":2}]}': 1,
         **dict.fromkeys(["", "null", "[]", '[{"DATA":[]}]']),
         **dict.fromkeys(['{"DATA":null}', '{"DATA":{}}', '{"DATA":"[]"}', '{"data":[]}']),
         **dict.fromkeys(['{"DATA":[{}]', '{"DATA":[]}x', '{"DATA":[]}]', '{"DATA":[]},{"DATA":[]}', "{'DATA':[]}"]),
         **dict.fromkeys(['{"DATA":[{"A":NaN}]}', '{"DATA":[{"A":01}]}', '{"DATA":[{},]}', '{"ERP_DATA":{"DATA":[]}}']),
     }
-    found = payloads.count_records(billing_pages(spark, *counts), BILLING).orderBy("page_id").collect()
+    with configured(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        found = payloads.count_records(billing_pages(spark, *counts), BILLING).orderBy("page_id").collect()
     assert dict(zip(counts, (row.record_count for row in found))) == counts
 
 
@@ -53,6 +57,7 @@ def test_counting_finds_misdated_records_at_their_position(spark):
 
 def test_json_numbers_stay_exact_and_only_numbers_may_have_exponents(spark):
     cases = {"987654321098765432.105": "987654321098765432.11", "1.25E3": "1250", '"-1250.5"': "-1250.5", "1e-9": "0"}
+    cases |= {"1.2345678901234567891e17": "123456789012345678.91", '1,"TOTAL":2': "2"}
     unreadable = ['"1.25E3"', '"1.250,00"', "1e30", "true", "[1]", "null"]
     pages = billing_pages(spark, *(f'{{"DATA":[{{"TOTAL":{sent},"COMPANY":1000}}]}}' for sent in [*cases, *unreadable]))
     found = payloads.typed_records(pages, BILLING, ["page_id"]).orderBy("page_id").collect()
@@ -104,30 +109,30 @@ def test_a_reload_takes_the_latest_usable_pull_and_quarantines_the_rest(eventful
     assert quarantine.where("page_id = 4").first().content == "<html>timeout</html>"
 
 
-def test_old_pulls_are_opened_only_where_all_recent_ones_fail(warehouse_of):
+def test_every_broken_pull_is_quarantined_however_old_and_each_page_is_checked_once(warehouse_of):
     def pulls(first_id: int, asked: str, *contents) -> list[dict]:
         hourly = enumerate(contents)
         return [page(first_id + hour, "gl", asked, sent, f"2024-02-10 {hour:02d}:00") for hour, sent in hourly]
 
-    warehouse = warehouse_of(
-        erp_pages=[
-            *pulls(100, "2024-02-01", "{", *[[posting("2024-02-01", "recent")]] * RECENT_PULLS),
-            *pulls(200, "2024-02-02", [posting("2024-02-02", "old")], "{", *[[]] * (RECENT_PULLS - 1), "{"),
-        ]
-    )
-    ledger.load_lines(warehouse, DEFAULTS)
-    assert bag(warehouse["gl_lines"].read(), "line_text") == Counter(["recent", "old"])
-    assert bag(warehouse["gl_quarantine"].read(), "page_id") == Counter([201, 201 + RECENT_PULLS])
+    pages = [
+        *pulls(100, "2024-02-01", "{", *[[posting("2024-02-01", "recent")]] * 6),
+        *pulls(200, "2024-02-02", [posting("2024-02-02", "old")], "{", *[[]] * 5, "{", [posting("2024-02-02", "mended")]),
+    ]
+    warehouse = warehouse_of()
+    for arrived, lines in [(pages[:-1], ["recent", "old"]), (pages[-1:], ["recent", "mended"])]:
+        add_file(warehouse.inputs.folder, "erp_pages", arrived)
+        ledger.load_lines(warehouse, DEFAULTS)
+        assert bag(warehouse["gl_lines"].read(), "line_text") == Counter(lines)
+        assert bag(warehouse["gl_quarantine"].read(), "page_id") == Counter([100, 201, 207])
+    assert bag(warehouse["gl_page_status"].read(), "page_id") == Counter(each["page_id"] for each in pages)
 
 
-@pytest.mark.parametrize("failures, opened", [(0, 1), (1, RECENT_PULLS), (RECENT_PULLS, 9)])
-def test_the_search_for_a_usable_pull_widens_step_by_step_and_opens_none_twice(spark, failures, opened):
-    contents = [*["{"] * failures, *[[{}]] * (9 - failures)]
-    pulls = (page(age, "billing", "2024-01-01", sent, f"2024-02-0{9 - age}") for age, sent in enumerate(contents))
-    pages = payloads.pages_of(frame(spark, schemas.ERP_PAGES, *pulls), BILLING)
-    with chosen_pulls(pages, BILLING) as (chosen, counted):
-        assert bag(payloads.pages_in(pages, chosen), "page_id") == {failures: 1}
-        assert bag(counted, "page_id") == Counter(range(opened))
+def test_all_broken_pulls_of_the_sample_are_quarantined_also_after_a_rerun(spark, samples):
+    warehouse = Warehouse.scratch(spark, str(samples / "sf0.01"))
+    for plan, feed, broken in [(ledger, "gl", 8), (billing, "billing", 14)] * 2:
+        plan.load_lines(warehouse, DEFAULTS)
+        at_fault = warehouse[f"{feed}_quarantine"].read().where("reason = 'broken page'")
+        assert len(bag(at_fault, "date_from", "fetched_at")) == broken
 
 
 def test_a_large_day_is_split_evenly_and_tasks_hold_few_days(spark):
@@ -135,8 +140,8 @@ def test_a_large_day_is_split_evenly_and_tasks_hold_few_days(spark):
     days = [asked for asked, size in sizes.items() for _ in range(size)]
     landed = frame(spark, schemas.ERP_PAGES, *(page(number, "gl", asked, [{}]) for number, asked in enumerate(days)))
     pages = payloads.pages_of(landed, GL)
-    with chosen_pulls(pages, GL) as (pulls, _):
-        dealt = payloads.pages_in(pages, pulls).selectExpr("spark_partition_id() AS task", "date_from").collect()
+    pulls = chosen_pulls(payloads.count_records(pages, GL), GL)
+    dealt = payloads.pages_in(pages, pulls).selectExpr("spark_partition_id() AS task", "date_from").collect()
     loads = Counter(row.task for row in dealt)
     assert len(dealt) == len(days) and len(loads) >= spark.sparkContext.defaultParallelism
     assert max(loads.values()) < 1.5 * len(days) / len(loads)
@@ -145,7 +150,7 @@ def test_a_large_day_is_split_evenly_and_tasks_hold_few_days(spark):
 
 def test_an_empty_answer_clears_its_day_on_request(eventful):
     table, window = eventful["gl_lines"], (day("2024-02-02"), day("2024-02-02"))
-    reload_days(eventful.pages(GL, *window), GL, table, eventful["gl_quarantine"], *window, clear_empty_days=True)
+    reload_days(eventful, GL, table, *window, clear_empty_days=True)
     assert bag(table.read(), "line_text") == Counter(["stored 1", "stored 3", "stored 4"])
 
 
@@ -199,7 +204,7 @@ def test_an_answer_landed_by_two_runs_is_loaded_once(warehouse_of):
     warehouse = warehouse_of(erp_pages=[page(1, "gl", "2024-02-09", [posting("2024-02-09", "once")])])
     for run in ("morning", "noon"):
         extraction.extract_days(warehouse, THREE_DAYS, ArchiveSource(warehouse.inputs["erp_pages"]), run=run)
-    assert bag(warehouse["gl_pages"].read().drop("run")) == Counter(warehouse.inputs["erp_pages"].collect() * 2)
+    assert bag(warehouse["gl_pages"].read().drop("run", "failed")) == Counter(warehouse.inputs["erp_pages"].collect() * 2)
     ledger.load_lines(warehouse, THREE_DAYS)
     assert bag(warehouse["gl_lines"].read(), "line_text") == {"once": 1}
 
@@ -223,3 +228,46 @@ def test_the_command_line_extracts_from_a_url(warehouse_of, tmp_path):
     cli.main(["extract", *folders, *run, "--url", url, "--fetched-at", "2024-02-10T05:00"])
     ledger.load_lines(warehouse, THREE_DAYS)
     assert bag(warehouse["gl_lines"].read(), "line_text") == {"fetched": 1}
+
+
+@pytest.mark.parametrize("tail", [' ],"MORE":1}}', "]}} x", ",]}}", ',{"A":', "]}"])
+def test_a_long_answer_is_cut_into_pages_that_are_valid_exactly_if_it_is(tail):
+    records = [f'{{"N":{number}.50,"TEXT":"],\\"DATA\\":["}}' for number in range(200)]
+    answer = '{"DATA":[1],"ERP_DATA":{"INFO":{"DATA":[2]},"DATA":[ ' + " ,\n".join(records) + tail
+    *pages, last = cut_into_pages((answer[at : at + 37] for at in range(0, len(answer), 37)), GL.envelope, 300)
+    assert len(pages) > 10 and max(map(len, [*pages, last])) < 500
+    try:
+        expected = json.loads(answer, parse_float=str)["ERP_DATA"]["DATA"]
+    except ValueError:
+        pytest.raises(ValueError, json.loads, last)
+    else:
+        assert sum((json.loads(each, parse_float=str)["ERP_DATA"]["DATA"] for each in [*pages, last]), []) == expected
+    assert list(cut_into_pages([answer], GL.envelope)) == [answer]
+
+
+def test_a_timeout_is_retried_and_a_restart_asks_again_for_what_still_failed(warehouse_of, tmp_path):
+    for number in (8, 9, 10):
+        records = [posting(f"2024-02-{number:02d}", f"day {number}")] * 20
+        (tmp_path / f"{number}.json").write_text(json.dumps({"ERP_DATA": {"DATA": records}}), encoding="utf-8-sig")
+    read = url_transport(tmp_path.as_uri() + "/{date_from.day}.json")
+
+    def transport(request, headers):
+        calls = tmp_path / f"calls-{request['date_from'].day}"
+        calls.write_text(calls.read_text() + "x" if calls.exists() else "x")
+        if len(calls.read_text()) <= request["date_from"].day - 8:
+            raise TimeoutError
+        return read(request, headers)
+
+    settings = replace(THREE_DAYS, company_bounds=((0, 9),), account_bounds=((0, 9),))
+    warehouse, source = warehouse_of(), LiveSource(transport, moment("2024-02-10"), 2, retry_seconds=[0], page_size=300)
+    for outcomes, days in [({"usable": 2, "broken": 1}, (8, 9)), ({"usable": 3}, (8, 9, 10))]:
+        assert bag(extraction.extract_slices(warehouse, settings, source), "outcome") == outcomes
+        ledger.load_lines(warehouse, settings)
+        assert bag(warehouse["gl_lines"].read(), "line_text") == {f"day {number}": 20 for number in days}
+    assert [(tmp_path / f"calls-{number}").read_text() for number in (8, 9, 10)] == ["x", "xx", "xxx"]
+    assert min(bag(warehouse["gl_pages"].read(), "date_from").values()) > 2
+
+
+def test_overlapping_bounds_are_refused(spark):
+    with pytest.raises(ValueError, match="account bounds overlap"):
+        with_bounds(spark.range(1), [(0, 5), (6, 9)], [(0, 5), (5, 9)])
