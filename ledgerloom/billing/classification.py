@@ -5,60 +5,52 @@ the unit and restate company, channel and division. A line left without a restat
 revenue; if its rule gives a reason, it is a reject that someone has to look at.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
 from ledgerloom.functions.amounts import as_total, or_zero
 from ledgerloom.functions.codes import sql_in
 from ledgerloom.operators.conform import align_by_name, union_batches
-from ledgerloom.operators.joins import lookup, will_broadcast
-from ledgerloom.operators.rules import RESTATED_CODES, RuleBook, RuleSet
+from ledgerloom.operators.execution import materialize
+from ledgerloom.operators.rules import RESTATED_CODES, RuleBook
 
 # A rule gives this in place of a code to keep the line's own.
 KEEP_OWN = "="
 
 
-def with_customer_regions(lines: DataFrame, rules: RuleBook, cards: DataFrame) -> DataFrame:
-    """Add `customer_regions`: those regions named by the rules in which any card puts the customer.
+def _with_lookups(lines: DataFrame, rules: RuleBook, cards: DataFrame) -> DataFrame:
+    """Add the rules that list the line's customer and profit centre, and the regions in which cards put the customer.
 
-    If the cards are too many to broadcast, only the lines whose rule may depend on it are shuffled
-    to find out. The others get a null.
+    The lookup is stored first. Spark then knows its size, and shuffles the lines only if it really is large.
     """
-    if not rules.regions:
-        return lines
-    regions = (
-        cards.where(sql_in("region", rules.regions))
-        .groupBy(F.col("customer").alias("known_as"))
-        .agg(F.collect_set("region").alias("customer_regions"))
+    regions = cards.where(sql_in("region", rules.regions)).selectExpr("'customer' AS code", "customer AS value", "region")
+    listing = F.expr("map_from_entries(collect_list(IF(word IS NULL, NULL, struct(word, bits)))) AS rules")
+    known = materialize(
+        union_batches(rules.listed(), regions).groupBy("code", "value").agg(listing, F.expr("collect_set(region) AS regions"))
     )
+    for code, facts in {"customer": ("rules", "regions"), "profit_center": ("rules",)}.items():
+        values = known.where(known.code == code).selectExpr("value", *(f"{fact} AS {code}_{fact}" for fact in facts))
+        lines = lines.join(values, F.expr(f"coalesce({code}, '') = value"), "left").drop("value")
+    return lines
 
-    def look_up(rows: DataFrame) -> DataFrame:
-        named = rows.withColumn("known_as", F.expr("coalesce(customer, '')"))
-        return lookup(named, regions, ["known_as"]).drop("known_as")
 
-    if will_broadcast(regions):
-        return look_up(lines)
-    concerned = rules.may_depend_on_region()
-    return union_batches(look_up(lines.where(concerned)), lines.where(~concerned))
-
-
-def classify(lines: DataFrame, rules: RuleBook, cards: DataFrame) -> DataFrame:
-    """Add `bu`, `bu_detail`, the three restated codes and `reject_reason`. No line is lost or repeated."""
+def _restated(lines: DataFrame, rules: RuleBook, cards: DataFrame) -> DataFrame:
     decision = rules.unit.decide("bu", "rule_label", *RESTATED_CODES.values(), "reject_reason")
     restated = {new: F.expr(f"IF({new} = '{KEEP_OWN}', {own}, {new})") for own, new in RESTATED_CODES.items()}
     # Unpacking through a generator keeps Spark from copying the rules into every later filter and join.
     return (
-        with_customer_regions(lines, rules, cards)
+        _with_lookups(lines, rules, cards)
         .select("*", F.inline(F.array(decision)))
         .withColumns(restated)
         .withColumnRenamed("rule_label", "bu_detail")
     )
 
 
-def segment(rules: RuleBook) -> Column:
-    """The market segment of a classified line."""
-    return rules.segment.decide("rule_label")["rule_label"]
+def classify(lines: DataFrame, rules: RuleBook, cards: DataFrame) -> DataFrame:
+    """Add `bu`, `bu_detail`, the restated codes, `reject_reason` and `segment`. No line is lost or repeated."""
+    labelled = _restated(lines, rules, cards).withColumn("segment", rules.segment.decide("rule_label")["rule_label"])
+    return labelled.drop("customer_rules", "customer_regions", "profit_center_rules")
 
 
 def rejects(classified: DataFrame) -> DataFrame:
@@ -69,10 +61,7 @@ def rejects(classified: DataFrame) -> DataFrame:
 def rule_coverage(lines: DataFrame, rule_table: DataFrame, cards: DataFrame) -> DataFrame:
     """How many lines each rule fits and decides. One that fits but never decides is shadowed."""
     rules = RuleBook.load(rule_table)
-    usage = union_batches(
-        _usage(with_customer_regions(lines, rules, cards), rules.unit),
-        _usage(classify(lines, rules, cards).where("new_company IS NOT NULL"), rules.segment),
-    )
+    usage = _usage(_restated(lines, rules, cards), rules)
     return rule_table.join(usage, "rule_id", "left").select(
         "rule_id",
         "rule_set",
@@ -82,12 +71,15 @@ def rule_coverage(lines: DataFrame, rule_table: DataFrame, cards: DataFrame) ->
     )
 
 
-def _usage(lines: DataFrame, rules: RuleSet) -> DataFrame:
+def _usage(lines: DataFrame, rules: RuleBook) -> DataFrame:
     """Lines that fit the same rules are summed first, so only those few sums are expanded to rules."""
+    segments = F.when(F.col("new_company").isNotNull(), rules.segment.fitting())
+    each_set = F.explode(F.array(rules.unit.ids_of("units"), rules.segment.ids_of("segments")))
     return (
-        lines.groupBy(rules.fitting().alias("fits"))
+        lines.groupBy(rules.unit.fitting().alias("units"), segments.alias("segments"))
         .agg(F.count("*").alias("lines"), F.sum("amount_payable").alias("amount"))
-        .select("lines", "amount", F.posexplode(rules.ids_of("fits")).alias("rank", "rule_id"))
+        .select("lines", "amount", each_set.alias("ids"))
+        .select("lines", "amount", F.posexplode("ids").alias("rank", "rule_id"))
         .groupBy("rule_id")
         .agg(
             F.expr("sum(lines) AS fit_count"),

@@ -7,12 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
-from ledgerloom.billing.classification import segment
 from ledgerloom.functions.amounts import convert_price, normalise_quantity, rescale_currency
 from ledgerloom.functions.dates import month_spine
 from ledgerloom.functions.predicates import all_of, has_prefix
 from ledgerloom.operators.conform import align_by_name
-from ledgerloom.operators.rules import RESTATED_CODES, RuleBook
+from ledgerloom.operators.rules import RESTATED_CODES
 from ledgerloom.settings import REVENUE_ACCOUNTS
 
 # Prefixes of the order types that do not count as sales.
@@ -43,14 +42,11 @@ def revenue_tests(first: date) -> dict[str, Column]:
     }
 
 
-def revenue_lines(
-    classified: DataFrame, rules: RuleBook, first: date, currency_factors: Mapping[str, int]
-) -> DataFrame:
-    """The lines that are revenue, under their restated codes, with `segment` and normalised measures."""
+def revenue_lines(classified: DataFrame, first: date, currency_factors: Mapping[str, int]) -> DataFrame:
+    """The lines that are revenue, under their restated codes, with normalised measures."""
     return classified.where(all_of(revenue_tests(first).values())).withColumns(
         {
             **{own: F.col(restated) for own, restated in RESTATED_CODES.items()},
-            "segment": segment(rules),
             "quantity": normalise_quantity("quantity", "weight", "uom", "new_division"),
             "unit_price": convert_price("unit_price", "exchange_rate"),
             "amount_before_discount": rescale_currency("amount_before_discount", "currency", currency_factors),

@@ -13,15 +13,15 @@ from ledgerloom.sources.inputs import Inputs
 from ledgerloom.warehouse import Warehouse
 
 
-def classified_lines(inputs: Inputs) -> tuple[DataFrame, RuleBook]:
-    """All input lines, classified, and the rules that did it."""
+def classified_lines(inputs: Inputs) -> DataFrame:
+    """All input lines, classified."""
     rules = RuleBook.load(inputs["billing_rules"])
-    return classification.classify(inputs["billing_lines"], rules, inputs["customer_master"]), rules
+    return classification.classify(inputs["billing_lines"], rules, inputs["customer_master"])
 
 
 def revenue_lines(inputs: Inputs) -> DataFrame:
     """The input lines that are revenue, before master data is added."""
-    return mart.revenue_lines(*classified_lines(inputs), DEFAULTS.history_start, DEFAULTS.currency_factors)
+    return mart.revenue_lines(classified_lines(inputs), DEFAULTS.history_start, DEFAULTS.currency_factors)
 
 
 def billing_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed amounts per company and month, split by the test that keeps them out of the mart."""
-    classified, _ = classified_lines(Inputs(spark, data_dir))
+    classified = classified_lines(Inputs(spark, data_dir))
     return checks.revenue_bridge(classified, DEFAULTS.history_start)
 
 

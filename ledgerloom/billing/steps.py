@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
-from ledgerloom.billing import classification, mart
+from ledgerloom.billing import mart
 from ledgerloom.billing.queries import classified_lines, revenue_lines
 from ledgerloom.functions import amounts, codes
 from ledgerloom.functions.predicates import has_prefix
@@ -56,20 +56,19 @@ def join_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_business_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line, whatever its date, with its own codes and what its deciding unit rule makes of them."""
-    lines, _ = classified_lines(Inputs(spark, data_dir))
+    lines = classified_lines(Inputs(spark, data_dir))
     return lines.select(*LINE, *RESTATED_CODES, "bu", "bu_detail", *RESTATED_CODES.values(), "reject_reason")
 
 
 def label_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line that has a restated company, with its restated codes and their market segment."""
-    lines, rules = classified_lines(Inputs(spark, data_dir))
-    segment = classification.segment(rules).alias("segment")
-    return lines.where("new_company IS NOT NULL").select(*LINE, *RESTATED_CODES.values(), segment)
+    lines = classified_lines(Inputs(spark, data_dir))
+    return lines.where("new_company IS NOT NULL").select(*LINE, *RESTATED_CODES.values(), "segment")
 
 
 def normalise_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line with the quantity that the mart reports, next to the billed one."""
-    lines, _ = classified_lines(Inputs(spark, data_dir))
+    lines = classified_lines(Inputs(spark, data_dir))
     reported = amounts.normalise_quantity("quantity", "weight", "uom", "new_division").alias("reported_quantity")
     return lines.select(*LINE, "uom", "quantity", reported)
 

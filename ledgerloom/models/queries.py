@@ -47,7 +47,7 @@ def payment_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_unit_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested business unit for each recent code combination, rejected or not, next to the rules' own."""
-    lines, _ = classified_lines(Inputs(spark, data_dir))
+    lines = classified_lines(Inputs(spark, data_dir))
     model = units.fit(lines.where(F.col("billing_date") < UNIT_SPLIT))
     cases = (
         lines.where((F.col("billing_date") >= UNIT_SPLIT) & F.expr("bu IS NOT NULL OR reject_reason IS NOT NULL"))

@@ -12,12 +12,6 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.predicates import present
 
 
-def will_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size of `rows` is within its threshold for broadcasting."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on `keys` with null as an ordinary value. The result keeps the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -6,19 +6,20 @@ The fitting rule with the lowest `rule_id` *decides*.
 A `CASE` with one branch per rule compiles to a method too long for the JVM's optimiser and runs
 several times slower. So each rule is a bit instead: every code of a line is looked up once to get
 the rules that accept it, those sets are intersected, and the highest bit left is the deciding rule.
+
+The codes of the organisation are few, and their sets are constants of the plan. A rule may list any
+number of customers or profit centres, so those lists stay on the executors and their sets are joined.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.codes import sql_constant, sql_text
 
-# Rules are hand-written configuration and become part of the plan, so their number is checked.
-MAX_RULES = 5_000
-
 # A bigint holds this many rules, in bits 62 down to 1.
 RULES_PER_WORD = 62
 
@@ -32,6 +33,9 @@ LISTS = {
     "sales_offices": "sales_office",
 }
 
+# The lists that are joined. A line gets the rules that list its code in the map `<code>_rules`.
+JOINED_LISTS = ("customers", "profit_centers")
+
 # The conditions that give one value, and the test that each stands for.
 TESTS = {
     "except_company": "{company} != {value}",
@@ -50,25 +54,27 @@ RESTATED_CODES = {"company": "new_company", "channel": "new_channel", "division"
 class RuleSet:
     """Rules in deciding order. `renamed` says which column to test in place of a code's own.
 
-    If any rule names a region, lines need the array `customer_regions`.
+    Lines need the array `customer_regions` and the maps of `RuleBook.listed`, in which this set's words
+    are numbered from `first_word`.
     """
 
     rules: Sequence[Row]
     renamed: Mapping[str, str]
+    first_word: int = 0
 
     def decide(self, *results: str) -> Column:
         """Struct with the named text results of the deciding rule; all null if no rule fits."""
         outcome = f"struct<{', '.join(f'{name}: string' for name in results)}>"
         decisions = []
-        for word in self._words():
+        for number, word in self.words().items():
             outcomes = sql_constant([{name: rule[name] for name in results} for rule in word], f"array<{outcome}>")
             # The length of a number in binary tells its highest bit; `get` gives null where none is set.
-            decisions.append(f"get({outcomes}, {RULES_PER_WORD + 1} - octet_length(bin({self._bits(word)})))")
+            decisions.append(f"get({outcomes}, {RULES_PER_WORD + 1} - octet_length(bin({self._bits(number, word)})))")
         return F.expr(f"coalesce({', '.join([*decisions, sql_constant({}, outcome)])})")
 
     def fitting(self) -> Column:
         """The set of all rules that fit the line, in a compact form that is cheap to group by."""
-        return F.expr(f"CAST(array({', '.join(map(self._bits, self._words()))}) AS ARRAY<BIGINT>)")
+        return F.expr(f"CAST(array({', '.join(starmap(self._bits, self.words().items()))}) AS ARRAY<BIGINT>)")
 
     def ids_of(self, fitting: str) -> Column:
         """Array with the ids of the rules in a column made by `fitting`, in deciding order."""
@@ -76,10 +82,12 @@ class RuleSet:
         bit = f"getbit({fitting}[int(place / {RULES_PER_WORD})], {RULES_PER_WORD} - place % {RULES_PER_WORD})"
         return F.expr(f"filter({ids}, (id, place) -> {bit} = 1)")
 
-    def _words(self) -> list[Sequence[Row]]:
-        return [self.rules[start : start + RULES_PER_WORD] for start in range(0, len(self.rules), RULES_PER_WORD)]
+    def words(self) -> dict[int, Sequence[Row]]:
+        """The rules that share each bigint."""
+        starts = enumerate(range(0, len(self.rules), RULES_PER_WORD), self.first_word)
+        return {number: self.rules[start : start + RULES_PER_WORD] for number, start in starts}
 
-    def _bits(self, word: Sequence[Row]) -> str:
+    def _bits(self, number: int, word: Sequence[Row]) -> str:
         """SQL for the set of those rules of `word` that fit the line."""
         rules = {1 << (RULES_PER_WORD - place): rule for place, rule in enumerate(word)}
         codes = {code: f"coalesce({self.renamed.get(code, code)}, '')" for code in TESTED_CODES}
@@ -90,7 +98,11 @@ class RuleSet:
             for bit, rule in rules.items():
                 for value in set(rule[condition] or ()) - {None}:
                     by_value[value] = by_value.get(value, any_value) | bit
-            if any(rule[condition] is not None for rule in word):
+            if any_value == sum(rules):
+                continue
+            if condition in JOINED_LISTS:
+                accepted.append(f"(coalesce({code}_rules[{number}], 0L) | {any_value}L)")
+            else:
                 accepting = sql_constant(by_value, "map<string, bigint>")
                 accepted.append(f"coalesce({accepting}[{codes[code]}], {any_value}L)")
         for condition, test in TESTS.items():
@@ -106,27 +118,35 @@ class RuleBook:
 
     unit: RuleSet
     segment: RuleSet
+    table: DataFrame
 
     @classmethod
     def load(cls, rules: DataFrame) -> "RuleBook":
-        """Read a `billing_rules` table. The order in which it is stored does not matter."""
-        ordered = rules.orderBy("rule_id").limit(MAX_RULES + 1).collect()
-        if len(ordered) > MAX_RULES:
-            raise ValueError(f"more than {MAX_RULES} rules; keep per-customer decisions in master data instead")
-        return cls(
-            unit=RuleSet([rule for rule in ordered if rule.rule_set == "unit"], {}),
-            segment=RuleSet([rule for rule in ordered if rule.rule_set == "segment"], RESTATED_CODES),
+        """Read a `billing_rules` table, but for its joined lists. The order in which it is stored does not matter."""
+        emptied = {name: F.slice(name, 1, 0) for name in JOINED_LISTS}
+        ordered = sorted(rules.withColumns(emptied).collect(), key=lambda rule: rule.rule_id)
+        unit = RuleSet([rule for rule in ordered if rule.rule_set == "unit"], {})
+        segment = RuleSet([rule for rule in ordered if rule.rule_set == "segment"], RESTATED_CODES, len(unit.words()))
+        return cls(unit, segment, rules)
+
+    def listed(self) -> DataFrame:
+        """For each `code` of the joined lists and each `value` in them, the `bits` of every `word` that lists it."""
+        places = [
+            (rule.rule_id, number, 1 << (RULES_PER_WORD - place))
+            for number, word in (self.unit.words() | self.segment.words()).items()
+            for place, rule in enumerate(word)
+        ]
+        ids, words, bits = (sql_constant([place[part] for place in places], "array<bigint>") for part in range(3))
+        lists = ", ".join(f"'{LISTS[name]}', {name}" for name in JOINED_LISTS)
+        return (
+            self.table.selectExpr(f"array_position({ids}, rule_id) - 1 AS place", f"explode(map({lists})) AS (code, list)")
+            .where("place >= 0")
+            .selectExpr("code", "explode(list) AS value", f"int({words}[place]) AS word", f"{bits}[place] AS bit")
+            .groupBy("code", "value", "word")
+            .agg(F.bit_or("bit").alias("bits"))
         )
 
     @property
     def regions(self) -> list[str]:
         """The customer regions that any rule asks about."""
         return sorted({rule.customer_region for rule in [*self.unit.rules, *self.segment.rules]} - {None})
-
-    def may_depend_on_region(self) -> Column:
-        """Whether a rule that names a region could fit the line, going by its other conditions; never null."""
-        if any(rule["customer_region"] is not None for rule in self.segment.rules):
-            return F.lit(True)
-        regional = [rule for rule in self.unit.rules if rule["customer_region"] is not None]
-        otherwise = RuleSet([Row(**{**rule.asDict(), "customer_region": None}) for rule in regional], {})
-        return F.coalesce(F.array_max(otherwise.fitting()), F.lit(0)) > 0

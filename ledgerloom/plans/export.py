@@ -10,7 +10,7 @@ from ledgerloom.sinks.delimited import write_slots
 from ledgerloom.warehouse import TABLES, Warehouse
 
 # Columns that only the jobs themselves use.
-WORKING_COLUMNS = ("balance_id", "customer_regions", "loaded_by")
+WORKING_COLUMNS = ("balance_id", "loaded_by")
 
 
 def to_database(warehouse: Warehouse, name: str, database: Database, target: str, since: date | None = None) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from ledgerloom import schemas
 from ledgerloom.operators.conform import union_batches
-from ledgerloom.schemas import CODES, DATE, LONG, TEXT, columns
+from ledgerloom.schemas import DATE, LONG, TEXT, columns
 from ledgerloom.session import scratch_folder
 from ledgerloom.sinks.table import UNPARTITIONED, Partitioning, Table, by_day, by_hash, by_month
 from ledgerloom.sources.inputs import Inputs
@@ -58,7 +58,7 @@ TABLES = {
         schemas.BILLING_LINES, by_day("billing_date"), lambda inputs: inputs["billing_lines"]
     ),
     "billing_staging": TableSpec(
-        columns(schemas.BILLING_STAGING, reject_reason=TEXT, customer_regions=CODES), by_month("billing_date")
+        columns(schemas.BILLING_STAGING, reject_reason=TEXT, segment=TEXT), by_month("billing_date")
     ),
     "billing_rejects": TableSpec(schemas.BILLING_REJECTS),
     "billing_mart": TableSpec(schemas.BILLING_MART, by_month("billing_date")),

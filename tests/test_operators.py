@@ -127,10 +127,6 @@ def test_a_cluster_gets_no_machine_local_scratch_or_database():
         Database.embedded(cluster)
 
 
-def test_the_broadcast_check_goes_by_size(spark):
-    assert joins.will_broadcast(spark.range(1_000)) and not joins.will_broadcast(spark.range(10**12))
-
-
 def test_one_failing_action_does_not_stop_the_others(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

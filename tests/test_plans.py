@@ -84,6 +84,11 @@ def test_the_mart_filters_at_the_scan_and_evaluates_each_rule_set_once(inputs, p
     assert plan.count("octet_length(bin(") == 2 and "Python" not in plan
 
 
+@pytest.mark.parametrize("name", ["classify_business_unit", "rule_coverage"])
+def test_classification_scans_the_lines_once(inputs, plan_of, name):
+    assert plan_of(QUERIES[name](inputs.spark, inputs.folder)).count("billing_lines.parquet") == 1
+
+
 def test_top_customers_are_cut_down_before_they_are_shuffled(inputs, plan_of):
     plan = plan_of(QUERIES["top_customers_by_unit"](inputs.spark, inputs.folder))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

@@ -5,10 +5,12 @@ from random import Random
 
 import pytest
 
-from ledgerloom import schemas
+from ledgerloom import Warehouse, schemas
 from ledgerloom.billing import classification
 from ledgerloom.operators import rules as rule_module
 from ledgerloom.operators.rules import LISTS, RULES_PER_WORD, TESTS, RuleBook
+from ledgerloom.plans.billing import MartBuild
+from ledgerloom.settings import DEFAULTS
 from tests.support import bag, configured, frame
 
 CODES = ["1", "2", "10", "01", "", "it's"]
@@ -76,7 +78,21 @@ def test_an_equals_sign_keeps_the_own_code_even_if_null(spark):
     assert bag(classified, "new_company", "new_channel", "new_division") == Counter([("1000", None, "99")])
 
 
-def test_too_many_rules_are_refused_rather_than_cut_off(spark, monkeypatch):
-    monkeypatch.setattr(rule_module, "MAX_RULES", 2)
-    with pytest.raises(ValueError, match="more than 2 rules"):
-        RuleBook.load(frame(spark, schemas.BILLING_RULES, *({"rule_id": number} for number in range(3))))
+def test_thousands_of_rules_and_listed_customers_classify_without_the_lists_entering_the_plan(spark):
+    listing = [{"rule_id": at, "rule_set": "unit", "bu": str(at), "customers": [f"c{at}"]} for at in range(6_000)]
+    many = {"rule_id": 6_000, "rule_set": "unit", "bu": "many", "customers": [f"c{at}" for at in range(20_000)]}
+    segment = {"rule_id": -1, "rule_set": "segment", "rule_label": "listed", "customers": ["c0", "c19999"]}
+    rules = RuleBook.load(frame(spark, schemas.BILLING_RULES, *listing, many, segment))
+    assert not any(rule.customers for rule in rules.unit.rules)
+    lines = frame(spark, schemas.BILLING_LINES, *({"customer": f"c{at}"} for at in (0, 5_999, 19_999, 20_000)))
+    classified = classification.classify(lines, rules, frame(spark, schemas.CUSTOMER_MASTER))
+    assert bag(classified, "bu", "segment") == Counter([("0", "listed"), ("5999", None), ("many", "listed"), (None, None)])
+
+
+def test_the_staging_table_is_the_same_with_and_without_broadcasts(spark, samples):
+    def staged(threshold: str) -> Counter:
+        with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            build = MartBuild(Warehouse.scratch(spark, str(samples / "sf0.001")), DEFAULTS)
+            return bag(build.publish_staging(DEFAULTS.billing_start))
+
+    assert staged("10m") == staged("-1")
