@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.billing.mart import CARD_KEY, revenue_tests
 from ledgerloom.functions.amounts import total
-from ledgerloom.functions.codes import sql_in
+from ledgerloom.functions.codes import sql_in, sql_text
 from ledgerloom.functions.dates import month_of
 from ledgerloom.functions.predicates import present
 from ledgerloom.operators.conform import union_batches
@@ -80,27 +80,33 @@ def near_misses(revenue: DataFrame, cards: DataFrame) -> DataFrame:
     )
 
 
-def rate_outliers(lines: DataFrame, tolerance_percent: int = 10) -> DataFrame:
-    """The lines whose exchange rate is far from their currency's most used one of that month.
+def rate_outliers(lines: DataFrame, local_currency: str, tolerance_percent: int = 10) -> DataFrame:
+    """The lines whose exchange rate distorts the mart's unit price, with the `reason`.
 
-    The mart takes a missing rate as 1 and a zero rate at face value, so either distorts the unit price.
+    A rate is `missing` on a line in a foreign currency, which the mart then takes as local money. It is
+    `not positive`, or `implausible` if it is far from the median of its currency's real rates of that month.
     """
-    keys = ["currency", "month_start"]
+    keys = ["money", "month_start"]
     rated = lines.where("cancelled IS NULL").withColumns(
-        {"month_start": month_of("billing_date"), "applied_rate": F.expr("coalesce(exchange_rate, 1)")}
+        {"money": F.expr("nullif(upper(trim(currency)), '')"), "month_start": month_of("billing_date")}
     )
+    same_month = f"PARTITION BY {', '.join(keys)}"
+    from_middle = f"2 * sum(count) OVER ({same_month} ORDER BY exchange_rate) >= sum(count) OVER ({same_month})"
     usual = (
-        rated.where("applied_rate > 0")
-        .groupBy(*keys, "applied_rate")
+        rated.where("exchange_rate > 0")
+        .groupBy(*keys, "exchange_rate")
         .count()
+        .withColumn("from_middle", F.expr(from_middle))
         .groupBy(*keys)
-        .agg(F.expr("max(struct(count, applied_rate)).applied_rate AS usual_rate"))
-    )
-    # Written to be false without a usual rate, which keeps the join a left one that streams the lines.
-    is_far = F.expr(f"abs(applied_rate - usual_rate) * 100 > usual_rate * {tolerance_percent}").eqNullSafe(True)
-    return lookup(rated, usual, keys).where(is_far).select(
-        "company", "billing_doc", "billing_date", "material", "currency", "unit_price", "exchange_rate", "usual_rate"
+        .agg(F.expr("min(exchange_rate) FILTER (WHERE from_middle) AS usual_rate"))
     )
+    reason = f"""
+        CASE WHEN exchange_rate IS NULL AND money != {sql_text(local_currency)} THEN 'missing'
+             WHEN exchange_rate <= 0 THEN 'not positive'
+             WHEN abs(exchange_rate - usual_rate) * 100 > usual_rate * {tolerance_percent} THEN 'implausible' END
+    """
+    shown = ["company", "billing_doc", "billing_date", "material", "currency", "unit_price", "exchange_rate"]
+    return lookup(rated, usual, keys).select(*shown, "usual_rate", F.expr(reason).alias("reason")).where(present("reason"))
 
 
 def undeclared_key_accounts(

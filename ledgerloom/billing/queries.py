@@ -122,7 +122,7 @@ def master_key_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exchange_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoice lines with a zero, missing or implausible exchange rate."""
-    return checks.rate_outliers(Inputs(spark, data_dir)["billing_lines"])
+    return checks.rate_outliers(Inputs(spark, data_dir)["billing_lines"], DEFAULTS.local_currency)
 
 
 def undeclared_key_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,17 @@
 WITH rated AS (
-    SELECT *, date_trunc('month', billing_date) AS month_start, coalesce(exchange_rate, 1) AS applied_rate
+    SELECT *, nullif(upper(trim(currency, ' ')), '') AS money, date_trunc('month', billing_date) AS month_start
     FROM billing_lines
     WHERE cancelled IS NULL
-),
-usual AS (
-    SELECT currency, month_start, applied_rate AS usual_rate
+), usual AS (
+    SELECT money, month_start, quantile_disc(exchange_rate, 0.5) AS usual_rate
     FROM rated
-    WHERE applied_rate > 0
-    GROUP BY currency, month_start, applied_rate
-    QUALIFY 1 = row_number() OVER (PARTITION BY currency, month_start ORDER BY count(*) DESC, applied_rate DESC)
+    WHERE exchange_rate > 0
+    GROUP BY ALL
 )
-SELECT company, billing_doc, billing_date, material, currency, unit_price, exchange_rate, usual_rate
+SELECT company, billing_doc, billing_date, material, currency, unit_price, exchange_rate, usual_rate,
+       CASE WHEN exchange_rate IS NULL AND money <> 'VND' THEN 'missing'
+            WHEN exchange_rate <= 0 THEN 'not positive'
+            WHEN exchange_rate NOT BETWEEN 0.9 * usual_rate AND 1.1 * usual_rate THEN 'implausible' END AS reason
 FROM rated
-JOIN usual USING (currency, month_start)
-WHERE applied_rate NOT BETWEEN 0.9 * usual_rate AND 1.1 * usual_rate
+LEFT JOIN usual USING (money, month_start)
+WHERE reason IS NOT NULL

@@ -1,9 +1,12 @@
 """Checks that find lost, doubled and one-sided postings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import as_total, total
+from ledgerloom.functions.codes import sql_constant
 from ledgerloom.functions.dates import month_of
 from ledgerloom.functions.predicates import has_prefix, present
 from ledgerloom.operators.balances import debit_and_credit
@@ -33,25 +36,33 @@ def unbalanced_documents(lines: DataFrame) -> DataFrame:
     )
 
 
-def number_gaps(lines: DataFrame, range_digits: int = 2) -> DataFrame:
+def number_gaps(lines: DataFrame, range_starts: Sequence[int]) -> DataFrame:
     """The runs of document numbers that the ledger lacks, with the posting dates on either side.
 
-    The source numbers documents consecutively within a range, which their length and first digits
-    name. The dates tell which days to pull again.
+    A number is a `series`, often empty, followed by digits. The source counts on within a series until
+    one of `range_starts`. The dates tell which days to pull again. Numbers that end in no digit, or in
+    more than 38, cannot be checked: one further row counts them in `unchecked_count`.
     """
-    documents = (
-        lines.where(F.col("document_number").rlike(r"\A[0-9]{1,18}\z"))
-        .groupBy(
-            F.rpad(F.substring("document_number", 1, range_digits), F.length("document_number"), "#").alias("range"),
-            F.col("document_number").try_cast("bigint").alias("number"),
-        )
+    starts = sql_constant(sorted({0, *range_starts}), "array<decimal(38,0)>")
+    documents = materialize(
+        lines.where(present("document_number"))
+        .groupBy("document_number")
         .agg(F.min("posting_date").alias("posting_date"))
+        .withColumn("series", F.expr("trim(TRAILING '0123456789' FROM document_number)"))
+        .selectExpr("series", "try_cast(substr(document_number, length(series) + 1) AS DECIMAL(38,0)) AS number", "posting_date")
     )
-    return (
-        with_previous(documents, ["range"], ["number", "posting_date"])
-        .where("number > previous.number + 1")
+    numbered = (
+        documents.where(present("number"))
+        .groupBy("series", "number")
+        .agg(F.min("posting_date").alias("posting_date"))
+        .withColumn("range_start", F.expr(f"array_max(filter({starts}, start -> start <= number))"))
+    )
+    gaps = (
+        with_previous(numbered, ["series", "range_start"], ["number", "posting_date"])
+        .where("number - previous.number > 1")
         .selectExpr(
-            "range AS number_range",
+            "series",
+            "range_start",
             "previous.number + 1 AS first_missing",
             "number - 1 AS last_missing",
             "number - previous.number - 1 AS missing_count",
@@ -59,6 +70,7 @@ def number_gaps(lines: DataFrame, range_digits: int = 2) -> DataFrame:
             "posting_date AS posted_after",
         )
     )
+    return union_batches(gaps, documents.selectExpr("count_if(number IS NULL) AS unchecked_count").where("unchecked_count > 0"))
 
 
 def billing_reconciliation(lines: DataFrame, billing: DataFrame) -> DataFrame:

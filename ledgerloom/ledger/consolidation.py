@@ -33,8 +33,8 @@ class Group:
 
     companies: Sequence[str]
     difference_account: str = "336"
-    cost_of_sales_account: str = "632"
-    inventory_account: str = "156"
+    cost_of_sales_account: str = "63210001"
+    inventory_account: str = "15610001"
 
     def trades_with(self, party: str) -> Column:
         """Whether the customer or vendor in column `party` is another company of the group."""
@@ -94,7 +94,8 @@ def unrealised_margins(postings: DataFrame, billing: DataFrame, group: Group) ->
     """The monthly change, as `amount`, of the profit that sits in goods bought within the group.
 
     A company is taken to sell goods from the group first. What it has bought of a material and not yet
-    billed on is in stock, and carries the average margin that the sellers booked on that material.
+    billed on is in stock, and carries the average margin that the sellers booked on that material. Stock
+    never falls below zero, so a sale of other goods does not use up a later purchase.
     """
     sold_within = group.trades_with("customer")
     shipped = billing.where("cancelled IS NULL").withColumn("month_start", month_of("billing_date"))
@@ -108,12 +109,14 @@ def unrealised_margins(postings: DataFrame, billing: DataFrame, group: Group) ->
     )
     measures = ("bought", "sold", "margin")
     so_far = Window.partitionBy("holder", "material").orderBy("month_start")
-    share_held = "IF(bought > 0, least(greatest(1 - sold / bought, 0), 1), 0)"
+    surplus = F.col("bought") - F.col("sold")
+    share_held = "IF(bought > 0, least(stock / bought, 1), 0)"
     return (
         flows.where(present("material"))
         .groupBy("holder", "material", "month_start")
         .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures))
         .withColumns({name: F.sum(name).over(so_far).cast("double") for name in measures})
+        .withColumn("stock", surplus - F.least(F.min(surplus).over(so_far), F.lit(0)))
         .withColumn("held", as_total(F.expr(f"greatest(margin, 0) * {share_held}")))
         .select("month_start", (F.col("held") - F.lag("held", default=0).over(so_far)).alias("amount"))
     )

@@ -1,6 +1,8 @@
 """Ready-made ledger queries. Each reads the tables in `data_dir`; those that publish use scratch space."""
 
 import uuid
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +18,9 @@ from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.payloads import STATEMENT
 from ledgerloom.warehouse import Warehouse
 
+# Two runs in one month, and one after a month without any.
+CATCH_UP_DATES = (date(2024, 2, 10), date(2024, 2, 25), date(2024, 4, 25))
+
 
 def gl_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ledger after its last 60 days were reloaded from landed extracts."""
@@ -91,6 +96,14 @@ def ledger_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse["trial_balance"].read_between(DEFAULTS.history_start).drop("balance_id")
 
 
+def ledger_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trial balance after three runs of the ledger job, the last of which catches up on a missed month."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    for run_date in CATCH_UP_DATES:
+        plan.refresh_books(warehouse, replace(DEFAULTS, run_date=run_date))
+    return warehouse["trial_balance"].read_between(DEFAULTS.history_start).drop("balance_id")
+
+
 def account_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly debit and credit per company and account in period order, flagging unlisted ones."""
     inputs = Inputs(spark, data_dir)
@@ -167,13 +180,22 @@ def related_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return credit.related_parties(inputs["gl_lines"], inputs["billing_lines"], inputs["customer_master"])
 
 
+def _all_statements(inputs: Inputs) -> DataFrame:
+    months = DEFAULTS.history_start, DEFAULTS.current_month
+    requests = requests_by_month(inputs.spark, STATEMENT, DEFAULTS.statement_companies, *months)
+    answers = ArchiveSource(inputs["erp_pages"], skip_broken=True).answer(STATEMENT, requests, {})
+    return statement.statements(requests, answers)
+
+
 def statement_subtotal_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subtotals of all profit-and-loss statements in the history that do not add up."""
-    requests = requests_by_month(
-        spark, STATEMENT, DEFAULTS.statement_companies, DEFAULTS.history_start, DEFAULTS.current_month
-    )
-    answers = ArchiveSource(Inputs(spark, data_dir)["erp_pages"], skip_broken=True).answer(STATEMENT, requests, {})
-    return statement.subtotal_breaks(statement.statements(requests, answers))
+    return statement.subtotal_breaks(_all_statements(Inputs(spark, data_dir)))
+
+
+def statement_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of all profit-and-loss statements in the history against the postings behind them."""
+    inputs, months = Inputs(spark, data_dir), (DEFAULTS.history_start, DEFAULTS.current_month)
+    return statement.ledger_reconciliation(_all_statements(inputs), inputs["gl_lines"], *months)
 
 
 def profit_center_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,7 +226,7 @@ def unbalanced_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of document numbers that are missing from the ledger, as after a lost extract."""
-    return audit.number_gaps(Inputs(spark, data_dir)["gl_lines"])
+    return audit.number_gaps(Inputs(spark, data_dir)["gl_lines"], DEFAULTS.number_range_starts)
 
 
 def billing_ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,19 @@
-SELECT number_range, lag(number) OVER numbering + 1 AS first_missing, number - 1 AS last_missing,
+WITH documents AS (
+    SELECT document_number, regexp_replace(document_number, '[0-9]+$', '') AS series, posting_date,
+           try_cast(regexp_extract(document_number, '[0-9]+$') AS DECIMAL(38, 0)) AS number
+    FROM gl_lines
+)
+SELECT series, range_start, lag(number) OVER numbering + 1 AS first_missing, number - 1 AS last_missing,
        last_missing - first_missing + 1 AS missing_count, lag(posted) OVER numbering AS posted_before,
        posted AS posted_after
 FROM (
-    SELECT document_number[:2] || repeat('#', length(document_number) - 2) AS number_range,
-           try_cast(document_number AS BIGINT) AS number, min(posting_date) AS posted
-    FROM gl_lines
-    WHERE regexp_full_match(document_number, '[0-9]{1,18}')
+    SELECT series, number, if(number < 1000000000, 0, least(number - number % 100000000, 9900000000)) AS range_start,
+           min(posting_date) AS posted
+    FROM documents
+    WHERE number IS NOT NULL
     GROUP BY ALL
 )
-WINDOW numbering AS (PARTITION BY number_range ORDER BY number)
+WINDOW numbering AS (PARTITION BY series, range_start ORDER BY number)
 QUALIFY missing_count > 0
+UNION ALL BY NAME
+SELECT count(DISTINCT document_number) AS unchecked_count FROM documents WHERE number IS NULL HAVING unchecked_count > 0

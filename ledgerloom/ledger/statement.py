@@ -1,13 +1,15 @@
 """Profit-and-loss statements, which the source computes and sends as label and value records."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
-from ledgerloom.functions.amounts import or_zero, total
-from ledgerloom.functions.codes import strip_leading_zeros
+from ledgerloom.functions.amounts import as_total, or_zero, total
+from ledgerloom.functions.codes import map_lookup, strip_leading_zeros
 from ledgerloom.functions.dates import month_of
-from ledgerloom.functions.predicates import has_prefix
+from ledgerloom.functions.predicates import has_prefix, in_months
 from ledgerloom.operators.aggregates import pivot_last, year_to_date
 from ledgerloom.operators.conform import align_by_name, union_batches
 from ledgerloom.operators.ordering import running_sums
@@ -29,6 +31,21 @@ SUBTOTALS = {
     "profit_after_tax": "profit_before_tax - current_tax - deferred_tax",
 }
 
+# The statement line that each class of accounts adds up to.
+LINE_OF_ACCOUNTS = {
+    "511": "gross_revenue",
+    "515": "financial_income",
+    "521": "deductions",
+    "632": "cost_of_sales",
+    "635": "financial_expense",
+    "641": "selling_expense",
+    "642": "admin_expense",
+    "711": "other_income",
+    "811": "other_expense",
+    "821": "profit_tax",
+}
+INCOME_LINES = ("gross_revenue", "financial_income", "other_income")
+
 KEYS = ["company", "month_start"]
 
 
@@ -69,6 +86,32 @@ def subtotal_breaks(wide: DataFrame) -> DataFrame:
     )
 
 
+def ledger_reconciliation(wide: DataFrame, lines: DataFrame, first: date, last: date) -> DataFrame:
+    """Each line of the statements of `first` through `last` against the unreversed postings on its accounts.
+
+    The profit tax is stated in two parts. A line that a statement lacks is `not_stated`.
+    """
+    stated = {name: name for name in LINE_OF_ACCOUNTS.values()}
+    stated["profit_tax"] = "coalesce(current_tax + deferred_tax, current_tax, deferred_tax)"
+    pairs = ", ".join(f"'{name}', CAST({amount} AS DECIMAL(38,2))" for name, amount in stated.items())
+    line_name = map_lookup(LINE_OF_ACCOUNTS, F.substring("gl_account", 1, 3), None).alias("line_name")
+    posted = (
+        lines.where(has_prefix("gl_account", *LINE_OF_ACCOUNTS) & in_months("posting_date", first, last))
+        .where("reversed_with IS NULL")
+        .groupBy("company", month_of("posting_date").alias("month_start"), line_name)
+        .agg(F.sum("amount").alias("net"))
+    )
+    signed = F.when(F.col("line_name").isin(*INCOME_LINES), -F.col("net")).otherwise(F.col("net"))
+    outcome = "CASE WHEN difference IS NULL THEN 'not_stated' WHEN difference = 0 THEN 'equal' ELSE 'differs' END"
+    return (
+        wide.selectExpr(*KEYS, f"stack({len(stated)}, {pairs}) AS (line_name, stated_amount)")
+        .join(posted, [*KEYS, "line_name"], "left")
+        .select(*KEYS, "line_name", "stated_amount", as_total(or_zero(signed)).alias("ledger_amount"))
+        .withColumn("difference", F.expr("stated_amount - ledger_amount"))
+        .withColumn("outcome", F.expr(outcome))
+    )
+
+
 def profit_center_results(lines: DataFrame, billing: DataFrame) -> DataFrame:
     """Monthly income, expense, profit and billed sales per company and profit centre.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerloom import schemas
 from ledgerloom.functions.amounts import total
 from ledgerloom.functions.predicates import has_prefix, in_months, is_other_party, present
-from ledgerloom.ledger.trial import listed_accounts
+from ledgerloom.ledger.trial import KEYS, listed_accounts
 from ledgerloom.operators.balances import closing_nets, monthly_movements, roll_forward
 from ledgerloom.operators.conform import align_by_name, union_batches
 from ledgerloom.periods import month_end, month_start
@@ -56,6 +56,18 @@ def payable_balances(lines: DataFrame, first: date, last: date) -> DataFrame:
     return roll_forward(monthly_movements(postings, VENDOR_KEYS), None, VENDOR_KEYS, first, last)
 
 
+def payable_remainders(lines: DataFrame, closings: DataFrame, first: date, last: date) -> DataFrame:
+    """Flat monthly balances of the part of each payable account's stored `net` that no supplier opens `first` with."""
+    earlier = payable_postings(lines).where(F.col("posting_date") < first)
+    explained = earlier.groupBy(*KEYS).agg(total("amount").alias("explained"))
+    remainders = (
+        closings.where(has_prefix("gl_account", PAYABLE_ACCOUNTS))
+        .join(explained, KEYS, "left")
+        .selectExpr(*KEYS, "net - coalesce(explained, 0) AS net")
+    )
+    return roll_forward(monthly_movements(lines.limit(0), KEYS), remainders, KEYS, first, last)
+
+
 def is_debtor() -> Column:
     """Whether a balance row closes in debit."""
     return F.col("closing_debit") > 0

@@ -117,6 +117,9 @@ RECEIVABLE_BALANCES = columns(
     company=TEXT, customer=TEXT, gl_account=TEXT, **dict.fromkeys(BALANCE_MEASURES, TOTAL), month_start=DATE
 )
 
+# The months that the runs so far have merged into the trial balance and rolled receivables through.
+LEDGER_PROGRESS = columns(merged_from=DATE, computed_through=DATE)
+
 STATEMENT_AMOUNTS = columns(
     gross_revenue=MONEY, deductions=MONEY, net_revenue=MONEY, cost_of_sales=MONEY, gross_profit=MONEY,
     financial_income=MONEY, financial_expense=MONEY, interest_expense=MONEY, other_financial_expense=MONEY,

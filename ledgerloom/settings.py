@@ -41,7 +41,13 @@ class FeedFolder:
 
 @dataclass(frozen=True)
 class Settings:
-    """Parameters of one run. Every window derives from `run_date`; nothing reads the clock."""
+    """Parameters of one run. Every window derives from `run_date`; nothing reads the clock.
+
+    Receivables continue from what earlier runs computed. On a first run they start from the stored month
+    `receivables_anchor`, by default the open month; `check_anchor` refuses one that the stored balances skip.
+    They reach the trial balance from `merge_start`, by default the first month that any run has merged.
+    Each of `number_range_starts` is a document number at which the source begins a new range.
+    """
 
     run_date: date
     history_start: date = date(2022, 1, 1)
@@ -49,6 +55,9 @@ class Settings:
     lookback_days: int = 60
     mart_lookback_days: int = 30
     closing_days: int = 20
+    receivables_anchor: date | None = None
+    check_anchor: bool = True
+    merge_start: date | None = None
     statement_days: int = 10
     companies: tuple[str, ...] = ("1000", "1100", "1300", "2000", "3000", "4000", "5000", "6000")
     statement_companies: tuple[str, ...] = ("1000", "1100", "2000", "3000", "4000", "5000", "6000")
@@ -56,12 +65,14 @@ class Settings:
     account_bounds: tuple[tuple[int, int], ...] = ((0, 49_999_999), (50_000_000, 91_111_040_000))
     target_years: tuple[int, ...] = (2023, 2024)
     personnel_month: date = date(2023, 7, 1)
+    number_range_starts: tuple[int, ...] = tuple(range(10**9, 10**10, 10**8))
+    local_currency: str = "VND"
     currency_factors: Mapping[str, int] = field(default_factory=lambda: {"USD": 10})
     workbook_folders: tuple[FeedFolder, ...] = ()
 
     def __post_init__(self) -> None:
-        for name in ("history_start", "personnel_month"):
-            if getattr(self, name).day != 1:
+        for name in ("history_start", "personnel_month", "receivables_anchor", "merge_start"):
+            if getattr(self, name) and getattr(self, name).day != 1:
                 raise ValueError(f"{name} must be the first day of a month")
         if self.run_date < self.history_start:
             raise ValueError("run_date lies before history_start")
@@ -122,5 +133,5 @@ class Settings:
         return self.next_month, date(self.next_month.year, 12, 1)
 
 
-# The ready-made queries report as of this date. Jobs take their own `Settings`.
-DEFAULTS = Settings(run_date=date(2024, 2, 10))
+# The ready-made queries report as of this date, from whatever is stored. Jobs take their own `Settings`.
+DEFAULTS = Settings(run_date=date(2024, 2, 10), check_anchor=False)

@@ -52,6 +52,7 @@ TABLES = {
         by_month("month_start"),
         lambda inputs: inputs.balances("receivable"),
     ),
+    "ledger_progress": TableSpec(schemas.LEDGER_PROGRESS),
     "personnel_cost": TableSpec(columns(schemas.PERSONNEL_COST, report_month=DATE), by_month("report_month")),
     # Billing
     "billing_lines": TableSpec(

@@ -3,6 +3,7 @@
 from collections import Counter
 from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom import Settings, Warehouse, schemas
@@ -80,6 +81,36 @@ def test_receivables_roll_forward_and_only_debtors_reach_the_trial_balance(wareh
     assert warehouse["trial_balance"].read().count() == 3
 
 
+@pytest.fixture
+def one_debtor(warehouse_of):
+    """A customer who closes January at 50 and then buys every month. The stored row for April is stale."""
+    stored = {"book": "receivable", "company": "1000", "customer": "A", "gl_account": "131"}
+    return warehouse_of(
+        gl_accounts=[{"entry_id": 1, "gl_account": "131"}],
+        stored_balances=[
+            {**stored, "balance_id": 1, "month_start": "2024-01-01", "debit": 50, "closing_debit": 50},
+            {**stored, "balance_id": 2, "month_start": "2024-04-01", "closing_debit": 999},
+        ],
+        gl_lines=[line(f"2024-0{month}-05", "131", month, customer="A") for month in (2, 3, 4)],
+    )
+
+
+def test_later_runs_keep_merged_months_and_catch_up_on_a_missed_one(spark, one_debtor):
+    found = queries.ledger_catch_up(spark, one_debtor.inputs.folder).where("month_start >= '2024-01-01'")
+    assert bag(found, F.month("month_start"), "debit", "closing_debit") == Counter(
+        [(1, 50, 50), (2, 2, 52), (3, 3, 55), (4, 4, 59), (5, 0, 59)]
+    )
+
+
+def test_a_first_run_refuses_a_missing_anchor_unless_told_where_to_catch_up_from(one_debtor):
+    settings = Settings(day("2024-03-25"), history_start=day("2024-01-01"))
+    with pytest.raises(ValueError, match="catch up from 2024-01-01"):
+        ledger.rebuild_balances(one_debtor, settings)
+    for _ in range(2):
+        ledger.rebuild_balances(one_debtor, replace(settings, receivables_anchor=day("2024-01-01")))
+        assert bag(one_debtor["trial_balance"].read(), "closing_debit") == Counter([50, 52, 55, 59])
+
+
 def test_stale_future_balances_stay_unless_cleared(warehouse_of):
     warehouse = warehouse_of(stored_balances=[{"balance_id": 1, "book": "receivable", "month_start": "2024-04-01"}])
     for clear_later, rows_left in [(False, 1), (True, 0)]:
@@ -133,30 +164,34 @@ def test_a_broken_statement_pull_is_passed_over_and_quarantined(warehouse_of):
 
 
 def test_consolidation_leaves_only_business_with_outsiders(spark, data_dir):
-    """1000 sells ten pieces that cost 60 to 1100 for 100. 1100 books 90 of that, and sells four on for 70."""
+    """1000 sells ten pieces that cost 60 to 1100 for 100. 1100 books 90 of that, and sells four on for 70.
+
+    The fifty pieces that 1100 billed long before came from elsewhere, and do not use up this purchase.
+    """
     inside, outside = {"customer": "1100", "material": "M"}, {"customer": "X", "material": "M"}
     folder = data_dir(
         gl_lines=[
             line("2024-01-05", "1311", 100, **inside),
             line("2024-01-05", "5111", -100, **inside),
-            line("2024-01-05", "632", 60, **inside),
-            line("2024-01-05", "156", -60),
-            line("2024-01-06", "156", 100, "1100"),
+            line("2024-01-05", "63210001", 60, **inside),
+            line("2024-01-05", "15610001", -60),
+            line("2024-01-06", "15610001", 100, "1100"),
             line("2024-01-06", "3311", -90, "1100", vendor="1000"),
             line("2024-01-06", "111", -10, "1100"),
             line("2024-02-01", "1311", 70, "1100", **outside),
             line("2024-02-01", "5111", -70, "1100", **outside),
-            line("2024-02-01", "632", 40, "1100", **outside),
-            line("2024-02-01", "156", -40, "1100"),
+            line("2024-02-01", "63210001", 40, "1100", **outside),
+            line("2024-02-01", "15610001", -40, "1100"),
         ],
         billing_lines=[
+            {"company": "1100", "billing_date": "2022-01-10", "quantity": 50, **outside},
             {"company": "1000", "billing_date": "2024-01-05", "quantity": 10, **inside},
             {"company": "1100", "billing_date": "2024-02-01", "quantity": 4, **outside},
         ],
     )
     february = queries.group_consolidation(spark, folder).where("month_start = '2024-02-01'").collect()
     closing = {row.gl_account: row.closing_debit - row.closing_credit for row in february}
-    assert closing == {"1311": 70, "5111": -70, "632": 24, "156": -24, "3311": 0, "336": 10, "111": -10}
+    assert closing == {"1311": 70, "5111": -70, "63210001": 24, "15610001": -24, "3311": 0, "336": 10, "111": -10}
 
 
 def test_every_kind_of_elimination_balances_in_every_month(spark, any_dir):
