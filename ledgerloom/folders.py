@@ -17,7 +17,6 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._hadoop_path(location)
-        self._escaped = escape_glob(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
@@ -26,10 +25,8 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among those matching a glob pattern, without fetching the others."""
-        matches = self._files.globStatus(self._hadoop_path(self._escaped, pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._hadoop_path(self._path, name))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self._path, name))

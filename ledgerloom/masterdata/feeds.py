@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.codes import map_lookup, path_basename, sql_in
+from ledgerloom.functions.predicates import all_of
 from ledgerloom.masterdata.layouts import Layout
 from ledgerloom.operators.aggregates import compare_multisets
 from ledgerloom.operators.execution import materialize, spread, task_count
@@ -55,8 +56,23 @@ def feed_files(files: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     )
 
 
+def _has_codes_of(feeds: DataFrame) -> Column:
+    """A filter that every file of `feeds` passes, and by which Parquet skips the contents of other scopes.
+
+    It lists the owners, channels and divisions among the feeds, which the organisation keeps few.
+    """
+    whole_kinds = F.expr("collect_set(feed_kind) FILTER (WHERE feed = feed_kind)")
+    codes = (F.collect_set(F.struct(name)) for name in FEED_COLUMNS)
+    unscoped, *used = feeds.select(whole_kinds, *codes).first()
+    tests = (
+        F.expr(f"{sql_in(name, (code for (code,) in values))} OR ({name} IS NULL AND {(None,) in values})")
+        for name, values in zip(FEED_COLUMNS, used)
+    )
+    return F.expr(sql_in("feed_kind", unscoped)) | all_of(tests)
+
+
 def read_feeds(files: DataFrame, layouts: Sequence[Layout], only: DataFrame | None = None) -> DataFrame:
-    """The sheet rows of the data tab of each file, or just of those whose `feed` is in `only`.
+    """The sheet rows of the data tab of each file, or just of the feeds that `only` lists with their scopes.
 
     A feed's files lie together and one feed may hold most of them. Moving a file costs far less than
     decoding it, so the chosen ones are dealt out to all tasks again.
@@ -64,7 +80,8 @@ def read_feeds(files: DataFrame, layouts: Sequence[Layout], only: DataFrame | No
     wanted = feed_files(files, layouts).select("file_path", "feed", *FEED_COLUMNS, "tab", "file_bytes")
     if only is None:
         return read_sheets(spread(wanted, "file_path"))
-    return read_sheets(wanted.join(only, "feed", "semi").repartition(task_count(wanted), "file_path"))
+    due = wanted.where(_has_codes_of(only)).join(only, "feed", "semi")
+    return read_sheets(due.repartition(task_count(wanted), "file_path"))
 
 
 @dataclass(frozen=True)

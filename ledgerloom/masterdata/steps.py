@@ -14,7 +14,7 @@ from ledgerloom.operators.execution import materialize
 from ledgerloom.plans import master_data as plan
 from ledgerloom.settings import DEFAULTS
 from ledgerloom.sources.inputs import Inputs
-from ledgerloom.sources.workbooks import data_rows
+from ledgerloom.sources.workbooks import data_rows, unreadable_files
 from ledgerloom.warehouse import Warehouse
 
 ROW = ("file_path", "sheet_row")
@@ -82,16 +82,24 @@ def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.union_batches(Inputs(spark, data_dir)["sales_targets"], uploaded)
 
 
+def _replacement(warehouse: Warehouse, layout: Layout) -> DataFrame:
+    """The rows of every feed of one kind. A feed with an unreadable file is reported, and gives its stored rows."""
+    sheet_rows = materialize(feeds.read_feeds(warehouse.inputs["workbook_files"], [layout]))
+    warehouse["unreadable_files"].overwrite(unreadable_files(sheet_rows))
+    failed = materialize(sheet_rows.where("damage IS NOT NULL").select("feed", *feeds.FEED_COLUMNS).distinct())
+    kept = warehouse[layout.table].read().join(failed, layout.in_scope(DEFAULTS.target_years), "semi")
+    return conform.union_batches(kept, layout.read(sheet_rows).join(failed, "feed", "anti"))
+
+
 def replace_where(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The targets after the current year's were replaced, for all companies, with those in the workbooks."""
-    table = Warehouse.scratch(spark, data_dir)[TARGETS.table]
-    this_year = in_years("period_date", [DEFAULTS.run_date.year])
-    table.replace_where(_rows(spark, data_dir, TARGETS).where(this_year), this_year)
-    return table.read().drop("loaded_by")
+    """The targets after the current year's were replaced with those in the workbooks; a damaged feed keeps its own."""
+    warehouse, this_year = Warehouse.scratch(spark, data_dir), in_years("period_date", [DEFAULTS.run_date.year])
+    warehouse[TARGETS.table].replace_where(_replacement(warehouse, TARGETS).where(this_year), this_year)
+    return warehouse[TARGETS.table].read().drop("loaded_by")
 
 
 def truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer cards after all of them were replaced with the rows of the readable workbooks."""
-    table = Warehouse.scratch(spark, data_dir)[CUSTOMERS.table]
-    table.overwrite(_rows(spark, data_dir, CUSTOMERS))
-    return table.read().drop("loaded_by")
+    """The customer cards after all were replaced with those in the workbooks; a damaged feed keeps its own."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    warehouse[CUSTOMERS.table].overwrite(_replacement(warehouse, CUSTOMERS))
+    return warehouse[CUSTOMERS.table].read().drop("loaded_by")

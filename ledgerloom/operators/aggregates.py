@@ -57,3 +57,9 @@ def compare_multisets(before: DataFrame, after: DataFrame) -> DataFrame:
     return sides.groupBy(*before.columns).agg(
         F.expr("count_if(NOT is_after) AS copies_before"), F.expr("count_if(is_after) AS copies_after")
     )
+
+
+def fold_by_key(rows: DataFrame, **folds: str) -> DataFrame:
+    """One row per key. `folds` gives `sum`, `min` or `max` for each column that is not part of the key."""
+    keys = [name for name in rows.columns if name not in folds]
+    return rows.groupBy(*keys).agg(*(F.expr(f"{how}({name}) AS {name}") for name, how in folds.items()))

@@ -46,8 +46,11 @@ def per_head_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new report table after the plan of all months was appended to it, ahead of any actuals."""
+    """A report table that holds the plan of past months, after that of all other months was appended to it."""
     warehouse = Warehouse.scratch(spark, data_dir)
     table, planned = warehouse["personnel_cost"], cost.planned_costs(warehouse.inputs["staff_lines"])
-    table.append(planned.withColumn("report_month", month_of("month_start")))
+    rows = planned.withColumn("report_month", month_of("month_start"))
+    is_past = (rows.report_month < DEFAULTS.current_month).eqNullSafe(True)
+    table.overwrite(rows.where(is_past))
+    table.append(rows.where(~is_past))
     return table.read().select(*planned.columns, "report_month")

@@ -10,6 +10,7 @@ A table has one writer at a time. A load that another has overtaken fails instea
 
 import json
 import uuid
+from bisect import bisect
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -56,9 +57,9 @@ def by_month(column: str) -> Partitioning:
     return Partitioning(f"trunc({column}, 'month')", "date", column, month_start)
 
 
-def by_hash(column: str, buckets: int = 8) -> Partitioning:
-    """For codes, which make unsafe folder names."""
-    return Partitioning(f"pmod(hash({column}), {buckets})")
+def by_hash(*expressions: str, buckets: int = 4096) -> Partitioning:
+    """For codes, which make unsafe folder names. A few hundred combinations of them rarely share a bucket."""
+    return Partitioning(f"pmod(hash({', '.join(expressions)}), {buckets})")
 
 
 @dataclass(frozen=True)
@@ -83,11 +84,18 @@ class Version:
         return batch is not None and self.last_batches.get(batch.stream, -1) >= batch.number
 
 
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 class Table:
     """A partitioned Parquet table at `location`.
 
     `history` holds the rows that the table starts with. They stay where they are, and each of their
     partitions is read from there until a load replaces it, so taking over a large table copies nothing.
+
+    With `fold`, appended rows are changes that update their keys: readers see them folded into one row
+    per key, and `compact` stores them so. A batch then costs what it holds, however large the table is.
     """
 
     def __init__(
@@ -97,12 +105,14 @@ class Table:
         schema: T.StructType,
         partitioning: Partitioning = UNPARTITIONED,
         history: DataFrame | None = None,
+        fold: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark = spark
         self.location = str(location).rstrip("/")
         self.schema = schema
         self.partitioning = partitioning
         self.history = None if history is None else align_by_name(history, schema)
+        self._fold = (lambda rows: align_by_name(fold(align_by_name(rows, schema)), schema)) if fold else lambda rows: rows
         self._versions = Folder(spark, f"{self.location}/versions")
 
     def read(self) -> DataFrame:
@@ -121,6 +131,10 @@ class Table:
         """The rows of the named partitions."""
         return self._rows(self._current(), partitions).where(self.partitioning.holds(partitions))
 
+    def is_new(self) -> bool:
+        """Whether the table has neither a history nor any loaded rows. No job runs to find out."""
+        return self._is_new(self._current())
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Names of the partitions that `rows` fall in; the calendar or the bucket count bounds them."""
         values = rows.selectExpr(f"{self.partitioning.sql} AS part").distinct().selectExpr("string(part)")
@@ -130,7 +144,7 @@ class Table:
         """Add rows. A `batch` that the table already holds is not added again."""
         version = self._current()
         if not version.has(batch):
-            self._commit(version, self._write(rows), batch=batch)
+            self._commit(version, self._write(self._fold(rows)), batch=batch)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -221,19 +235,19 @@ class Table:
         folders = [escape_glob(folder) for folder in self._folders(version, partitions)]
         loaded = self.spark.read.schema(self.schema).parquet(*folders) if folders else None
         if self.history is None or not version.uses_history:
-            return no_rows(self.spark, self.schema) if loaded is None else loaded
+            return no_rows(self.spark, self.schema) if loaded is None else self._fold(loaded)
         kept = self.history.where(~self.partitioning.holds(version.replaced))
-        return kept if loaded is None else kept.unionByName(loaded)
+        return kept if loaded is None else self._fold(kept.unionByName(loaded))
 
     def _write(self, rows: DataFrame, gather: bool | None = None) -> dict[str, str]:
         """Write `rows` as a new load and return that load's name for each partition in it.
 
         `gather` first brings each partition's rows together, though a large one is still split. That is
-        the default for dates, since each task might otherwise write a file for every date.
+        the default for a partitioned table, since each task might otherwise write a file to every partition.
         """
         load = uuid.uuid4().hex
         placed = align_by_name(rows, self.schema).withColumn("part", F.expr(self.partitioning.sql))
-        if gather or (gather is None and self.partitioning.date_column):
+        if gather or (gather is None and self.partitioning != UNPARTITIONED):
             placed = placed.hint("rebalance", "part")
         placed.write.partitionBy("part").parquet(f"{self.location}/loads/{load}")
         return dict.fromkeys(self._partitions_in(load), load)
@@ -250,11 +264,15 @@ class Table:
             uses_history=base.uses_history,
             last_batches=base.last_batches | ({batch.stream: batch.number} if batch else {}),
         )
-        self._versions.create_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
 
     def _current(self) -> Version:
-        name = self._versions.last_name("*.json")
-        return Version(**json.loads(self._versions.read_text(name))) if name else Version()
+        """Versions are numbered without gaps, so a few probes find the last one and none is listed."""
+        beyond = 1
+        while self._versions.has(_version_file(beyond)):
+            beyond *= 2
+        last = bisect(range(beyond), False, beyond // 2 + 1, key=lambda at: not self._versions.has(_version_file(at))) - 1
+        return Version(**json.loads(self._versions.read_text(_version_file(last)))) if last else Version()
 
     def _is_new(self, version: Version) -> bool:
         return self.history is None and not version.loads

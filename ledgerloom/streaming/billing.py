@@ -12,7 +12,7 @@ from ledgerloom.operators.rules import TESTED_CODES
 from ledgerloom.plans.billing import MartBuild
 from ledgerloom.settings import Settings
 from ledgerloom.sinks.table import Batch
-from ledgerloom.streaming.runner import CATCH_UP, Pace, accumulate, start
+from ledgerloom.streaming.runner import CATCH_UP, Pace, start
 from ledgerloom.warehouse import Warehouse
 
 
@@ -35,13 +35,12 @@ def extend_mart(warehouse: Warehouse, settings: Settings, pace: Pace = CATCH_UP)
 def raise_reject_alerts(warehouse: Warehouse, settings: Settings, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep one row in `reject_alerts` per customer, code combination and reason, however often it recurs."""
     build, keys = MartBuild(warehouse, settings), schemas.REJECT_CASE.names
-    folds = {"line_count": "sum", "first_billed": "min", "last_billed": "max"}
 
     def handle(lines: DataFrame, batch: Batch) -> None:
         rejected = build.classify(lines).where("reject_reason IS NOT NULL")
         dates = "billing_date AS first_billed", "billing_date AS last_billed"
         entries = rejected.selectExpr(*keys, "1L AS line_count", *dates)
-        accumulate(warehouse["reject_alerts"], entries, keys, folds, batch)
+        warehouse["reject_alerts"].append(entries, batch)
 
     # A batch is read before `handle` sees it, so unused columns have to be dropped from the stream.
     lines = warehouse.inputs.stream("billing_lines", pace.files_per_batch).select(*TESTED_CODES, "billing_date")

@@ -12,7 +12,7 @@ from ledgerloom.ledger.subledgers import CUSTOMER_KEYS
 from ledgerloom.settings import Settings
 from ledgerloom.sinks.table import Batch
 from ledgerloom.sources.payloads import GL, count_records, pages_of
-from ledgerloom.streaming.runner import CATCH_UP, Pace, accumulate, start
+from ledgerloom.streaming.runner import CATCH_UP, Pace, start
 from ledgerloom.warehouse import Warehouse
 
 
@@ -76,9 +76,4 @@ def track_receivable_positions(warehouse: Warehouse, settings: Settings, pace: P
         "IF(amount > 0, posting_date, NULL) AS last_debit_date",
         "IF(amount < 0, posting_date, NULL) AS last_credit_date",
     )
-    folds = {"balance": "sum", "line_count": "sum", "last_debit_date": "max", "last_credit_date": "max"}
-
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        accumulate(table, rows, CUSTOMER_KEYS, folds, batch)
-
-    return start(warehouse, "receivable_positions", entries, handle, pace)
+    return start(warehouse, "receivable_positions", entries, table.append, pace)

@@ -1,7 +1,8 @@
 """Pairing invoices with their receivable postings while both arrive.
 
 Either side may come months late, so a join of the two streams could never drop state. The documents
-seen so far are kept in a table by month instead, and a batch reads only the months near its own dates.
+seen so far are kept in a table by month instead. A batch scans the months near its own dates once, for
+the rows of its own documents, and works on those alone.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.functions.predicates import has_prefix, present
 from ledgerloom.ledger.audit import DOCUMENT
 from ledgerloom.operators.conform import union_batches
-from ledgerloom.operators.execution import cached
+from ledgerloom.operators.execution import materialize
 from ledgerloom.operators.joins import join_null_safe
 from ledgerloom.settings import RECEIVABLE_ACCOUNTS, Settings
 from ledgerloom.sinks.table import Batch
@@ -26,16 +27,16 @@ def match_invoices(
     seen, matches = warehouse["seen_documents"], warehouse["invoice_matches"]
 
     def handle(documents: DataFrame, batch: Batch) -> None:
-        with cached(documents.distinct()) as arrived:
-            days = arrived.select("day").distinct()
-            reach = days.selectExpr("day", f"explode(sequence(-{within_days}, {within_days})) AS shift")
-            known = seen.read_partitions(seen.partitions_of(reach.selectExpr("day + shift AS day")))
-            new = join_null_safe(arrived, known, seen.schema.names, "anti")
-            # A pair is found when its later side arrives. Matches are stored first: once the documents
-            # are, a replay would no longer see them as new.
-            found = union_batches(_pairs(new, known.unionByName(new), within_days), _pairs(known, new, within_days))
-            matches.append(found, batch)
-            seen.append(new, batch)
+        arrived = materialize(documents.distinct())
+        reach = arrived.select("day").distinct().selectExpr(f"explode(sequence(day - {within_days}, day + {within_days})) AS day")
+        nearby = seen.read_partitions(seen.partitions_of(reach))
+        known = materialize(nearby.join(arrived, DOCUMENT, "semi"))
+        new = materialize(join_null_safe(arrived, known, seen.schema.names, "anti"))
+        # A pair is found when its later side arrives. Matches are stored first: once the documents
+        # are, a replay would no longer see them as new.
+        found = union_batches(_pairs(new, known.unionByName(new), within_days), _pairs(known, new, within_days))
+        matches.append(found, batch)
+        seen.append(new, batch)
 
     invoices = (
         warehouse.inputs.stream("billing_lines", pace.files_per_batch)

@@ -3,12 +3,14 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom import schemas
+from ledgerloom.operators.aggregates import fold_by_key
 from ledgerloom.operators.conform import union_batches
 from ledgerloom.schemas import DATE, LONG, TEXT, columns
 from ledgerloom.session import scratch_folder
@@ -22,6 +24,7 @@ class TableSpec:
     schema: T.StructType
     partitioning: Partitioning = UNPARTITIONED
     history: Callable[[Inputs], DataFrame] | None = None
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
 
 TABLES = {
@@ -65,10 +68,14 @@ TABLES = {
     "billing_mart": TableSpec(schemas.BILLING_MART, by_month("billing_date")),
     # Master data
     "sales_targets": TableSpec(
-        columns(schemas.SALES_TARGETS, loaded_by=TEXT), by_hash("company"), lambda inputs: inputs["sales_targets"]
+        columns(schemas.SALES_TARGETS, loaded_by=TEXT),
+        by_hash("company", "channel", "year(period_date)"),
+        lambda inputs: inputs["sales_targets"],
     ),
     "customer_master": TableSpec(
-        columns(schemas.CUSTOMER_MASTER, loaded_by=TEXT), by_hash("bu"), lambda inputs: inputs["customer_master"]
+        columns(schemas.CUSTOMER_MASTER, loaded_by=TEXT),
+        by_hash("bu", "channel"),
+        lambda inputs: inputs["customer_master"],
     ),
     "material_groups": TableSpec(schemas.MATERIAL_GROUPS),
     "load_state": TableSpec(schemas.LOAD_STATE),
@@ -78,8 +85,13 @@ TABLES = {
     "streamed_gl_pages": TableSpec(schemas.ERP_PAGES, by_day("date_from")),
     "streamed_gl_page_status": TableSpec(schemas.PAGE_STATUS, by_month("date_from")),
     "account_movements": TableSpec(schemas.ACCOUNT_MOVEMENTS),
-    "receivable_positions": TableSpec(schemas.RECEIVABLE_POSITIONS, by_hash("customer")),
-    "reject_alerts": TableSpec(schemas.REJECT_ALERTS),
+    "receivable_positions": TableSpec(
+        schemas.RECEIVABLE_POSITIONS,
+        fold=partial(fold_by_key, balance="sum", line_count="sum", last_debit_date="max", last_credit_date="max"),
+    ),
+    "reject_alerts": TableSpec(
+        schemas.REJECT_ALERTS, fold=partial(fold_by_key, line_count="sum", first_billed="min", last_billed="max")
+    ),
     "rolling_billing": TableSpec(schemas.ROLLING_BILLING),
     "seen_documents": TableSpec(schemas.SEEN_DOCUMENTS, by_month("day")),
     "invoice_matches": TableSpec(schemas.INVOICE_MATCHES),
@@ -106,7 +118,7 @@ class Warehouse:
     def __getitem__(self, name: str) -> Table:
         spec = TABLES[name]
         history = spec.history(self.inputs) if spec.history else None
-        return Table(self.spark, f"{self.location}/{name}", spec.schema, spec.partitioning, history)
+        return Table(self.spark, f"{self.location}/{name}", spec.schema, spec.partitioning, history, spec.fold)
 
     def pages(self, feed: Feed, first: date, last: date) -> DataFrame:
         """The pages of `feed` for the given days: those among the inputs, and those that extraction has landed."""

@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
+from operator import itemgetter
 
 from tests.spreadsheets import read_tabs
 from tests.support import read_input
@@ -66,6 +67,13 @@ class Share:
     def stored(self, kind: str) -> list[tuple]:
         return [tuple(row.values()) for row in read_input(self.folder, TABLES[kind])] if kind in TABLES else []
 
+    def of_every_feed(self, kind: str) -> list[tuple]:
+        """The rows of the feeds without a damaged file, and the stored rows of the others."""
+        scope = itemgetter("scope_owner", "scope_channel", "scope_division")
+        damaged = self.of(kind, sheet=None)
+        kept = [row for row in self.stored(kind) if not all(failed_test(file, row) for file in damaged)]
+        return kept + [typed_row(kind, cells) for file, _, cells in self.rows(kind) if scope(file) not in map(scope, damaged)]
+
     def after_load(self, kind: str) -> list[tuple]:
         loading = self.of(kind, status="loaded")
         kept = [row for row in self.stored(kind) if all(failed_test(file, row) for file in loading)]

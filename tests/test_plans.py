@@ -7,8 +7,8 @@ import pytest
 from ledgerloom import Inputs, Warehouse, catalog, schemas
 from ledgerloom.extracts.reload import well_dated_lines
 from ledgerloom.ledger import subledgers, trial
-from ledgerloom.masterdata.feeds import read_feeds
-from ledgerloom.masterdata.layouts import MATERIALS
+from ledgerloom.masterdata.feeds import FEED_COLUMNS, read_feeds
+from ledgerloom.masterdata.layouts import TARGETS
 from ledgerloom.plans.billing import MartBuild
 from ledgerloom.settings import DEFAULTS
 from ledgerloom.sources.payloads import GL, Pull, count_records, pages_in, pages_of
@@ -94,9 +94,10 @@ def test_top_customers_are_cut_down_before_they_are_shuffled(inputs, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-def test_the_files_of_one_feed_are_decoded_by_many_tasks(inputs, plan_of):
-    due = inputs.spark.createDataFrame([("materials",)], "feed string")
-    plan = plan_of(read_feeds(inputs["workbook_files"], [MATERIALS], only=due))
+def test_the_files_of_a_due_feed_are_chosen_at_the_scan_and_decoded_by_many_tasks(inputs, plan_of):
+    due = inputs.spark.createDataFrame([("north", "targets", "1100", "01", "02")], ["feed", *FEED_COLUMNS])
+    plan = plan_of(read_feeds(inputs["workbook_files"], [TARGETS], only=due))
+    assert re.search(r"PushedFilters: .*EqualTo\(scope_owner,1100\), EqualTo\(scope_channel,01\)", plan)
     assert re.search(r"Exchange hashpartitioning\((\w+)", plan)[1] == "file_path"
 
 

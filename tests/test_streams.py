@@ -58,6 +58,20 @@ def test_shuffled_arrival_with_stops(warehouse_of, definition):
     assert_same_rows(warehouse[table].read().collect(), expected)
 
 
+def test_a_one_row_batch_rewrites_no_stored_position_and_compaction_changes_no_row(warehouse_of):
+    posting = {"company": "1000", "gl_account": "131", "posting_date": "2024-01-05", "amount": 5}
+    warehouse = warehouse_of(gl_lines=[{**posting, "customer": name} for name in "ABC"])
+    table = warehouse["receivable_positions"]
+    ledger.track_receivable_positions(warehouse, DEFAULTS).awaitTermination()
+    before = set(table.read().inputFiles())
+    add_file(warehouse.inputs.folder, "gl_lines", [{**posting, "customer": "A"}])
+    ledger.track_receivable_positions(warehouse, DEFAULTS).awaitTermination()
+    assert before < set(table.read().inputFiles())
+    table.compact()
+    assert bag(table.read(), "customer", "balance") == Counter([("A", 10), ("B", 5), ("C", 5)])
+    assert warehouse.spark.read.parquet(*table.read().inputFiles()).count() == 3
+
+
 def test_a_late_broken_page_withdraws_its_pull(warehouse_of):
     posted = "2023-03-01"
     warehouse = warehouse_of(gl_lines=[{"posting_date": posted, "line_text": "stored"}])

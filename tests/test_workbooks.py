@@ -120,6 +120,15 @@ def three_feeds(warehouse_of):
 AFTER_LOAD = Counter([2, 3, 4, 5, 10, 11, 12])
 
 
+def test_a_changed_feed_leaves_the_files_of_other_channels_and_years_in_place(three_feeds):
+    table = three_feeds["sales_targets"]
+    table.overwrite(table.read())
+    before = set(table.read().inputFiles())
+    master_data.refresh(three_feeds, DEFAULTS, [TARGETS])
+    untouched = three_feeds.spark.read.parquet(*before & set(table.read().inputFiles()))
+    assert bag(untouched, "target_amount") == Counter([2, 3, 4, 5])
+
+
 def test_a_feed_loads_whole_or_not_at_all(three_feeds):
     first = master_data.refresh(three_feeds, DEFAULTS, [TARGETS])
     second = master_data.refresh(three_feeds, DEFAULTS, [TARGETS])
