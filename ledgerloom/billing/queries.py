@@ -90,6 +90,17 @@ def billing_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse["billing_mart"].read()
 
 
+def billing_database_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The padded mart, built from lines and master data in a database and published back to it.
+
+    The database is the one in `spark.ledgerloom.jdbc.url`; a local session may do without.
+    """
+    tables = "billing_lines", "customer_master", "materials", "billing_staging", "billing_mart"
+    warehouse = Warehouse.scratch(spark, data_dir).copied_to_database(*tables)
+    plan.rebuild_mart(warehouse, DEFAULTS)
+    return warehouse["billing_mart"].read()
+
+
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each classification rule fits and decides."""
     inputs = Inputs(spark, data_dir)

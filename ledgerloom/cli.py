@@ -3,6 +3,7 @@
 import argparse
 import tomllib
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -31,6 +32,7 @@ EXTRACTS = {
 JOBS = {
     "all": full_refresh.refresh,
     "master-data": master_data.refresh,
+    "material-groups": master_data.force_material_groups,
     "ledger": ledger.refresh,
     "billing": billing.refresh,
     "billing-range": billing.refresh_from_range,
@@ -79,6 +81,13 @@ def _parser() -> argparse.ArgumentParser:
 
     refresh = commands.add_parser("refresh", parents=[run], help="run a batch job")
     refresh.add_argument("job", choices=JOBS)
+    refresh.add_argument(
+        "--in-database",
+        action="append",
+        default=[],
+        metavar="TABLE[=NAME]",
+        help=f"read and publish this table in the database at {CONF_PREFIX}url; may be repeated",
+    )
     refresh.set_defaults(command=_refresh)
 
     stream = commands.add_parser("stream", parents=[run], help="keep a table current as files arrive")
@@ -119,7 +128,10 @@ def _extract(options: argparse.Namespace) -> None:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    summary = JOBS[options.job](_warehouse(options), _settings(options))
+    warehouse, named = _warehouse(options), (entry.partition("=") for entry in options.in_database)
+    in_database = {table: name or table for table, _, name in named}
+    warehouse = replace(warehouse, database=Database.configured(warehouse.spark), in_database=in_database)
+    summary = JOBS[options.job](warehouse, _settings(options))
     if summary is not None:
         summary.show(truncate=False)
 

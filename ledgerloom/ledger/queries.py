@@ -1,18 +1,15 @@
 """Ready-made ledger queries. Each reads the tables in `data_dir`; those that publish use scratch space."""
 
-import uuid
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom import schemas
 from ledgerloom.ledger import audit, consolidation, credit, export, statement, subledgers, trial
 from ledgerloom.periods import month_end
 from ledgerloom.plans import ledger as plan
 from ledgerloom.session import scratch_folder
 from ledgerloom.settings import DEFAULTS
-from ledgerloom.sinks.database import Database, DatabaseTable
 from ledgerloom.sources.extraction import ArchiveSource, requests_by_month
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.payloads import STATEMENT
@@ -34,12 +31,9 @@ def gl_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The database is the one in `spark.ledgerloom.jdbc.url`; a local session may do without.
     """
-    warehouse = Warehouse.scratch(spark, data_dir)
-    database = Database.configured(spark) or Database.embedded(spark)
-    table = DatabaseTable(spark, database, f"gl_lines_{uuid.uuid4().hex[:8]}", schemas.GL_LINES, "posting_date")
-    table.append(warehouse.inputs["gl_lines"])
-    plan.load_lines(warehouse, DEFAULTS, target=table)
-    return table.read(DEFAULTS.history_start, DEFAULTS.run_date)
+    warehouse = Warehouse.scratch(spark, data_dir).copied_to_database("gl_lines")
+    plan.load_lines(warehouse, DEFAULTS)
+    return warehouse["gl_lines"].read()
 
 
 def gl_positional_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom import schemas
 from ledgerloom.functions.predicates import all_of, equals_or_any, in_years
 from ledgerloom.operators.conform import align_by_name, cells_by_position, read_columns
+from ledgerloom.sinks.database import Scope
 from ledgerloom.sources.workbooks import LAST_TAB, data_rows
 
 
@@ -56,6 +58,16 @@ class Layout:
         """Whether a row passes all `scope_tests`."""
         return all_of(test for _, test in self.scope_tests(years).values())
 
+    def database_scopes(self, feed: Row, years: Sequence[int]) -> list[Scope]:
+        """The rows that are `in_scope` of one feed, as a database table takes them."""
+        if feed.scope_owner is None:
+            return []
+        codes = {self.owner_column: feed.scope_owner, "channel": feed.scope_channel, "division": feed.scope_division}
+        given = {column: code for column, code in codes.items() if code is not None}
+        if not self.period_column:
+            return [given]
+        return [{**given, self.period_column: (date(year, 1, 1), date(year, 12, 31))} for year in years]
+
     def scope_violations(self, sheet_rows: DataFrame, years: Sequence[int]) -> DataFrame:
         """The data rows outside their own file's scope, with the first test failed and the cell's text."""
         failures = (

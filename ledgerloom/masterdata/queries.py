@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.billing.mart import CARD_KEY
 from ledgerloom.masterdata import feeds
-from ledgerloom.masterdata.layouts import CUSTOMERS, MATERIALS, TARGETS, Layout
+from ledgerloom.masterdata.layouts import ALL_LAYOUTS, CUSTOMERS, MATERIALS, TARGETS, Layout
 from ledgerloom.operators.conform import union_batches
 from ledgerloom.operators.execution import materialize, spread
 from ledgerloom.plans import master_data as plan
@@ -39,7 +39,7 @@ def material_groups_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def material_groups_forced_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The material hierarchy, reloaded from each workbook's first tab regardless of load marks."""
     warehouse = Warehouse.scratch(spark, data_dir)
-    plan.force_material_groups(warehouse)
+    plan.force_material_groups(warehouse, DEFAULTS)
     return warehouse[MATERIALS.table].read()
 
 
@@ -48,6 +48,19 @@ def master_data_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.refresh(Warehouse.scratch(spark, data_dir), DEFAULTS)
 
 
+def master_data_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Targets, cards and material groups in a database, after the workbook loads and a forced material load there.
+
+    The database is the one in `spark.ledgerloom.jdbc.url`; a local session may do without.
+    """
+    names = [layout.table for layout in ALL_LAYOUTS]
+    warehouse = Warehouse.scratch(spark, data_dir).copied_to_database(*names)
+    plan.refresh(warehouse, DEFAULTS)
+    plan.force_material_groups(warehouse, DEFAULTS)
+    tables = (warehouse[name].read().select(F.lit(name).alias("table_name"), "*") for name in names)
+    return union_batches(*tables).drop("loaded_by")
+
+
 def changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbooks that are newer than their load mark."""
     return feeds.changed_files(Inputs(spark, data_dir)["workbook_files"])

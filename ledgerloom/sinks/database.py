@@ -1,42 +1,59 @@
-"""Publishing to a relational database over JDBC.
+"""Tables in a relational database, read and published over JDBC.
 
 Spark's JDBC writer commits task by task, so a failed job leaves some rows and a repeated task can
 double them. Each load therefore fills a staging table of its own, checks its row count, and moves it
 into the target in one transaction together with the delete.
 """
 
+import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.operators.conform import align_by_name, no_rows
+from ledgerloom.operators.execution import materialize
 
 CONF_PREFIX = "spark.ledgerloom.jdbc."
 STAGING_ATTEMPTS = 3
+SCOPES_PER_STATEMENT = 50
+
+# Where decimals have fewer than Spark's 38 digits. Wider ones are stored as text there, to stay exact.
+DECIMAL_DIGITS = {"derby": 31, "db2": 31}
+
+# The rows whose text columns equal the given values and whose date columns lie in the given spans.
+Scope = Mapping[str, str | tuple[date, date]]
+Statement = tuple[str, Sequence[str]]
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC URL, connection properties such as `user`, and how many connections a job may open."""
+    """A JDBC URL, connection properties such as `user`, and how many connections a read or write may open.
+
+    Loads of one job take turns, so that they keep to that number and do not wait for each other's locks.
+    """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    turn: threading.Lock = field(default_factory=threading.Lock, repr=False, compare=False)
 
     @classmethod
     def configured(cls, spark: SparkSession) -> "Database | None":
-        """The database in `spark.ledgerloom.jdbc.url`, if set. Other keys with that prefix are properties."""
+        """The database in `spark.ledgerloom.jdbc.url`, if set. Keys beside it are `connections` and properties."""
         given = {
             key.removeprefix(CONF_PREFIX): value
             for key, value in spark.conf.getAll.items()
             if key.startswith(CONF_PREFIX)
         }
-        return cls(given.pop("url"), given) if "url" in given else None
+        connections = int(given.pop("connections", cls.connections))
+        return cls(given.pop("url"), given, connections) if "url" in given else None
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
@@ -50,27 +67,39 @@ class Database:
 
 
 class DatabaseTable:
-    """A table in `database`. The first load creates it if it does not exist; columns are matched by name.
+    """A table in `database`, which is created if it does not exist. Columns are matched by name.
 
-    Without a `date_column` it can only be appended to or overwritten.
+    Reads are split by spans of the `date_column`, or else by the last digit of the `code_column`.
     """
 
     def __init__(
-        self, spark: SparkSession, database: Database, name: str, schema: T.StructType, date_column: str | None = None
+        self,
+        spark: SparkSession,
+        database: Database,
+        name: str,
+        schema: T.StructType,
+        date_column: str | None = None,
+        code_column: str | None = None,
     ):
         self.spark = spark
         self.database = database
         self.name = name
         self.schema = schema
         self.date_column = date_column
+        self.code_column = code_column
         self._options = {**database.properties, "url": database.url, "numPartitions": database.connections}
         dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
         self._quoted = {column: dialect.quoteIdentifier(column) for column in schema.names}
+        digits = DECIMAL_DIGITS.get(database.url.split(":")[1], 38)
+        self._as_text = {each.name: each.dataType for each in schema if getattr(each.dataType, "precision", 0) > digits}
+
+    def read(self) -> DataFrame:
+        """The current rows, fetched in parallel and only once. Later loads do not change the returned frame."""
+        return self._fetch("1 = 1")
 
-    def read(self, first: date, last: date) -> DataFrame:
-        """All rows, read in parallel. The dates only guide how the work is split; they drop nothing."""
-        bounds = {"partitionColumn": self.date_column, "lowerBound": str(first), "upperBound": str(last)}
-        return self.spark.read.format("jdbc").options(**self._options, **bounds, dbtable=self.name).load()
+    def read_between(self, first: date, last: date = date.max) -> DataFrame:
+        """Like `read`, for the rows dated `first` through `last`."""
+        return self._fetch(self._between(self.date_column, first, last))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -78,51 +107,116 @@ class DatabaseTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._publish(rows, delete_where="1 = 1")
+        self._publish(rows, ("1 = 1", ()))
+
+    def fill(self, rows: DataFrame, rows_per_commit: int = 5_000_000) -> None:
+        """Like `overwrite`, for a first load too large for one transaction. After a failure, call it again.
+
+        Dated rows are committed month by month, with small months joined up to about `rows_per_commit` rows.
+        """
+        if not self.date_column:
+            return self.overwrite(rows)
+        dated, starts, size = F.col(self.date_column), [], 0
+        for month, count in sorted(rows.where(dated.isNotNull()).groupBy(F.trunc(dated, "month")).count().collect()):
+            if size and size + count > rows_per_commit:
+                starts, size = [*starts, month], 0
+            size += count
+        self.overwrite(rows.where(dated.isNull() | (dated < starts[0])) if starts else rows)
+        for first, last in zip(starts, [*(start - timedelta(days=1) for start in starts[1:]), date.max]):
+            self.append(rows.where(dated.between(first, last)))
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Delete the rows of `days`, then add `rows`."""
         listed = ", ".join(map(_date_literal, days))
-        self._publish(rows, delete_where=f"{self._quoted[self.date_column]} IN ({listed})" if days else None)
+        self._publish(rows, (f"{self._quoted[self.date_column]} IN ({listed})" if days else "1 = 0", ()))
 
     def replace_between(self, rows: DataFrame, first: date, last: date = date.max) -> None:
         """Delete the rows dated `first` through `last`, then add `rows`."""
-        dated = self._quoted[self.date_column]
-        self._publish(rows, delete_where=f"{dated} BETWEEN {_date_literal(first)} AND {_date_literal(last)}")
-
-    def _publish(self, rows: DataFrame, delete_where: str | None = None) -> None:
-        rows = align_by_name(rows, self.schema)
-        self._write(no_rows(self.spark, self.schema), self.name)
-        delete = [f"DELETE FROM {self.name} WHERE {delete_where}"] if delete_where else []
+        self.replace_scopes(rows, [{self.date_column: (first, last)}])
+
+    def replace_scopes(self, rows: DataFrame, scopes: Sequence[Scope]) -> None:
+        """Delete the rows of all `scopes`, then add `rows`. A null is in no scope."""
+        starts = range(0, len(scopes), SCOPES_PER_STATEMENT)
+        self._publish(rows, *(self._any_of(scopes[start : start + SCOPES_PER_STATEMENT]) for start in starts))
+
+    def _any_of(self, scopes: Iterable[Scope]) -> Statement:
+        """Text is compared with LIKE, since `=` ignores trailing spaces on many databases and fails on large objects."""
+        alternatives, values = [], []
+        for scope in scopes:
+            texts = {column: value for column, value in scope.items() if isinstance(value, str)}
+            spans = (self._between(column, *span) for column, span in scope.items() if column not in texts)
+            alternatives.append(" AND ".join([*spans, *(f"{self._quoted[column]} LIKE ? ESCAPE '!'" for column in texts)]))
+            values += (re.sub("[!%_]", r"!\g<0>", text) for text in texts.values())
+        return " OR ".join(f"({each})" for each in alternatives), values
+
+    def _between(self, column: str, first: date, last: date) -> str:
+        return f"{self._quoted[column]} BETWEEN {_date_literal(first)} AND {_date_literal(last)}"
+
+    def _splits(self, condition: str) -> list[str]:
+        """Conditions of which each row meets exactly one."""
+        if not (self.date_column or self.code_column):
+            return ["1 = 1"]
+        column = self._quoted[self.date_column or self.code_column]
+        if not self.date_column:
+            endings = [f"{column} LIKE '%{digit}'" for digit in range(10)]
+            return [*endings, f"{column} IS NULL OR NOT ({' OR '.join(endings)})"]
+        days = self._query(f"SELECT {column}, COUNT(*) AS row_count FROM {self.name} WHERE {condition} GROUP BY {column}")
+        counts = sorted(tuple(row) for row in days.collect() if row[0])
+        share, size, spans = sum(count for _, count in counts) / self.database.connections, 0, {}
+        for day, count in counts:
+            spans.setdefault(size // share, []).append(day)
+            size += count
+        return [f"{column} IS NULL", *(self._between(self.date_column, span[0], span[-1]) for span in spans.values())]
+
+    def _fetch(self, condition: str) -> DataFrame:
+        with self.database.turn:
+            self._write(self._stored(no_rows(self.spark, self.schema)), self.name)
+            splits = [f"({condition}) AND ({split})" for split in self._splits(condition)]
+            properties = {"fetchsize": "10000", **self.database.properties}
+            rows = self.spark.read.jdbc(self.database.url, self.name, predicates=splits, properties=properties)
+            typed = rows.withColumns({name: F.col(name).cast(kind) for name, kind in self._as_text.items()})
+            return materialize(align_by_name(typed, self.schema).coalesce(self.database.connections))
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        return align_by_name(rows, self.schema).withColumns({name: F.col(name).cast("string") for name in self._as_text})
+
+    def _publish(self, rows: DataFrame, *deleted: Statement) -> None:
+        """The rows are computed first, by all executors. The writer would shrink their plan to one task per connection."""
+        rows = materialize(self._stored(rows))
+        deletes = [(f"DELETE FROM {self.name} WHERE {condition}", values) for condition, values in deleted]
         columns, expected = ", ".join(self._quoted.values()), rows.count()
-        for _ in range(STAGING_ATTEMPTS):
-            staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
-            self._write(no_rows(self.spark, self.schema), staging)
-            try:
-                self._write(rows, staging)
-                if self._count(staging) == expected:
-                    self._transact(*delete, f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}")
-                    return
-            finally:
-                self._transact(f"DROP TABLE {staging}")
+        with self.database.turn:
+            self._write(rows.limit(0), self.name)
+            for _ in range(STAGING_ATTEMPTS):
+                staging = f"{self.name}_{uuid.uuid4().hex[:12]}"
+                self._write(rows.limit(0), staging)
+                try:
+                    self._write(rows, staging)
+                    if self._query(f"SELECT COUNT(*) AS row_count FROM {staging}").first()[0] == expected:
+                        self._transact(*deletes, (f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}", ()))
+                        return
+                finally:
+                    self._transact((f"DROP TABLE {staging}", ()))
         raise RuntimeError(f"repeated tasks doubled staged rows {STAGING_ATTEMPTS} times; {self.name} is unchanged")
 
     def _write(self, rows: DataFrame, table: str) -> None:
         rows.write.format("jdbc").options(**self._options, dbtable=table).mode("append").save()
 
-    def _count(self, table: str) -> int:
-        query = f"SELECT COUNT(*) AS row_count FROM {table}"
-        return self.spark.read.format("jdbc").options(**self._options, query=query).load().first()[0]
+    def _query(self, query: str) -> DataFrame:
+        return self.spark.read.format("jdbc").options(**self._options, query=query).load()
 
-    def _transact(self, *statements: str) -> None:
+    def _transact(self, *statements: Statement) -> None:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(dict(self.database.properties))
         connection = java.sql.DriverManager.getConnection(self.database.url, properties)
         try:
             connection.setAutoCommit(False)
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
+            for sql, values in statements:
+                statement = connection.prepareStatement(sql)
+                for position, value in enumerate(values, 1):
+                    statement.setString(position, value)
+                statement.executeUpdate()
             connection.commit()
         except Exception:
             connection.rollback()

@@ -1,7 +1,8 @@
 """The tables that the jobs publish: their schemas, their partitions and the rows they start with."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 
@@ -14,6 +15,7 @@ from ledgerloom.operators.aggregates import fold_by_key
 from ledgerloom.operators.conform import union_batches
 from ledgerloom.schemas import DATE, LONG, TEXT, columns
 from ledgerloom.session import scratch_folder
+from ledgerloom.sinks.database import Database, DatabaseTable
 from ledgerloom.sinks.table import UNPARTITIONED, Partitioning, Table, by_day, by_hash, by_month
 from ledgerloom.sources.inputs import Inputs
 from ledgerloom.sources.payloads import Feed
@@ -77,6 +79,7 @@ TABLES = {
         by_hash("bu", "channel"),
         lambda inputs: inputs["customer_master"],
     ),
+    "materials": TableSpec(schemas.MATERIALS, history=lambda inputs: inputs["materials"]),
     "material_groups": TableSpec(schemas.MATERIAL_GROUPS),
     "load_state": TableSpec(schemas.LOAD_STATE),
     "unreadable_files": TableSpec(schemas.UNREADABLE_FILES),
@@ -98,13 +101,29 @@ TABLES = {
     "landed_targets": TableSpec(schemas.LANDED_TARGETS),
 }
 
+# The tables that batch jobs can keep in a database, and the code by which the undated ones are read in parallel.
+DATABASE_TABLES = {
+    **dict.fromkeys(["gl_lines", "billing_lines", "billing_staging", "billing_mart"]),
+    **dict.fromkeys(["sales_targets", "customer_master"], "customer"),
+    **dict.fromkeys(["materials", "material_groups"], "material"),
+}
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The input tables, and the folder `location` that holds one subfolder per published table."""
+    """The input tables, and the folder `location` that holds one subfolder per published table.
+
+    The tables in `in_database` are read from and published to `database` instead, under the names given there.
+    """
 
     inputs: Inputs
     location: str
+    database: Database | None = None
+    in_database: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if self.in_database and not (self.database and self.in_database.keys() <= DATABASE_TABLES.keys()):
+            raise ValueError(f"in_database needs a database, and takes only {', '.join(DATABASE_TABLES)}")
 
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str) -> "Warehouse":
@@ -115,8 +134,23 @@ class Warehouse:
     def spark(self) -> SparkSession:
         return self.inputs.spark
 
-    def __getitem__(self, name: str) -> Table:
+    def copied_to_database(self, *names: str) -> "Warehouse":
+        """This warehouse with the named tables copied to new tables of the session's database.
+
+        That is the one in `spark.ledgerloom.jdbc.url`; a local session may do without.
+        """
+        database, suffix = Database.configured(self.spark) or Database.embedded(self.spark), uuid.uuid4().hex[:8]
+        moved = replace(self, database=database, in_database={name: f"{name}_{suffix}" for name in names})
+        for name in names:
+            if not self[name].is_new():
+                moved[name].fill(self[name].read())
+        return moved
+
+    def __getitem__(self, name: str) -> Table | DatabaseTable:
         spec = TABLES[name]
+        if name in self.in_database:
+            split_by = spec.partitioning.date_column, DATABASE_TABLES[name]
+            return DatabaseTable(self.spark, self.database, self.in_database[name], spec.schema, *split_by)
         history = spec.history(self.inputs) if spec.history else None
         return Table(self.spark, f"{self.location}/{name}", spec.schema, spec.partitioning, history, spec.fold)
 

@@ -2,17 +2,17 @@
 
 from collections import Counter
 from itertools import product
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.schemas import DATE, MONEY, TEXT, columns
+from ledgerloom.schemas import DATE, MONEY, TEXT, TOTAL, columns
 from ledgerloom.sinks import delimited
 from ledgerloom.sinks.database import Database, DatabaseTable
 from tests.support import bag, configured, day, frame
 
 SCHEMA = columns(day=DATE, amount=MONEY, note=TEXT)
-JANUARY = (day("2024-01-01"), day("2024-01-31"))
 
 
 def test_delimited_files_return_any_text_unchanged(spark, tmp_path):
@@ -42,15 +42,34 @@ def table(spark):
 def test_database_round_trip_is_exact(spark, table):
     odd = [{"note": ""}, {}, {}, {"day": "1999-12-31", "amount": "-999999999999999999.99", "note": "ế\n" * 40_000}]
     table.overwrite(frame(spark, SCHEMA, *odd))
-    assert bag(table.read(*JANUARY)) == bag(frame(spark, SCHEMA, *odd))
+    assert bag(table.read()) == bag(frame(spark, SCHEMA, *odd))
 
 
 def test_database_replaces_only_the_given_days(spark, table):
     for _ in range(2):
         table.replace_days(frame(spark, SCHEMA, {"day": "2024-01-02", "note": "new"}), [day("2024-01-02")])
-    assert bag(table.read(*JANUARY), "note") == Counter(["old 2024-01-01", "new", "old 2024-01-03", "old None"])
+    assert bag(table.read(), "note") == Counter(["old 2024-01-01", "new", "old 2024-01-03", "old None"])
     table.replace_between(frame(spark, SCHEMA), day("2024-01-02"))
-    assert bag(table.read(*JANUARY), "note") == Counter(["old 2024-01-01", "old None"])
+    assert bag(table.read(), "note") == Counter(["old 2024-01-01", "old None"])
+
+
+def test_a_database_scope_compares_text_exactly(spark):
+    table = DatabaseTable(spark, Database.embedded(spark), "cards", SCHEMA, code_column="note")
+    notes = ["a_1", "a_1 ", "ab1", "A_1", "100%!", "100x!", "it's", "", " ", None]
+    table.overwrite(frame(spark, SCHEMA, *({"note": note} for note in notes)))
+    replaced = ["a_1", "100%!", "it's", "", *map(str, range(60))]
+    table.replace_scopes(frame(spark, SCHEMA, {"note": "new 7"}), [{"note": note} for note in replaced])
+    assert bag(table.read(), "note") == Counter([*notes, "new 7"]) - Counter(replaced)
+
+
+def test_a_first_load_commits_by_month_and_keeps_wide_decimals_exact(spark):
+    schema, wide = columns(day=DATE, amount=TOTAL), "-" + "9" * 36 + ".25"
+    rows = frame(spark, schema, *({"day": each, "amount": wide} for each in ("2024-01-31", "2024-02-01", "2024-05-05", None)))
+    table = DatabaseTable(spark, Database.embedded(spark), "lines", schema, "day")
+    with mock.patch.object(table, "_publish", wraps=table._publish) as commits:
+        table.fill(rows, rows_per_commit=1)
+    assert commits.call_count == 3 and bag(table.read()) == bag(rows)
+    assert table.read_between(day("2024-02-01")).count() == 2
 
 
 def test_an_existing_database_table_is_filled_by_column_name(spark):
@@ -64,7 +83,7 @@ def test_a_failed_database_load_deletes_nothing(spark, table):
     failing = frame(spark, SCHEMA, {"day": "2024-01-02"}).repartition(2).withColumn("note", F.raise_error("lost link"))
     with pytest.raises(Exception, match="lost link"):
         table.overwrite(failing)
-    assert table.read(*JANUARY).count() == 4
+    assert table.read().count() == 4
 
 
 def test_rows_that_a_repeated_task_wrote_twice_are_not_published(spark, table, monkeypatch):
@@ -76,14 +95,14 @@ def test_rows_that_a_repeated_task_wrote_twice_are_not_published(spark, table, m
 
     monkeypatch.setattr(table, "_write", write_with_one_repeat)
     table.append(frame(spark, SCHEMA, {"note": "new"}))
-    assert not repeats and bag(table.read(*JANUARY), "note")["new"] == 1
+    assert not repeats and bag(table.read(), "note")["new"] == 1
 
 
 def test_the_connection_comes_from_the_session_and_is_not_printed(spark):
     assert Database.configured(spark) is None
     # The address and password are made up for this test.
     given = {"spark.ledgerloom.jdbc.url": "jdbc:example://host/db", "spark.ledgerloom.jdbc.password": "not-a-secret"}
-    with configured(spark, given):
+    with configured(spark, {**given, "spark.ledgerloom.jdbc.connections": "32"}):
         database = Database.configured(spark)
     assert (database.url, database.properties) == ("jdbc:example://host/db", {"password": "not-a-secret"})
-    assert "not-a-secret" not in repr(database)
+    assert database.connections == 32 and "not-a-secret" not in repr(database)

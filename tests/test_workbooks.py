@@ -129,6 +129,14 @@ def test_a_changed_feed_leaves_the_files_of_other_channels_and_years_in_place(th
     assert bag(untouched, "target_amount") == Counter([2, 3, 4, 5])
 
 
+def test_in_a_database_a_feed_replaces_its_scope_and_its_own_strays(three_feeds):
+    warehouse = three_feeds.copied_to_database("sales_targets")
+    with stopping_at("load_state"), pytest.raises(Stopped):
+        master_data.refresh(warehouse, DEFAULTS, [TARGETS])
+    master_data.refresh(warehouse, DEFAULTS, [TARGETS])
+    assert bag(warehouse["sales_targets"].read(), "target_amount") == AFTER_LOAD
+
+
 def test_a_feed_loads_whole_or_not_at_all(three_feeds):
     first = master_data.refresh(three_feeds, DEFAULTS, [TARGETS])
     second = master_data.refresh(three_feeds, DEFAULTS, [TARGETS])
@@ -159,7 +167,7 @@ def test_strict_scopes_stop_the_run_before_anything_changes(three_feeds):
 def test_a_damaged_materials_file_keeps_the_stored_groups(warehouse_of):
     content = workbook({"Draft": [["header"], ["draft"]], "Groups": [["header"], ["007", "bolt"]]})
     warehouse = warehouse_of(workbook_files=[share_file("/m/1.xlsx", "materials", content)])
-    master_data.force_material_groups(warehouse)
+    master_data.force_material_groups(warehouse, DEFAULTS)
     assert bag(warehouse["material_groups"].read(), "material") == {"draft": 1}
     assert warehouse["load_state"].read().isEmpty()
     master_data.refresh(warehouse, DEFAULTS, [MATERIALS])
@@ -167,7 +175,7 @@ def test_a_damaged_materials_file_keeps_the_stored_groups(warehouse_of):
     damaged = share_file("/m/2.xlsx", "materials", b"damaged", "other scope")
     add_file(warehouse.inputs.folder, "workbook_files", [damaged])
     master_data.refresh(warehouse, DEFAULTS, [MATERIALS])
-    master_data.force_material_groups(warehouse)
+    master_data.force_material_groups(warehouse, DEFAULTS)
     assert bag(warehouse["material_groups"].read(), "material") == {"007": 1}
 
 
