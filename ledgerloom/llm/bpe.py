@@ -239,8 +239,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, frequent: pa.Table | None =
 
 def _concatenated(ids: Column, pieces: Sequence[bytes]) -> Column:
     # Spark joins arrays of strings only. Casts between binary and string leave the bytes as they are.
-    table = constant(list(pieces), "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
+    def joined(table: Column) -> Column:
+        return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "")
+
+    return bind(joined, constant(list(pieces), "array<binary>").cast("array<string>")).cast("binary")
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:

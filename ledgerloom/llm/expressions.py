@@ -46,7 +46,10 @@ def bind(body: Callable[..., Column], *values: Column) -> Column:
 
 
 def constant(value: list | dict, kind: str) -> Column:
-    """A large literal, sent to the JVM in one call and folded into the plan. Bytes become `binary`."""
+    """A large literal, sent to the JVM in one call and folded into the plan. Bytes become `binary`.
+
+    Pass it to a lambda through `bind`: on in-memory rows Spark evaluates before it folds, at every use.
+    """
     return F.from_json(F.lit(json.dumps(value, default=lambda data: base64.b64encode(data).decode())), kind)
 
 
