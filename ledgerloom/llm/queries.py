@@ -39,7 +39,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic each document is, and whether its label was held out from training."""
     classifier = toxicity_classifier(read_table(spark, data_dir, "documents"), data_dir)
     scored = toxicity.score(_documents(spark, data_dir).select("doc_id", "text"), classifier)
-    return scored.select("doc_id", in_fold(0, 5).alias("held_out"), "score", "predicted", "toxic_windows", "windows")
+    return scored.select("doc_id", in_fold(0, 5).alias("held_out"), "score", "predicted", "hits", "windows")
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:

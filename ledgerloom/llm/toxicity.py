@@ -1,8 +1,8 @@
 """Toxicity by compression distance.
 
 One zstandard dictionary is trained on toxic text and one on ordinary text. Every short window of a
-document is compressed with both, and is a hit if the toxic dictionary saves at least a calibrated
-number of bytes. A logistic curve over the hits and the number of windows gives the score.
+document is compressed with both, and scores a hit for each time that the toxic dictionary saves a
+calibrated number of bytes. A logistic curve over the hits and the number of windows gives the score.
 
 A toxic document is mostly ordinary words, so the signal is a few bytes. Two things keep noise below it.
 Each word is spelt as an eight-byte code before compression, so that a match is a whole word or phrase
@@ -35,7 +35,7 @@ IN_WORD = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
 @dataclass(frozen=True)
 class Classifier:
-    """Two dictionaries, the bytes saved that make a window a hit, and the weights of the logistic curve."""
+    """Two dictionaries, the bytes saved in a window that make a hit, and the weights of the logistic curve."""
 
     toxic: bytes
     ordinary: bytes
@@ -82,11 +82,10 @@ def _compressed_lengths(windows: zstandard.BufferWithSegments, content: bytes) -
 
 
 def _hits(classifier: Classifier, texts: Sequence[np.ndarray], savings: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Per text: the windows that save at least each of `savings` bytes, and the number of all its windows."""
+    """Per text: its hits if one takes each of `savings` bytes, and the number of its windows."""
     windows, counts = _windows(texts)
-    owner = np.repeat(np.arange(len(texts)), counts)
     saved = _compressed_lengths(windows, classifier.ordinary) - _compressed_lengths(windows, classifier.toxic)
-    return np.column_stack([np.bincount(owner[saved >= least], minlength=len(texts)) for least in savings]), counts
+    return np.add.reduceat(np.maximum(saved, 0)[:, None] // np.array(savings), offsets_of(counts)[:-1]), counts
 
 
 def _features(hits: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -202,18 +201,18 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 4_000, max_byt
 
 
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
-    """Add `score` (0 to 1), `predicted` (1 from a score of 0.5), `toxic_windows` and `windows`.
+    """Add `score` (0 to 1), `predicted` (1 from a score of 0.5), `hits` and `windows`.
 
     Every window of a text counts, however long it is. A null or empty text is one window without a hit.
     Nothing but the text enters a score, and nothing is shuffled.
     """
 
-    @F.arrow_udf("score double, toxic_windows long, windows long")
+    @F.arrow_udf("score double, hits long, windows long")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in text_slices(batches):
             hits, windows = _hits(classifier, _coded(texts), [classifier.min_saving])
             scores = _probability(_features(hits[:, 0], windows), classifier.weights)
-            yield pa.StructArray.from_arrays([scores, hits[:, 0], windows], ["score", "toxic_windows", "windows"])
+            yield pa.StructArray.from_arrays([scores, hits[:, 0], windows], ["score", "hits", "windows"])
 
     # Marked so that Spark does not copy the call into a later filter and compress everything twice.
     judged = docs.withColumn("score", judge.asNondeterministic()(F.make_valid_utf8("text")))
@@ -222,7 +221,7 @@ def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
         {
             "score": result.score,
             "predicted": (result.score >= 0.5).cast("int"),
-            "toxic_windows": result.toxic_windows,
+            "hits": result.hits,
             "windows": result.windows,
         }
     )
