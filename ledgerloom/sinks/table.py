@@ -125,7 +125,8 @@ class Table:
         version = self._current()
         lowest = self.partitioning.first_day(first)
         wanted = [name for name in version.loads if lowest.isoformat() <= name <= last.isoformat()]
-        return self._rows(version, wanted).where(F.col(self.partitioning.date_column).between(first, last))
+        dated = f"{self.partitioning.date_column} BETWEEN DATE '{first}' AND DATE '{last}'"
+        return self._rows(version, wanted).where(dated)
 
     def read_partitions(self, partitions: Collection[str]) -> DataFrame:
         """The rows of the named partitions."""
