@@ -97,13 +97,15 @@ class _Merges:
             return F.transform(starts, lambda at: F.substring(padded, at, 2 * self.width).cast("string"))
 
         opened = bind(pairs, F.concat(self.none, codes, self.none).cast("binary"))
-        return F.array_join(F.transform(opened, lambda pair: F.concat(self._rank(pair), pair.substr(1, self.width))), " ")
+        cells = F.transform(opened, lambda pair: F.concat(self._rank(pair), pair.substr(1, self.width)))
+        return F.array_join(cells, " ")
 
     def _first(self, state: Column, at: Column) -> Column:
         width = self.width
         merged, before, after = (F.substring(state, at + skip, width) for skip in (0, -width - 1, 5 * width + 2))
         ranks = bind(self._rank, F.concat(before, merged)), bind(self._rank, F.concat(merged, after))
-        return F.overlay(state, F.concat(ranks[0], before, F.lit(" "), ranks[1], merged), at - (2 * width + 1), 6 * width + 2)
+        two_cells = F.concat(ranks[0], before, F.lit(" "), ranks[1], merged)
+        return F.overlay(state, two_cells, at - (2 * width + 1), 6 * width + 2)
 
     def _everywhere(self, state: Column, best: Column) -> Column:
         merged = F.regexp_replace(state, F.concat(best, F.lit(r" \S+")), F.repeat(best.substr(1, self.width), 2))

@@ -42,7 +42,8 @@ def bind(body: Callable[..., Column], *values: Column) -> Column:
     if not values:
         return body()
     # A fold over nothing hands its start to its last step. Unlike `transform`, it builds no array per call.
-    return F.aggregate(F.array(), values[0], lambda start, _: start, lambda start: bind(partial(body, start), *values[1:]))
+    first, *others = values
+    return F.aggregate(F.array(), first, lambda start, _: start, lambda start: bind(partial(body, start), *others))
 
 
 def constant(value: list | dict, kind: str) -> Column:

@@ -97,7 +97,7 @@ def _words(texts: pa.Array, alphabet: Alphabet) -> _Words:
     parts = texts.to_pylist()
     codes = np.frombuffer(f" {' '.join(parts)} ".encode("utf-32-le"), np.uint32).astype(np.intp)
     scripts, folded = alphabet.scripts.take(codes, mode="clip"), alphabet.folded.take(codes, mode="clip")
-    hashes = ((folded[:-2] * np.uint32(0x01000193) ^ folded[1:-1]) * np.uint32(0x01000193) ^ folded[2:])
+    hashes = (folded[:-2] * np.uint32(0x01000193) ^ folded[1:-1]) * np.uint32(0x01000193) ^ folded[2:]
     trigrams = hashes[scripts[1:-1] > 0] * np.uint32(0x9E3779B1) >> (32 - TRIGRAM_BITS)
 
     changes = np.flatnonzero(scripts[1:] != scripts[:-1])
@@ -189,7 +189,8 @@ def _identified(texts: pa.Array, profiles: Profiles, penalty: float) -> pa.Struc
     opening, closing = changes[:-1], changes[1:] - 1
     bounds = [words.starts[opening], words.starts[closing] + words.lengths[closing], names.take(labels[opening])]
     spans = pa.ListArray.from_arrays(
-        np.searchsorted(owner[opening], np.arange(count + 1)), pa.StructArray.from_arrays(bounds, ["start", "end", "lang"])
+        np.searchsorted(owner[opening], np.arange(count + 1)),
+        pa.StructArray.from_arrays(bounds, ["start", "end", "lang"]),
     )
     predicted = names.take(np.where(words.per_text > 0, main, width))
     return pa.StructArray.from_arrays([predicted, scores, spans], ["lang_pred", "score", "spans"])

@@ -112,7 +112,8 @@ class _Lattice:
         """How often each piece is expected to be used if the words occur `counts` times."""
         forward, backward = self.forward(), self._sweep(self.last_nodes, self.ends, self.starts, self.layers[::-1])
         scale = np.repeat(np.log(counts) - forward[self.last_nodes], self.node_counts)
-        return np.bincount(self.pieces, np.exp((forward + scale)[self.starts] + self.weights + backward[self.ends]), size)
+        expected = np.exp((forward + scale)[self.starts] + self.weights + backward[self.ends])
+        return np.bincount(self.pieces, expected, size)
 
 
 def word_scores(model: PieceModel, words: pa.Array) -> np.ndarray:

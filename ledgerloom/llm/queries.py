@@ -44,7 +44,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the secrets of each known shape counted, a digest of their spans, and all spans as text."""
-    chains = secrets.train(secrets.labelled_samples(read_table(spark, data_dir, "documents")))
+    docs = read_table(spark, data_dir, "documents")
+    chains = secrets.train(secrets.labelled_samples(docs))
     known = [shape.kind for shape in secrets.KNOWN_SHAPES]
 
     def of_kinds(*kinds: str) -> Column:
@@ -56,7 +57,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
 
-    return secrets.scan(_documents(spark, data_dir), chains).select(
+    return secrets.scan(docs, chains).select(
         "doc_id",
         *map(counted, known),
         F.sha2(listed(of_kinds(*known)), 256).alias("base_sha256"),
@@ -97,13 +98,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main language and its spans, and whether it was held out from training."""
     docs, held_out = _documents(spark, data_dir), in_fold(2, 4)
     identified = languages.identify(docs.select("doc_id", "text"), languages.train(docs.where(~held_out)))
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.to_json("spans").alias("spans"))
+    spans = F.to_json("spans").alias("spans")
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", spans)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the highest inner product, on a grid of 1/64."""
-    vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", search.quantised(F.col("embedding"), 64))
-    vectors = materialize(vectors.select("vec_id", "embedding"))
+    on_grid = search.quantised(F.col("embedding"), 64).alias("embedding")
+    vectors = materialize(read_table(spark, data_dir, "embeddings").select("vec_id", on_grid))
     return search.top_k(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 

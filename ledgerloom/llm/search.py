@@ -103,7 +103,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, part_size: int = 1
         hit = pa.struct({"loss": pa.int64() if whole_numbers else pa.float64(), "vec_id": pa.int64()})
         block = block if len(shard) else block[:0]
         lists = list(_top_lists(block, shard, k, whole_numbers)) if len(block) else []
-        return block.select(["vec_id", "variant", "shard"]).append_column("hits", pa.chunked_array(lists, pa.list_(hit)))
+        hits = pa.chunked_array(lists, pa.list_(hit))
+        return block.select(["vec_id", "variant", "shard"]).append_column("hits", hits)
 
     queries, candidates = map(usable, sides)
     blocks = parts(queries)
@@ -116,7 +117,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, part_size: int = 1
     )
     while shards > 1:
         merged = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k)
-        lists = lists.groupBy("vec_id", "variant", F.expr(f"shard DIV {fan_in}").alias("shard")).agg(merged.alias("hits"))
+        parent = F.expr(f"shard DIV {fan_in}").alias("shard")
+        lists = lists.groupBy("vec_id", "variant", parent).agg(merged.alias("hits"))
         shards = -(-shards // fan_in)
     ranked = lists.select(F.col("vec_id").alias("query_id"), F.posexplode("hits").alias("place", "hit"))
     return ranked.selectExpr("query_id", "place + 1 AS rank", "hit.vec_id", "-hit.loss AS score")

@@ -155,7 +155,8 @@ def _group_leaders(members: DataFrame, max_distance: int, shard_size: int) -> Da
     distinct = materialize(members.groupBy("fingerprint").agg(F.min("member").alias("member")))
     linked = links(distinct, max_distance, shard_size).selectExpr("string(a) AS a", "string(b) AS b")
     groups = connected_components(linked).selectExpr("bigint(node) AS fingerprint", "component")
-    leaders = materialize(groups.join(distinct, "fingerprint").groupBy("component").agg(F.min("member").alias("leader")))
+    grouped = groups.join(distinct, "fingerprint").groupBy("component")
+    leaders = materialize(grouped.agg(F.min("member").alias("leader")))
     led = distinct.join(groups.join(leaders, "component"), "fingerprint", "left")
     return led.select("fingerprint", F.coalesce("leader", "member").alias("leader"))
 

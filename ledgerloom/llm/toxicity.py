@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import mixed, offsets_of, positions_within, text_slices
+from ledgerloom.llm.batches import mixed, offsets_of, positions_within, sample, text_slices
 
 WINDOW_WORDS = 12
 # A block that would barely shrink is stored whole. This many zero codes make every window worth compressing.
@@ -180,10 +180,10 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 4_000, max_byt
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.join(docs.select("doc_id"), "doc_id", "semi")
     sizes = dict(known.groupBy("toxic").count().collect())
-    toxic, ordinary = (known.where(known.toxic == label).orderBy(F.xxhash64("doc_id")) for label in (1, 0))
+    chosen = [sample(known.where(known.toxic == mark), "doc_id", max_examples, sizes.get(mark, 0)) for mark in (1, 0)]
     examples = (
         docs.select("doc_id", "text")
-        .join(F.broadcast(toxic.limit(max_examples).union(ordinary.limit(max_examples))), "doc_id")
+        .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
         .where(F.octet_length("text") <= max_bytes)
         .select("toxic", "text")
         .distinct()

@@ -55,7 +55,7 @@ def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _intervals(rules: DataFrame) -> DataFrame:
     """One `rule` per `key`, as a struct that sorts by precedence."""
     rules = rules.where(F.col("host").isNotNull() & F.col("verdict").isin("allow", "block"))
-    rules = rules.select(ascii_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict")
+    rules = rules.withColumns({"host": ascii_lower(F.col("host")), "path": F.coalesce("path", F.lit(""))})
     name, depth = F.concat("host", "path"), F.size(_labels())
     rule = F.struct(F.length(name).alias("length"), depth.alias("depth"), "verdict", name.alias("name"))
     return rules.groupBy(_key(depth).alias("key")).agg(F.max(rule).alias("rule"))
@@ -74,8 +74,8 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFra
     # An address needs one key for each number of labels that some rule's host has.
     depths = F.lit(sorted(depth for (depth,) in intervals.select("rule.depth").distinct().collect())).cast("array<int>")
     addresses = pages.select("host", "path").distinct().withColumn("depth", F.explode(depths))
-    probes = addresses.where(F.col("depth") <= F.size(_labels())).select("host", "path", _key(F.col("depth")).alias("key"))
-    probes = materialize(probes)
+    probes = addresses.where(F.col("depth") <= F.size(_labels()))
+    probes = materialize(probes.select("host", "path", _key(F.col("depth")).alias("key")))
 
     # Addresses are placed by key and host, so that even the many hosts of one key are cut into ranges.
     key = F.col("key")

@@ -31,7 +31,8 @@ def library():
 
 def test_odd_texts_get_the_ids_of_the_library_and_decode_to_themselves(spark, vocabulary, library):
     random = Random(1)
-    parts = [*"ab1'.,é漢 \t\n\r\x0b\x1c\x85\u00a0\u2003\u3000\u2014\U0001f600", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+    parts = [*"ab1'.,é漢 \t\n\r\x0b\x1c\x85\u00a0\u2003\u3000\u2014\U0001f600"]
+    parts += ["  ", "'s", "'ll", "the", "<|endoftext|>"]
     texts = ["".join(random.choices(parts, k=30)) for _ in range(300)]
     texts += ["a" * 20_001, " " * 999 + "x", "aab" * 70 + "a" * 9 + "b" + "a" * 8, prose(random, 300).replace(" ", "")]
     rows = odd_rows() + list(enumerate(texts, 100))
@@ -58,7 +59,8 @@ def test_ranks_that_no_training_could_give_are_refused(tmp_path):
 def test_the_digests_of_the_sample_are_those_of_the_library(spark, samples, library):
     def summary(text: str) -> tuple:
         ids = library.encode_ordinary(text)
-        return len(ids), *(hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        return len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
     expected = Counter((row["doc_id"], *summary(row["text"])) for row in read_input(samples / "sf0.001", "documents"))
     assert bag(queries.token_round_trip(spark, str(samples / "sf0.001"))) == expected

@@ -31,7 +31,8 @@ def test_containment_is_estimated_between_very_unequal_texts_and_sketches_merge(
     texts = [(f"{quoted} {own}", f"{prose(random, 20_000)} {quoted}", own, quoted)]
     short, long, rest, passage = (fingerprint(F.col(name)) for name in "abcd")
     pairs = [(short, long), (long, short), (passage, long), (short, merge(long, rest))]
-    found = spark.createDataFrame(texts, list("abcd")).select(F.array(*(containment(*pair) for pair in pairs))).first()[0]
+    shares = F.array(*(containment(*pair) for pair in pairs))
+    (found,) = spark.createDataFrame(texts, list("abcd")).select(shares).first()
     assert found == [pytest.approx(0.5, abs=0.12), pytest.approx(0.03, abs=0.01), 1.0, pytest.approx(1, abs=0.03)]
 
 

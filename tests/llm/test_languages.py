@@ -35,7 +35,8 @@ def test_viterbi_finds_the_best_of_all_labellings():
 
 def test_a_mixed_text_is_cut_into_spans_and_a_script_decides_even_one_word(spark, profiles):
     random = Random(2)
-    parts = [(lang, prose(random, words, SOUNDS[lang])) for lang, words in [("aa", 20), ("bb", 90), ("cc", 1), ("aa", 9)]]
+    lengths = [("aa", 20), ("bb", 90), ("cc", 1), ("aa", 9)]
+    parts = [(lang, prose(random, words, SOUNDS[lang])) for lang, words in lengths]
     text = "\U0001f600 " + ". ".join(part for _, part in parts)
     row = languages.identify(documents(spark, ["", text]), profiles).where("doc_id = 1").first()
     assert [(span.lang, text[span.start : span.end]) for span in row.spans] == parts

@@ -28,7 +28,8 @@ def segmentations(spelt: bytes) -> list[list[bytes]]:
 
 
 def paths(token: bytes, probabilities: dict) -> list[tuple[list[bytes], float]]:
-    return [(path, math.prod(map(probabilities.get, path))) for path in (segmentations(b" " + token) if token else [[b""]])]
+    spellings = segmentations(b" " + token) if token else [[b""]]
+    return [(path, math.prod(map(probabilities.get, path))) for path in spellings]
 
 
 def tokens(text: str | None) -> list[bytes]:

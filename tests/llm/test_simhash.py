@@ -60,10 +60,12 @@ def test_components_are_named_by_their_least_id(spark):
     original = prose(random, 400)
     rows = odd_rows() + [(200 - step, f"{original} {prose(random, step)}") for step in range(40)]
     prints = {text: plain_simhash(text) for _, text in rows}
-    group = {value: value for value in prints.values()} | groups(plain_pairs(np.array([*{*prints.values()}], np.uint64), 2))
+    distinct = np.array([*{*prints.values()}], np.uint64)
+    group = {value: value for value in prints.values()} | groups(plain_pairs(distinct, 2))
 
     def least_id(text: str | None) -> int | None:
-        return min({doc_id for doc_id, other in rows if group[prints[other]] == group[prints[text]]} - {None}, default=None)
+        ids = {doc_id for doc_id, other in rows if group[prints[other]] == group[prints[text]]}
+        return min(ids - {None}, default=None)
 
     docs = odd_documents(spark).unionByName(documents(spark, *reversed([*zip(*rows[-40:])])), allowMissingColumns=True)
     found = Counter((doc_id, value % 2**64, least) for doc_id, value, least in simhash.components(docs).collect())

@@ -41,9 +41,8 @@ def test_unseen_texts_are_told_apart_and_near_copies_teach_no_harmless_word(spar
 
 def test_every_odd_row_gets_a_low_score_and_keeps_its_other_columns(spark, classifier):
     scored = toxicity.score(odd_documents(spark), classifier)
-    assert bag(scored.where("score BETWEEN 0 AND 0.49 AND predicted = 0 AND row = 'extra'"), "doc_id", "text") == Counter(
-        odd_rows()
-    )
+    low = scored.where("score BETWEEN 0 AND 0.49 AND predicted = 0 AND row = 'extra'")
+    assert bag(low, "doc_id", "text") == Counter(odd_rows())
 
 
 def test_without_examples_nothing_is_toxic(spark):

@@ -39,7 +39,8 @@ def test_the_longest_of_many_nested_rules_decides(spark):
 
     rules = [(host(3), path(3), random.choice(["allow", "block"])) for _ in range(300)]
     addresses = [f"https://{host(5)}{path(4)}{random.choice(['', '?q=/a', '#/b'])}" for _ in range(2_000)]
-    addresses += [None, "", "a.b/a", "://", "x://A.B/A", "x://É/", "x://a:80/a", "x://a./", "x://b?y://a/", "x://a/\n/a"]
+    addresses += [None, "", "a.b/a", "://", "x://A.B/A", "x://É/"]
+    addresses += ["x://a:80/a", "x://a./", "x://b?y://a/", "x://a/\n/a"]
     addresses += ["http://a.a/a"] * 1_000 + ["http://" + "a." * 5_000 + "b" + "/a" * 50_000]
     odd_rules = [(None, "/", "block"), ("a", "/a/a/a/a/a", None), ("A:80", None, "block")]
     judged = urls.judge(pages(spark, addresses), spark.createDataFrame(rules + odd_rules, RULES))
