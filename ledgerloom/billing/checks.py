@@ -106,7 +106,8 @@ def rate_outliers(lines: DataFrame, local_currency: str, tolerance_percent: int
              WHEN abs(exchange_rate - usual_rate) * 100 > usual_rate * {tolerance_percent} THEN 'implausible' END
     """
     shown = ["company", "billing_doc", "billing_date", "material", "currency", "unit_price", "exchange_rate"]
-    return lookup(rated, usual, keys).select(*shown, "usual_rate", F.expr(reason).alias("reason")).where(present("reason"))
+    judged = lookup(rated, usual, keys).select(*shown, "usual_rate", F.expr(reason).alias("reason"))
+    return judged.where(present("reason"))
 
 
 def undeclared_key_accounts(

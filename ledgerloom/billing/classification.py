@@ -24,11 +24,10 @@ def _with_lookups(lines: DataFrame, rules: RuleBook, cards: DataFrame) -> DataFr
 
     The lookup is stored first. Spark then knows its size, and shuffles the lines only if it really is large.
     """
-    regions = cards.where(sql_in("region", rules.regions)).selectExpr("'customer' AS code", "customer AS value", "region")
+    regional = cards.where(sql_in("region", rules.regions))
+    entries = union_batches(rules.listed(), regional.selectExpr("'customer' AS code", "customer AS value", "region"))
     listing = F.expr("map_from_entries(collect_list(IF(word IS NULL, NULL, struct(word, bits)))) AS rules")
-    known = materialize(
-        union_batches(rules.listed(), regions).groupBy("code", "value").agg(listing, F.expr("collect_set(region) AS regions"))
-    )
+    known = materialize(entries.groupBy("code", "value").agg(listing, F.collect_set("region").alias("regions")))
     for code, facts in {"customer": ("rules", "regions"), "profit_center": ("rules",)}.items():
         values = known.where(known.code == code).selectExpr("value", *(f"{fact} AS {code}_{fact}" for fact in facts))
         lines = lines.join(values, F.expr(f"coalesce({code}, '') = value"), "left").drop("value")

@@ -73,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
 
     extract = commands.add_parser("extract", parents=[run], help="land recent data from the source system")
     extract.add_argument("extract", choices=EXTRACTS, nargs="?", default="days")
-    extract.add_argument("--url", required=True, help="template with fields of a request, such as {feed} or {date_from}")
+    extract.add_argument("--url", required=True, help="template with fields of a request, such as {date_from}")
     extract.add_argument("--headers", type=Path, help="TOML file with request headers, such as credentials")
     extract.add_argument("--fetched-at", required=True, type=datetime.fromisoformat, help="the same one restarts a run")
     extract.add_argument("--concurrency", type=int, default=8, help="open requests per feed")

@@ -95,7 +95,8 @@ def pull_audit(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         counted = payloads.count_records(spread(payloads.pages_of(pages, feed), "page_id"), feed)
         misdated = "array_size(misdated) AS misdated" if feed.date_column else "0 AS misdated"
         may_be_empty = f"{feed.date_column is None} AS may_be_empty"
-        return counted.selectExpr("feed", *feed.request, "fetched_at", "record_count AS records", misdated, may_be_empty)
+        pull = "feed", *feed.request, "fetched_at"
+        return counted.selectExpr(*pull, "record_count AS records", misdated, may_be_empty)
 
     request = ["feed", "company", "date_from", "date_to"]
     broken = "count_if(records IS NULL)"

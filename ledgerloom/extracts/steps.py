@@ -56,7 +56,8 @@ def clean_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amounts, quantities and rates of every billing record as exact decimals; null if unreadable."""
     fields = [field for field in BILLING.schema if isinstance(field.dataType, T.DecimalType)]
-    daily, ranged = (payloads.sent_records(_pages(spark, data_dir, feed), feed, fields) for feed in (BILLING, BILLING_RANGE))
+    feeds = (BILLING, BILLING_RANGE)
+    daily, ranged = (payloads.sent_records(_pages(spark, data_dir, feed), feed, fields) for feed in feeds)
     records = daily.unionByName(ranged)
     return records.select(*RECORD, *(payloads.typed_value(BILLING, field).alias(field.name) for field in fields))
 

@@ -49,7 +49,8 @@ def number_gaps(lines: DataFrame, range_starts: Sequence[int]) -> DataFrame:
         .groupBy("document_number")
         .agg(F.min("posting_date").alias("posting_date"))
         .withColumn("series", F.expr("trim(TRAILING '0123456789' FROM document_number)"))
-        .selectExpr("series", "try_cast(substr(document_number, length(series) + 1) AS DECIMAL(38,0)) AS number", "posting_date")
+        .withColumn("number", F.expr("try_cast(substr(document_number, length(series) + 1) AS DECIMAL(38,0))"))
+        .drop("document_number")
     )
     numbered = (
         documents.where(present("number"))
@@ -70,7 +71,8 @@ def number_gaps(lines: DataFrame, range_starts: Sequence[int]) -> DataFrame:
             "posting_date AS posted_after",
         )
     )
-    return union_batches(gaps, documents.selectExpr("count_if(number IS NULL) AS unchecked_count").where("unchecked_count > 0"))
+    unchecked = documents.selectExpr("count_if(number IS NULL) AS unchecked_count")
+    return union_batches(gaps, unchecked.where("unchecked_count > 0"))
 
 
 def billing_reconciliation(lines: DataFrame, billing: DataFrame) -> DataFrame:

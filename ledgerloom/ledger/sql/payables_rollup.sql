@@ -13,7 +13,8 @@ WITH stored AS (
 ), balances AS (
     SELECT * FROM suppliers
     UNION ALL
-    SELECT company, NULL, gl_account, greatest(rest, 0), greatest(-rest, 0), 0, 0, greatest(rest, 0), greatest(-rest, 0),
+    SELECT company, NULL, gl_account, greatest(rest, 0), greatest(-rest, 0), 0, 0,
+           greatest(rest, 0), greatest(-rest, 0),
            month_start
     FROM remainders, ${calendar_months}
     WHERE month_start <= DATE '2024-02-01'

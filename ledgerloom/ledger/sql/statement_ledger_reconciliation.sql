@@ -1,7 +1,8 @@
 WITH lines (line_name, prefix, sign) AS (
     VALUES ('gross_revenue', '511', -1), ('financial_income', '515', -1), ('deductions', '521', 1),
            ('cost_of_sales', '632', 1), ('financial_expense', '635', 1), ('selling_expense', '641', 1),
-           ('admin_expense', '642', 1), ('other_income', '711', -1), ('other_expense', '811', 1), ('profit_tax', '821', 1)
+           ('admin_expense', '642', 1), ('other_income', '711', -1), ('other_expense', '811', 1),
+           ('profit_tax', '821', 1)
 ), stated AS (
     SELECT company, month_start, if(name IN ('current_tax', 'deferred_tax'), 'profit_tax', name) AS line_name,
            sum(amount) AS stated_amount

@@ -139,7 +139,8 @@ class RuleBook:
         ids, words, bits = (sql_constant([place[part] for place in places], "array<bigint>") for part in range(3))
         lists = ", ".join(f"'{LISTS[name]}', {name}" for name in JOINED_LISTS)
         return (
-            self.table.selectExpr(f"array_position({ids}, rule_id) - 1 AS place", f"explode(map({lists})) AS (code, list)")
+            self.table.withColumn("place", F.expr(f"array_position({ids}, rule_id) - 1"))
+            .selectExpr("place", f"explode(map({lists})) AS (code, list)")
             .where("place >= 0")
             .selectExpr("code", "explode(list) AS value", f"int({words}[place]) AS word", f"{bits}[place] AS bit")
             .groupBy("code", "value", "word")

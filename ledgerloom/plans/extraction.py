@@ -54,7 +54,8 @@ def extract_slices(
     request = list(GL_SLICE.request)
     totals = typed_records(answers, GL_SLICE, request).groupBy(*request).agg(*debit_and_credit())
     usable = {side: F.expr(f"IF(outcome = 'usable', {side}, 0)") for side in ("debit", "credit")}
-    outcomes = materialize(request_outcomes(requests, answers, GL_SLICE).join(totals, request, "left").withColumns(usable))
+    ended = request_outcomes(requests, answers, GL_SLICE)
+    outcomes = materialize(ended.join(totals, request, "left").withColumns(usable))
 
     landing, joined_run = warehouse["gl_pages"], f"{run}-slices"
     handed = landing.read_between(settings.lookback_start, settings.run_date).where(F.col("run") == joined_run)

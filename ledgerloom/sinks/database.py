@@ -140,12 +140,13 @@ class DatabaseTable:
         self._publish(rows, *(self._any_of(scopes[start : start + SCOPES_PER_STATEMENT]) for start in starts))
 
     def _any_of(self, scopes: Iterable[Scope]) -> Statement:
-        """Text is compared with LIKE, since `=` ignores trailing spaces on many databases and fails on large objects."""
+        """Text is compared with LIKE, since `=` may ignore trailing spaces and fails on large objects."""
         alternatives, values = [], []
         for scope in scopes:
             texts = {column: value for column, value in scope.items() if isinstance(value, str)}
             spans = (self._between(column, *span) for column, span in scope.items() if column not in texts)
-            alternatives.append(" AND ".join([*spans, *(f"{self._quoted[column]} LIKE ? ESCAPE '!'" for column in texts)]))
+            equal = (f"{self._quoted[column]} LIKE ? ESCAPE '!'" for column in texts)
+            alternatives.append(" AND ".join([*spans, *equal]))
             values += (re.sub("[!%_]", r"!\g<0>", text) for text in texts.values())
         return " OR ".join(f"({each})" for each in alternatives), values
 
@@ -160,7 +161,7 @@ class DatabaseTable:
         if not self.date_column:
             endings = [f"{column} LIKE '%{digit}'" for digit in range(10)]
             return [*endings, f"{column} IS NULL OR NOT ({' OR '.join(endings)})"]
-        days = self._query(f"SELECT {column}, COUNT(*) AS row_count FROM {self.name} WHERE {condition} GROUP BY {column}")
+        days = self._query(f"SELECT {column}, COUNT(*) AS n FROM {self.name} WHERE {condition} GROUP BY {column}")
         counts = sorted(tuple(row) for row in days.collect() if row[0])
         share, size, spans = sum(count for _, count in counts) / self.database.connections, 0, {}
         for day, count in counts:
@@ -178,10 +179,11 @@ class DatabaseTable:
             return materialize(align_by_name(typed, self.schema).coalesce(self.database.connections))
 
     def _stored(self, rows: DataFrame) -> DataFrame:
-        return align_by_name(rows, self.schema).withColumns({name: F.col(name).cast("string") for name in self._as_text})
+        as_text = {name: F.col(name).cast("string") for name in self._as_text}
+        return align_by_name(rows, self.schema).withColumns(as_text)
 
     def _publish(self, rows: DataFrame, *deleted: Statement) -> None:
-        """The rows are computed first, by all executors. The writer would shrink their plan to one task per connection."""
+        """All executors compute the rows first. The writer would shrink their plan to one task per connection."""
         rows = materialize(self._stored(rows))
         deletes = [(f"DELETE FROM {self.name} WHERE {condition}", values) for condition, values in deleted]
         columns, expected = ", ".join(self._quoted.values()), rows.count()
@@ -193,7 +195,8 @@ class DatabaseTable:
                 try:
                     self._write(rows, staging)
                     if self._query(f"SELECT COUNT(*) AS row_count FROM {staging}").first()[0] == expected:
-                        self._transact(*deletes, (f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}", ()))
+                        move = f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}"
+                        self._transact(*deletes, (move, ()))
                         return
                 finally:
                     self._transact((f"DROP TABLE {staging}", ()))

@@ -112,7 +112,7 @@ class Table:
         self.schema = schema
         self.partitioning = partitioning
         self.history = None if history is None else align_by_name(history, schema)
-        self._fold = (lambda rows: align_by_name(fold(align_by_name(rows, schema)), schema)) if fold else lambda rows: rows
+        self.fold = fold
         self._versions = Folder(spark, f"{self.location}/versions")
 
     def read(self) -> DataFrame:
@@ -240,6 +240,9 @@ class Table:
         kept = self.history.where(~self.partitioning.holds(version.replaced))
         return kept if loaded is None else self._fold(kept.unionByName(loaded))
 
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return align_by_name(self.fold(align_by_name(rows, self.schema)), self.schema) if self.fold else rows
+
     def _write(self, rows: DataFrame, gather: bool | None = None) -> dict[str, str]:
         """Write `rows` as a new load and return that load's name for each partition in it.
 
@@ -272,7 +275,8 @@ class Table:
         beyond = 1
         while self._versions.has(_version_file(beyond)):
             beyond *= 2
-        last = bisect(range(beyond), False, beyond // 2 + 1, key=lambda at: not self._versions.has(_version_file(at))) - 1
+        numbers = range(beyond // 2, beyond)
+        last = numbers[bisect(numbers, False, 1, key=lambda at: not self._versions.has(_version_file(at))) - 1]
         return Version(**json.loads(self._versions.read_text(_version_file(last)))) if last else Version()
 
     def _is_new(self, version: Version) -> bool:

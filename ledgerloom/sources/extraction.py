@@ -116,7 +116,8 @@ class SlicingSource:
             .join(days.select("date_from", "slices"), "date_from")
             .select("*", F.inline("slices"))
         )
-        kept = F.filter("records", lambda each: within(each, "COMPANY", "company") & within(each, "GL_ACCOUNT", "account"))
+        of_companies = F.filter("records", lambda record: within(record, "COMPANY", "company"))
+        kept = F.filter(of_companies, lambda record: within(record, "GL_ACCOUNT", "account"))
         for name in reversed(feed.envelope.split(".")):
             kept = F.struct(kept.alias(name))
         payload = F.when(F.col("records").isNull(), F.col("payload")).otherwise(F.to_json(kept))
@@ -155,7 +156,8 @@ class LiveSource:
             while True:
                 try:
                     for sent in transport(request, headers):
-                        for payload in paging.cut_into_pages([sent] if isinstance(sent, str) else sent, envelope, page_size):
+                        chunks = [sent] if isinstance(sent, str) else sent
+                        for payload in paging.cut_into_pages(chunks, envelope, page_size):
                             waits.clear()
                             yield {"payload": payload, "failed": False}
                     return

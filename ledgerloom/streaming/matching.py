@@ -28,7 +28,8 @@ def match_invoices(
 
     def handle(documents: DataFrame, batch: Batch) -> None:
         arrived = materialize(documents.distinct())
-        reach = arrived.select("day").distinct().selectExpr(f"explode(sequence(day - {within_days}, day + {within_days})) AS day")
+        days = arrived.select("day").distinct()
+        reach = days.selectExpr(f"explode(sequence(day - {within_days}, day + {within_days})) AS day")
         nearby = seen.read_partitions(seen.partitions_of(reach))
         known = materialize(nearby.join(arrived, DOCUMENT, "semi"))
         new = materialize(join_null_safe(arrived, known, seen.schema.names, "anti"))

@@ -72,7 +72,8 @@ class Share:
         scope = itemgetter("scope_owner", "scope_channel", "scope_division")
         damaged = self.of(kind, sheet=None)
         kept = [row for row in self.stored(kind) if not all(failed_test(file, row) for file in damaged)]
-        return kept + [typed_row(kind, cells) for file, _, cells in self.rows(kind) if scope(file) not in map(scope, damaged)]
+        failed = set(map(scope, damaged))
+        return kept + [typed_row(kind, cells) for file, _, cells in self.rows(kind) if scope(file) not in failed]
 
     def after_load(self, kind: str) -> list[tuple]:
         loading = self.of(kind, status="loaded")

@@ -25,7 +25,8 @@ def test_missing_and_zero_rates_are_reported_and_do_not_vote(spark, data_dir):
 
 
 def test_gaps_are_found_in_every_series_and_what_cannot_be_checked_is_counted(spark, data_dir):
-    numbers = ["1099997", "1100003", "1100000005", "1400000000", "AR-7", "AR-9", f"L{10**25}", f"L{10**25 + 3}", "x", ""]
+    numbers = ["1099997", "1100003", "1100000005", "1400000000"]
+    numbers += ["AR-7", "AR-9", f"L{10**25}", f"L{10**25 + 3}", "x", ""]
     gaps = ledger.document_number_gaps(spark, data_dir(gl_lines=[{"document_number": each} for each in numbers * 2]))
     assert bag(gaps, "series", "first_missing", "missing_count", "unchecked_count") == Counter(
         [("", 1_099_998, 5, None), ("AR-", 8, 1, None), ("L", 10**25 + 1, 2, None), (None, None, None, 2)]
@@ -35,7 +36,8 @@ def test_gaps_are_found_in_every_series_and_what_cannot_be_checked_is_counted(sp
 def test_payables_open_with_the_stored_closing(spark, data_dir):
     stored = {"balance_id": 1, "book": "trial", "company": "1000", "gl_account": "331", "month_start": "2021-12-01"}
     postings = [payable("2021-12-20", -30), payable("2022-01-10", -5)]
-    rows = ledger.payables_rollup(spark, data_dir(stored_balances=[{**stored, "closing_credit": 100}], gl_lines=postings))
+    folder = data_dir(stored_balances=[{**stored, "closing_credit": 100}], gl_lines=postings)
+    rows = ledger.payables_rollup(spark, folder)
     found = bag(rows.where("year(month_start) > 2021"), "opening_credit", "credit", "closing_credit")
     assert found == {(100, 5, 105): 1, (105, 0, 105): 25}
 
@@ -49,7 +51,8 @@ def test_payables_age_until_they_are_cleared(spark, data_dir):
 
 def test_statements_are_checked_against_their_parts_and_against_the_ledger(spark, data_dir):
     profits = ["net_revenue", "gross_profit", "operating_profit", "profit_before_tax"]
-    stated = {"gross_revenue": 100, "deductions": 10, **dict.fromkeys(profits, 95), "current_tax": 5, "profit_after_tax": 90}
+    stated = {"gross_revenue": 100, "deductions": 10, "current_tax": 5, "profit_after_tax": 90}
+    stated |= dict.fromkeys(profits, 95)
     records = [{"LABEL": label, "VALUE": value} for label, value in stated.items()]
     posted = [("5111", -100), ("5211", 7), ("8211", 5), ("6421", 3)]
     folder = data_dir(

@@ -64,7 +64,8 @@ def test_a_database_scope_compares_text_exactly(spark):
 
 def test_a_first_load_commits_by_month_and_keeps_wide_decimals_exact(spark):
     schema, wide = columns(day=DATE, amount=TOTAL), "-" + "9" * 36 + ".25"
-    rows = frame(spark, schema, *({"day": each, "amount": wide} for each in ("2024-01-31", "2024-02-01", "2024-05-05", None)))
+    days = ["2024-01-31", "2024-02-01", "2024-05-05", None]
+    rows = frame(spark, schema, *({"day": each, "amount": wide} for each in days))
     table = DatabaseTable(spark, Database.embedded(spark), "lines", schema, "day")
     with mock.patch.object(table, "_publish", wraps=table._publish) as commits:
         table.fill(rows, rows_per_commit=1)

@@ -116,7 +116,8 @@ def test_every_broken_pull_is_quarantined_however_old_and_each_page_is_checked_o
 
     pages = [
         *pulls(100, "2024-02-01", "{", *[[posting("2024-02-01", "recent")]] * 6),
-        *pulls(200, "2024-02-02", [posting("2024-02-02", "old")], "{", *[[]] * 5, "{", [posting("2024-02-02", "mended")]),
+        *pulls(200, "2024-02-02", [posting("2024-02-02", "old")], "{", *[[]] * 5, "{"),
+        page(208, "gl", "2024-02-02", [posting("2024-02-02", "mended")], "2024-02-10 08:00"),
     ]
     warehouse = warehouse_of()
     for arrived, lines in [(pages[:-1], ["recent", "old"]), (pages[-1:], ["recent", "mended"])]:
@@ -204,7 +205,8 @@ def test_an_answer_landed_by_two_runs_is_loaded_once(warehouse_of):
     warehouse = warehouse_of(erp_pages=[page(1, "gl", "2024-02-09", [posting("2024-02-09", "once")])])
     for run in ("morning", "noon"):
         extraction.extract_days(warehouse, THREE_DAYS, ArchiveSource(warehouse.inputs["erp_pages"]), run=run)
-    assert bag(warehouse["gl_pages"].read().drop("run", "failed")) == Counter(warehouse.inputs["erp_pages"].collect() * 2)
+    landed = warehouse["gl_pages"].read().drop("run", "failed")
+    assert bag(landed) == Counter(warehouse.inputs["erp_pages"].collect() * 2)
     ledger.load_lines(warehouse, THREE_DAYS)
     assert bag(warehouse["gl_lines"].read(), "line_text") == {"once": 1}
 

@@ -86,7 +86,8 @@ def test_thousands_of_rules_and_listed_customers_classify_without_the_lists_ente
     assert not any(rule.customers for rule in rules.unit.rules)
     lines = frame(spark, schemas.BILLING_LINES, *({"customer": f"c{at}"} for at in (0, 5_999, 19_999, 20_000)))
     classified = classification.classify(lines, rules, frame(spark, schemas.CUSTOMER_MASTER))
-    assert bag(classified, "bu", "segment") == Counter([("0", "listed"), ("5999", None), ("many", "listed"), (None, None)])
+    expected = [("0", "listed"), ("5999", None), ("many", "listed"), (None, None)]
+    assert bag(classified, "bu", "segment") == Counter(expected)
 
 
 def test_the_staging_table_is_the_same_with_and_without_broadcasts(spark, samples):
