@@ -32,10 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets with a mark and correct `n_chars` where the text changed. Every row stays."""
     redacted = secrets.redact(_beside_row(docs, "text"), secrets.train(secrets.labelled_samples(docs)))
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.expr("if(text <=> row.text, row.n_chars, length(text))"))
-    return redacted.select(F.inline(F.array(row)))
+    changed = {"text": F.col("text"), "n_chars": F.expr("if(text <=> row.text, row.n_chars, length(text))")}
+    return redacted.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
