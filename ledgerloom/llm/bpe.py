@@ -25,6 +25,7 @@ from ledgerloom.operators.execution import materialize
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # From this many parts on, a step merges every occurrence of the best pair. The ids are the same either way.
 MANY_PARTS = 48
+STEPS_PER_PASS = 1024
 SLICE_BYTES = 6 << 20
 
 SPACE, OTHER_BLANK, MAYBE_BLANK, ALPHANUMERIC, SIGN, OTHER = range(6)
@@ -111,7 +112,7 @@ class _Merges:
         merged = F.regexp_replace(state, F.concat(best, F.lit(r" \S+")), F.repeat(best.substr(1, self.width), 2))
         return self.cells(F.regexp_replace(merged, f"(^| ).{{{self.width}}}~*", ""))
 
-    def step(self, state: Column, _: Column) -> Column:
+    def _step(self, state: Column, _: Column) -> Column:
         """Merge the pair of lowest rank. A state without one is marked with a trailing space."""
 
         def merge(best: Column) -> Column:
@@ -124,6 +125,15 @@ class _Merges:
 
         return F.when(state.endswith(" "), state).otherwise(bind(merge, F.array_min(F.split(state, " "))))
 
+    def fold(self, state: Column, most_steps: Column) -> Column:
+        """Merge until no pair is left. Even an idle step copies the state, so a long word skips them by whole passes."""
+
+        def one_pass(so_far: Column, _: Column) -> Column:
+            steps = F.sequence(F.lit(1), F.least(most_steps, F.lit(STEPS_PER_PASS)))
+            return F.when(so_far.endswith(" "), so_far).otherwise(F.aggregate(steps, so_far, self._step))
+
+        return F.aggregate(F.sequence(F.lit(1), most_steps, F.lit(STEPS_PER_PASS)), state, one_pass)
+
 
 def word_ids(words: Column, vocabulary: Vocabulary) -> Column:
     """The ids of each of an array of words: in each match of `SPLIT_PATTERN`, pairs are merged in order of rank."""
@@ -140,7 +150,8 @@ def word_ids(words: Column, vocabulary: Vocabulary) -> Column:
     def ids(state: Column) -> Column:
         cell = 2 * width + 1
         starts = F.sequence(F.lit(cell + width + 1), F.octet_length(state) - cell, F.lit(cell))
-        numbers = F.transform(starts, lambda at: F.conv(F.substring(state, at, width), 16, 10).cast("int"))
+        decimals = F.transform(starts, lambda at: F.conv(F.substring(state, at, width).cast("string"), 16, 10))
+        numbers = decimals.cast("array<int>")
         return F.transform(numbers, lambda code: F.when(code < 256, byte_ids[code]).otherwise(code - 256))
 
     def encoded(rank_map: Column) -> Column:
@@ -149,7 +160,7 @@ def word_ids(words: Column, vocabulary: Vocabulary) -> Column:
         def fold(match: Column) -> Column:
             data = match.cast("binary")
             start = merges.cells(F.hex(F.encode(F.decode(data, "ISO-8859-1"), charset)))
-            return F.aggregate(F.sequence(F.lit(1), F.length(data)), start, merges.step, ids)
+            return bind(ids, merges.fold(start, F.length(data)).cast("binary"))
 
         def matches(word: Column) -> Column:
             return F.regexp_extract_all(word, F.lit(f"(?U){SPLIT_PATTERN}"), 0)
@@ -159,10 +170,20 @@ def word_ids(words: Column, vocabulary: Vocabulary) -> Column:
     return bind(encoded, constant(buckets, "array<map<string, string>>"))
 
 
-def _words(texts: pa.Array) -> pa.ListArray:
+def _unmergeable(vocabulary: Vocabulary) -> np.ndarray:
+    """By their two bytes: the pairs of ASCII letters or digits that no piece and no contraction contains."""
+    alphanumeric = np.frombuffer(BYTE_KINDS, np.uint8) == ALPHANUMERIC
+    apart = np.outer(alphanumeric, alphanumeric)
+    spelt = np.frombuffer(b" ".join([*vocabulary.pieces, SPLIT_PATTERN.encode()]), np.uint8)
+    apart[spelt[:-1], spelt[1:]] = False
+    return apart
+
+
+def _words(texts: pa.Array, unmergeable: np.ndarray) -> pa.ListArray:
     """Cut texts wherever ASCII alone shows that a match of `SPLIT_PATTERN` ends, and none looks across.
 
     That leaves single matches nearly always, at a small part of the cost. `word_ids` finds the others.
+    Long words are also cut between `unmergeable` bytes, which changes no id.
     """
     texts = texts.cast(pa.binary())
     bounds = offsets_of(pc.binary_length(texts).to_numpy())
@@ -172,6 +193,10 @@ def _words(texts: pa.Array) -> pa.ListArray:
     cuts[:-2] = last_blank = (kinds[:-1] <= OTHER_BLANK) & (kinds[1:] > MAYBE_BLANK)
     cuts[1:-1] |= last_blank & (kinds[:-1] == OTHER_BLANK) | (kinds[:-1] == ALPHANUMERIC) & (kinds[1:] == SIGN)
     cuts[bounds] = True
+    offsets = np.flatnonzero(cuts)
+    for start, end in offsets[np.flatnonzero(np.diff(offsets) > MANY_PARTS)[:, None] + [0, 1]]:
+        spelt = np.frombuffer(joined[start:end], np.uint8)
+        cuts[start + 1 : end] = unmergeable[spelt[:-1], spelt[1:]]
     offsets = np.flatnonzero(cuts).astype(np.int32)
     words = pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(joined))
     return pa.ListArray.from_arrays(np.searchsorted(offsets, bounds), words)
@@ -179,10 +204,11 @@ def _words(texts: pa.Array) -> pa.ListArray:
 
 def frequent_words(docs: DataFrame, vocabulary: Vocabulary, limit: int = 1 << 20) -> pa.Table:
     """The `word` and `ids` of at most `limit` short words: those that the documents use most."""
+    unmergeable = _unmergeable(vocabulary)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices((batch["text"] for batch in batches), SLICE_BYTES):
-            yield pa.record_batch(pc.value_counts(_words(texts).flatten()).flatten(), ["word", "uses"])
+            yield pa.record_batch(pc.value_counts(_words(texts, unmergeable).flatten()).flatten(), ["word", "uses"])
 
     uses = docs.select("text").mapInArrow(counted, "word string, uses long")
     chosen = most_used(materialize(uses.groupBy("word").agg(F.sum("uses").alias("uses"))), limit)
@@ -221,11 +247,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, frequent: pa.Table | None =
     """
     frequent = frequent_words(docs, vocabulary) if frequent is None else frequent
     known_words, known_ids = frequent["word"].combine_chunks(), frequent["ids"].combine_chunks()
+    unmergeable = _unmergeable(vocabulary)
 
     @F.arrow_udf("unknown array<string>, runs array<array<int>>, gaps array<int>")
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in map(_words, text_slices(batches, SLICE_BYTES)):
-            yield _runs_and_gaps(texts, pc.index_in(texts.flatten(), known_words), known_ids)
+        for texts in text_slices(batches, SLICE_BYTES):
+            words = _words(texts, unmergeable)
+            yield _runs_and_gaps(words, pc.index_in(words.flatten(), known_words), known_ids)
 
     parts = F.col("ids")
 

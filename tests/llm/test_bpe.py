@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import string
 import struct
 from collections import Counter
 from pathlib import Path
@@ -34,7 +35,8 @@ def test_odd_texts_get_the_ids_of_the_library_and_decode_to_themselves(spark, vo
     parts = [*"ab1'.,é漢 \t\n\r\x0b\x1c\x85\u00a0\u2003\u3000\u2014\U0001f600"]
     parts += ["  ", "'s", "'ll", "the", "<|endoftext|>"]
     texts = ["".join(random.choices(parts, k=30)) for _ in range(300)]
-    texts += ["a" * 20_001, " " * 999 + "x", "aab" * 70 + "a" * 9 + "b" + "a" * 8, prose(random, 300).replace(" ", "")]
+    texts += ["a" * 300_001, "".join(random.choices(string.ascii_lowercase * 9 + "X7'", k=50_000))]
+    texts += [" " * 999 + "x", "aab" * 70 + "a" * 9 + "b" + "a" * 8, prose(random, 300).replace(" ", "")]
     rows = odd_rows() + list(enumerate(texts, 100))
     docs = with_clashing_columns(documents(spark, (text for _, text in rows), (doc_id for doc_id, _ in rows)))
     encoded = bpe.encode(docs, vocabulary, bpe.frequent_words(docs, vocabulary, limit=200))
