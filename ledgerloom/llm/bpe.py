@@ -126,7 +126,7 @@ class _Merges:
         return F.when(state.endswith(" "), state).otherwise(bind(merge, F.array_min(F.split(state, " "))))
 
     def fold(self, state: Column, most_steps: Column) -> Column:
-        """Merge until no pair is left. Even an idle step copies the state, so a long word skips them by whole passes."""
+        """Merge until no pair is left. Idle steps still copy the state, so a long word skips whole passes."""
 
         def one_pass(so_far: Column, _: Column) -> Column:
             steps = F.sequence(F.lit(1), F.least(most_steps, F.lit(STEPS_PER_PASS)))
