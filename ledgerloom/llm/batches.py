@@ -50,6 +50,11 @@ def most_used(words: DataFrame, limit: int, max_bytes: int = 32) -> DataFrame:
     return short.where(level > cut)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow's allocator keeps of freed buffers. In a long-lived process it would add up over stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def slices(values: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Array]:
     """Consecutive slices whose `sizes` add up to about `limit`. No value is cut."""
     starts = np.cumsum(np.concatenate([[0], sizes.to_numpy()[:-1]]), dtype=np.int64) // limit
@@ -62,6 +67,7 @@ def text_slices(batches: Iterable[pa.Array], limit: int = 1 << 20) -> Iterator[p
     for texts in batches:
         texts = texts.fill_null("")
         yield from slices(texts, pc.binary_length(texts), limit)
+        release_memory()
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:

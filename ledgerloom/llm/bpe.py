@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import most_used, offsets_of, text_slices
+from ledgerloom.llm.batches import most_used, offsets_of, release_memory, text_slices
 from ledgerloom.llm.expressions import bind, constant
 from ledgerloom.operators.execution import materialize
 
@@ -245,12 +245,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, frequent: pa.Table | None =
     `frequent` is a result of `frequent_words`, by default that of `docs`. It saves work and never changes
     an id, so one from an earlier corpus serves as well.
     """
-    frequent = frequent_words(docs, vocabulary) if frequent is None else frequent
-    known_words, known_ids = frequent["word"].combine_chunks(), frequent["ids"].combine_chunks()
+    # As a broadcast the table is written out once and let go of. In the closure it would be copied and kept.
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast(frequent_words(docs, vocabulary) if frequent is None else frequent)
+    release_memory()
     unmergeable = _unmergeable(vocabulary)
 
     @F.arrow_udf("unknown array<string>, runs array<array<int>>, gaps array<int>")
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known_words, known_ids = (shared.value[name].combine_chunks() for name in ("word", "ids"))
         for texts in text_slices(batches, SLICE_BYTES):
             words = _words(texts, unmergeable)
             yield _runs_and_gaps(words, pc.index_in(words.flatten(), known_words), known_ids)

@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import mixed, offsets_of, positions_within, sample, text_slices
+from ledgerloom.llm.batches import mixed, offsets_of, positions_within, release_memory, sample, text_slices
 
 WINDOW_WORDS = 12
 # A block that would barely shrink is stored whole. This many zero codes make every window worth compressing.
@@ -190,14 +190,14 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 4_000, max_byt
         .selectExpr("*", "sum(octet_length(text)) OVER (PARTITION BY toxic ORDER BY xxhash64(text)) AS bytes")
         .where(F.col("bytes") <= max_bytes)
         .toArrow()
-        .sort_by("bytes")
     )
-
-    def coded(label: int) -> list[np.ndarray]:
-        texts = examples.filter(pc.field("toxic") == label)["text"]
-        return [text for part in text_slices(texts.chunks) for text in _coded(part)]
-
-    return _fit(coded(1), coded(0), sizes.get(1, 0) / sizes.get(0, 1))
+    places = zip(examples["bytes"].to_pylist(), examples["toxic"].to_pylist())
+    texts = (text for part in text_slices(examples["text"].chunks, 1 << 18) for text in _coded(part))
+    coded = sorted(zip(places, texts), key=lambda example: example[0])
+    del examples, texts
+    release_memory()
+    toxic, ordinary = ([text for (_, label), text in coded if label == mark] for mark in (1, 0))
+    return _fit(toxic, ordinary, sizes.get(1, 0) / sizes.get(0, 1))
 
 
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
