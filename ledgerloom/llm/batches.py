@@ -65,9 +65,9 @@ def slices(values: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Array]:
 def text_slices(batches: Iterable[pa.Array], limit: int = 1 << 20) -> Iterator[pa.Array]:
     """The texts of a task in slices of about `limit` bytes, with null read as empty."""
     for texts in batches:
-        texts = texts.fill_null("")
-        yield from slices(texts, pc.binary_length(texts), limit)
-        release_memory()
+        for part in slices(texts, pc.binary_length(texts).fill_null(0), limit):
+            yield part.fill_null("")
+            release_memory()
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:

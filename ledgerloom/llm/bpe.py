@@ -215,6 +215,15 @@ def frequent_words(docs: DataFrame, vocabulary: Vocabulary, limit: int = 1 << 20
     return chosen.select("word", F.flatten(word_ids(F.array("word"), vocabulary)).alias("ids")).toArrow()
 
 
+def _positions(words: pa.Array, known: pa.ChunkedArray) -> pa.Array:
+    """Where each word is among the `known` ones, or null. The hash table holds the few distinct `words`, not those."""
+    spelt = words.dictionary_encode()
+    met = pc.index_in(known, spelt.dictionary).fill_null(-1).to_numpy()
+    places = np.full(len(spelt.dictionary), -1, np.int32)
+    places[met[met >= 0]] = np.flatnonzero(met >= 0)
+    return pa.array(places, mask=places < 0).take(spelt.indices)
+
+
 def _runs_and_gaps(texts: pa.ListArray, found: pa.Array, known_ids: pa.ListArray) -> pa.StructArray:
     """Per text: its distinct `unknown` words, the `runs` of known ids around them, and the word in each of the `gaps`.
 
@@ -253,10 +262,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, frequent: pa.Table | None =
 
     @F.arrow_udf("unknown array<string>, runs array<array<int>>, gaps array<int>")
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known_words, known_ids = (shared.value[name].combine_chunks() for name in ("word", "ids"))
+        known_words, known_ids = shared.value["word"], shared.value["ids"].combine_chunks()
         for texts in text_slices(batches, SLICE_BYTES):
             words = _words(texts, unmergeable)
-            yield _runs_and_gaps(words, pc.index_in(words.flatten(), known_words), known_ids)
+            yield _runs_and_gaps(words, _positions(words.flatten(), known_words), known_ids)
 
     parts = F.col("ids")
 
