@@ -1,6 +1,6 @@
 """Byte-level byte-pair encoding with a published vocabulary.
 
-Merges are a fold of higher-order functions over the bytes of a word, with the ranks as a literal map.
+Merges are a fold of higher-order functions over the bytes of a word, with the ranks as a literal hash map.
 The fold runs on distinct words only: once on the corpus's frequent words, whose ids every task then looks
 up, and once per document on the few others. So no text is ever shuffled.
 """
@@ -74,6 +74,25 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(tuple(by_id.get(rank, b"") for rank in range(max(by_id) + 1)), merges)
 
 
+def _rank_buckets(vocabulary: Vocabulary, width: int) -> list[str]:
+    """The rank map, hashed into buckets of a few `pair=rank` entries. Each opens with the rank of an absent pair.
+
+    A literal of Spark's own map type is searched from its start, and is several JVM objects per entry,
+    which every plan serialises and every task rebuilds.
+    """
+
+    def code(token: int) -> str:
+        # A byte is its own code, and the codes of merged pieces follow in the order of their ranks.
+        piece = vocabulary.pieces[token]
+        return f"{piece[0] if len(piece) == 1 else 256 + token:0{width}X}"
+
+    buckets = ["=" + "~" * width] * (1 << (len(vocabulary.merges) // 4).bit_length())
+    for (left, right), rank in vocabulary.merges.items():
+        pair = code(left) + code(right)
+        buckets[zlib.crc32(pair.encode()) % len(buckets)] += f" {pair}={code(rank)}"
+    return buckets
+
+
 class _Merges:
     """The steps of the fold over one word.
 
@@ -88,7 +107,8 @@ class _Merges:
         self.none = F.lit("~" * width)
 
     def _rank(self, pair: Column) -> Column:
-        return F.coalesce(self.rank_map[F.crc32(pair).bitwiseAND(self.bucket_count - 1)][pair], self.none)
+        bucket = self.rank_map[F.crc32(pair).bitwiseAND(self.bucket_count - 1)]
+        return F.call_function("substring_index", bucket, pair, F.lit(-1)).substr(2, self.width)
 
     def cells(self, codes: Column) -> Column:
         """The state for parts whose codes are given one after the other."""
@@ -137,15 +157,9 @@ class _Merges:
 
 def word_ids(words: Column, vocabulary: Vocabulary) -> Column:
     """The ids of each of an array of words: in each match of `SPLIT_PATTERN`, pairs are merged in order of rank."""
-    # A byte is its own code, and the codes of merged pieces follow in the order of their ranks.
     width, charset = (4, "UTF-16BE") if len(vocabulary.pieces) + 256 <= 1 << 16 else (8, "UTF-32")
-    codes = [f"{piece[0] if len(piece) == 1 else 256 + rank:0{width}X}" for rank, piece in enumerate(vocabulary.pieces)]
     byte_ids = constant([vocabulary.pieces.index(bytes([byte])) for byte in range(256)], "array<int>")
-    # Spark searches a map literal from its start, so the rank map is cut into buckets of a few pairs.
-    buckets = [{} for _ in range(1 << (len(vocabulary.merges) // 2).bit_length())]
-    for (left, right), rank in vocabulary.merges.items():
-        pair = codes[left] + codes[right]
-        buckets[zlib.crc32(pair.encode()) % len(buckets)][pair] = codes[rank]
+    buckets = _rank_buckets(vocabulary, width)
 
     def ids(state: Column) -> Column:
         cell = 2 * width + 1
@@ -167,7 +181,7 @@ def word_ids(words: Column, vocabulary: Vocabulary) -> Column:
 
         return F.transform(words, lambda word: F.flatten(F.transform(matches(word), fold)))
 
-    return bind(encoded, constant(buckets, "array<map<string, string>>"))
+    return bind(encoded, constant(buckets, "array<string>"))
 
 
 def _unmergeable(vocabulary: Vocabulary) -> np.ndarray:
