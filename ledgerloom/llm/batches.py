@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.execution import spread
 
+BATCH_BYTES = 6 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str, spread_by: str | None = None) -> DataFrame:
     """The Parquet table `table` of a folder; with `spread_by`, dealt over all cores if it fills too few splits."""
@@ -50,6 +52,16 @@ def most_used(words: DataFrame, limit: int, max_bytes: int = 32) -> DataFrame:
     return short.where(level > cut)
 
 
+def bound_batches(rows: DataFrame) -> None:
+    """Have Spark send Python about `BATCH_BYTES` at a time, unless the session names a size of its own.
+
+    Long texts fill Spark's default of 64 MB, and a task holds each batch several times outside the heap.
+    No row is cut, and no result depends on the size.
+    """
+    settings, key = rows.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    settings.set(key, settings.get(key, str(BATCH_BYTES)))
+
+
 def release_memory() -> None:
     """Hand back what Arrow's allocator keeps of freed buffers. In a long-lived process it would add up over stages."""
     pa.default_memory_pool().release_unused()

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import most_used, offsets_of, release_memory, text_slices
+from ledgerloom.llm.batches import BATCH_BYTES, bound_batches, most_used, offsets_of, release_memory, text_slices
 from ledgerloom.llm.expressions import bind, constant
 from ledgerloom.operators.execution import materialize
 
@@ -26,7 +26,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # From this many parts on, a step merges every occurrence of the best pair. The ids are the same either way.
 MANY_PARTS = 48
 STEPS_PER_PASS = 1024
-SLICE_BYTES = 6 << 20
 
 SPACE, OTHER_BLANK, MAYBE_BLANK, ALPHANUMERIC, SIGN, OTHER = range(6)
 
@@ -218,10 +217,11 @@ def _words(texts: pa.Array, unmergeable: np.ndarray) -> pa.ListArray:
 
 def frequent_words(docs: DataFrame, vocabulary: Vocabulary, limit: int = 1 << 20) -> pa.Table:
     """The `word` and `ids` of at most `limit` short words: those that the documents use most."""
+    bound_batches(docs)
     unmergeable = _unmergeable(vocabulary)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in text_slices((batch["text"] for batch in batches), SLICE_BYTES):
+        for texts in text_slices((batch["text"] for batch in batches), BATCH_BYTES):
             yield pa.record_batch(pc.value_counts(_words(texts, unmergeable).flatten()).flatten(), ["word", "uses"])
 
     uses = docs.select("text").mapInArrow(counted, "word string, uses long")
@@ -268,6 +268,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, frequent: pa.Table | None =
     `frequent` is a result of `frequent_words`, by default that of `docs`. It saves work and never changes
     an id, so one from an earlier corpus serves as well.
     """
+    bound_batches(docs)
     # As a broadcast the table is written out once and let go of. In the closure it would be copied and kept.
     context = docs.sparkSession.sparkContext
     shared = context.broadcast(frequent_words(docs, vocabulary) if frequent is None else frequent)
@@ -277,7 +278,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, frequent: pa.Table | None =
     @F.arrow_udf("unknown array<string>, runs array<array<int>>, gaps array<int>")
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known_words, known_ids = shared.value["word"], shared.value["ids"].combine_chunks()
-        for texts in text_slices(batches, SLICE_BYTES):
+        for texts in text_slices(batches, BATCH_BYTES):
             words = _words(texts, unmergeable)
             yield _runs_and_gaps(words, _positions(words.flatten(), known_words), known_ids)
 

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import mixed, sample, text_slices
+from ledgerloom.llm.batches import bound_batches, mixed, sample, text_slices
 from ledgerloom.llm.expressions import row_key
 from ledgerloom.operators.execution import materialize
 from ledgerloom.operators.graphs import connected_components
@@ -43,6 +43,7 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = 3, seed: int = 42) ->
     A-Z count as lower case, and repeated shingles vote again. A text with fewer words than a shingle is one
     shingle. A null text, or one without words, has fingerprint 0.
     """
+    bound_batches(docs)
 
     @F.arrow_udf("long")
     def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

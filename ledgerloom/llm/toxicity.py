@@ -20,7 +20,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import mixed, offsets_of, positions_within, release_memory, sample, text_slices
+from ledgerloom.llm.batches import (
+    bound_batches,
+    mixed,
+    offsets_of,
+    positions_within,
+    release_memory,
+    sample,
+    text_slices,
+)
 
 WINDOW_WORDS = 12
 # A block that would barely shrink is stored whole. This many zero codes make every window worth compressing.
@@ -206,6 +214,7 @@ def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
     Every window of a text counts, however long it is. A null or empty text is one window without a hit.
     Nothing but the text enters a score, and nothing is shuffled.
     """
+    bound_batches(docs)
 
     @F.arrow_udf("score double, hits long, windows long")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
