@@ -113,10 +113,11 @@ class _Merges:
         """The state for parts whose codes are given one after the other."""
 
         def pairs(padded: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.length(padded), F.lit(self.width))
+            starts = F.sequence(F.lit(1), F.length(padded) - self.width, F.lit(self.width))
             return F.transform(starts, lambda at: F.substring(padded, at, 2 * self.width).cast("string"))
 
-        opened = bind(pairs, F.concat(self.none, codes, self.none).cast("binary"))
+        # The closing part opens a pair of full width too: half a pair could be found inside a bucket's entries.
+        opened = bind(pairs, F.concat(self.none, codes, self.none, self.none).cast("binary"))
         cells = F.transform(opened, lambda pair: F.concat(self._rank(pair), pair.substr(1, self.width)))
         return F.array_join(cells, " ")
 

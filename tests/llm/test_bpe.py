@@ -46,6 +46,12 @@ def test_odd_texts_get_the_ids_of_the_library_and_decode_to_themselves(spark, vo
         assert row.ids == library.encode_ordinary(row.text or "") and row.decoded == (row.text or "").encode()
 
 
+def test_every_piece_as_a_word_gets_the_ids_of_the_library(spark, vocabulary, library):
+    words = documents(spark, {piece.decode(errors="ignore") for piece in vocabulary.pieces}).repartition(4)
+    found = words.select("text", F.flatten(bpe.word_ids(F.array("text"), vocabulary))).collect()
+    assert len(found) > 40_000 and [text for text, ids in found if ids != library.encode_ordinary(text)] == []
+
+
 def test_an_empty_table_is_encoded_as_empty(spark, vocabulary):
     assert bpe.encode(documents(spark, []), vocabulary).collect() == []
 
