@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import BATCH_BYTES, bound_batches, most_used, offsets_of, release_memory, text_slices
+from ledgerloom.llm.characters import for_jvm
 from ledgerloom.llm.expressions import bind, constant
 from ledgerloom.operators.execution import materialize
 
@@ -160,6 +161,7 @@ def word_ids(words: Column, vocabulary: Vocabulary) -> Column:
     width, charset = (4, "UTF-16BE") if len(vocabulary.pieces) + 256 <= 1 << 16 else (8, "UTF-32")
     byte_ids = constant([vocabulary.pieces.index(bytes([byte])) for byte in range(256)], "array<int>")
     buckets = _rank_buckets(vocabulary, width)
+    patterns = f"(?U){SPLIT_PATTERN}", for_jvm(SPLIT_PATTERN)
 
     def ids(state: Column) -> Column:
         cell = 2 * width + 1
@@ -177,7 +179,9 @@ def word_ids(words: Column, vocabulary: Vocabulary) -> Column:
             return bind(ids, merges.fold(start, F.length(data)).cast("binary"))
 
         def matches(word: Column) -> Column:
-            return F.regexp_extract_all(word, F.lit(f"(?U){SPLIT_PATTERN}"), 0)
+            # The widened pattern is long, and a task compiles it only once it meets a word that needs it.
+            plain, widened = (F.regexp_extract_all(word, F.lit(pattern), 0) for pattern in patterns)
+            return F.when(word.rlike(r"\p{Cn}"), widened).otherwise(plain)
 
         return F.transform(words, lambda word: F.flatten(F.transform(matches(word), fold)))
 

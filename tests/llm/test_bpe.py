@@ -12,7 +12,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import bpe, queries
+from ledgerloom.llm import bpe, characters, queries
 from ledgerloom.llm.batches import tokenizer_file
 from tests.llm.support import documents, odd_rows, prose, with_clashing_columns
 from tests.support import bag, read_input
@@ -52,6 +52,16 @@ def test_every_piece_as_a_word_gets_the_ids_of_the_library(spark, vocabulary, li
     assert len(found) > 40_000 and [text for text, ids in found if ids != library.encode_ordinary(text)] == []
 
 
+def test_letters_and_digits_newer_than_the_jvm_split_as_in_the_library(spark, vocabulary, library):
+    runs = characters.category_ranges("L") + characters.category_ranges("N")
+    borders = {code for first, last in runs for code in (first - 1, first, last, last + 1)}
+    # From Unicode 14, 15 and 16: an Arabic letter, a Kawi digit and a Garay letter.
+    signs = map(chr, sorted(borders | {0x0870, 0x11F50, 0x10D50}))
+    docs = documents(spark, (f"{sign}'s a{sign}'ll 1{sign}2 ({sign}) {sign}é" for sign in signs)).repartition(4)
+    found = bpe.encode(docs, vocabulary).collect()
+    assert [row.text for row in found if row.ids != library.encode_ordinary(row.text)] == []
+
+
 def test_an_empty_table_is_encoded_as_empty(spark, vocabulary):
     assert bpe.encode(documents(spark, []), vocabulary).collect() == []
 
