@@ -51,6 +51,23 @@ def containment(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(shared, F.size(part["hashes"])), equal.cast("double"))
 
 
+def merge_all(printed: DataFrame) -> DataFrame:
+    """The sketch of all rows of `with_fingerprint` together, as one row per `hash`, so that no task holds it whole."""
+    return printed.select(F.explode("fingerprint.hashes").alias("hash")).distinct()
+
+
+def containment_in(printed: DataFrame, sketch: DataFrame) -> DataFrame:
+    """Per `doc_id`: its number of `hashes`, and the estimated `containment` of its text in a sketch of `merge_all`.
+
+    Both sides need the same scale and shingles. Rows with one id, also a null one, count as one document.
+    Without a hash nothing can be estimated, and the containment is null. An empty sketch contains nothing.
+    """
+    own = printed.select("doc_id", F.explode_outer("fingerprint.hashes").alias("hash")).distinct()
+    met = own.join(sketch.select("hash", F.lit(True).alias("found")), "hash", "left")
+    share = F.try_divide(F.count("found"), F.count("hash"))
+    return met.groupBy("doc_id").agg(F.count("hash").alias("hashes"), share.alias("containment"))
+
+
 def as_text(value: Column) -> Column:
     """A fingerprint in hexadecimal: the digest, a colon, and the hashes between commas."""
     return F.concat(F.hex(value["digest"]), F.lit(":"), F.array_join(F.transform(value["hashes"], F.hex), ","))

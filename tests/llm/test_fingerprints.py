@@ -5,7 +5,15 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.fingerprints import as_text, containment, fingerprint, merge, with_fingerprint
+from ledgerloom.llm.fingerprints import (
+    as_text,
+    containment,
+    containment_in,
+    fingerprint,
+    merge,
+    merge_all,
+    with_fingerprint,
+)
 from tests.llm.support import documents, odd_documents, odd_rows, prose
 
 
@@ -36,6 +44,21 @@ def test_containment_is_estimated_between_very_unequal_texts_and_sketches_merge(
     assert found == [pytest.approx(0.5, abs=0.12), pytest.approx(0.03, abs=0.01), 1.0, pytest.approx(1, abs=0.03)]
 
 
+def test_unscaled_containment_in_a_merged_corpus_is_that_of_the_exact_shingles(spark):
+    longest = max((text or "" for _, text in odd_rows()), key=len)
+    corpus = [None, "", "one", "ONE", longest[:9_000], longest[5_000:20_000]]
+    known, own = set().union(*map(shingles, corpus)), {}
+    for doc_id, text in odd_rows():
+        own.setdefault(doc_id, set()).update(shingles(text))
+    expected = {(doc_id, len(some), len(some & known) / len(some) if some else None) for doc_id, some in own.items()}
+
+    printed, nothing = with_fingerprint(odd_documents(spark), scale=1), with_fingerprint(documents(spark, []))
+    sketch = merge_all(with_fingerprint(documents(spark, corpus), scale=1))
+    assert set(map(tuple, containment_in(printed, sketch).collect())) == expected
+    assert {row.containment for row in containment_in(printed, merge_all(nothing)).collect()} == {0, None}
+    assert containment_in(nothing, sketch).isEmpty()
+
+
 def test_texts_without_a_sketch_are_contained_only_in_their_equals(spark):
     pairs = spark.createDataFrame([(None, ""), ("", "word"), (" ", " ")], "a string, b string")
     shares = pairs.select(containment(fingerprint(F.col("a")), fingerprint(F.col("b"))).alias("share"))
