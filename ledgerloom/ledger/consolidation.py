@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom import settings
-from ledgerloom.functions.amounts import as_total, credit_side, debit_side, total
+from ledgerloom.functions.amounts import as_total, credit_side, debit_side, or_zero, ratio_to_positive, total
 from ledgerloom.functions.dates import month_of
 from ledgerloom.functions.predicates import has_prefix, in_months, is_other_party, present
 from ledgerloom.ledger import trial
@@ -50,6 +50,7 @@ def consolidate(
     group: Group,
     first: date,
     last: date,
+    stock: DataFrame | None = None,
 ) -> DataFrame:
     """One row per account and month with the signed closing balance of each layer, and their sum.
 
@@ -57,15 +58,13 @@ def consolidate(
     - `eliminated_balances`: takes out what they owe each other. Whatever the two sides do not agree
       on stays visible on the difference account.
     - `eliminated_sales`: takes out their sales to each other, against cost of sales.
-    - `eliminated_margins`: takes the seller's profit out of goods that the buyer still holds.
+    - `eliminated_margins`: takes the seller's profit out of goods that the buyer still holds. Those are
+      the counted lots of `stock` if it is given, and otherwise follow from the billed quantities.
     """
     seed_month = month_start(first, -1)
     in_group = F.col("company").isin(*group.companies)
     booked = in_group & present("gl_account")
-    postings = (
-        lines.where(booked & in_months("posting_date", first, last) & F.col("reversed_with").isNull())
-        .withColumn("month_start", month_of("posting_date"))
-    )
+    postings = _postings(lines, group, first, last)
     per_party = has_prefix("gl_account", settings.RECEIVABLE_ACCOUNTS, settings.PAYABLE_ACCOUNTS)
     eliminated_in = F.when(
         group.trades_with("customer") | group.trades_with("vendor"),
@@ -82,31 +81,95 @@ def consolidate(
         stored_claims.selectExpr("gl_account", "net AS internal", "'eliminated_balances' AS layer"),
     ).withColumn("month_start", F.lit(seed_month))
 
-    shipments = billing.where(in_group & in_months("billing_date", first, last))
+    if stock is None:
+        margins = estimated_margin_changes(lines, billing, group, first, last)
+    else:
+        margins = _changes(counted_margins(lines, stock, group, first, last), last)
     in_stock = {"gl_account": F.lit(group.inventory_account), "layer": F.lit("eliminated_margins")}
-    margins = unrealised_margins(postings, shipments, group).withColumnRenamed("amount", "internal")
+    margins = margins.withColumnRenamed("amount", "internal")
 
     journal = _with_eliminations(union_batches(movements, openings, margins.withColumns(in_stock)), group)
     return _closing_balances(journal, chart, seed_month, last).where(F.col("month_start") >= first)
 
 
-def unrealised_margins(postings: DataFrame, billing: DataFrame, group: Group) -> DataFrame:
+def _postings(lines: DataFrame, group: Group, first: date, last: date) -> DataFrame:
+    booked = F.col("company").isin(*group.companies) & present("gl_account") & F.col("reversed_with").isNull()
+    in_period = lines.where(booked & in_months("posting_date", first, last))
+    return in_period.withColumn("month_start", month_of("posting_date"))
+
+
+def margin_rates(lines: DataFrame, group: Group, first: date, last: date) -> DataFrame:
+    """Per `seller` and month: the `margin_rate`, from 0 to 1, on all its sales within the group so far.
+
+    The cost of an invoice is posted in one line, under any one of its materials. A rate per material would
+    therefore show most of them as pure profit.
+    """
+    sides = {
+        "sales": F.when(has_prefix("gl_account", *SALES_ACCOUNTS), -F.col("amount")),
+        "cost": F.when(has_prefix("gl_account", settings.COST_OF_SALES_ACCOUNTS), F.col("amount")),
+    }
+    monthly = (
+        _postings(lines, group, first, last)
+        .where(group.trades_with("customer"))
+        .groupBy(F.col("company").alias("seller"), "month_start")
+        .agg(*(total(amount).alias(name) for name, amount in sides.items()))
+    )
+    sales, cost = (F.sum(name).over(Window.partitionBy("seller").orderBy("month_start")) for name in sides)
+    rate = F.least(debit_side(ratio_to_positive(sales - cost, sales)), F.lit(1)).alias("margin_rate")
+    return fill_months(monthly, ["seller"], list(sides), first, last).select("seller", "month_start", rate)
+
+
+def counted_margins(lines: DataFrame, stock: DataFrame, group: Group, first: date, last: date) -> DataFrame:
+    """Per `holder`, `seller` and month: the counted lots bought within the group, and the seller's profit in them.
+
+    Spaces around codes are ignored, and a lot that is listed twice counts once. Negative stock holds no
+    profit, and neither do the goods of a seller that has posted no sale within the group yet.
+    """
+    codes = {name: F.trim(name) for name in ("company", "vendor", "material")}
+    held = (
+        stock.where(in_months("stock_date", first, last) & (F.col("stock_value") > 0))
+        .withColumns({**codes, "month_start": month_of("stock_date")})
+        .where(F.col("company").isin(*group.companies) & group.trades_with("vendor"))
+        .select(*codes, "month_start", "quantity", "stock_value")
+        .distinct()
+        .groupBy(F.col("company").alias("holder"), F.col("vendor").alias("seller"), "month_start")
+        .agg(F.count("*").alias("lot_count"), total("stock_value").alias("stock_value"))
+    )
+    rate = or_zero("margin_rate")
+    return held.join(margin_rates(lines, group, first, last), ["seller", "month_start"], "left").select(
+        *held.columns, rate.alias("margin_rate"), as_total(F.col("stock_value") * rate).alias("unrealised_margin")
+    )
+
+
+def _changes(counted: DataFrame, last: date) -> DataFrame:
+    """A count is a level, so each month's margin is reversed in the next."""
+    entered = "struct(month_start, unrealised_margin AS amount)"
+    reversed_next = "struct(add_months(month_start, 1) AS month_start, -unrealised_margin AS amount)"
+    return counted.selectExpr(f"inline(array({entered}, {reversed_next}))").where(F.col("month_start") <= last)
+
+
+def estimated_margin_changes(lines: DataFrame, billing: DataFrame, group: Group, first: date, last: date) -> DataFrame:
     """The monthly change, as `amount`, of the profit that sits in goods bought within the group.
 
     A company is taken to sell goods from the group first. What it has bought of a material and not yet
-    billed on is in stock, and carries the average margin that the sellers booked on that material. Stock
+    billed on is in stock, and carries the `margin_rates` that the sellers had when they sold it. Stock
     never falls below zero, so a sale of other goods does not use up a later purchase.
     """
     sold_within = group.trades_with("customer")
-    shipped = billing.where("cancelled IS NULL").withColumn("month_start", month_of("billing_date"))
-    margin_accounts = has_prefix("gl_account", *SALES_ACCOUNTS, settings.COST_OF_SALES_ACCOUNTS)
+    billed = F.col("company").isin(*group.companies) & in_months("billing_date", first, last)
+    shipped = billing.where(billed & F.col("cancelled").isNull()).withColumn("month_start", month_of("billing_date"))
+    sales = (
+        _postings(lines, group, first, last)
+        .where(sold_within & has_prefix("gl_account", *SALES_ACCOUNTS))
+        .groupBy(F.col("company").alias("seller"), "customer", "material", "month_start")
+        .agg(total("amount").alias("amount"))
+        .join(margin_rates(lines, group, first, last), ["seller", "month_start"])
+    )
     flows = union_batches(
         shipped.selectExpr("company AS holder", "material", "month_start", "quantity AS sold"),
         shipped.where(sold_within).selectExpr("customer AS holder", "material", "month_start", "quantity AS bought"),
-        postings.where(sold_within & margin_accounts).selectExpr(
-            "customer AS holder", "material", "month_start", "-amount AS margin"
-        ),
-    )
+        sales.selectExpr("customer AS holder", "material", "month_start", "-amount * margin_rate AS margin"),
+    ).withColumn("margin", as_total(F.col("margin")))
     measures = ("bought", "sold", "margin")
     so_far = Window.partitionBy("holder", "material").orderBy("month_start")
     surplus = F.col("bought") - F.col("sold")

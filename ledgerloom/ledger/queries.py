@@ -213,6 +213,13 @@ def group_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unrealised_stock_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profit that group companies made on goods which other group companies still hold at each month's count."""
+    inputs, group = Inputs(spark, data_dir), consolidation.Group(DEFAULTS.companies)
+    period = DEFAULTS.history_start, DEFAULTS.current_month
+    return consolidation.counted_margins(inputs["gl_lines"], inputs["stock_lines"], group, *period)
+
+
 def unbalanced_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger documents whose debits and credits differ."""
     return audit.unbalanced_documents(Inputs(spark, data_dir)["gl_lines"])

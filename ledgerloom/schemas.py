@@ -86,6 +86,10 @@ STAFF_LINES = columns(
 
 COST_ACCOUNTS = columns(company=TEXT, cost_center=TEXT, gl_account=TEXT, commitment=TEXT)
 
+STOCK_LINES = columns(
+    stock_id=LONG, company=TEXT, material=TEXT, stock_date=DATE, vendor=TEXT, quantity=MEASURE, stock_value=MONEY
+)
+
 GL_ACCOUNTS = columns(entry_id=LONG, gl_account=TEXT, account_name=TEXT, parent_account=TEXT)
 
 BILLING_RULES = columns(

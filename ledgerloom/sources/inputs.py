@@ -18,6 +18,7 @@ SCHEMAS = {
     "sales_targets": schemas.SALES_TARGETS,
     "staff_lines": schemas.STAFF_LINES,
     "cost_accounts": schemas.COST_ACCOUNTS,
+    "stock_lines": schemas.STOCK_LINES,
     "gl_accounts": schemas.GL_ACCOUNTS,
     "billing_rules": schemas.BILLING_RULES,
 }

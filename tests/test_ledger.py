@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom import Settings, Warehouse, schemas
+from ledgerloom import Inputs, Settings, Warehouse, schemas
 from ledgerloom.ledger import consolidation, queries
 from ledgerloom.plans import ledger
 from ledgerloom.settings import DEFAULTS
@@ -194,6 +194,52 @@ def test_consolidation_leaves_only_business_with_outsiders(spark, data_dir):
     assert closing == {"1311": 70, "5111": -70, "63210001": 24, "15610001": -24, "3311": 0, "336": 10, "111": -10}
 
 
+def test_the_cost_of_an_invoice_is_shared_by_all_its_materials(spark, data_dir):
+    """Two materials for 100 each cost 150 together, all posted under the first. The second stays in stock."""
+    sold = {"company": "1000", "customer": "1100", "billing_date": "2024-01-05", "quantity": 1}
+    folder = data_dir(
+        gl_lines=[
+            *(line("2024-01-05", "5111", -100, customer="1100", material=material) for material in "MN"),
+            line("2024-01-05", "63210001", 150, customer="1100", material="M"),
+        ],
+        billing_lines=[
+            *({**sold, "material": material} for material in "MN"),
+            {**sold, "company": "1100", "customer": "X", "material": "M"},
+        ],
+    )
+    inventory = queries.group_consolidation(spark, folder).where("gl_account = '15610001'")
+    assert bag(inventory.where("month_start >= '2024-01-01'"), "eliminated_margins") == {-25: 2}
+
+
+def test_counted_stock_carries_the_sellers_margin_so_far(spark, data_dir):
+    """1000 earns 40 on sales of 100 in November and nothing on 100 in January, which halves its rate."""
+
+    def lot(counted: str, value, vendor: str | None = "1000") -> dict:
+        return {"company": "1100", "material": "M", "stock_date": counted, "vendor": vendor, "stock_value": value}
+
+    trade = [("2023-11-05", "5111", -100), ("2023-11-05", "6321", 60), ("2024-01-05", "5111", -100)]
+    folder = data_dir(
+        gl_lines=[line(*posting, customer="1100") for posting in [*trade, ("2024-01-05", "6321", 100)]],
+        stock_lines=[
+            *(lot("2023-12-31", value) for value in (50, 50, -30, None)),
+            lot("2023-12-28", 20, " 1000 "),
+            *(lot("2024-01-31", 60, vendor) for vendor in ("1000", "1300", "1100", "V", None)),
+        ],
+    )
+    assert set(bag(queries.unrealised_stock_margins(spark, folder))) == {
+        ("1100", "1000", day("2023-12-01"), 2, 70, 0.4, 28),
+        ("1100", "1000", day("2024-01-01"), 1, 60, 0.2, 12),
+        ("1100", "1300", day("2024-01-01"), 1, 60, 0, 0),
+    }
+
+    inputs, group = Inputs(spark, folder), consolidation.Group(DEFAULTS.companies)
+    tables = [inputs[name] for name in ("gl_lines", "billing_lines", "gl_accounts")]
+    books, period = map(inputs.balances, ("trial", "receivable")), (day("2023-11-01"), day("2024-02-01"))
+    combined = consolidation.consolidate(*tables, *books, group, *period, stock=inputs["stock_lines"])
+    inventory = combined.where("gl_account = '15610001'").orderBy("month_start").collect()
+    assert [row.eliminated_margins for row in inventory] == [0, -28, -12, 0]
+
+
 def test_every_kind_of_elimination_balances_in_every_month(spark, any_dir):
     group = queries.group_consolidation(spark, any_dir)
     eliminations = consolidation.LAYERS[1:]

@@ -25,6 +25,7 @@ REPORTS = [
     "receivables_aging", "receivables_fifo_settlement", "receivables_rollup_gap", "reject_unit_suggestion",
     "revenue_bridge", "revenue_forecast", "rule_coverage", "sales_hierarchy_totals", "segment_revenue_growth",
     "target_attainment", "top_customers_by_unit", "unbalanced_documents", "unmatched_master_keys",
+    "unrealised_stock_margins",
 ]
 
 
